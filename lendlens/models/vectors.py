@@ -1,0 +1,28 @@
+"""Training rows in the form and layout that iterative learners need."""
+
+import math
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+
+from lendlens.columns import CUSTOMER, TARGET
+from lendlens.operators.sampling import ClassSizes, balanced_weights, class_weight
+
+MIN_ROWS_PER_TASK = 3_000
+MAX_ROWS_PER_TASK = 4_000_000
+
+
+def training_tasks(rows: DataFrame, sizes: ClassSizes) -> int:
+    """How many partitions suit many scans of the rows: all cores, unless tasks get tiny or huge."""
+    cores, count = rows.sparkSession.sparkContext.defaultParallelism, sum(sizes.values())
+    return max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
+
+
+def balanced_vectors(encoded: DataFrame, sizes: ClassSizes, inputs: Column) -> DataFrame:
+    """Target, balanced `weight` and `features` for Spark ML.
+
+    Spark ML draws rows by their place, so they are laid out by id, however they were stored.
+    """
+    arranged = encoded.repartition(training_tasks(encoded, sizes), CUSTOMER).sortWithinPartitions(CUSTOMER)
+    weight = class_weight(balanced_weights(sizes))
+    return arranged.select(TARGET, weight.alias("weight"), array_to_vector(inputs).alias("features"))
