@@ -1,4 +1,4 @@
-"""Strict reading of single CSV lines and fields.
+"""SQL for the strict reading of single CSV lines and fields.
 
 Spark's own CSV parser repairs stray quotes and accepts numbers such as ' 1' or 'NaN'. Intake has
 to report those, so it uses these patterns. They never backtrack, so lines may be of any length.
@@ -6,40 +6,41 @@ to report those, so it uses these patterns. They never backtrack, so lines may b
 
 import string
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from lendlens.functions import sql
 
-from lendlens.functions.numeric import finite
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WELL_FORMED_LINE = rf"r'\A{_FIELD}(?:,{_FIELD})*+\z'"
+_NEXT_FIELD = rf"r'\G({_FIELD}),'"
+_INTEGER = r"r'\A-?[0-9]++\z'"
+_DECIMAL = r"r'\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z'"
 
-_QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_CONTENT}"|[^",]*+)'
-_WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
-_INTEGER = r"\A-?[0-9]++\z"
-_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
 
-
-def ascii_lower(text: Column) -> Column:
+def ascii_lower(text: str) -> str:
     """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def raw_fields(line: Column) -> Column:
+def raw_fields(line: str) -> str:
     """The line's fields, quotes still on; null if it uses quotes other than around whole fields."""
-    quoted_split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED_LINE), quoted_split)
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE {_WELL_FORMED_LINE} THEN regexp_extract_all({line} || ',', {_NEXT_FIELD}, 1)
+    END"""
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """The content of one of `raw_fields`; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""
 
 
-def typed_value(text: Column, type_name: str) -> Column:
+def typed_value(text: str, type_name: str) -> str:
     """The text as 'int', 'bigint', 'double' or 'string'; null if it is not plainly of that type."""
     if type_name == "string":
         return text
     if type_name == "double":
-        return F.when(text.rlike(_DECIMAL), finite(text.try_cast(type_name)))
-    return F.when(text.rlike(_INTEGER), text.try_cast(type_name))
+        return f"if({text} RLIKE {_DECIMAL}, {sql.finite(f'try_cast({text} AS double)')}, NULL)"
+    return f"if({text} RLIKE {_INTEGER}, try_cast({text} AS {type_name}), NULL)"

@@ -1,8 +1,7 @@
-"""Null-safe arithmetic: ratios, flags, bands and figures across the columns of one row."""
+"""Null-safe arithmetic on columns."""
 
-import math
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,10 +18,9 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def finite(value: Column | str) -> Column:
-    """The value, or null for NaN and the infinities."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+def array_total(terms: Column | str, start: float = 0.0) -> Column:
+    """The doubles of an array added to `start` from left to right."""
+    return F.aggregate(terms, F.lit(start), lambda so_far, term: so_far + term)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -35,25 +33,6 @@ def ratio(numerator: Column | str, divisor: Column | str) -> Column:
     return F.try_divide(numerator, divisor)
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it fails or is unknown."""
-    return F.when(condition, 1).otherwise(0)
-
-
-def band(value: Column | str, below: Mapping[str, float], top: str, missing: str) -> Column:
-    """The first label of `below` whose limit exceeds the value, else `top`; `missing` for null."""
-    value = as_column(value)
-    cases = F.when(value.isNull(), missing)
-    for label, limit in below.items():
-        cases = cases.when(value < limit, label)
-    return cases.otherwise(top)
-
-
-def count_present(names: Sequence[str]) -> Column:
-    """How many of the columns are not null."""
-    return total(F.isnotnull(name).cast("int") for name in names)
-
-
 def rounded_share(part: Column, whole: Column, decimals: int, scale: int = 1) -> Column:
     """`scale * part / whole` for two counts, rounded half to even; 0 when `whole` is 0.
 

@@ -1,47 +1,27 @@
-"""Category labels, and SQL text for expressions that repeat over dozens of columns."""
+"""Category labels and constant arrays."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendlens.functions import sql
 from lendlens.functions.numeric import as_column
 
 MISSING_LABEL = "__missing__"
 
 
-def non_empty(text: Column | str) -> Column:
-    """The text, or null if it is empty. White space is a value."""
-    text = as_column(text)
-    return F.when(text != "", text)
-
-
 def label_of(text: Column | str) -> Column:
     """The text as a category label: null and empty text share one label of their own."""
     text = as_column(text)
     return F.when(text != "", text).otherwise(MISSING_LABEL)
 
 
-def sql_name(name: str) -> str:
-    """A column name quoted for SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_double(value: float) -> str:
-    """A SQL constant that equals the double to the last bit."""
-    return f"double('{float(value)!r}')"
-
-
-def sql_text(text: str) -> str:
-    """A SQL constant for any text, whatever quotes, escapes or control characters it holds."""
-    return f"string(x'{text.encode().hex()}')"
-
-
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of texts."""
-    return F.expr(f"cast(array({', '.join(map(sql_text, texts))}) AS array<string>)")
+    return F.expr(sql.texts(texts))
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles."""
+    """A constant array of doubles, parsed from one literal however long it is."""
     return F.expr(f"cast(split('{' '.join(repr(float(value)) for value in values)}', ' ') AS array<double>)")

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.columns import VALUES
+from lendlens.functions import sql
 from lendlens.functions.credit import ensemble_score
 from lendlens.functions.numeric import sigmoid, total
-from lendlens.functions.text import sql_double
 from lendlens.models.fitted import ForestModel, LinearModel, share_trees
 from lendlens.models.release import Release
 from lendlens.models.shapley import expected_value, shapley_values
@@ -35,7 +35,7 @@ def _contributions(spark: SparkSession, release: Release, name: str, centres: Se
     if isinstance(model, LinearModel):
         centres = centres or [0.0] * len(model.coefficients)
         terms = zip(model.coefficients, preparation.scaled_terms(), centres, strict=True)
-        parts = ", ".join(f"{sql_double(weight)} * ({term} - {sql_double(centre)})" for weight, term, centre in terms)
+        parts = ", ".join(f"{sql.double(weight)} * ({term} - {sql.double(centre)})" for weight, term, centre in terms)
         at_centre = math.fsum(weight * centre for weight, centre in zip(model.coefficients, centres, strict=True))
         return F.expr(f"array({parts})"), model.intercept + at_centre
 

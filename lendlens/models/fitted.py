@@ -9,8 +9,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.functions import sql
 from lendlens.functions.numeric import sigmoid
-from lendlens.functions.text import sql_double
 from lendlens.models.preparation import VALUES, Preparation
 from lendlens.models.trees import Node, Tree, feature_matrix, routing_grid, summed_leaves
 from lendlens.session import ship_package
@@ -47,7 +47,7 @@ class LinearModel:
     def probability(self, spark: SparkSession, preparation: Preparation) -> Column:
         """The probability of default. Inputs so extreme that their terms cancel to NaN give one half."""
         terms = zip(self.coefficients, preparation.scaled_terms(), strict=True)
-        log_odds = " + ".join([sql_double(self.intercept), *(f"{sql_double(weight)} * {term}" for weight, term in terms)])
+        log_odds = " + ".join([sql.double(self.intercept), *(f"{sql.double(weight)} * {term}" for weight, term in terms)])
         return sigmoid(F.expr(f"nanvl({log_odds}, 0D)"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, SPLIT, SUBSET, TARGET, VALUES
-from lendlens.functions.text import sql_double, sql_name
+from lendlens.functions import sql
 from lendlens.operators.categories import CategoryCodes
 from lendlens.operators.quantiles import MEDIAN, Quantiles, exact_quantiles
 from lendlens.operators.reshape import POSITION, long_values
@@ -87,17 +87,17 @@ class Preparation:
         """The kept columns and `VALUES`. Features are found by name, and an absent one is null."""
         present = set(rows.columns)
         joined, codes = self.codes.lookups(rows)
-        sources = (codes.get(name, sql_name(name)) if name in present else "NULL" for name in self.features)
+        sources = (codes.get(name, sql.name(name)) if name in present else "NULL" for name in self.features)
         return joined.select(*keep, _array(f"double({source})" for source in sources).alias(VALUES))
 
     def filled_terms(self) -> list[str]:
         """SQL for each filled value, over `VALUES`."""
-        return [f"coalesce({VALUES}[{position}], {sql_double(fill)})" for position, fill in enumerate(self.fills)]
+        return [f"coalesce({VALUES}[{position}], {sql.double(fill)})" for position, fill in enumerate(self.fills)]
 
     def scaled_terms(self) -> list[str]:
         """SQL for each filled and standardised value, over `VALUES`."""
         terms = zip(self.filled_terms(), self.means, self.spreads, strict=True)
-        return [f"(({term} - {sql_double(mean)}) / {sql_double(spread)})" for term, mean, spread in terms]
+        return [f"(({term} - {sql.double(mean)}) / {sql.double(spread)})" for term, mean, spread in terms]
 
     def filled(self) -> Column:
         """The array of filled values."""
@@ -109,7 +109,7 @@ class Preparation:
 
     def as_columns(self, rows: DataFrame, terms: Sequence[str], *keep: str) -> DataFrame:
         """The kept columns and one column per feature, from `filled_terms` or `scaled_terms`."""
-        named = (f"{term} AS {sql_name(name)}" for name, term in zip(self.features, terms, strict=True))
+        named = (f"{term} AS {sql.name(name)}" for name, term in zip(self.features, terms, strict=True))
         return self.encode(rows, *keep).selectExpr(*keep, *named)
 
 

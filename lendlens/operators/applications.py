@@ -1,14 +1,12 @@
 """Features that follow from an application alone."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendlens.columns import EXT_SOURCES, SPLIT, SPLITS
-from lendlens.functions.numeric import count_present, finite, flag, or_zero, ratio, total
-from lendlens.functions.text import non_empty
+from lendlens.functions import sql
+from lendlens.operators.reshape import stacked
 from lendlens.sources.tables import Tables
 
 # What days_employed holds for an applicant without a job.
@@ -16,51 +14,41 @@ NOT_EMPLOYED = 365243
 # Days count backwards from the application, so dividing by this gives years ago.
 DAYS_PER_YEAR_AGO = -365
 
-_CLEANERS = {"double": finite, "string": non_empty}
+_DAYS_IN_JOB = f"nullif(days_employed, {NOT_EMPLOYED})"
+_SCORE_COUNT = sql.total(f"int(isnotnull({name}))" for name in EXT_SOURCES)
+_SCORE_MEAN = f"try_divide({sql.total(EXT_SOURCES)}, {_SCORE_COUNT})"
+_SCORE_SQUARES = sql.total(f"({name} - ext_source_mean) * ({name} - ext_source_mean)" for name in EXT_SOURCES)
+
+EMPLOYMENT_AND_SCORES = {
+    "is_unemployed": sql.flag(f"days_employed = {NOT_EMPLOYED}"),
+    "days_employed_years": f"{_DAYS_IN_JOB} / {DAYS_PER_YEAR_AGO}",
+    "ext_source_count": _SCORE_COUNT,
+    "ext_source_mean": _SCORE_MEAN,
+}
+SPREAD_AND_AFFORDABILITY = {
+    # Always over three scores: an absent one counts as lying on the mean of the others.
+    "ext_source_std": f"if(ext_source_count > 1, sqrt({_SCORE_SQUARES} / {len(EXT_SOURCES)}), NULL)",
+    "debt_to_income": "try_divide(amt_credit, amt_income_total)",
+    "annuity_to_income": "try_divide(amt_annuity, amt_income_total)",
+    "goods_credit_ratio": "try_divide(amt_goods_price, amt_credit)",
+    "income_per_person": "try_divide(amt_income_total, cnt_fam_members)",
+    "employed_to_age_ratio": f"try_divide({_DAYS_IN_JOB}, days_birth)",
+}
+
+_CLEANERS = {"double": sql.finite, "string": sql.non_empty}
 
 
 def clean(applications: DataFrame) -> DataFrame:
     """Turn empty text and non-finite numbers into nulls."""
-    return applications.withColumns(
-        {name: _CLEANERS[kind](name) for name, kind in applications.dtypes if kind in _CLEANERS}
-    )
+    cleaned = {name: _CLEANERS[kind](sql.name(name)) for name, kind in applications.dtypes if kind in _CLEANERS}
+    return sql.with_formulas(applications, cleaned)
 
 
 def applicants(tables: Tables, splits: Sequence[str] = SPLITS) -> DataFrame:
     """The applications of the splits in one table, so that history is aggregated once for all."""
-    parts = [tables[f"application_{split}"].select(F.lit(split).alias(SPLIT), "*") for split in splits]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return stacked(tables[f"application_{split}"].selectExpr(f"'{split}' AS {SPLIT}", "*") for split in splits)
 
 
 def with_application_features(applications: DataFrame) -> DataFrame:
-    """Clean the applications and add employment, outside-score and affordability features.
-
-    The spread of the outside scores always divides by three: an absent score counts as lying on
-    the mean of the others.
-    """
-    days_in_job = F.when(F.col("days_employed") != NOT_EMPLOYED, F.col("days_employed"))
-    scores_present = count_present(EXT_SOURCES)
-    mean_score = ratio(total(or_zero(name) for name in EXT_SOURCES), scores_present)
-    deviations = [F.col(name) - F.col("ext_source_mean") for name in EXT_SOURCES]
-    variance = total(or_zero(deviation * deviation) for deviation in deviations) / len(EXT_SOURCES)
-    return (
-        clean(applications)
-        .withColumns(
-            {
-                "is_unemployed": flag(F.col("days_employed") == NOT_EMPLOYED),
-                "days_employed_years": days_in_job / DAYS_PER_YEAR_AGO,
-                "ext_source_count": scores_present,
-                "ext_source_mean": mean_score,
-            }
-        )
-        .withColumns(
-            {
-                "ext_source_std": F.when(F.col("ext_source_count") > 1, F.sqrt(variance)),
-                "debt_to_income": ratio("amt_credit", "amt_income_total"),
-                "annuity_to_income": ratio("amt_annuity", "amt_income_total"),
-                "goods_credit_ratio": ratio("amt_goods_price", "amt_credit"),
-                "income_per_person": ratio("amt_income_total", "cnt_fam_members"),
-                "employed_to_age_ratio": ratio(days_in_job, "days_birth"),
-            }
-        )
-    )
+    """Clean the applications and add employment, outside-score and affordability features."""
+    return sql.with_formulas(sql.with_formulas(clean(applications), EMPLOYMENT_AND_SCORES), SPREAD_AND_AFFORDABILITY)

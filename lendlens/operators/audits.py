@@ -1,18 +1,17 @@
 """Checks on the raw tables, and on what the gold layer makes of their gaps."""
 
-from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, OUTSIDE_LOAN, SPLIT, SPLITS
+from lendlens.functions import sql
 from lendlens.functions.numeric import or_zero
-from lendlens.functions.text import sql_name, sql_text
 from lendlens.operators.applications import applicants
 from lendlens.operators.gold import FALSE_ZERO_FEATURES
-from lendlens.operators.history import card_utilization, payment_delay
-from lendlens.operators.reshape import long_values, name_at_position
+from lendlens.operators.history import CARD_UTILIZATION, PAYMENT_DELAY
+from lendlens.operators.reshape import long_values, name_at_position, stacked
 from lendlens.sources.schemas import HISTORY_TABLES, RAW_TABLES, link_key
 from lendlens.sources.tables import Tables, local_table
 
@@ -24,16 +23,16 @@ def control_totals(rows: DataFrame, table: str) -> DataFrame:
     """Per column: rows, nulls, the finite extremes of numbers and the total length of text. One scan."""
 
     def totals(name: str, kind: str) -> str:
-        column = sql_name(name)
-        number = f"if(abs(double({column})) < double('inf'), double({column}), NULL)"
+        column = sql.name(name)
+        number = sql.finite(f"double({column})")
         least, greatest = (f"{end}({number})" if kind in _NUMBER_TYPES else "double(NULL)" for end in ("min", "max"))
         length = f"coalesce(sum(length({column})), 0)" if kind == "string" else "bigint(NULL)"
         return (
-            f"struct({sql_text(name)} AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count, "
+            f"struct({sql.text(name)} AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count, "
             f"{least} AS min_value, {greatest} AS max_value, {length} AS text_length)"
         )
 
-    summary = rows.selectExpr(f"array({', '.join(totals(*column) for column in rows.dtypes)}) AS totals")
+    summary = rows.selectExpr(f"{sql.array(totals(*column) for column in rows.dtypes)} AS totals")
     return summary.select(F.lit(table).alias("table_name"), F.inline_outer("totals"))
 
 
@@ -66,26 +65,26 @@ def raw_key_audit(tables: Tables) -> DataFrame:
         report = key_audit(tables[table], key, parents[key] if table in HISTORY_TABLES else None)
         return report.select(F.lit(table).alias("table_name"), "*")
 
-    return reduce(DataFrame.unionByName, map(audit, RAW_TABLES))
+    return stacked(map(audit, RAW_TABLES))
 
 
 def false_zero_audit(tables: Tables) -> DataFrame:
     """Per split and repaired feature, how many applicants' zeros stand for what."""
-    no_history, no_usable_row, true_zero, non_zero = ZERO_CAUSES
-    credit_age, days_late, mean_utilization, max_utilization = FALSE_ZERO_FEATURES
+    no_history, no_usable_row, zero, non_zero = ZERO_CAUSES
+    credit_age, days_late, mean_use, max_use = FALSE_ZERO_FEATURES
     figures = {
-        "bureau": {credit_age: F.avg("days_credit")},
-        "installments_payments": {days_late: F.avg(payment_delay())},
-        "credit_card_balance": {mean_utilization: F.avg(card_utilization()), max_utilization: F.max(card_utilization())},
+        "bureau": {credit_age: "avg(days_credit)"},
+        "installments_payments": {days_late: f"avg({PAYMENT_DELAY})"},
+        "credit_card_balance": {mean_use: f"avg({CARD_UTILIZATION})", max_use: f"max({CARD_UTILIZATION})"},
     }
 
-    def cause(figure: Column) -> Column:
-        return F.when(figure.isNull(), no_usable_row).when(figure == 0, true_zero).otherwise(non_zero)
+    def cause(figure: str) -> str:
+        return f"CASE WHEN {figure} IS NULL THEN '{no_usable_row}' WHEN {figure} = 0 THEN '{zero}' ELSE '{non_zero}' END"
 
     rows = applicants(tables).select(SPLIT, CUSTOMER)
     for table, features in figures.items():
-        causes = tables[table].groupBy(CUSTOMER).agg(*(cause(figure).alias(name) for name, figure in features.items()))
-        rows = rows.join(causes, CUSTOMER, "left")
+        causes = sql.columns({name: cause(figure) for name, figure in features.items()})
+        rows = rows.join(tables[table].groupBy(CUSTOMER).agg(*causes), CUSTOMER, "left")
     found = long_values(rows.fillna(no_history), F.array(*FALSE_ZERO_FEATURES), SPLIT)
     grid = local_table(rows.sparkSession, product(SPLITS, FALSE_ZERO_FEATURES), f"{SPLIT} string, feature string")
     return (

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.functions.text import MISSING_LABEL, label_of, sql_name, sql_text
+from lendlens.functions import sql
+from lendlens.functions.text import MISSING_LABEL, label_of
 from lendlens.operators.ordering import SLICE, with_running_totals
 from lendlens.operators.reshape import POSITION, long_labels, name_at_position
 from lendlens.sources.schemas import SCHEMAS
@@ -78,15 +79,14 @@ class CategoryCodes:
         """The rows, joined to any long vocabularies, and the SQL for the code of each feature present."""
         present, codes = set(rows.columns), {}
         for name, labels in self.vocabularies.items():
-            known = f"cast(array({', '.join(map(sql_text, labels))}) AS array<string>)"
-            label = f"if({sql_name(name)} <> '', {sql_name(name)}, '{MISSING_LABEL}')"
+            label = f"if({sql.name(name)} <> '', {sql.name(name)}, '{MISSING_LABEL}')"
             # Not found is position 0, which wraps around to the code after the last.
-            codes[name] = f"int(pmod(array_position({known}, {label}) - 1, {len(labels) + 1}))"
+            codes[name] = f"int(pmod(array_position({sql.texts(labels)}, {label}) - 1, {len(labels) + 1}))"
         for number, (name, size) in enumerate(self.long_sizes.items()):
             if name in present:
                 label, code = f"_label_{number}", f"_code_{number}"
                 table = self.long_table.where(F.col("feature") == name).select("label", "code").toDF(label, code)
-                rows = rows.join(table, label_of(sql_name(name)) == F.col(label), "left")
+                rows = rows.join(table, label_of(sql.name(name)) == F.col(label), "left")
                 codes[name] = f"coalesce({code}, {size})"
         return rows, {name: code for name, code in codes.items() if name in present}
 
@@ -94,12 +94,12 @@ class CategoryCodes:
 def encoded_labels(rows: DataFrame, codes: CategoryCodes, *keep: str) -> DataFrame:
     """One row per category with its label and code. An unseen label has `ordinal_code` -1."""
     joined, lookups = codes.lookups(rows)
-    entries = ", ".join(
-        f"struct({sql_name(name)} AS text, {code} AS code, {codes.sizes[name]} AS known)"
+    entries = sql.array(
+        f"struct({sql.name(name)} AS text, {code} AS code, {codes.sizes[name]} AS known)"
         for name, code in lookups.items()
     )
     code, unseen = F.col("entry.code"), F.col("entry.code") == F.col("entry.known")
-    return joined.select(*keep, F.posexplode(F.expr(f"array({entries})")).alias(POSITION, "entry")).select(
+    return joined.select(*keep, F.posexplode(F.expr(entries)).alias(POSITION, "entry")).select(
         *keep,
         name_at_position(list(lookups)).alias("feature"),
         label_of("entry.text").alias("label"),

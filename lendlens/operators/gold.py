@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, GOLD_FEATURES, OUTSIDE_LOAN, SPLIT, SPLITS, TARGET
-from lendlens.functions.numeric import band, flag, or_zero, ratio, total
+from lendlens.functions import sql
 from lendlens.operators import history
 from lendlens.operators.applications import applicants, with_application_features
 from lendlens.operators.silver import history_summaries, silver_rows, with_history
@@ -28,40 +27,37 @@ CREDIT_AGE_BANDS = {"new": 1.0, "short": 3.0, "medium": 7.0}
 HIGH_CARD_UTILIZATION = 0.8
 HIGH_RISK_PROFILE = {"prev_app_rejection_rate": 0.3, "inst_pct_late": 0.2, "card_avg_utilization": 0.6}
 
+CROSS_TABLE_FORMULAS = {
+    "combined_late_signal": f"{sql.total(LATENESS_SHARES)} / {len(LATENESS_SHARES)}",
+    "total_all_debt_to_income": f"try_divide({sql.total(['amt_credit', 'bureau_total_debt'])}, amt_income_total)",
+    "bureau_active_ratio": "try_divide(bureau_active_count, bureau_total_loans)",
+    "annuity_per_person": "try_divide(amt_annuity, cnt_fam_members)",
+    "inst_underpay_ratio": "try_divide(inst_avg_underpay, amt_annuity)",
+    "prev_credit_vs_current": "try_divide(prev_avg_credit, amt_credit)",
+}
+SEGMENT_FORMULAS = {
+    "flag_high_card_util": sql.flag(f"card_avg_utilization > {HIGH_CARD_UTILIZATION}"),
+    "flag_high_risk_profile": sql.flag(" AND ".join(f"{name} > {level}" for name, level in HIGH_RISK_PROFILE.items())),
+    "flag_no_credit_history": sql.flag("bureau_total_loans = 0"),
+    "dti_risk_bin": sql.band("debt_to_income", DEBT_TO_INCOME_BANDS, "very_high", missing="very_high"),
+    "credit_age_bin": sql.band("bureau_avg_credit_age_years", CREDIT_AGE_BANDS, "long", missing="no_history"),
+}
+
 
 def repair_false_zeros(silver: DataFrame) -> DataFrame:
     """Turn 0 into null in those of `FALSE_ZERO_FEATURES` that are present, true zeros included."""
     present = [name for name in FALSE_ZERO_FEATURES if name in silver.columns]
-    return silver.withColumns({name: F.when(F.col(name) != 0, F.col(name)) for name in present})
+    return sql.with_formulas(silver, {name: f"nullif({name}, 0)" for name in present})
 
 
 def with_cross_table_ratios(silver: DataFrame) -> DataFrame:
     """Add the joint lateness signal and five ratios that relate history to the application."""
-    all_debt = or_zero("amt_credit") + or_zero("bureau_total_debt")
-    return silver.withColumns(
-        {
-            "combined_late_signal": total(map(or_zero, LATENESS_SHARES)) / len(LATENESS_SHARES),
-            "total_all_debt_to_income": ratio(all_debt, "amt_income_total"),
-            "bureau_active_ratio": ratio("bureau_active_count", "bureau_total_loans"),
-            "annuity_per_person": ratio("amt_annuity", "cnt_fam_members"),
-            "inst_underpay_ratio": ratio("inst_avg_underpay", "amt_annuity"),
-            "prev_credit_vs_current": ratio("prev_avg_credit", "amt_credit"),
-        }
-    )
+    return sql.with_formulas(silver, CROSS_TABLE_FORMULAS)
 
 
 def with_risk_segments(repaired: DataFrame) -> DataFrame:
     """Add three risk flags and two bands. An unknown debt burden counts as the highest."""
-    warning_signs = [flag(F.col(name) > level) for name, level in HIGH_RISK_PROFILE.items()]
-    return repaired.withColumns(
-        {
-            "flag_high_card_util": flag(F.col("card_avg_utilization") > HIGH_CARD_UTILIZATION),
-            "flag_high_risk_profile": F.least(*warning_signs),
-            "flag_no_credit_history": flag(F.col("bureau_total_loans") == 0),
-            "dti_risk_bin": band("debt_to_income", DEBT_TO_INCOME_BANDS, "very_high", missing="very_high"),
-            "credit_age_bin": band("bureau_avg_credit_age_years", CREDIT_AGE_BANDS, "long", missing="no_history"),
-        }
-    )
+    return sql.with_formulas(repaired, SEGMENT_FORMULAS)
 
 
 def gold_rows(silver: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def gold_rows(silver: DataFrame) -> DataFrame:
     """
     derived = with_risk_segments(with_cross_table_ratios(repair_false_zeros(silver)))
     present = set(derived.columns)
-    return derived.select([name for name in (SPLIT, CUSTOMER, TARGET, *GOLD_FEATURES) if name in present])
+    return derived.selectExpr([name for name in (SPLIT, CUSTOMER, TARGET, *GOLD_FEATURES) if name in present])
 
 
 def absent_features(gold: DataFrame) -> list[str]:

@@ -9,39 +9,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, OUTSIDE_LOAN, OWN_LOAN
-from lendlens.functions.numeric import finite, or_zero, ratio
+from lendlens.functions import sql
 from lendlens.operators.applications import DAYS_PER_YEAR_AGO
 
 # The monthly statuses of an outside loan that mean it is past due.
-PAST_DUE_STATUSES = ("1", "2", "3", "4", "5")
-PAYMENT_TOTALS = ("payments", "dated_payments", "delay_days", "late_payments", "underpaid")
+PAST_DUE = "status IN ('1', '2', '3', '4', '5')"
+# Days from due to paid, negative when early; null if either day is unknown.
+PAYMENT_DELAY = "(bigint(days_entry_payment) - days_instalment)"
+# A card's balance as a share of its limit in one month; null without a usable limit.
+CARD_UTILIZATION = f"try_divide({sql.finite('amt_balance')}, amt_credit_limit_actual)"
+CARD_PAYMENT_RATIO = f"try_divide({sql.finite('amt_payment_current')}, {sql.finite('amt_inst_min_regularity')})"
 # A loan sketch keeps at most 2**13 hashes: exact up to there, about 1% off beyond.
 LOAN_SKETCH_BITS = 13
 
-
-def _per_customer(rows: DataFrame, **figures: Column) -> DataFrame:
-    return rows.groupBy(CUSTOMER).agg(*(or_zero(figure).alias(name) for name, figure in figures.items()))
-
-
-def _share(condition: Column) -> Column:
-    return F.count_if(condition) / F.count("*")
+LOAN_STATUS = {
+    "bb_months_count": "count(*)",
+    "bb_dpd_months": f"count_if({PAST_DUE})",
+    "bb_dpd_rate": f"count_if({PAST_DUE}) / count(*)",
+}
+OUTSIDE_LOANS = {
+    "bureau_total_loans": "count(*)",
+    "bureau_active_count": "count_if(credit_active = 'Active')",
+    "bureau_avg_credit_age_years": f"avg(days_credit) / {DAYS_PER_YEAR_AGO}",
+    "bureau_total_credit": f"sum({sql.finite('amt_credit_sum')})",
+    "bureau_total_debt": f"sum({sql.finite('amt_credit_sum_debt')})",
+}
+OUTSIDE_ARREARS = {
+    "bureau_avg_bb_dpd_rate": "avg(bb_dpd_rate)",
+    "bureau_total_bb_dpd_months": "sum(bb_dpd_months)",
+}
+# An unpaid instalment has no delay, is not late and counts as not underpaid.
+PAYMENT_TOTALS = {
+    "payments": "count(*)",
+    "dated_payments": f"count({PAYMENT_DELAY})",
+    "delay_days": f"sum({PAYMENT_DELAY})",
+    "late_payments": f"count_if({PAYMENT_DELAY} > 0)",
+    "underpaid": f"sum(greatest({sql.finite('amt_instalment')} - {sql.finite('amt_payment')}, 0))",
+}
+PAYMENT_DISCIPLINE = {
+    "inst_total_payments": "payments",
+    "inst_avg_days_late": "coalesce(try_divide(delay_days, dated_payments), 0)",
+    "inst_pct_late": "late_payments / payments",
+    "inst_count_late": "late_payments",
+    "inst_avg_underpay": "underpaid / payments",
+}
+PREVIOUS_APPLICATIONS = {
+    "prev_app_count": "count(*)",
+    "prev_approved_count": "count_if(name_contract_status = 'Approved')",
+    "prev_refused_count": "count_if(name_contract_status = 'Refused')",
+    "prev_app_rejection_rate": "count_if(name_contract_status = 'Refused') / count(*)",
+    "prev_avg_credit": f"avg({sql.finite('amt_credit')})",
+}
+CARD_USE = {
+    "card_avg_utilization": f"avg({CARD_UTILIZATION})",
+    "card_max_utilization": f"max({CARD_UTILIZATION})",
+    "card_avg_balance": f"avg({sql.finite('amt_balance')})",
+    "card_avg_payment_ratio": f"avg({CARD_PAYMENT_RATIO})",
+}
+POS_LOANS = {
+    "pos_count_months": "count(*)",
+    "pos_pct_dpd": "count_if(sk_dpd > 0) / count(*)",
+    "pos_max_dpd": "max(sk_dpd)",
+    "pos_loan_count": f"count(DISTINCT {OWN_LOAN})",
+}
+ESTIMATED_POS_LOANS = {
+    "pos_count_months": "count(*)",
+    "loan_estimate": f"theta_sketch_estimate(theta_sketch_agg({OWN_LOAN}, {LOAN_SKETCH_BITS}))",
+}
+
+
+def per_customer(rows: DataFrame, figures: sql.Formulas, *further: Column) -> DataFrame:
+    """The figures for each customer, 0 where nothing was left to aggregate, and any further aggregates."""
+    filled = {name: f"coalesce({figure}, 0)" for name, figure in figures.items()}
+    return rows.groupBy(CUSTOMER).agg(*sql.columns(filled), *further)
 
 
 def loan_status(bureau_balance: DataFrame) -> DataFrame:
     """Per outside loan: months reported, months past due and their share."""
-    past_due = F.col("status").isin(*PAST_DUE_STATUSES)
-    return bureau_balance.groupBy(OUTSIDE_LOAN).agg(
-        F.count("*").alias("bb_months_count"),
-        F.count_if(past_due).alias("bb_dpd_months"),
-        _share(past_due).alias("bb_dpd_rate"),
-    )
-
-
-def _with_loan_status(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
-    # Adaptive execution splits a hot loan id only if both sides come straight from a shuffle.
-    # Matching on the complement of the id buys that with one more shuffle of the small summary.
-    status = loan_status(bureau_balance).withColumnRenamed(OUTSIDE_LOAN, "reported_loan")
-    return bureau.join(status, F.bitwise_not(OUTSIDE_LOAN) == F.bitwise_not("reported_loan"), "left")
+    return bureau_balance.groupBy(OUTSIDE_LOAN).agg(*sql.columns(LOAN_STATUS))
 
 
 def bureau_summary(bureau: DataFrame, bureau_balance: DataFrame | None = None) -> DataFrame:
@@ -49,56 +94,23 @@ def bureau_summary(bureau: DataFrame, bureau_balance: DataFrame | None = None) -
 
     Each loan that has statuses weighs the same in the arrears rate, however long it has run.
     """
-    figures = {
-        "bureau_total_loans": F.count("*"),
-        "bureau_active_count": F.count_if(F.col("credit_active") == "Active"),
-        "bureau_avg_credit_age_years": F.avg("days_credit") / DAYS_PER_YEAR_AGO,
-        "bureau_total_credit": F.sum(finite("amt_credit_sum")),
-        "bureau_total_debt": F.sum(finite("amt_credit_sum_debt")),
-    }
     if bureau_balance is None:
-        return _per_customer(bureau, **figures)
-    return _per_customer(
-        _with_loan_status(bureau, bureau_balance),
-        **figures,
-        bureau_avg_bb_dpd_rate=F.avg("bb_dpd_rate"),
-        bureau_total_bb_dpd_months=F.sum("bb_dpd_months"),
-    )
-
-
-def payment_delay() -> Column:
-    """Days from due to paid, negative when early; null if either day is unknown."""
-    return F.col("days_entry_payment").cast("bigint") - F.col("days_instalment")
+        return per_customer(bureau, OUTSIDE_LOANS)
+    # Adaptive execution splits a hot loan id only if both sides come straight from a shuffle.
+    # Matching on the complement of the id buys that with one more shuffle of the small summary.
+    status = loan_status(bureau_balance).withColumnRenamed(OUTSIDE_LOAN, "reported_loan")
+    loans = bureau.join(status, F.expr(f"~{OUTSIDE_LOAN} = ~reported_loan"), "left")
+    return per_customer(loans, OUTSIDE_LOANS | OUTSIDE_ARREARS)
 
 
 def payment_totals(payments: DataFrame, *further: Column) -> DataFrame:
-    """Per customer, the additive totals behind payment discipline, and any further aggregates.
-
-    An unpaid instalment has no delay, is not late and counts as not underpaid.
-    """
-    delay = payment_delay()
-    shortfall = finite("amt_instalment") - finite("amt_payment")
-    return payments.groupBy(CUSTOMER).agg(
-        F.count("*").alias("payments"),
-        F.count(delay).alias("dated_payments"),
-        or_zero(F.sum(delay)).alias("delay_days"),
-        F.count_if(delay > 0).alias("late_payments"),
-        F.sum(F.greatest(shortfall, F.lit(0.0))).alias("underpaid"),
-        *further,
-    )
+    """Per customer, the additive totals behind payment discipline. `payments` may be a stream."""
+    return per_customer(payments, PAYMENT_TOTALS, *further)
 
 
 def payment_discipline(totals: DataFrame, *keep: Column | str) -> DataFrame:
     """The five payment features from `payment_totals`, followed by the columns to keep."""
-    return totals.select(
-        CUSTOMER,
-        F.col("payments").alias("inst_total_payments"),
-        or_zero(ratio("delay_days", "dated_payments")).alias("inst_avg_days_late"),
-        ratio("late_payments", "payments").alias("inst_pct_late"),
-        F.col("late_payments").alias("inst_count_late"),
-        ratio("underpaid", "payments").alias("inst_avg_underpay"),
-        *keep,
-    )
+    return totals.select(CUSTOMER, *sql.columns(PAYMENT_DISCIPLINE), *keep)
 
 
 def installment_summary(payments: DataFrame) -> DataFrame:
@@ -108,43 +120,20 @@ def installment_summary(payments: DataFrame) -> DataFrame:
 
 def previous_application_summary(previous_applications: DataFrame) -> DataFrame:
     """Earlier applications with this lender: how many, how they ended and their mean amount."""
-    status = F.col("name_contract_status")
-    return _per_customer(
-        previous_applications,
-        prev_app_count=F.count("*"),
-        prev_approved_count=F.count_if(status == "Approved"),
-        prev_refused_count=F.count_if(status == "Refused"),
-        prev_app_rejection_rate=_share(status == "Refused"),
-        prev_avg_credit=F.avg(finite("amt_credit")),
-    )
-
-
-def card_utilization() -> Column:
-    """A card's balance as a share of its limit in one month; null without a usable limit."""
-    return ratio(finite("amt_balance"), "amt_credit_limit_actual")
+    return per_customer(previous_applications, PREVIOUS_APPLICATIONS)
 
 
 def card_summary(card_months: DataFrame) -> DataFrame:
     """Use of card limits, balances, and payments against the minimum due. Nothing is clipped."""
-    utilization = card_utilization()
-    return _per_customer(
-        card_months,
-        card_avg_utilization=F.avg(utilization),
-        card_max_utilization=F.max(utilization),
-        card_avg_balance=F.avg(finite("amt_balance")),
-        card_avg_payment_ratio=F.avg(ratio(finite("amt_payment_current"), finite("amt_inst_min_regularity"))),
-    )
+    return per_customer(card_months, CARD_USE)
 
 
 def pos_summary(pos_months: DataFrame) -> DataFrame:
-    """Arrears on point-of-sale and cash loans, and the exact number of those loans."""
-    return _per_customer(
-        pos_months,
-        pos_count_months=F.count("*"),
-        pos_pct_dpd=_share(F.col("sk_dpd") > 0),
-        pos_max_dpd=F.max("sk_dpd"),
-        pos_loan_count=F.count_distinct(OWN_LOAN),
-    )
+    """Arrears on point-of-sale and cash loans, and the exact number of those loans.
+
+    Spark first groups by customer and loan, which spreads a pooled account's loans over all tasks.
+    """
+    return per_customer(pos_months, POS_LOANS)
 
 
 def estimated_pos_loans(pos_months: DataFrame) -> DataFrame:
@@ -153,8 +142,4 @@ def estimated_pos_loans(pos_months: DataFrame) -> DataFrame:
     A theta sketch takes a few bytes for the usual handful of loans, and its estimate depends only
     on the set of loans, not on their order or repeats.
     """
-    return _per_customer(
-        pos_months,
-        pos_count_months=F.count("*"),
-        loan_estimate=F.theta_sketch_estimate(F.theta_sketch_agg(OWN_LOAN, LOAN_SKETCH_BITS)),
-    )
+    return per_customer(pos_months, ESTIMATED_POS_LOANS)

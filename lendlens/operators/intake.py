@@ -4,13 +4,15 @@ Lines are rows of `file_name`, `line_no` and `line_text`. Each meets its header
 then parsed on its own, so no file has to fit one task; Spark splits a very large one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendlens.functions import sql
 from lendlens.functions.csv_text import ascii_lower, field_text, raw_fields, typed_value
-from lendlens.functions.numeric import total
+from lendlens.functions.numeric import or_zero
 from lendlens.functions.text import text_array
+from lendlens.sources.tables import over_all_cores
 
 OK, MALFORMED, BAD_VALUE, NO_KEY = "ok", "malformed", "bad_value", "no_key"
 # From narrow to wide: whatever fits one of these fits all that follow.
@@ -18,15 +20,16 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select("file_name", F.split("line_text", ",").alias("names"))
+    names = {"names": "split(line_text, ',')", "lower_names": f"split({ascii_lower('line_text')}, ',')"}
+    return lines.where("line_no = 1").select("file_name", *sql.columns(names))
 
 
-def _records(lines: DataFrame, *from_header: Column) -> DataFrame:
+def _records(lines: DataFrame, *from_header: str) -> DataFrame:
     """The other lines with their `fields`, null without a header, with stray quotes or a wrong count."""
-    headers = _headers(lines).select("file_name", F.size("names").alias("width"), *from_header)
-    records = lines.where(F.col("line_no") != 1).join(headers, "file_name", "left")
-    split = records.withColumn("fields", raw_fields(F.col("line_text")))
-    return split.withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")))
+    headers = _headers(lines).selectExpr("file_name", "size(lower_names) AS width", *from_header)
+    records = over_all_cores(lines.where("line_no <> 1"), "file_name", "line_no").join(headers, "file_name", "left")
+    split = records.withColumn("fields", F.expr(raw_fields("line_text")))
+    return split.withColumn("fields", F.expr("if(size(fields) = width, fields, NULL)"))
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, key: str) -> DataFrame:
@@ -35,51 +38,39 @@ def parse_lines(lines: DataFrame, schema: T.StructType, key: str) -> DataFrame:
     Header names match in any order and ASCII case; unknown ones are skipped, absent ones are null,
     and of a repeated name the first counts.
     """
-    names = F.transform("names", ascii_lower)
-    places = F.transform(text_array(schema.names), lambda name: F.array_position(names, name).cast("int") - 1)
-    records = _records(lines, places.alias("places"))
-    texts = records.select(
-        *lines.columns,
-        F.isnull("fields").alias("malformed"),
-        F.transform("places", lambda place: field_text(F.get("fields", place))).alias("texts"),
-    )
-    values = [
-        typed_value(F.expr(f"texts[{place}]"), field.dataType.simpleString()).alias(field.name)
-        for place, field in enumerate(schema)
-    ]
-    misfits = total(
-        F.expr(f"int(isnotnull(texts[{place}]) AND isnull(record.{field.name}))")
-        for place, field in enumerate(schema)
-        if field.dataType != T.StringType()
-    )
+    places = f"transform({sql.texts(schema.names)}, name -> int(array_position(lower_names, name)) - 1) AS places"
+    fields = {name: f"get(fields, places[{number}])" for number, name in enumerate(schema.names)}
+    arranged = sql.with_formulas(_records(lines, places), fields)
+    texts = sql.with_formulas(arranged, {name: field_text(name) for name in schema.names})
+
+    numbers = {field.name: field.dataType.simpleString() for field in schema if field.dataType != T.StringType()}
+    present = sql.total(f"int(isnotnull({name}))" for name in numbers)
+    values = {name: typed_value(name, type_name) for name, type_name in numbers.items()}
+    typed = sql.with_formulas(texts, {**values, "numbers_given": present})
     status = (
-        F.when(F.col("malformed"), MALFORMED)
-        .when(misfits > 0, BAD_VALUE)
-        .when(F.isnull(f"record.{key}"), NO_KEY)
+        F.when(F.isnull("fields"), MALFORMED)
+        .when(F.expr(f"{present} < numbers_given"), BAD_VALUE)
+        .when(F.isnull(key), NO_KEY)
         .otherwise(OK)
     )
-    checked = texts.withColumn("record", F.struct(*values)).withColumn("status", status)
-    accepted = checked.withColumn("record", F.when(F.col("status") == OK, F.col("record")))
-    return accepted.select(*lines.columns, "status", "record.*")
+    accepted = (f"if(status = '{OK}', {name}, NULL) AS {name}" for name in schema.names)
+    return typed.withColumn("status", status).selectExpr(*lines.columns, "status", *accepted)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and header name, the narrowest type that fits all its values, and how many there are."""
     fields = _records(lines).select("file_name", F.posexplode_outer("fields").alias("place", "field"))
-    text, widest = F.col("text"), len(INFERRED_TYPES) - 1
-    fit = F.when(text.isNull(), None)
-    for number, name in enumerate(INFERRED_TYPES[:widest]):
-        fit = fit.when(typed_value(text, name).isNotNull(), number)
+    fits = (f"WHEN isnotnull({typed_value('text', name)}) THEN {number}" for number, name in enumerate(INFERRED_TYPES))
     found = (
-        fields.withColumn("text", field_text(F.col("field")))
+        fields.withColumn("text", F.expr(field_text("field")))
         .groupBy("file_name", "place")
-        .agg(F.max(fit.otherwise(widest)).alias("fit"), F.count(text).alias("value_count"))
+        .agg(F.expr(f"max(CASE {' '.join(fits)} END) AS fit"), F.count("text").alias("value_count"))
     )
     columns = _headers(lines).select("file_name", F.posexplode("names").alias("place", "column_name"))
     return columns.join(found, ["file_name", "place"], "left").select(
         "file_name",
         (F.col("place") + 1).alias("field_no"),
         "column_name",
-        text_array(INFERRED_TYPES)[F.coalesce("fit", F.lit(widest))].alias("inferred_type"),
-        F.coalesce("value_count", F.lit(0)).alias("value_count"),
+        F.coalesce(text_array(INFERRED_TYPES)[F.col("fit")], F.lit(INFERRED_TYPES[-1])).alias("inferred_type"),
+        or_zero("value_count").alias("value_count"),
     )

@@ -1,25 +1,35 @@
-"""Exact quantiles in two scans, without holding or sorting all of a group's values.
+"""Exact quantiles from a few counting scans, without holding or sorting all of a group's values.
 
-Spark's exact `percentile` gathers every distinct value of a group in one task. Instead, a sketch
-first brackets each wanted rank. The second scan only counts the values between the brackets and
-shuffles those inside, about one in two thousand per quantile.
+Spark's exact `percentile` gathers every distinct value of a group in one task. Here the first scan
+counts the values in bands of about 2%, which shows the span that holds each wanted rank. Every
+further scan divides only those spans. Tasks combine their counts before the shuffle, so repeated
+values cost nothing, and four scans reach some ten billion values.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.functions.text import double_array
-from lendlens.operators import ordering
-from lendlens.operators.ordering import SLICE, with_bin, with_running_totals
+from lendlens.functions import sql
+from lendlens.sources.tables import local_table
 
-SKETCH_ACCURACY = 10_000
 MEDIAN = Fraction(1, 2)
+# The range of doubles bounds the number of bands; ordinary data fills a few hundred.
+BANDS_PER_DOUBLING = 32
+PARTS_PER_SPAN = 256
+# A span of up to this many values is divided into the single values, which ends its search.
+MAX_LISTED_VALUES = 4096
+
+_BAND = f"if(value = 0, 0, int(signum(value) * (log2(abs(value)) + 1100) * {BANDS_PER_DOUBLING}))"
+_EXTENT = {"least": "min(value)", "greatest": "max(value)", "size": "count(*)"}
+
+RanksFor = Callable[[Mapping[Hashable, int]], Mapping[Hashable, Iterable[int]]]
 
 
 def even_shares(parts: int) -> list[Fraction]:
@@ -27,70 +37,116 @@ def even_shares(parts: int) -> list[Fraction]:
     return [Fraction(part, parts) for part in range(1, parts)]
 
 
+def _covering_rank(share: Fraction, count: int) -> int:
+    return max(1, math.ceil(share * count))
+
+
+def _neighbour_ranks(share: Fraction, count: int) -> tuple[int, int]:
+    place = share * (count - 1) + 1
+    return math.floor(place), math.ceil(place)
+
+
 @dataclass
 class Quantiles:
-    """One group's number of values and its values at the ranks, from 1, next to the wanted shares."""
+    """One group's number of values, and its values at some ranks, counted from 1."""
 
     count: int = 0
     at_rank: dict[int, float] = field(default_factory=dict)
 
     def covering(self, share: Fraction) -> float | None:
         """The smallest value with at least that share of the values at or below it."""
-        return self.at_rank[max(1, math.ceil(share * self.count))] if self.count else None
+        return self.at_rank[_covering_rank(share, self.count)] if self.count else None
 
     def interpolated(self, share: Fraction) -> float | None:
         """The value at that share of the way from least to greatest, linear between neighbours."""
         if not self.count:
             return None
-        place = share * (self.count - 1) + 1
-        lower, upper = self.at_rank[math.floor(place)], self.at_rank[math.ceil(place)]
-        weight = float(place % 1)
+        lower, upper = (self.at_rank[rank] for rank in _neighbour_ranks(share, self.count))
+        weight = float(share * (self.count - 1) % 1)
         return lower if lower == upper else lower * (1 - weight) + upper * weight
 
 
+class _Span(NamedTuple):
+    """Neighbouring values of a group, how many of its values lie `before` them, and the ranks sought."""
+
+    key: Hashable
+    band: int
+    least: float
+    greatest: float
+    size: int
+    before: int
+    ranks: list[int]
+
+
 def exact_quantiles(
-    rows: DataFrame, group: str, value: str, shares: Sequence[Fraction], accuracy: int = SKETCH_ACCURACY
+    rows: DataFrame, group: str, value: str, shares: Sequence[Fraction]
 ) -> Mapping[Hashable, Quantiles]:
-    """Quantiles of the non-null values for each of a few groups, such as features or models.
+    """Both kinds of quantile at the shares, for each of a few groups such as features or models."""
 
-    `shares` must ascend. A group without values answers None. The rows are scanned twice.
-    """
-    values = rows.select(group, F.col(value).cast("double").alias("value")).where(F.isnotnull("value"))
-    margin = 2 / accuracy
-    ends = double_array(min(max(share + side, 0), 1) for share in shares for side in (-margin, margin))
-    sketches = values.groupBy(group).agg(F.count("*"), F.percentile_approx("value", ends, accuracy)).collect()
-    found = defaultdict(Quantiles, {key: Quantiles(count) for key, count, _ in sketches})
-
-    # Odd slices are the brackets and keep each value; an even slice collapses into a single run.
-    sliced = with_bin(values, group, "value", {key: _bracket_cuts(ends) for key, _, ends in sketches}, SLICE)
-    runs = sliced.groupBy(group, SLICE, F.when(F.col(SLICE) % 2 == 1, F.col("value")).alias("kept")).agg(
-        F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("greatest")
-    )
-    most_runs = max((count for _, count, _ in sketches), default=0) * len(shares) * 3 * margin
-    if most_runs <= ordering.MAX_UNSLICED_ROWS:
-        runs = runs.drop(SLICE)
-    last, size, count = F.col("size_so_far"), F.col("size"), F.col("size_in_all")
-    near_a_share = F.exists(double_array(shares), lambda share: (share * count).between(last - size - 1, last + 2))
-    nearby = with_running_totals(runs, group, "least", ["size"]).where(near_a_share)
-    for key, size, last, least, greatest in nearby.select(group, size, last, "least", "greatest").collect():
-        quantiles, first = found[key], last - size + 1
-        quantiles.at_rank |= {first: least, last: greatest}
-        if least == greatest and size > 2:
-            inside = (rank for rank in _ranks_near(shares, quantiles.count) if first < rank < last)
-            quantiles.at_rank |= dict.fromkeys(inside, least)
-    return found
+    def ranks(count: int) -> set[int]:
+        return {rank for share in shares for rank in (_covering_rank(share, count), *_neighbour_ranks(share, count))}
 
+    values = F.col(value).cast("double")
+    return values_at_ranks(rows, group, values, lambda counts: {key: ranks(count) for key, count in counts.items()})
 
-def _ranks_near(shares: Sequence[Fraction], count: int) -> list[int]:
-    return [share.numerator * count // share.denominator + offset for share in shares for offset in (0, 1, 2)]
 
+def values_at_ranks(rows: DataFrame, group: str, value: Column, ranks_for: RanksFor) -> Mapping[Hashable, Quantiles]:
+    """Each group's finite values at the ranks that `ranks_for` picks once it sees the groups' sizes.
 
-def _bracket_cuts(ends: Sequence[float]) -> list[float]:
-    """Cuts just below and at the ends of each bracket, overlapping brackets merged."""
-    cuts: list[float] = []
-    for low, high in zip(ends[::2], ends[1::2], strict=True):
-        if cuts and low <= cuts[-1]:
-            cuts[-1] = max(cuts[-1], high)
-        else:
-            cuts += [math.nextafter(low, -math.inf), high]
-    return cuts
+    A group without values answers with a count of 0. The rows must be the same on every scan.
+    """
+    values = rows.select(group, value).toDF("key", "value").where("abs(double(value)) < double('inf')")
+    values = values.withColumn("band", F.expr(_BAND))
+    counted = values.groupBy("key", "band").agg(*sql.columns(_EXTENT)).toArrow().sort_by("band")
+
+    found, bands = defaultdict(Quantiles), []
+    for band in counted.to_pylist():
+        bands.append(_Span(**band, before=found[band["key"]].count, ranks=[]))
+        found[band["key"]].count += band["size"]
+    wanted = ranks_for({key: quantiles.count for key, quantiles in found.items()})
+    unplaced = {key: sorted(wanted[key], reverse=True) for key in found}
+    for band in bands:
+        while unplaced[band.key] and unplaced[band.key][-1] <= band.before + band.size:
+            band.ranks.append(unplaced[band.key].pop())
+
+    spans = _unsettled(bands, found)
+    while spans:
+        spans = _unsettled(_divided(values, spans), found)
+    return found
+
+
+def _unsettled(spans: Iterable[_Span], found: Mapping[Hashable, Quantiles]) -> list[_Span]:
+    """Record the ranks whose value shows from their span's ends, and return the spans of the others."""
+    remaining = []
+    for span in spans:
+        known = found[span.key].at_rank
+        for rank in span.ranks:
+            if rank == span.before + 1:
+                known[rank] = span.least
+            elif rank == span.before + span.size or span.least == span.greatest:
+                known[rank] = span.greatest
+        if sought := [rank for rank in span.ranks if rank not in known]:
+            remaining.append(span._replace(ranks=sought))
+    return remaining
+
+
+def _divided(values: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
+    """One scan that divides the spans, of which there is at most one per rank, and keeps the parts sought."""
+    types = dict(values.dtypes)
+    schema = "key {key}, band int, low {value}, high {value}, whole bigint, start bigint, ranks array<bigint>"
+    searched = F.broadcast(local_table(values.sparkSession, spans, schema.format(**types)))
+    part = f"if(whole <= {MAX_LISTED_VALUES}, value, floor((value - low) / (high - low) * {PARTS_PER_SPAN})) AS part"
+    parts = (
+        values.join(searched, ["key", "band"])
+        .where("value BETWEEN low AND high")
+        .groupBy("key", "start", F.expr(part))
+        .agg(*sql.columns(_EXTENT))
+    )
+    in_span = Window.partitionBy("key", "start").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    sought = (
+        parts.withColumn("before", F.col("start") + F.sum("size").over(in_span) - F.col("size"))
+        .join(searched, ["key", "start"])
+        .where("before < array_max(ranks) AND before + size >= array_min(ranks)")
+        .withColumn("ranks", F.expr("filter(ranks, rank -> rank > before AND rank <= before + size)"))
+    )
+    return [_Span(*row) for row in sought.where("size(ranks) > 0").select(*_Span._fields).collect()]

@@ -1,21 +1,28 @@
 """Between wide tables, long tables with one row per feature, and columns packed into arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import AMOUNTS, APPLICATION_CATEGORIES, EXT_SOURCES
-from lendlens.functions.text import label_of, sql_name, text_array
+from lendlens.functions import sql
+from lendlens.functions.text import label_of, text_array
 from lendlens.sources.tables import local_table
 
 POSITION = "position"
 PACKED_COLUMNS = {"amounts": AMOUNTS, "ext_sources": EXT_SOURCES, "app_categories": APPLICATION_CATEGORIES}
 
 
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
 def doubles(names: Sequence[str]) -> Column:
     """The numeric columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({sql_name(name)})' for name in names)})")
+    return F.expr(sql.array(f"double({sql.name(name)})" for name in names))
 
 
 def long_values(rows: DataFrame, values: Column | str, *keep: Column | str) -> DataFrame:
@@ -43,6 +50,6 @@ def for_each(names: Sequence[str], key: str, report: DataFrame, zero: Sequence[s
 
 def packed(rows: DataFrame) -> DataFrame:
     """Fold amounts, outside scores and application categories into three arrays, for compact display."""
-    array_at = {parts[0]: f"array({', '.join(parts)}) AS {name}" for name, parts in PACKED_COLUMNS.items()}
+    array_at = {parts[0]: f"{sql.array(parts)} AS {name}" for name, parts in PACKED_COLUMNS.items()}
     folded = {part for parts in PACKED_COLUMNS.values() for part in parts[1:]}
-    return rows.selectExpr(*(array_at.get(name, sql_name(name)) for name in rows.columns if name not in folded))
+    return rows.selectExpr(*(array_at.get(name, sql.name(name)) for name in rows.columns if name not in folded))

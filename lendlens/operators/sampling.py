@@ -7,7 +7,6 @@ rows themselves are never shuffled or sorted.
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Mapping
 from fractions import Fraction
 
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, FIT, SUBSET, TARGET, VALIDATION
 from lendlens.functions.credit import defaulted, is_labelled
-from lendlens.functions.numeric import flag, total
+from lendlens.functions.numeric import total
+from lendlens.operators.quantiles import values_at_ranks
 from lendlens.policy import SEED
 
 CLASSES = (0, 1)
@@ -24,10 +24,6 @@ VALIDATION_SHARE = Fraction(1, 5)
 FOLDS = 5
 EXPLANATION_SAMPLE_SIZE = 1000
 
-_LOT_BITS = 64
-# Each scan narrows a cut down by this many bits, and so returns at most 2**10 counts per cut.
-_BITS_PER_SCAN = 10
-
 ClassSizes = Mapping[int, int]
 
 
@@ -45,40 +41,19 @@ def _cut_classes(
     rows: DataFrame, lots: Column, ranks_for: Callable[[ClassSizes], Mapping[int, list[int]]]
 ) -> tuple[Column, ClassSizes]:
     """Cut each class after the given ranks of its lots; return each row's part, from 0, and the sizes."""
-    shift = _LOT_BITS - _BITS_PER_SCAN
-    counts = sorted(rows.groupBy(TARGET, F.shiftright(lots, shift)).count().collect())
-    sizes = Counter(dict.fromkeys(CLASSES, 0))
-    for target, _, count in counts:
-        sizes[target] += count
-    ranks = ranks_for(sizes)
-
-    # A search is a class, the leading bits of the lot sought, its rank among lots with those bits,
-    # and how many such lots there are.
-    searches = [_descend(counts, target, rank) for target in CLASSES for rank in ranks[target] if rank]
-    while shift and searches:
-        crowded = max(count for *_, count in searches) > 1 << _BITS_PER_SCAN
-        step = min(shift, _BITS_PER_SCAN) if crowded else shift
-        near = F.shiftright(lots, shift).isin(*{prefix for _, prefix, *_ in searches})
-        shift -= step
-        counts = sorted(rows.where(near).groupBy(TARGET, F.shiftright(lots, shift)).count().collect())
-        searches = [
-            _descend([entry for entry in counts if entry[1] >> step == prefix], target, rank)
-            for target, prefix, rank, _ in searches
-        ]
 
-    def part(target: int) -> Column:
-        passed = [flag(lots > cut) for cut_target, cut, *_ in searches if cut_target == target]
-        return total([F.lit(ranks[target].count(0)), *passed])
+    def cut_ranks(counts: ClassSizes) -> dict[int, list[int]]:
+        ranks = ranks_for({target: counts.get(target, 0) for target in CLASSES})
+        return {target: [rank for rank in ranks[target] if rank] for target in CLASSES}
 
-    return F.when(defaulted(), part(1)).otherwise(part(0)), sizes
+    found = values_at_ranks(rows, TARGET, lots, cut_ranks)
+    sizes = {target: found[target].count for target in CLASSES}
 
+    def part(target: int) -> Column:
+        passed = (lots > found[target].at_rank[rank] if rank else F.lit(True) for rank in ranks_for(sizes)[target])
+        return total(cut.cast("int") for cut in passed)
 
-def _descend(counts: list[tuple[int, int, int]], target: int, rank: int) -> tuple[int, int, int, int]:
-    for _, prefix, count in (entry for entry in counts if entry[0] == target):
-        if rank <= count:
-            return target, prefix, rank, count
-        rank -= count
-    raise RuntimeError("The rows changed while they were being divided.")
+    return F.when(defaulted(), part(1)).otherwise(part(0)), sizes
 
 
 def stratified_split(rows: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:

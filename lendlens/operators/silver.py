@@ -1,17 +1,21 @@
 """Silver rows: each application with its own features and its customer's history."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER
-from lendlens.functions.numeric import ratio
+from lendlens.functions import sql
 from lendlens.operators import history
 from lendlens.operators.applications import with_application_features
+from lendlens.operators.reshape import stacked
 from lendlens.sources.tables import Tables
 
+OUTSIDE_DEBT_RATIOS = {
+    "bureau_debt_utilization": "try_divide(bureau_total_debt, bureau_total_credit)",
+    "total_debt_to_income": "try_divide(bureau_total_debt, amt_income_total)",
+}
+
 
 def history_summaries(tables: Tables, payment_features: DataFrame | None = None) -> list[DataFrame]:
     """The five per-customer summaries in silver's order. Stored payment features save the largest scan."""
@@ -28,8 +32,8 @@ def history_summaries(tables: Tables, payment_features: DataFrame | None = None)
 
 def customer_history(tables: Tables) -> DataFrame:
     """All summaries as one row per customer with any history, for applications that are yet to come."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), history_summaries(tables))
-    return stacked.groupBy(CUSTOMER).agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns[1:]))
+    rows = stacked(history_summaries(tables))
+    return history.per_customer(rows, {name: f"max({name})" for name in rows.columns if name != CUSTOMER})
 
 
 def with_history(applications: DataFrame, summaries: Sequence[DataFrame]) -> DataFrame:
@@ -42,14 +46,10 @@ def with_history(applications: DataFrame, summaries: Sequence[DataFrame]) -> Dat
     for summary in summaries:
         rows = rows.join(summary, CUSTOMER, "left")
     added = [name for summary in summaries for name in summary.columns if name != CUSTOMER]
-    return rows.select(*applications.columns, *added).fillna(0, added)
+    filled = (f"coalesce({name}, 0) AS {name}" for name in added)
+    return rows.selectExpr(*map(sql.name, applications.columns), *filled)
 
 
 def silver_rows(applications: DataFrame, summaries: Sequence[DataFrame]) -> DataFrame:
     """One silver row per application. `applications` may be a stream."""
-    return with_history(with_application_features(applications), summaries).withColumns(
-        {
-            "bureau_debt_utilization": ratio("bureau_total_debt", "bureau_total_credit"),
-            "total_debt_to_income": ratio("bureau_total_debt", "amt_income_total"),
-        }
-    )
+    return sql.with_formulas(with_history(with_application_features(applications), summaries), OUTSIDE_DEBT_RATIOS)

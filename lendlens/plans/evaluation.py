@@ -9,15 +9,15 @@ from lendlens.functions.numeric import ratio
 from lendlens.operators import ranking_quality, score_log, thresholds
 from lendlens.operators.ranking_quality import MODEL
 from lendlens.operators.reshape import for_each
+from lendlens.plans import inputs
 from lendlens.policy import CANDIDATE_THRESHOLDS, MODELS, PRODUCTION_MODEL
-from lendlens.sources.tables import TableFolder
 
 EVEN_ODDS = (50,)
 TRADEOFF_THRESHOLDS = tuple(range(10, 90, 5))
 
 
 def _scores(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> DataFrame:
-    return score_log.logged_scores(TableFolder(spark, data_dir)["score_history"], models)
+    return score_log.logged_scores(inputs.tables(spark, data_dir)["score_history"], models)
 
 
 def _confusion(spark: SparkSession, data_dir: str, models: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -48,7 +48,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four models and their ensemble ranked on the same applicants."""
-    return score_log.compare_models(TableFolder(spark, data_dir)["score_history"])
+    return score_log.compare_models(inputs.tables(spark, data_dir)["score_history"])
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:

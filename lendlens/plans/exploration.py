@@ -9,7 +9,6 @@ from lendlens.operators import audits, correlation, exploration
 from lendlens.operators.applications import with_application_features
 from lendlens.operators.gold import segmented_applicants
 from lendlens.plans import inputs
-from lendlens.sources.tables import TableFolder
 
 
 def gold_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +18,12 @@ def gold_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unbalanced defaults and repayments are."""
-    return exploration.class_distribution(TableFolder(spark, data_dir)["application_train"])
+    return exploration.class_distribution(inputs.tables(spark, data_dir)["application_train"])
 
 
 def median_debt_to_income_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median debt-to-income ratio of defaulters and of repayers."""
-    applications = with_application_features(TableFolder(spark, data_dir)["application_train"])
+    applications = with_application_features(inputs.tables(spark, data_dir)["application_train"])
     medians = exploration.median_by_class(applications, F.col("debt_to_income"))
     return medians.withColumnsRenamed({"value_count": "ratio_count", "median": "median_debt_to_income"})
 
@@ -42,17 +41,17 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_by_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and credit exposure for every combination of the risk bands and flags."""
-    return exploration.default_rate_by_segment(segmented_applicants(TableFolder(spark, data_dir), [TRAIN]))
+    return exploration.default_rate_by_segment(segmented_applicants(inputs.tables(spark, data_dir), [TRAIN]))
 
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of every label of every application category."""
-    return exploration.default_rate_by_label(TableFolder(spark, data_dir)["application_train"], APPLICATION_CATEGORIES)
+    return exploration.default_rate_by_label(inputs.tables(spark, data_dir)["application_train"], APPLICATION_CATEGORIES)
 
 
 def false_zero_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the zeros that gold turns into nulls meant missing history, and how many were true."""
-    return audits.false_zero_audit(TableFolder(spark, data_dir))
+    return audits.false_zero_audit(inputs.tables(spark, data_dir))
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

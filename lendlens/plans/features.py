@@ -10,57 +10,57 @@ from lendlens.operators.gold import FALSE_ZERO_FEATURES, repair_false_zeros, seg
 from lendlens.operators.reshape import packed
 from lendlens.operators.silver import with_history
 from lendlens.plans import inputs
+from lendlens.session import tuned
 from lendlens.sources.layers import read_layer
 from lendlens.sources.storage import work_folder
-from lendlens.sources.tables import TableFolder
 
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment, outside-score and affordability features of every application."""
-    applications = applicants(TableFolder(spark, data_dir))
+    applications = applicants(inputs.tables(spark, data_dir))
     given = [name for name in applications.columns if name not in APPLICANT_KEY]
     return with_application_features(applications).drop(*given)
 
 
 def bureau_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months reported and months past due of every outside loan."""
-    return history.loan_status(TableFolder(spark, data_dir)["bureau_balance"])
+    return history.loan_status(inputs.tables(spark, data_dir)["bureau_balance"])
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's loans with other lenders, with their monthly statuses rolled up."""
-    tables = TableFolder(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     return history.bureau_summary(tables["bureau"], tables["bureau_balance"])
 
 
 def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lateness and underpayment on instalments."""
-    return history.installment_summary(TableFolder(spark, data_dir)["installments_payments"])
+    return history.installment_summary(inputs.tables(spark, data_dir)["installments_payments"])
 
 
 def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's use of card limits, balances and payments against the minimum."""
-    return history.card_summary(TableFolder(spark, data_dir)["credit_card_balance"])
+    return history.card_summary(inputs.tables(spark, data_dir)["credit_card_balance"])
 
 
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's earlier applications, approvals and refusals."""
-    return history.previous_application_summary(TableFolder(spark, data_dir)["previous_application"])
+    return history.previous_application_summary(inputs.tables(spark, data_dir)["previous_application"])
 
 
 def pos_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's arrears on point-of-sale and cash loans, and the number of those loans."""
-    return history.pos_summary(TableFolder(spark, data_dir)["pos_cash_balance"])
+    return history.pos_summary(inputs.tables(spark, data_dir)["pos_cash_balance"])
 
 
 def approx_pos_loan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's estimated number of point-of-sale and cash loans, in bounded memory."""
-    return history.estimated_pos_loans(TableFolder(spark, data_dir)["pos_cash_balance"])
+    return history.estimated_pos_loans(inputs.tables(spark, data_dir)["pos_cash_balance"])
 
 
 def false_zero_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features in which gold shows missing history as null instead of 0."""
-    tables = TableFolder(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     summaries = [
         history.bureau_summary(tables["bureau"]),
         history.installment_summary(tables["installments_payments"]),
@@ -77,19 +77,19 @@ def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_bins_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's three risk flags and their debt and credit-age bands."""
-    return segmented_applicants(TableFolder(spark, data_dir)).select(*APPLICANT_KEY, *RISK_SEGMENTS)
+    return segmented_applicants(inputs.tables(spark, data_dir)).select(*APPLICANT_KEY, *RISK_SEGMENTS)
 
 
 def silver_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store the silver layer, and return it as read back."""
     silver = output or work_folder(spark, "silver")
-    build_silver(spark, data_dir, silver)
+    build_silver(tuned(spark), data_dir, silver)
     return packed(read_layer(spark, silver))
 
 
 def gold_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store silver and from it the gold layer, and return gold as read back."""
     silver, gold = work_folder(spark, "silver"), output or work_folder(spark, "gold")
-    build_silver(spark, data_dir, silver, files={})
+    build_silver(tuned(spark), data_dir, silver, files={})
     build_gold(spark, silver, gold)
     return packed(read_layer(spark, gold))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lendlens.jobs.deliveries import ApplicationTable, take_in
 from lendlens.jobs.feature_store import GoldStore, PaymentFeatures
 from lendlens.operators.reshape import packed
+from lendlens.plans import inputs
 from lendlens.sources import storage
-from lendlens.sources.tables import TableFolder, Tables
+from lendlens.sources.tables import Tables
 
 CUTOFF = datetime(2024, 12, 1, tzinfo=timezone.utc)
 
@@ -22,7 +23,7 @@ def _payments_around(tables: Tables, cutoff: datetime) -> tuple[DataFrame, DataF
 
 def application_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The applications to score after merging in the delivered files of new and corrected ones."""
-    tables, folder = TableFolder(spark, data_dir), output or storage.work_folder(spark, "applications")
+    tables, folder = inputs.tables(spark, data_dir), output or storage.work_folder(spark, "applications")
     table = ApplicationTable(spark, storage.join(folder, "applications"))
     table.start(tables["application_test"])
     accepted, _ = take_in(tables["application_csv_lines"], storage.join(folder, "intake"))
@@ -34,7 +35,7 @@ def installment_features_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Payment features as of the cutoff, with the later payments folded in as one load."""
-    earlier, later, load = _payments_around(TableFolder(spark, data_dir), cutoff)
+    earlier, later, load = _payments_around(inputs.tables(spark, data_dir), cutoff)
     features = PaymentFeatures(spark, output or storage.work_folder(spark, "payment-features"))
     features.start(earlier)
     features.merge(later, load)
@@ -45,7 +46,7 @@ def gold_feature_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """A store of gold features as of the cutoff, with the applicants who have paid since replaced."""
-    tables = TableFolder(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     earlier, later, load = _payments_around(tables, cutoff)
     store = GoldStore(spark, output or storage.work_folder(spark, "gold-store"))
     store.start(tables, earlier)

@@ -6,29 +6,29 @@ from lendlens.jobs.deliveries import take_in
 from lendlens.jobs.layers import build_bronze, export_csv
 from lendlens.operators import audits
 from lendlens.operators.intake import infer_types
+from lendlens.plans import inputs
 from lendlens.sources.storage import work_folder
-from lendlens.sources.tables import TableFolder
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, load those files into bronze, and return control totals per column."""
     exchange = work_folder(spark, "csv")
-    export_csv(spark, TableFolder(spark, data_dir), exchange)
+    export_csv(spark, inputs.tables(spark, data_dir), exchange)
     return build_bronze(spark, exchange, output or work_folder(spark, "bronze"))
 
 
 def application_csv_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every delivered application line with its status and, if it is good, its typed columns."""
-    lines = TableFolder(spark, data_dir)["application_csv_lines"]
+    lines = inputs.tables(spark, data_dir)["application_csv_lines"]
     accepted, quarantined = take_in(lines, output or work_folder(spark, "intake"))
     return accepted.unionByName(quarantined, allowMissingColumns=True).drop("received_at", "line_text")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each delivered file's values suggest, to expose a changed export."""
-    return infer_types(TableFolder(spark, data_dir)["application_csv_lines"])
+    return infer_types(inputs.tables(spark, data_dir)["application_csv_lines"])
 
 
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: repeated rows, the largest key, and history that belongs to nobody."""
-    return audits.raw_key_audit(TableFolder(spark, data_dir))
+    return audits.raw_key_audit(inputs.tables(spark, data_dir))

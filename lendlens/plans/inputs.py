@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.columns import SPLITS, TRAIN
 from lendlens.operators.gold import gold_from_raw
+from lendlens.session import tuned
 from lendlens.sources import stages, storage
 from lendlens.sources.layers import write_layer
 from lendlens.sources.tables import TableFolder
 
 
+def tables(spark: SparkSession, data_dir: str) -> TableFolder:
+    """The input tables in the folder, opened in a session that is tuned for wide rows."""
+    return TableFolder(tuned(spark), data_dir)
+
+
 def gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Gold rows for a query that scans them once; columns that it doesn't use are never computed."""
-    return gold_from_raw(TableFolder(spark, data_dir), splits)
+    return gold_from_raw(tables(spark, data_dir), splits)
 
 
 def stored_gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN,)) -> DataFrame:

@@ -11,7 +11,6 @@ from lendlens.operators.thresholds import outcomes_by_group
 from lendlens.plans import inputs
 from lendlens.policy import PRODUCTION_MODEL
 from lendlens.sources.storage import materialize, work_folder
-from lendlens.sources.tables import TableFolder
 
 
 def numeric_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +21,16 @@ def numeric_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of every application category, including labels never seen in training."""
-    tables = TableFolder(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     return drift.category_psi(tables["application_train"], tables["application_test"], APPLICATION_CATEGORIES)
 
 
 def monthly_score_psi(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How far each model's scores have drifted from their first month, stored as a monitoring table."""
-    return record_score_drift(TableFolder(spark, data_dir)["score_history"], output or work_folder(spark, "score-drift"))
+    return record_score_drift(inputs.tables(spark, data_dir)["score_history"], output or work_folder(spark, "score-drift"))
 
 
 def approval_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and error rates of the production model by gender."""
-    scored = TableFolder(spark, data_dir)["score_history"].withColumn("score", logged_score(PRODUCTION_MODEL))
+    scored = inputs.tables(spark, data_dir)["score_history"].withColumn("score", logged_score(PRODUCTION_MODEL))
     return outcomes_by_group(scored.withColumnRenamed("code_gender", "gender"), "gender")

@@ -27,13 +27,12 @@ from lendlens.operators.gold import gold_for_few
 from lendlens.operators.reshape import long_values, name_at_position, packed
 from lendlens.plans import inputs
 from lendlens.sources.storage import materialize, store, work_folder
-from lendlens.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir)["application_train"].select(CUSTOMER, TARGET)
+    return inputs.tables(spark, data_dir)["application_train"].select(CUSTOMER, TARGET)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,000 validation applicants with their gold features, for charts."""
-    tables = TableFolder(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     validation = sampling.stratified_split(tables["application_train"]).where(F.col(SUBSET) == VALIDATION)
     return packed(gold_for_few(materialize(sampling.sample(validation), "sample"), tables))
 
@@ -70,13 +69,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store alphabetical codes for the application categories, from the training table only."""
-    counts = categories.label_counts(TableFolder(spark, data_dir)["application_train"], APPLICATION_CATEGORIES)
+    counts = categories.label_counts(inputs.tables(spark, data_dir)["application_train"], APPLICATION_CATEGORIES)
     return store(categories.numbered_labels(counts), output or work_folder(spark, "codes"))
 
 
 def encode_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training codes applied to new applications, with labels never seen in training marked."""
-    tables = TableFolder(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     codes = categories.CategoryCodes.learn(tables["application_train"], APPLICATION_CATEGORIES)
     return categories.encoded_labels(tables["application_test"], codes, CUSTOMER)
 
@@ -101,7 +100,7 @@ def standardized_features(spark: SparkSession, data_dir: str, output: str | None
 
 def stored_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new applicant's value of each input of the stored release: as coded, filled and scaled."""
-    tables = TableFolder(spark, data_dir)
+    tables = inputs.tables(spark, data_dir)
     preparation = release_from(tables, models=()).preparation
     values = long_values(preparation.encode(inputs.gold(spark, data_dir, [TEST]), CUSTOMER), VALUES, CUSTOMER)
     named = values.withColumn("feature", name_at_position(preparation.features))

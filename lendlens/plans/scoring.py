@@ -10,7 +10,6 @@ from lendlens.operators.exploration import describe_scores
 from lendlens.plans import inputs
 from lendlens.policy import ENSEMBLE, MODELS
 from lendlens.sources.storage import work_folder
-from lendlens.sources.tables import TableFolder
 
 
 def stored_model_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,10 +25,10 @@ def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged scores turned into decisions by the production model and the ensemble, disagreement marked."""
-    return score_log.decisions_side_by_side(TableFolder(spark, data_dir)["score_history"])
+    return score_log.decisions_side_by_side(inputs.tables(spark, data_dir)["score_history"])
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each model's logged scores and of the ensemble's, with exact quartiles."""
     models = [*MODELS, ENSEMBLE]
-    return describe_scores(score_log.logged_scores(TableFolder(spark, data_dir)["score_history"], models), models)
+    return describe_scores(score_log.logged_scores(inputs.tables(spark, data_dir)["score_history"], models), models)

@@ -21,6 +21,7 @@ from lendlens.operators.reshape import POSITION, long_values, name_at_position
 from lendlens.operators.sampling import class_sizes
 from lendlens.plans import inputs
 from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR, MODELS
+from lendlens.session import tuned
 from lendlens.sources.layers import read_split
 from lendlens.sources.storage import work_folder
 from lendlens.sources.tables import local_table
@@ -147,6 +148,6 @@ def model_explanation_run(spark: SparkSession, data_dir: str, output: str | None
 def raw_to_predictions_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the feature stages, then resume with a full run that keeps them, and summarise the outputs."""
     base = output or work_folder(spark, "run")
-    end_to_end.run_stages(spark, base, ["silver", "gold"], raw=data_dir)
+    end_to_end.run_stages(tuned(spark), base, ["silver", "gold"], raw=data_dir)
     end_to_end.run_stages(spark, base, raw=data_dir)
     return end_to_end.run_summary(spark, base)

@@ -1,11 +1,10 @@
 """CSV files with a header, in a dialect that keeps every value as it was."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lendlens.errors import InputError
-from lendlens.functions.text import non_empty
+from lendlens.functions import sql
 from lendlens.sources import storage
 
 _DIALECT = {
@@ -48,7 +47,7 @@ def read_csv(
             # Left to detect line ends, the parser would rewrite carriage returns inside text.
             options["lineSep"] = line_end
     rows = spark.read.schema(file_schema).options(**options).csv(path)
-    return rows.select([_declared_value(field, names).alias(field.name) for field in schema])
+    return rows.selectExpr([f"{_declared_value(field, names)} AS {sql.name(field.name)}" for field in schema])
 
 
 def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
@@ -63,13 +62,13 @@ def _parsed_as(declared: T.DataType) -> T.DataType:
     return T.DoubleType() if declared == T.IntegerType() else declared
 
 
-def _declared_value(field: T.StructField, header: list[str]) -> Column:
+def _declared_value(field: T.StructField, header: list[str]) -> str:
     if field.name not in header:
-        return F.lit(None).cast(field.dataType)
-    value = F.col(field.name)
+        return f"cast(NULL AS {field.dataType.simpleString()})"
+    value = sql.name(field.name)
     if field.dataType == T.StringType():
-        return non_empty(value)
+        return sql.non_empty(value)
     if field.dataType == T.IntegerType():
-        complaint = F.concat(F.lit(f"{field.name} must be a whole number, not "), value.cast("string"))
-        return F.when(value != F.rint(value), F.raise_error(complaint)).otherwise(value.cast("int"))
+        complaint = sql.text(f"{field.name} must be a whole number, not ")
+        return f"if({value} <> rint({value}), raise_error({complaint} || {value}), int({value}))"
     return value

@@ -7,7 +7,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.columns import SPLIT, SPLITS, TARGET, TEST, TRAIN
+from lendlens.columns import CUSTOMER, SPLIT, SPLITS, TARGET, TEST, TRAIN
 from lendlens.session import in_parallel
 from lendlens.sources import stages, storage
 
@@ -28,7 +28,7 @@ def write_layer(rows: DataFrame, folder: str, files: FileCounts = DEFAULT_FILES)
     def write(split: str) -> None:
         part = rows.where(F.col(SPLIT) == split).drop(SPLIT, *([TARGET] if split == TEST else []))
         if split in files and counts[split] <= files[split] * MAX_ROWS_PER_FILE:
-            part = part.repartition(files[split])
+            part = part.repartition(files[split], CUSTOMER)
         writer = part.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(storage.join(folder, split))
 

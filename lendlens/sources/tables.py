@@ -67,3 +67,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
         schema = T.StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def over_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of few file splits out by the keys before costly work per row; a large scan stays as it is."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() <= cores else scanned

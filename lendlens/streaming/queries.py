@@ -6,15 +6,15 @@ Called again with the same `output`, they resume and take in only the files that
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.models.release import release_from
+from lendlens.plans import inputs
 from lendlens.policy import PRODUCTION_MODEL
 from lendlens.sources.storage import work_folder
-from lendlens.sources.tables import TableFolder
 from lendlens.streaming import jobs, sinks
 
 
 def stream_application_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score and decide new applications as they arrive, with the stored production model."""
-    tables, folder = TableFolder(spark, data_dir), output or work_folder(spark, "scoring-stream")
+    tables, folder = inputs.tables(spark, data_dir), output or work_folder(spark, "scoring-stream")
     release = release_from(tables, [PRODUCTION_MODEL])
     jobs.score_applications(tables.stream("application_test"), tables, release, folder).awaitTermination()
     return spark.read.schema("sk_id_curr bigint, score double, decision string").parquet(sinks.table_path(folder))
@@ -22,20 +22,20 @@ def stream_application_scoring(spark: SparkSession, data_dir: str, output: str |
 
 def stream_installment_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's payment discipline, kept current while payments stream in."""
-    tables, folder = TableFolder(spark, data_dir), output or work_folder(spark, "payment-stream")
+    tables, folder = inputs.tables(spark, data_dir), output or work_folder(spark, "payment-stream")
     jobs.track_payment_features(tables.stream("installments_payments"), folder).awaitTermination()
     return sinks.result_table(spark, folder, jobs.PAYMENT_KEY).read()
 
 
 def stream_daily_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily volume and approval rate from the stream of scores, against the approval target."""
-    tables, folder = TableFolder(spark, data_dir), output or work_folder(spark, "decision-stream")
+    tables, folder = inputs.tables(spark, data_dir), output or work_folder(spark, "decision-stream")
     jobs.track_daily_decisions(tables.stream("score_history"), folder).awaitTermination()
     return sinks.result_table(spark, folder, jobs.DAILY_KEY).read()
 
 
 def stream_category_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Which labels drive drift from the training population while new applications stream in."""
-    tables, folder = TableFolder(spark, data_dir), output or work_folder(spark, "drift-stream")
+    tables, folder = inputs.tables(spark, data_dir), output or work_folder(spark, "drift-stream")
     jobs.track_category_drift(tables.stream("application_test"), tables["application_train"], folder).awaitTermination()
     return sinks.result_table(spark, folder, jobs.DRIFT_KEY).read()
