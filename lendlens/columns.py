@@ -11,6 +11,7 @@ APPLICANT_KEY = (SPLIT, CUSTOMER)
 
 SUBSET = "subset"
 FIT, VALIDATION = ("fit", "validation")
+FOLD = "fold"
 
 # The array column of an applicant's inputs in model order: numbers and category codes, nulls kept.
 VALUES = "feature_values"

@@ -10,8 +10,7 @@ from lendlens.functions.numeric import as_column, total
 from lendlens.policy import DECISION_THRESHOLD, TARGETS, BusinessTargets
 
 APPROVE, REJECT = "approve", "reject"
-# Computed scores are compared at this many decimals, so that rounding noise breaks no tie.
-SCORE_DECIMALS = 12
+_SCORE_SCALE = 1e12
 
 
 def is_labelled() -> Column:
@@ -35,6 +34,11 @@ def usable_score(score: Column | str) -> Column:
     return F.when(score.between(0.0, 1.0), score)
 
 
+def comparable(score: Column | str) -> Column:
+    """A computed score at twelve decimals, so that rounding noise breaks no tie. `round` is far slower."""
+    return F.rint(as_column(score) * _SCORE_SCALE) / _SCORE_SCALE
+
+
 def ensemble_score(scores: Sequence[Column | str]) -> Column:
     """The plain mean of the models' probabilities; null unless all are there."""
     return total(as_column(score) for score in scores) / len(scores)

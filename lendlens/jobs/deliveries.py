@@ -1,12 +1,14 @@
 """Applications that arrive as CSV files: check them, and merge them into the table of those to score."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER
 from lendlens.operators.intake import OK, parse_lines
+from lendlens.session import in_parallel
 from lendlens.sources import stages, storage
 from lendlens.sources.keyed_table import KeyedTable
 from lendlens.sources.schemas import SCHEMAS
@@ -20,10 +22,13 @@ _PRECEDENCE = {"received_at": "timestamp", "source_file": "string", "source_line
 def take_in(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the good lines as typed rows to `accepted` and the others, with their text, to `quarantine`."""
     parsed, is_good = parse_lines(lines, APPLICATION, CUSTOMER), F.col("status") == OK
-    parsed = parsed.withColumn("line_text", F.when(~is_good, F.col("line_text")))
-    with stages.publishing(lines.sparkSession, folder), storage.cached(parsed):
-        accepted = storage.store(parsed.where(is_good).drop("line_text"), storage.join(folder, "accepted"))
-        rejected = storage.store(parsed.where(~is_good).drop(*APPLICATION.names), storage.join(folder, "quarantine"))
+    parsed = storage.checkpointed(parsed.withColumn("line_text", F.when(~is_good, F.col("line_text"))))
+    writes = [
+        partial(storage.store, parsed.where(is_good).drop("line_text"), storage.join(folder, "accepted")),
+        partial(storage.store, parsed.where(~is_good).drop(*APPLICATION.names), storage.join(folder, "quarantine")),
+    ]
+    with stages.publishing(lines.sparkSession, folder):
+        accepted, rejected = in_parallel(lines.sparkSession, writes)
     return accepted, rejected
 
 

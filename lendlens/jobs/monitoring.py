@@ -1,10 +1,16 @@
-"""The monthly table of score drift."""
+"""Watching a release in use: the monthly table of score drift, and whether its inputs still arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lendlens.columns import VALUES
 from lendlens.functions.dates import utc_month
+from lendlens.functions.text import double_array
+from lendlens.models.preparation import Preparation, feature_columns
 from lendlens.operators.drift import monthly_psi
+from lendlens.operators.reshape import POSITION, long_values, name_at_position
 from lendlens.operators.score_log import logged_scores
+from lendlens.sources.tables import local_table
 
 
 def record_score_drift(score_log: DataFrame, folder: str) -> DataFrame:
@@ -12,3 +18,26 @@ def record_score_drift(score_log: DataFrame, folder: str) -> DataFrame:
     drift = monthly_psi(logged_scores(score_log, keep=[utc_month("scored_at").alias("score_month")]))
     drift.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("score_month").parquet(folder)
     return score_log.sparkSession.read.schema(drift.schema).parquet(folder).select(drift.columns)
+
+
+def input_coverage(gold: DataFrame, preparation: Preparation) -> DataFrame:
+    """Per feature of either side, how well the gold rows serve a release that may be older than they are.
+
+    `status` is 'matched', 'absent' if only the release has the feature, or 'ignored' if only gold
+    has it. The counts are the applicants that the release sees without a value or with an unseen label.
+    """
+    offered, expected, sizes = feature_columns(gold), preparation.features, preparation.codes.sizes
+    statuses = dict.fromkeys(offered, "ignored")
+    statuses |= {name: "matched" if name in offered else "absent" for name in expected}
+    unseen_code = double_array(sizes.get(name, 0) for name in expected)[F.col(POSITION)]
+    is_category = name_at_position(expected).isin(preparation.categories)
+    counts = (
+        long_values(preparation.encode(gold), VALUES)
+        .groupBy(name_at_position(expected).alias("feature"))
+        .agg(
+            F.count_if(F.isnull("value")).alias("missing_rows"),
+            F.count_if(is_category & (F.col("value") == unseen_code)).alias("unseen_rows"),
+        )
+    )
+    listed = local_table(gold.sparkSession, statuses.items(), "feature string, status string")
+    return listed.join(counts, "feature", "left").fillna(0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlens.columns import VALUES
 from lendlens.functions import sql
 from lendlens.functions.credit import ensemble_score
-from lendlens.functions.numeric import sigmoid, total
+from lendlens.functions.numeric import array_total, sigmoid, total
 from lendlens.models.fitted import ForestModel, LinearModel, share_trees
 from lendlens.models.release import Release
 from lendlens.models.shapley import expected_value, shapley_values
@@ -75,9 +75,7 @@ def attribute_ensemble(encoded: DataFrame, release: Release, centres: Sequence[f
     spark, rows = encoded.sparkSession, encoded
     explained = {name: _contributions(spark, release, name, centres) for name in release.models}
     rows = rows.withColumns({f"parts_{name}": parts for name, (parts, _) in explained.items()})
-    rows = rows.withColumns(
-        {f"shift_{name}": F.aggregate(f"parts_{name}", F.lit(0.0), lambda run, part: run + part) for name in explained}
-    )
+    rows = rows.withColumns({f"shift_{name}": array_total(f"parts_{name}") for name in explained})
     starts, scores, slopes = [], [], {}
     for name, (_, base) in explained.items():
         shift = F.col(f"shift_{name}")

@@ -25,7 +25,6 @@ from lendlens.models.fitted import BoostedModel, share_trees
 from lendlens.models.histograms import BinnedRows, Question
 from lendlens.models.training_set import TrainingSet
 from lendlens.models.trees import Node, Tree, as_lists, feature_matrix, routing_grid, summed_leaves
-from lendlens.models.vectors import training_tasks
 from lendlens.operators.ranking_quality import MODEL, ranking_metrics
 from lendlens.operators.reshape import long_values
 from lendlens.operators.sampling import ClassSizes, balanced_weights, ratio_weights
@@ -168,11 +167,10 @@ class _GrowingTree:
 
 def grow_trees(training: TrainingSet, settings: BoostingSettings) -> Iterator[Tree]:
     """Yield `max_rounds` trees for the fit rows in order. Classes weigh the same, so log-odds start at 0."""
-    bins, sizes = training.bins, training.sizes[FIT]
+    bins, weights = training.bins, settings.class_weights(training.sizes[FIT])
     unstarted = (_GrowingTree(round_no, bins.widths, settings) for round_no in range(settings.max_rounds))
     growing = deque(islice(unstarted, 1))
-    tasks, weights = training_tasks(training.fit, sizes), settings.class_weights(sizes)
-    with closing(BinnedRows(training.fit, tasks, bins, weights, settings.seed)) as rows:
+    with closing(BinnedRows(training.fit, training.tasks(), bins, weights, settings.seed)) as rows:
         while growing:
             answers = rows.scan([tree.question for tree in growing])
             for place, (tree, answer) in enumerate(zip(list(growing), answers, strict=True)):

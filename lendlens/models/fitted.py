@@ -47,8 +47,8 @@ class LinearModel:
     def probability(self, spark: SparkSession, preparation: Preparation) -> Column:
         """The probability of default. Inputs so extreme that their terms cancel to NaN give one half."""
         terms = zip(self.coefficients, preparation.scaled_terms(), strict=True)
-        log_odds = " + ".join([sql.double(self.intercept), *(f"{sql.double(weight)} * {term}" for weight, term in terms)])
-        return sigmoid(F.expr(f"nanvl({log_odds}, 0D)"))
+        weighted = " + ".join(f"{sql.double(weight)} * {term}" for weight, term in terms)
+        return sigmoid(F.expr(f"nanvl({sql.double(self.intercept)} + {weighted}, 0D)"))
 
 
 @dataclass(frozen=True)

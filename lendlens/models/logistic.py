@@ -1,45 +1,96 @@
-"""The baseline: class-balanced logistic regression with an L2 penalty, fitted by Spark ML."""
+"""The baseline: class-balanced logistic regression with an L2 penalty.
 
+Several features are nearly sums of others, so Spark ML's L-BFGS needs some 140 scans to settle their
+coefficients. Newton's method needs about eight. In each, tasks reduce their rows to loss, gradient
+and curvature, Spark adds those up, and what is left is one linear equation per feature.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lendlens.columns import FIT, TARGET
+from lendlens.columns import FIT, TARGET, VALUES
 from lendlens.errors import TrainingError
 from lendlens.models.fitted import LinearModel
 from lendlens.models.preparation import Preparation
 from lendlens.models.training_set import TrainingSet
-from lendlens.models.vectors import balanced_vectors
-from lendlens.operators.sampling import ClassSizes
+from lendlens.models.trees import feature_matrix
+from lendlens.operators.sampling import ClassSizes, balanced_weights
+from lendlens.session import ship_package
+
+# A loss that is higher by no more than this share differs only by the order of adding up.
+_LOSS_NOISE = 1e-10
 
 
 @dataclass(frozen=True)
 class LogisticSettings:
-    """The fit minimises half the squared coefficients plus `loss_weight` times the summed log loss."""
+    """The fit minimises half the squared coefficients plus `loss_weight` times the summed log loss.
+
+    It ends with a step that moves no coefficient by more than `tolerance`, which leaves an error of
+    about the square of that.
+    """
 
     loss_weight: float = 0.1
     max_iterations: int = 500
-    # Several features are nearly sums of others, so coefficients settle long after the loss does.
-    tolerance: float = 1e-10
+    tolerance: float = 1e-4
+
+
+def _task_sums(
+    batches: Iterator[pa.RecordBatch], scaling: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One task's weighted log loss, its gradient and its curvature, as one run of numbered cells."""
+    fills, means, spreads = scaling[..., None]
+    sums = np.zeros(1 + len(coefficients) + len(coefficients) ** 2)
+    for batch in batches:
+        target, values = batch[TARGET].to_numpy(), feature_matrix(batch[VALUES])
+        inputs = np.vstack([np.ones(len(target)), (np.where(np.isfinite(values), values, fills) - means) / spreads])
+        log_odds, weight = coefficients @ inputs, weights.take(target)
+        probability = (1 + np.tanh(log_odds / 2)) / 2
+        loss = weight @ np.logaddexp(0, np.where(target, -log_odds, log_odds))
+        gradient = inputs @ (weight * (probability - target))
+        inputs *= np.sqrt(weight * probability * (1 - probability))
+        sums += np.hstack([loss, gradient, (inputs @ inputs.T).ravel()])
+    yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
 
 def fit_logistic(
     encoded: DataFrame, sizes: ClassSizes, preparation: Preparation, settings: LogisticSettings
 ) -> LinearModel:
-    """Fit to labelled, encoded rows with the given class sizes."""
+    """Fit to stored, labelled, encoded rows with the given class sizes."""
     if not all(sizes.values()):
         raise TrainingError(f"Both classes must occur among the labelled rows; found {dict(sizes)}.")
-    regression = LogisticRegression(
-        labelCol=TARGET,
-        weightCol="weight",
-        regParam=1 / (settings.loss_weight * sum(sizes.values())),
-        standardization=False,
-        maxIter=settings.max_iterations,
-        tol=settings.tolerance,
-    )
-    fitted = regression.fit(balanced_vectors(encoded, sizes, preparation.scaled()))
-    return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    ship_package(encoded.sparkSession)
+    rows = encoded.select(TARGET, VALUES)
+    scaling = np.array([preparation.fills, preparation.means, preparation.spreads])
+    weights = settings.loss_weight * np.array(balanced_weights(sizes))
+    # The intercept comes first and is not penalised.
+    penalised = np.array([0.0] + [1.0] * len(preparation.features))
+
+    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        task_sums = partial(_task_sums, scaling=scaling, weights=weights, coefficients=coefficients)
+        cells = rows.mapInArrow(task_sums, "cell bigint, value double").groupBy("cell").sum("value")
+        (loss,), gradient, curvature = np.split(cells.toArrow().sort_by("cell")[1].to_numpy(), [1, 1 + len(penalised)])
+        return (
+            loss + penalised @ np.square(coefficients) / 2,
+            gradient + penalised * coefficients,
+            curvature.reshape(len(penalised), -1) + np.diag(penalised),
+        )
+
+    best, least_loss, step = np.zeros(len(penalised)), np.inf, np.zeros(len(penalised))
+    for _ in range(settings.max_iterations):
+        loss, gradient, curvature = objective(best + step)
+        if loss <= least_loss * (1 + _LOSS_NOISE):
+            best, least_loss, step = best + step, loss, -np.linalg.solve(curvature, gradient)
+        else:
+            step /= 2
+        if np.abs(step).max() <= settings.tolerance:
+            break
+    intercept, *coefficients = (best + step).tolist()
+    return LinearModel(intercept, tuple(coefficients))
 
 
 def train_logistic(training: TrainingSet, settings: LogisticSettings) -> LinearModel:

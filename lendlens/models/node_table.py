@@ -1,15 +1,15 @@
 """Trees to and from the `model_nodes` table, which has one row per node."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.errors import ReleaseError
-from lendlens.models.trees import Node, Tree
+from lendlens.models.trees import Tree
 from lendlens.sources.schemas import SCHEMAS
 
 # Trees are collected and broadcast, so their size is checked. 300 full trees of depth 12 take half.
@@ -23,43 +23,64 @@ def read_trees(nodes: DataFrame, features: Sequence[str], models: Sequence[str])
     found = nodes.where(F.col("model").isin(*models)).limit(MAX_NODES + 1).toArrow()
     if len(found) > MAX_NODES:
         raise ReleaseError(f"The models have more than {MAX_NODES:,} nodes.")
-    grouped = defaultdict(dict)
-    for row in found.to_pylist():
-        grouped[row["model"], row["tree_no"]][row["node_id"]] = row
-
-    positions = {name: position for position, name in enumerate(features)}
-    trees = {model: [] for model in models}
-    for model, tree_no in sorted(grouped):
-        trees[model].append(_assemble(grouped[model, tree_no], positions, f"Tree {tree_no} of model {model}"))
+    order = [("model", "ascending"), ("tree_no", "ascending")]
+    found = found.append_column("position", pc.index_in(found["feature"], pa.array(features))).sort_by(order)
+    sizes = found.group_by(["model", "tree_no"]).aggregate([([], "count_all")]).sort_by(order)
+
+    trees, start = {model: [] for model in models}, 0
+    for tree in sizes.to_pylist():
+        name = f"Tree {tree['tree_no']} of model {tree['model']}"
+        trees[tree["model"]].append(_assemble(found.slice(start, tree["count_all"]), name))
+        start += tree["count_all"]
     if absent := [model for model in models if not trees[model]]:
         raise ReleaseError(f"The release has no nodes for {', '.join(absent)}.")
     return trees
 
 
-def _assemble(unvisited: dict[int, dict], positions: Mapping[str, int], name: str) -> Tree:
-    children = {row[side] for row in unvisited.values() for side in ("left_id", "right_id")}
-    queue = [node_id for node_id in unvisited if node_id not in children]
-    if len(queue) != 1:
-        raise ReleaseError(f"{name} is broken: it has {len(queue)} roots.")
-    nodes = []
-    for node_id in queue:
-        row = unvisited.pop(node_id, None)
-        if row is None:
-            raise ReleaseError(f"{name} is broken: node {node_id} is absent or has two parents.")
-        test = [row[column] for column in ("feature", "threshold", "left_id", "right_id")]
-        if set(test) == {None} and row["leaf_value"] is not None:
-            nodes.append(Node(cover=row["cover"], value=row["leaf_value"]))
-        elif None in test:
-            raise ReleaseError(f"{name} is broken: node {node_id} is neither a whole split nor a leaf with a value.")
-        elif row["feature"] not in positions:
-            raise ReleaseError(f"{name} tests the unlisted feature {row['feature']}.")
-        else:
-            queue += row["left_id"], row["right_id"]
-            missing_left = row["missing_left"] is True
-            nodes.append(Node(positions[row["feature"]], row["threshold"], missing_left, len(queue) - 1, row["cover"]))
-    if unvisited:
-        raise ReleaseError(f"{name} is broken: {len(unvisited)} nodes cannot be reached from its root.")
-    return Tree.of(nodes)
+def _assemble(nodes: pa.Table, name: str) -> Tree:
+    """One tree's nodes, checked and numbered level by level."""
+    has = {column: nodes[column].is_valid().to_numpy() for column in nodes.column_names}
+    is_inner = has["left_id"] | has["right_id"]
+    is_split = has["left_id"] & has["right_id"] & has["feature"] & has["threshold"]
+    if not np.where(is_inner, is_split, has["leaf_value"]).all():
+        raise ReleaseError(f"{name} is broken: a node is neither a whole split nor a leaf with a value.")
+    if unlisted := nodes["feature"].filter(is_inner & ~has["position"]).to_pylist():
+        raise ReleaseError(f"{name} tests the unlisted feature {unlisted[0]}.")
+
+    levels = _levels(nodes, is_inner, name)
+    order = np.concatenate(levels)
+    inner = is_inner[order]
+
+    def column(source: str, where: np.ndarray, elsewhere: float) -> np.ndarray:
+        return np.where(where, nodes[source].fill_null(elsewhere).to_numpy()[order], elsewhere)
+
+    return Tree(
+        feature=column("position", inner, 0).astype(np.intp),
+        threshold=column("threshold", inner, -np.inf),
+        missing_left=column("missing_left", inner, False),
+        right=np.where(inner, 2 * np.cumsum(inner), np.arange(len(order))),
+        cover=nodes["cover"].to_numpy()[order],
+        value=column("leaf_value", ~inner, 0.0),
+        gain=np.zeros(len(order)),
+        depth=len(levels) - 1,
+    )
+
+
+def _levels(nodes: pa.Table, is_inner: np.ndarray, name: str) -> list[np.ndarray]:
+    """The rows of the tree's nodes from the root down, siblings side by side."""
+    sides = (pc.index_in(nodes[side], nodes["node_id"]).fill_null(-1) for side in ("left_id", "right_id"))
+    children = np.column_stack([side.to_numpy() for side in sides])
+    if (children[is_inner] < 0).any():
+        raise ReleaseError(f"{name} is broken: a child is absent.")
+    parents = np.bincount(children[is_inner].ravel(), minlength=len(nodes))
+    levels = [np.flatnonzero(parents == 0)]
+    if len(levels[0]) != 1 or parents.max() > 1:
+        raise ReleaseError(f"{name} is broken: it needs one root, and one parent for every other node.")
+    while (inner := levels[-1][is_inner[levels[-1]]]).size:
+        levels.append(children[inner].ravel())
+    if sum(map(len, levels)) != len(nodes):
+        raise ReleaseError(f"{name} is broken: some nodes cannot be reached from its root.")
+    return levels
 
 
 def node_rows(spark: SparkSession, trees: Mapping[str, Sequence[Tree]], features: Sequence[str]) -> DataFrame:

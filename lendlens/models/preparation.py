@@ -1,19 +1,28 @@
 """From gold columns to model inputs: align, encode, fill and standardise."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendlens.columns import CUSTOMER, SPLIT, SUBSET, TARGET, VALUES
+from lendlens.columns import CUSTOMER, FOLD, SPLIT, SUBSET, TARGET, VALUES
 from lendlens.functions import sql
 from lendlens.operators.categories import CategoryCodes
 from lendlens.operators.quantiles import MEDIAN, Quantiles, exact_quantiles
 from lendlens.operators.reshape import POSITION, long_values
+from lendlens.session import in_parallel
 
-_NOT_FEATURES = {SPLIT, CUSTOMER, TARGET, SUBSET, "fold"}
+_NOT_FEATURES = {SPLIT, CUSTOMER, TARGET, SUBSET, FOLD}
+_MOMENTS = {
+    "present_share": "count(value) / count(*)",
+    "mean": "avg(value)",
+    "variance": "var_pop(value)",
+    "varies": "min(value) < max(value)",
+}
 
 
 def feature_columns(rows: DataFrame) -> list[str]:
@@ -26,6 +35,11 @@ def feature_quantiles(encoded: DataFrame, shares: Sequence[Fraction] = (MEDIAN,)
     return exact_quantiles(long_values(encoded, VALUES), POSITION, "value", shares)
 
 
+def _feature_moments(encoded: DataFrame) -> list[Row]:
+    values = long_values(encoded, VALUES).withColumn("value", F.expr(sql.finite("value")))
+    return values.groupBy(POSITION).agg(*sql.columns(_MOMENTS)).collect()
+
+
 @dataclass(frozen=True)
 class Preparation:
     """What was learnt about the features. Until learnt, fills and means are 0 and spreads 1."""
@@ -50,28 +64,24 @@ class Preparation:
         medians = (quantiles[position].interpolated(MEDIAN) for position in range(len(self.features)))
         return replace(self, fills=tuple(median or 0.0 for median in medians))
 
-    def learn_scaling(self, encoded: DataFrame) -> "Preparation":
-        """Centre and scale by the filled values' mean and population deviation; 1 for a constant."""
-        constant = F.min("value") == F.max("value")
-        figures = (
-            long_values(encoded, self.filled())
-            .groupBy(POSITION)
-            .agg(
-                F.when(constant, F.min("value")).otherwise(F.avg("value")),
-                F.when(constant, 1.0).otherwise(F.stddev_pop("value")),
-            )
-        )
-        means, spreads = list(self.means), list(self.spreads)
-        for position, mean, spread in figures.collect():
-            means[position], spreads[position] = mean, spread or 1.0
-        return replace(self, means=tuple(means), spreads=tuple(spreads))
-
-    @classmethod
-    def learn(cls, rows: DataFrame, features: Sequence[str] | None = None) -> "Preparation":
-        """Learn codes, medians and scaling. This scans the rows four times, so store them first."""
-        coded = cls.learn_codes(rows, features)
-        encoded = coded.encode(rows)
-        return coded.with_medians(feature_quantiles(encoded)).learn_scaling(encoded)
+    def learn_figures(
+        self, encoded: DataFrame, shares: Sequence[Fraction] = ()
+    ) -> tuple["Preparation", Mapping[int, Quantiles]]:
+        """Learn medians and scaling from stored, encoded rows; the same scans give further quantiles.
+
+        Features are centred and scaled by their filled values' mean and population deviation, or by 1
+        if constant. Both follow from the present values' moments, so they need not wait for the medians.
+        """
+        scans = [partial(feature_quantiles, encoded, [MEDIAN, *shares]), partial(_feature_moments, encoded)]
+        quantiles, moments = in_parallel(encoded.sparkSession, scans)
+        filled = self.with_medians(quantiles)
+        means, spreads = list(filled.fills), [1.0] * len(self.features)
+        for position, present_share, mean, variance, varies in moments:
+            if varies:
+                gap = filled.fills[position] - mean
+                means[position] = mean + (1 - present_share) * gap
+                spreads[position] = math.sqrt(present_share * (variance + (1 - present_share) * gap * gap)) or 1.0
+        return replace(filled, means=tuple(means), spreads=tuple(spreads)), quantiles
 
     @property
     def categories(self) -> list[str]:
@@ -88,7 +98,7 @@ class Preparation:
         present = set(rows.columns)
         joined, codes = self.codes.lookups(rows)
         sources = (codes.get(name, sql.name(name)) if name in present else "NULL" for name in self.features)
-        return joined.select(*keep, _array(f"double({source})" for source in sources).alias(VALUES))
+        return joined.select(*keep, F.expr(sql.array(f"double({source})" for source in sources)).alias(VALUES))
 
     def filled_terms(self) -> list[str]:
         """SQL for each filled value, over `VALUES`."""
@@ -101,17 +111,12 @@ class Preparation:
 
     def filled(self) -> Column:
         """The array of filled values."""
-        return _array(self.filled_terms())
+        return F.expr(sql.array(self.filled_terms()))
 
     def scaled(self) -> Column:
         """The array of filled and standardised values."""
-        return _array(self.scaled_terms())
-
-    def as_columns(self, rows: DataFrame, terms: Sequence[str], *keep: str) -> DataFrame:
-        """The kept columns and one column per feature, from `filled_terms` or `scaled_terms`."""
-        named = (f"{term} AS {sql.name(name)}" for name, term in zip(self.features, terms, strict=True))
-        return self.encode(rows, *keep).selectExpr(*keep, *named)
-
+        return F.expr(sql.array(self.scaled_terms()))
 
-def _array(terms: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(terms)})")
+    def as_columns(self, encoded: DataFrame, terms: Sequence[str]) -> DataFrame:
+        """Encoded rows with `VALUES` spread into one column per feature, by `filled_terms` or `scaled_terms`."""
+        return sql.with_formulas(encoded, dict(zip(self.features, terms, strict=True))).drop(VALUES)

@@ -7,7 +7,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlens.columns import FIT, SUBSET, TARGET, VALIDATION
+from lendlens.columns import FIT, FOLD, SUBSET, TARGET, VALIDATION
 from lendlens.models.boosting import DEPTHWISE_SETTINGS, LEAFWISE_SETTINGS, BoostingSettings, grow_trees, train_boosted
 from lendlens.models.fitted import BoostedModel
 from lendlens.models.forest import ForestSettings, train_forest
@@ -18,7 +18,7 @@ from lendlens.operators.ranking_quality import long_scores, ranked_models, ranki
 from lendlens.operators.sampling import FOLDS, stratified_folds
 from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR
 from lendlens.session import in_parallel
-from lendlens.sources.storage import materialize
+from lendlens.sources.storage import checkpointed
 from lendlens.sources.tables import local_table
 
 Settings = LogisticSettings | ForestSettings | BoostingSettings
@@ -38,7 +38,7 @@ def train_release(training: TrainingSet, models: ModelSettings = DEFAULT_MODELS)
 
 def validation_metrics(training: TrainingSet, release: Release) -> DataFrame:
     """Each model's ROC-AUC, average precision and rank on the validation rows."""
-    scored = materialize(release.score(training.validation, TARGET), "validation")
+    scored = checkpointed(release.score(training.validation, TARGET))
     scores = long_scores(scored, {name: score_column(name) for name in release.models}, TARGET)
     return ranked_models(ranking_metrics(scores, training.count(VALIDATION)), list(release.models))
 
@@ -50,10 +50,10 @@ def cross_validate(gold: DataFrame, settings: BoostingSettings = DEPTHWISE_SETTI
     measures a longer-trained model than the released one. Codes and bins, which use no targets,
     are learnt once for all folds.
     """
-    dealt = TrainingSet.of(stratified_folds(gold, folds, settings.seed).withColumn(SUBSET, F.lit(FIT)), keep=["fold"])
+    dealt = TrainingSet.of(stratified_folds(gold, folds, settings.seed).withColumn(SUBSET, F.lit(FIT)), keep=[FOLD])
 
     def measure(fold: int) -> tuple:
-        subset = F.when(F.col("fold") == fold, VALIDATION).otherwise(FIT)
+        subset = F.when(F.col(FOLD) == fold, VALIDATION).otherwise(FIT)
         training, auc = dealt.redivided(dealt.rows.withColumn(SUBSET, subset)), None
         if training.has_both_classes(VALIDATION):
             release = Release(training.preparation, {DEPTHWISE: BoostedModel(list(grow_trees(training, settings)))})
@@ -76,4 +76,5 @@ def learning_curves(spark: SparkSession, release: Release, settings: ModelSettin
         if isinstance(model, BoostedModel)
         for round_no, auc in enumerate(model.validation_curve, 1)
     ]
-    return local_table(spark, rows, "model string, round_no int, max_rounds int, validation_auc double, is_best boolean")
+    schema = "model string, round_no int, max_rounds int, validation_auc double, is_best boolean"
+    return local_table(spark, rows, schema)

@@ -1,5 +1,6 @@
 """Labelled applicants divided, encoded and stored once, for all models trained on them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from lendlens.columns import CUSTOMER, FIT, SUBSET, TARGET, VALIDATION
 from lendlens.errors import TrainingError
 from lendlens.models.histograms import BIN_SHARES, Bins
-from lendlens.models.preparation import Preparation, feature_quantiles
+from lendlens.models.preparation import Preparation
 from lendlens.operators.sampling import CLASSES, ClassSizes, stratified_split
 from lendlens.policy import SEED
 from lendlens.session import in_parallel
-from lendlens.sources.storage import materialize
+from lendlens.sources.storage import checkpointed
+
+MIN_ROWS_PER_TASK = 3_000
+MAX_ROWS_PER_TASK = 4_000_000
 
 
 def _subset_sizes(rows: DataFrame) -> dict[str, ClassSizes]:
@@ -47,12 +51,9 @@ class TrainingSet:
         """Prepare labelled rows that have a `subset`. Validation rows influence nothing."""
         is_fit = F.col(SUBSET) == FIT
         coded = Preparation.learn_codes(divided.where(is_fit), features)
-        rows = materialize(coded.encode(divided, CUSTOMER, TARGET, *keep, SUBSET), "training")
-        fit = rows.where(is_fit)
-        quantiles, sizes = in_parallel(
-            rows.sparkSession, [partial(feature_quantiles, fit, BIN_SHARES), partial(_subset_sizes, rows)]
-        )
-        preparation = coded.with_medians(quantiles).learn_scaling(fit)
+        rows = checkpointed(coded.encode(divided, CUSTOMER, TARGET, *keep, SUBSET))
+        scans = [partial(coded.learn_figures, rows.where(is_fit), BIN_SHARES), partial(_subset_sizes, rows)]
+        (preparation, quantiles), sizes = in_parallel(rows.sparkSession, scans)
         return cls(rows, sizes, preparation, Bins.of(quantiles, len(coded.features)))
 
     def redivided(self, rows: DataFrame) -> "TrainingSet":
@@ -78,6 +79,11 @@ class TrainingSet:
         """The number of rows in the subset."""
         return sum(self.sizes[subset].values())
 
+    def tasks(self, per_core: float = 1.0) -> int:
+        """How many partitions suit many scans of the fit rows: that many per core, unless they get tiny or huge."""
+        cores, count = int(self.spark.sparkContext.defaultParallelism * per_core), self.count(FIT)
+        return max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
+
     def has_both_classes(self, *subsets: str) -> bool:
         """Whether each of the subsets holds a repayer and a defaulter."""
         return all(size for subset in subsets for size in self.sizes[subset].values())

@@ -9,8 +9,7 @@ from lendlens.columns import CUSTOMER, OUTSIDE_LOAN, SPLIT, SPLITS
 from lendlens.functions import sql
 from lendlens.functions.numeric import or_zero
 from lendlens.operators.applications import applicants
-from lendlens.operators.gold import FALSE_ZERO_FEATURES
-from lendlens.operators.history import CARD_UTILIZATION, PAYMENT_DELAY
+from lendlens.operators.gold import FALSE_ZERO_FEATURES, MEASUREMENTS, true_measurements
 from lendlens.operators.reshape import long_values, name_at_position, stacked
 from lendlens.sources.schemas import HISTORY_TABLES, RAW_TABLES, link_key
 from lendlens.sources.tables import Tables, local_table
@@ -71,21 +70,14 @@ def raw_key_audit(tables: Tables) -> DataFrame:
 def false_zero_audit(tables: Tables) -> DataFrame:
     """Per split and repaired feature, how many applicants' zeros stand for what."""
     no_history, no_usable_row, zero, non_zero = ZERO_CAUSES
-    credit_age, days_late, mean_use, max_use = FALSE_ZERO_FEATURES
-    figures = {
-        "bureau": {credit_age: "avg(days_credit)"},
-        "installments_payments": {days_late: f"avg({PAYMENT_DELAY})"},
-        "credit_card_balance": {mean_use: f"avg({CARD_UTILIZATION})", max_use: f"max({CARD_UTILIZATION})"},
-    }
-
-    def cause(figure: str) -> str:
-        return f"CASE WHEN {figure} IS NULL THEN '{no_usable_row}' WHEN {figure} = 0 THEN '{zero}' ELSE '{non_zero}' END"
-
-    rows = applicants(tables).select(SPLIT, CUSTOMER)
-    for table, features in figures.items():
-        causes = sql.columns({name: cause(figure) for name, figure in features.items()})
-        rows = rows.join(tables[table].groupBy(CUSTOMER).agg(*causes), CUSTOMER, "left")
-    found = long_values(rows.fillna(no_history), F.array(*FALSE_ZERO_FEATURES), SPLIT)
+    causes = sql.array(
+        f"CASE WHEN {table}_rows IS NULL THEN '{no_history}' WHEN {name} IS NULL THEN '{no_usable_row}' "
+        f"WHEN {name} = 0 THEN '{zero}' ELSE '{non_zero}' END"
+        for table, figures in MEASUREMENTS.items()
+        for name in figures
+    )
+    rows = true_measurements(tables)
+    found = long_values(rows, F.expr(causes), SPLIT)
     grid = local_table(rows.sparkSession, product(SPLITS, FALSE_ZERO_FEATURES), f"{SPLIT} string, feature string")
     return (
         found.select(SPLIT, name_at_position(FALSE_ZERO_FEATURES).alias("feature"), "value")

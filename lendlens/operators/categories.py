@@ -11,7 +11,7 @@ from lendlens.functions.text import MISSING_LABEL, label_of
 from lendlens.operators.ordering import SLICE, with_running_totals
 from lendlens.operators.reshape import POSITION, long_labels, name_at_position
 from lendlens.sources.schemas import SCHEMAS
-from lendlens.sources.storage import materialize
+from lendlens.sources.storage import checkpointed
 from lendlens.sources.tables import local_table
 
 # Vocabularies up to this length become constants in the plan; longer ones stay a table to join.
@@ -29,7 +29,7 @@ def numbered_labels(counts: DataFrame) -> DataFrame:
     Range boundaries are sampled anew on every evaluation, so the slices are stored before use.
     """
     ranges = counts.repartitionByRange("feature", "label")
-    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "labels").withColumn("labels", F.lit(1))
+    sliced = checkpointed(ranges.withColumn(SLICE, F.spark_partition_id())).withColumn("labels", F.lit(1))
     code = (F.col("labels_so_far") - 1).cast("int").alias("code")
     return with_running_totals(sliced, "feature", "label", ["labels"]).select("feature", "label", code, "row_count")
 
@@ -53,7 +53,7 @@ class CategoryCodes:
         if all(len(labels) <= max_inline for labels in vocabularies.values()):
             return cls(vocabularies)
 
-        table = materialize(numbered_labels(counts).drop("row_count"), "codes")
+        table = checkpointed(numbered_labels(counts).drop("row_count"))
         sizes = dict(table.groupBy("feature").count().collect())
         is_long = F.col("feature").isin([name for name in features if sizes[name] > max_inline])
         found = table.where(~is_long).collect()

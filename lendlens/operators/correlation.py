@@ -46,7 +46,7 @@ def _block_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         values = np.array([column.to_numpy() for column in pa.Table.from_batches(block).columns])
         present = ~np.isnan(values)
         # A median stays near the bulk even beside a pooled account, so little cancels below.
-        centres = np.array([[np.median(row[has]) if has.any() else 0] for row, has in zip(values, present, strict=True)])
+        centres = np.nanmedian(np.where(present.any(axis=1, keepdims=True), values, 0), axis=1, keepdims=True)
         centred, mask = np.where(present, values - centres, 0), present.astype(float)
         rows, sums = mask @ mask.T, centred @ mask.T
         offsets = sums / np.maximum(rows, 1)
@@ -80,10 +80,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _merged(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     pair, weight = Window.partitionBy("a", "b"), F.col("rows")
-    gaps = {
-        f"gap_{side}": F.col(f"mean_{side}") - F.sum(weight * F.col(f"mean_{side}")).over(pair) / F.sum(weight).over(pair)
-        for side in "ab"
-    }
+    overall = {side: F.sum(weight * F.col(f"mean_{side}")).over(pair) / F.sum(weight).over(pair) for side in "ab"}
+    gaps = {f"gap_{side}": F.col(f"mean_{side}") - mean for side, mean in overall.items()}
     every_pair = blocks.sparkSession.range(1, len(names), numPartitions=1).selectExpr(
         "explode(sequence(0, id - 1)) AS a", "id AS b", "0D AS rows"
     )

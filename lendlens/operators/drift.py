@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.functions.numeric import ratio
+from lendlens.functions.credit import defaulted, is_labelled, repaid
+from lendlens.functions.numeric import array_total, ratio
 from lendlens.operators.categories import label_counts
-from lendlens.operators.ordering import with_bin
-from lendlens.operators.quantiles import even_shares, exact_quantiles
+from lendlens.operators.quantiles import with_quantile_bin
 from lendlens.operators.reshape import POSITION, doubles, for_each, long_values, name_at_position
 from lendlens.sources.tables import local_table
 
@@ -29,19 +29,11 @@ def psi_term(expected: Column, actual: Column) -> Column:
     return (actual - expected) * F.log(actual / expected)
 
 
-def _baseline_bins(rows: DataFrame, baseline: DataFrame, group: str, value: str, tolerance: float = 0.0) -> DataFrame:
-    """Add each value's `bin` among the exact deciles of its group's baseline; null for null."""
-    shares = even_shares(BINS)
-    deciles = exact_quantiles(baseline, group, value, shares)
-    cuts = {key: [found.covering(share) + tolerance for share in shares] for key, found in deciles.items()}
-    return with_bin(rows, group, value, cuts, "bin").withColumn("bin", F.when(F.isnotnull(value), F.col("bin")))
-
-
 def numeric_psi(rows: DataFrame, is_baseline: Column, features: Sequence[str]) -> DataFrame:
     """The index of each numeric feature between the baseline rows and the others. Nulls are a bin."""
     values = long_values(rows, doubles(features), is_baseline.alias("is_baseline"))
     bins = (
-        _baseline_bins(values, values.where("is_baseline"), POSITION, "value", FEATURE_TOLERANCE)
+        with_quantile_bin(values, values.where("is_baseline"), POSITION, "value", BINS, FEATURE_TOLERANCE)
         .groupBy(POSITION, "bin")
         .agg(F.count_if("is_baseline").alias("baseline_rows"), F.count_if(~F.col("is_baseline")).alias("new_rows"))
     )
@@ -89,10 +81,23 @@ def monthly_psi(scores: DataFrame) -> DataFrame:
     baseline = scores.join(F.broadcast(first_months), first_months.columns, "left_semi")
     shares = F.array(*(F.count_if(F.col("bin") == number) / F.count("*") for number in range(BINS)))
     months = (
-        _baseline_bins(scores, baseline, "model", "score")
+        with_quantile_bin(scores, baseline, "model", "score", BINS)
         .groupBy("model", "score_month")
         .agg(F.count("*").alias("score_count"), shares.alias("shares"))
     )
     expected = F.first("shares").over(Window.partitionBy("model").orderBy("score_month"))
-    psi = F.aggregate(F.zip_with(expected, "shares", psi_term), F.lit(0.0), lambda so_far, term: so_far + term)
+    psi = array_total(F.zip_with(expected, "shares", psi_term))
     return months.select("model", "score_month", "score_count", psi.alias("psi"))
+
+
+def information_values(rows: DataFrame, numerics: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """How well each feature alone tells defaulters from repayers: the same index, between those two.
+
+    Unlike a correlation it covers categories, missing values and effects that are not monotone.
+    """
+    by_decile = numeric_psi(rows.where(is_labelled()), repaid(), numerics)
+    by_label = category_psi(rows.where(repaid()), rows.where(defaulted()), categories)
+    both = by_decile.selectExpr("feature", "'numeric' AS kind", "bin_count", "psi").unionByName(
+        by_label.selectExpr("feature", "'category' AS kind", "label_count AS bin_count", "psi")
+    )
+    return both.withColumnRenamed("psi", "information_value")

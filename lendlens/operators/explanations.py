@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, VALUES
-from lendlens.functions.credit import REJECT, SCORE_DECIMALS, decision
-from lendlens.functions.numeric import or_zero, ratio
+from lendlens.functions.credit import REJECT, comparable, decision
+from lendlens.functions.numeric import array_total, or_zero, ratio
 from lendlens.functions.text import text_array
-from lendlens.operators.ordering import ranked, with_bin
-from lendlens.operators.quantiles import even_shares, exact_quantiles
+from lendlens.operators.ordering import ranked
+from lendlens.operators.quantiles import with_quantile_bin
 from lendlens.operators.reshape import POSITION, for_each, long_values, name_at_position
 from lendlens.policy import DECISION_THRESHOLD
-from lendlens.sources.storage import materialize
+from lendlens.sources.storage import checkpointed
 
 CONTRIBUTIONS = "contributions"
 IMPORTANCE_COLUMNS = ("feature", "rank_no", "mean_abs_contribution", "mean_contribution")
@@ -40,7 +40,7 @@ def restrict(rows: DataFrame, ids: DataFrame | Iterable[int] | int) -> DataFrame
 
 def extremes(scored: DataFrame, *keep: str) -> DataFrame:
     """The applicants with the 'highest' and the 'lowest' score in one scan; ties go to the smaller id."""
-    level = F.rint(F.col("score") * 10**SCORE_DECIMALS)
+    level = comparable("score")
 
     def first(extreme: str, order: Column) -> Column:
         return F.min(F.struct(order.alias("order"), CUSTOMER, F.lit(extreme).alias("extreme"), *keep))
@@ -59,7 +59,7 @@ class Attributions:
 
     def stored(self) -> "Attributions":
         """Values and contributions computed once, for the views that need several passes."""
-        return replace(self, rows=materialize(self.rows.select(CUSTOMER, VALUES, CONTRIBUTIONS), "attributions"))
+        return replace(self, rows=checkpointed(self.rows.select(CUSTOMER, VALUES, CONTRIBUTIONS)))
 
     def _at_position(self) -> list[Column]:
         return [
@@ -148,7 +148,7 @@ class Attributions:
         count = len(self.features)
         order, parts = F.col("order"), F.transform("order", lambda position: F.col(CONTRIBUTIONS)[position])
         if count >= steps:
-            rest = _summed(F.slice(parts, steps, count), 0.0)
+            rest = array_total(F.slice(parts, steps, count), 0.0)
             order = F.array_append(F.slice(order, 1, steps - 1), count)
             parts = F.array_append(F.slice(parts, 1, steps - 1), rest)
         walks = self.rows.withColumn("order", self._by_weight())
@@ -159,8 +159,8 @@ class Attributions:
             (before + 1).alias("step_no"),
             name_at_position([*self.features, OTHER_FEATURES]).alias("feature"),
             F.col("parts")[before].alias("contribution"),
-            _summed(F.slice("parts", 1, before), self.base_value).alias("start_value"),
-            _summed(F.slice("parts", 1, before + 1), self.base_value).alias("end_value"),
+            array_total(F.slice("parts", 1, before), self.base_value).alias("start_value"),
+            array_total(F.slice("parts", 1, before + 1), self.base_value).alias("end_value"),
         )
 
     def reason_codes(
@@ -192,28 +192,17 @@ def _int_array(values: Sequence[int]) -> Column:
     return F.lit(list(values)).cast("array<int>")
 
 
-def _summed(parts: Column, start: float) -> Column:
-    return F.aggregate(parts, F.lit(start), lambda so_far, part: so_far + part)
-
-
 def _partners(points: DataFrame) -> dict[int, int]:
     """For each leading position, the other feature that best explains its contributions at like values.
 
     Applicants are banded by the leading feature's quantiles. Within each band the contribution is
     regressed on every other feature, and the one that explains the most variance in all bands wins.
     """
-    shares = even_shares(_SIMILAR_VALUE_BANDS)
-    quantiles = exact_quantiles(points, POSITION, "feature_value", shares)
-    cuts = {position: [found.covering(share) for share in shares] for position, found in quantiles.items()}
-    pairs = with_bin(points, POSITION, "feature_value", cuts, "band").select(
-        POSITION,
-        F.when(F.isnotnull("feature_value"), F.col("band")).alias("band"),
-        "contribution",
-        F.posexplode_outer(VALUES).alias("partner", "other"),
-    )
+    banded = with_quantile_bin(points, points, POSITION, "feature_value", _SIMILAR_VALUE_BANDS)
+    pairs = banded.select(POSITION, "bin", "contribution", F.posexplode_outer(VALUES).alias("partner", "other"))
     least, greatest = F.min("other"), F.max("other")
     explained = ratio(F.pow(F.regr_sxy("contribution", "other"), 2), F.regr_sxx("contribution", "other"))
-    bands = pairs.where(F.col("partner") != F.col(POSITION)).groupBy(POSITION, "partner", "band")
+    bands = pairs.where(F.col("partner") != F.col(POSITION)).groupBy(POSITION, "partner", "bin")
     per_band = bands.agg(
         F.when(least < greatest, explained).alias("explained"),
         least.alias("least"),

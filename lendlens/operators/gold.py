@@ -12,13 +12,13 @@ from lendlens.operators.silver import history_summaries, silver_rows, with_histo
 from lendlens.sources.schemas import HISTORY_TABLES, link_key
 from lendlens.sources.tables import Tables
 
-# Features in which silver's 0 for "no history" would read as a real measurement.
-FALSE_ZERO_FEATURES = (
-    "bureau_avg_credit_age_years",
-    "inst_avg_days_late",
-    "card_avg_utilization",
-    "card_max_utilization",
-)
+# Features in which silver's 0 for "no history" would read as a real measurement, by their history table.
+MEASUREMENTS = {
+    "bureau": {"bureau_avg_credit_age_years": history.OUTSIDE_LOANS["bureau_avg_credit_age_years"]},
+    "installments_payments": {"inst_avg_days_late": f"avg({history.PAYMENT_DELAY})"},
+    "credit_card_balance": {name: history.CARD_USE[name] for name in ("card_avg_utilization", "card_max_utilization")},
+}
+FALSE_ZERO_FEATURES = tuple(name for figures in MEASUREMENTS.values() for name in figures)
 LATENESS_SHARES = ("inst_pct_late", "pos_pct_dpd", "bureau_avg_bb_dpd_rate")
 
 # Bands by the value that they stay below, and the levels above which flags are raised.
@@ -50,6 +50,18 @@ def repair_false_zeros(silver: DataFrame) -> DataFrame:
     return sql.with_formulas(silver, {name: f"nullif({name}, 0)" for name in present})
 
 
+def true_measurements(tables: Tables) -> DataFrame:
+    """Each applicant's `FALSE_ZERO_FEATURES`, null only where nothing could be measured.
+
+    `<table>_rows` counts the applicant's rows in each of the history tables, and is null without any.
+    """
+    rows = applicants(tables).select(SPLIT, CUSTOMER)
+    for table, figures in MEASUREMENTS.items():
+        measured = tables[table].groupBy(CUSTOMER).agg(*sql.columns({**figures, f"{table}_rows": "count(*)"}))
+        rows = rows.join(measured, CUSTOMER, "left")
+    return rows
+
+
 def with_cross_table_ratios(silver: DataFrame) -> DataFrame:
     """Add the joint lateness signal and five ratios that relate history to the application."""
     return sql.with_formulas(silver, CROSS_TABLE_FORMULAS)

@@ -15,8 +15,6 @@ from lendlens.functions.text import double_array
 from lendlens.sources.tables import local_table
 
 SLICE = "slice"
-# A group that is known to have no more rows than this needs no slicing.
-MAX_UNSLICED_ROWS = 200_000
 
 Cuts = Mapping[Hashable, Sequence[float]]
 

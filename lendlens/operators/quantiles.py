@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions import sql
+from lendlens.operators.ordering import with_bin
 from lendlens.sources.tables import local_table
 
 MEDIAN = Fraction(1, 2)
@@ -90,6 +91,19 @@ def exact_quantiles(
     return values_at_ranks(rows, group, values, lambda counts: {key: ranks(count) for key, count in counts.items()})
 
 
+def with_quantile_bin(
+    rows: DataFrame, baseline: DataFrame, group: str, value: str, parts: int, tolerance: float = 0.0
+) -> DataFrame:
+    """Add each value's `bin`, from 0, among equal parts of its group's baseline; null for null.
+
+    Equal values share a bin, and a value has to exceed a cut by more than `tolerance` to pass it.
+    """
+    shares = even_shares(parts)
+    quantiles = exact_quantiles(baseline, group, value, shares)
+    cuts = {key: [found.covering(share) + tolerance for share in shares] for key, found in quantiles.items()}
+    return with_bin(rows, group, value, cuts, "bin").withColumn("bin", F.when(F.isnotnull(value), F.col("bin")))
+
+
 def values_at_ranks(rows: DataFrame, group: str, value: Column, ranks_for: RanksFor) -> Mapping[Hashable, Quantiles]:
     """Each group's finite values at the ranks that `ranks_for` picks once it sees the groups' sizes.
 

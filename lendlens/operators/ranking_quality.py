@@ -8,19 +8,22 @@ ordered, so heavy ties cost nothing.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.columns import TARGET
 from lendlens.functions.credit import defaulted, is_labelled, repaid
 from lendlens.functions.numeric import ratio
 from lendlens.functions.text import text_array
-from lendlens.operators import ordering
 from lendlens.operators.ordering import SLICE, ranked, sketch_cuts, with_bin, with_running_totals
+from lendlens.operators.quantiles import with_quantile_bin
 from lendlens.operators.reshape import for_each, long_values, name_at_position
 
 MODEL = "model"
 SLICES_PER_SHUFFLE_PARTITION = 2
+# A model that is known to have no more distinct scores than this needs no slicing.
+MAX_UNSLICED_SCORES = 200_000
+RISK_DECILES = 10
 # With this many bands, estimates are within 0.0005 of ROC-AUC and 0.01 of average precision.
 SUMMARY_BANDS = 2000
 
@@ -38,7 +41,7 @@ def _tallies(scores: DataFrame, most_scores: int | None = None) -> DataFrame:
     outcomes = scores.groupBy(MODEL, "score").agg(
         F.count_if(defaulted()).alias("defaults"), F.count_if(repaid()).alias("repayers"), F.lit(1).alias("points")
     )
-    if most_scores is None or most_scores > ordering.MAX_UNSLICED_ROWS:
+    if most_scores is None or most_scores > MAX_UNSLICED_SCORES:
         partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         cuts = sketch_cuts(scores, MODEL, "score", SLICES_PER_SHUFFLE_PARTITION * partitions)
         outcomes = with_bin(outcomes, MODEL, "score", cuts, SLICE).withColumn(SLICE, -F.col(SLICE))
@@ -121,3 +124,41 @@ def precision_recall_curve(scores: DataFrame, models: Sequence[str]) -> DataFram
         {"point_no": F.lit(0), "precision_default": F.lit(1.0), "recall_default": F.lit(0.0)}
     )
     return points.unionByName(starts, allowMissingColumns=True)
+
+
+def widest_separation(scores: DataFrame) -> DataFrame:
+    """Per model, the Kolmogorov-Smirnov statistic and the highest threshold that reaches it.
+
+    That is the greatest lead of the share of defaulters rejected over the share of repayers rejected.
+    """
+    caught, turned_away = ratio("defaults_so_far", "defaults_in_all"), ratio("repayers_so_far", "repayers_in_all")
+    leads = _tallies(scores).select(MODEL, "score", (caught - turned_away).alias("lead")).where(F.isnotnull("lead"))
+    widest = F.max(F.struct("lead", "score"))
+    return leads.groupBy(MODEL).agg(widest["lead"].alias("ks_statistic"), widest["score"].alias("threshold"))
+
+
+def gains_by_decile(scores: DataFrame) -> DataFrame:
+    """Per model and tenth of its labelled scores, riskiest first: predicted against observed defaults.
+
+    Equal scores stay together, so heavy ties make deciles uneven and may leave some out.
+    """
+    labelled = scores.where(is_labelled())
+    deciles = (
+        with_quantile_bin(labelled, labelled, MODEL, "score", RISK_DECILES)
+        .groupBy(MODEL, (RISK_DECILES - F.col("bin")).alias("risk_decile"))
+        .agg(
+            F.count("*").alias("applicants"),
+            F.count_if(defaulted()).alias("defaults"),
+            F.min("score").alias("min_score"),
+            F.avg("score").alias("mean_score"),
+            F.avg(TARGET).alias("default_rate"),
+        )
+    )
+    model = Window.partitionBy(MODEL)
+    all_defaults, everyone = F.sum("defaults").over(model), F.sum("applicants").over(model)
+    return deciles.withColumns(
+        {
+            "lift": ratio("default_rate", all_defaults / everyone),
+            "defaults_captured": ratio(F.sum("defaults").over(model.orderBy("risk_decile")), all_defaults),
+        }
+    )

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.columns import CUSTOMER, FIT, SUBSET, TARGET, VALIDATION
+from lendlens.columns import CUSTOMER, FIT, FOLD, SUBSET, TARGET, VALIDATION
 from lendlens.functions.credit import defaulted, is_labelled
 from lendlens.functions.numeric import total
 from lendlens.operators.quantiles import values_at_ranks
@@ -85,7 +85,7 @@ def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> D
     labelled = rows.where(is_labelled())
     part, sizes = _cut_classes(labelled, lot("folds", seed), fold_ends)
     # The defaulters' larger folds start where the repayers' end, which evens out the totals.
-    return labelled.withColumn("fold", (part + F.col(TARGET) * (sizes[0] % folds)) % folds)
+    return labelled.withColumn(FOLD, (part + F.col(TARGET) * (sizes[0] % folds)) % folds)
 
 
 def sample(rows: DataFrame, size: int = EXPLANATION_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:

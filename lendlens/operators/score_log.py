@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, TARGET
-from lendlens.functions.credit import SCORE_DECIMALS, decision, ensemble_score, usable_score
-from lendlens.functions.dates import utc_date
+from lendlens.functions.credit import comparable, decision, defaulted, ensemble_score, is_labelled, usable_score
+from lendlens.functions.dates import utc_date, utc_month
 from lendlens.functions.numeric import ratio
 from lendlens.operators.ranking_quality import MODEL, long_scores, ranked_models, ranking_metrics
 from lendlens.policy import DECISION_THRESHOLD, ENSEMBLE, MODELS, PRODUCTION_MODEL, TARGETS, BusinessTargets
@@ -25,13 +25,13 @@ def logged_scores(
     return long_scores(score_log, {model: logged_score(model) for model in models}, *keep)
 
 
-def _rounded_ensemble() -> Column:
-    return F.round(logged_score(ENSEMBLE), SCORE_DECIMALS)
+def _comparable_scores() -> dict[str, Column]:
+    return {model: logged_score(model) for model in MODELS} | {ENSEMBLE: comparable(logged_score(ENSEMBLE))}
 
 
 def compare_models(score_log: DataFrame) -> DataFrame:
     """Rank the models and their ensemble on the applicants that all scored, and mark the best single one."""
-    columns = {model: logged_score(model) for model in MODELS} | {ENSEMBLE: _rounded_ensemble()}
+    columns = _comparable_scores()
     scores = long_scores(score_log.where(F.isnotnull(logged_score(ENSEMBLE))), columns, TARGET)
     best_single = F.min(F.when(F.col(MODEL) != ENSEMBLE, F.col("rank_no"))).over(Window.partitionBy())
     return ranked_models(ranking_metrics(scores), list(columns)).select(
@@ -47,7 +47,7 @@ def compare_models(score_log: DataFrame) -> DataFrame:
 def decisions_side_by_side(score_log: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Each applicant's decision by the production model and by the ensemble, and whether they differ."""
     production, ensemble = decision(logged_score(PRODUCTION_MODEL), threshold), decision("ensemble_score", threshold)
-    return score_log.withColumn("ensemble_score", _rounded_ensemble()).select(
+    return score_log.withColumn("ensemble_score", comparable(logged_score(ENSEMBLE))).select(
         CUSTOMER,
         "ensemble_score",
         production.alias("production_decision"),
@@ -56,6 +56,32 @@ def decisions_side_by_side(score_log: DataFrame, threshold: float = DECISION_THR
     )
 
 
+def swap_sets(score_log: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Per other model and pair of decisions, its and production's: the applicants and how they repaid."""
+    challengers = _comparable_scores()
+    production = decision(challengers.pop(PRODUCTION_MODEL), threshold).alias("production_decision")
+    known, defaults = F.count_if(is_labelled()), F.count_if(defaulted())
+    return (
+        long_scores(score_log, challengers, TARGET, production)
+        .where(F.isnotnull("production_decision"))
+        .withColumns({"challenger": F.col(MODEL), "challenger_decision": decision("score", threshold)})
+        .groupBy("challenger", "production_decision", "challenger_decision")
+        .agg(
+            F.count("*").alias("applicants"),
+            known.alias("known_outcomes"),
+            defaults.alias("defaults"),
+            ratio(defaults, known).alias("default_rate"),
+        )
+    )
+
+
+def monthly_ranking(score_log: DataFrame) -> DataFrame:
+    """Each model's exact ROC-AUC and average precision within every UTC month that has known outcomes."""
+    scores = logged_scores(score_log, keep=[TARGET, utc_month("scored_at").alias("score_month")])
+    metrics = ranking_metrics(scores.withColumn(MODEL, F.struct(MODEL, "score_month")))
+    return metrics.select(f"{MODEL}.*", "defaults", "repayers", "roc_auc", "pr_auc")
+
+
 def daily_decisions(
     score_log: DataFrame, threshold: float = DECISION_THRESHOLD, targets: BusinessTargets = TARGETS
 ) -> DataFrame:

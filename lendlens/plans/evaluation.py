@@ -61,6 +61,21 @@ def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_quality.precision_recall_curve(_scores(spark, data_dir), MODELS)
 
 
+def ks_statistic_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's widest gap between the defaulters and the repayers it rejects, and where that lies."""
+    return for_each(MODELS, MODEL, ranking_quality.widest_separation(_scores(spark, data_dir)))
+
+
+def score_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean score against the default rate seen, with lift and captured defaults, by risk decile."""
+    return ranking_quality.gains_by_decile(_scores(spark, data_dir))
+
+
+def challenger_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each other model would decide differently from the production model, and how those repaid."""
+    return score_log.swap_sets(inputs.tables(spark, data_dir)["score_history"])
+
+
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong calls of all four models at threshold 0.5."""
     return _confusion(spark, data_dir, MODELS, EVEN_ODDS).drop(thresholds.THRESHOLD)

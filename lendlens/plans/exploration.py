@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.columns import APPLICATION_CATEGORIES, NUMERIC_FEATURES, TARGET, TRAIN
+from lendlens.columns import APPLICATION_CATEGORIES, CATEGORY_FEATURES, NUMERIC_FEATURES, TARGET, TRAIN
 from lendlens.functions.credit import is_labelled
-from lendlens.operators import audits, correlation, exploration
+from lendlens.operators import audits, correlation, drift, exploration
 from lendlens.operators.applications import with_application_features
 from lendlens.operators.gold import segmented_applicants
+from lendlens.operators.roll_rates import roll_rates
 from lendlens.plans import inputs
 
 
@@ -46,7 +47,18 @@ def default_rate_by_risk_segment(spark: SparkSession, data_dir: str) -> DataFram
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of every label of every application category."""
-    return exploration.default_rate_by_label(inputs.tables(spark, data_dir)["application_train"], APPLICATION_CATEGORIES)
+    applications = inputs.tables(spark, data_dir)["application_train"]
+    return exploration.default_rate_by_label(applications, APPLICATION_CATEGORIES)
+
+
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of the 72 features alone separates defaulters from repayers."""
+    return drift.information_values(inputs.stored_gold(spark, data_dir), NUMERIC_FEATURES, CATEGORY_FEATURES)
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often outside loans stay in a status, recover or fall further behind within a month."""
+    return roll_rates(inputs.tables(spark, data_dir)["bureau_balance"])
 
 
 def false_zero_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from lendlens.columns import APPLICANT_KEY, CROSS_TABLE_RATIOS, RISK_SEGMENTS
 from lendlens.jobs.layers import build_gold, build_silver
 from lendlens.operators import history
 from lendlens.operators.applications import applicants, with_application_features
-from lendlens.operators.gold import FALSE_ZERO_FEATURES, repair_false_zeros, segmented_applicants
+from lendlens.operators.gold import FALSE_ZERO_FEATURES, repair_false_zeros, segmented_applicants, true_measurements
 from lendlens.operators.reshape import packed
-from lendlens.operators.silver import with_history
 from lendlens.plans import inputs
 from lendlens.session import tuned
 from lendlens.sources.layers import read_layer
@@ -60,14 +59,12 @@ def approx_pos_loan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def false_zero_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features in which gold shows missing history as null instead of 0."""
-    tables = inputs.tables(spark, data_dir)
-    summaries = [
-        history.bureau_summary(tables["bureau"]),
-        history.installment_summary(tables["installments_payments"]),
-        history.card_summary(tables["credit_card_balance"]),
-    ]
-    rows = with_history(applicants(tables).select(*APPLICANT_KEY), summaries)
-    return repair_false_zeros(rows).select(*APPLICANT_KEY, *FALSE_ZERO_FEATURES)
+    return repair_false_zeros(history_aware_zero_repair(spark, data_dir))
+
+
+def history_aware_zero_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same four features with true zeros kept, as for someone who always paid on the due day."""
+    return true_measurements(inputs.tables(spark, data_dir)).select(*APPLICANT_KEY, *FALSE_ZERO_FEATURES)
 
 
 def cross_table_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ def gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) ->
 
 def stored_gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN,)) -> DataFrame:
     """Gold rows for a query that scans them several times."""
-    return storage.materialize(gold(spark, data_dir, splits), "gold")
+    return storage.columnar_copy(gold(spark, data_dir, splits), "gold")
 
 
 def gold_folder(spark: SparkSession, data_dir: str) -> str:
     """A gold layer for a job that reads one, built without storing silver on the way."""
-    folder, rows = storage.work_folder(spark, "gold"), gold(spark, data_dir)
-    with stages.publishing(spark, folder), storage.cached(rows):
-        write_layer(rows, folder, files={})
+    folder = storage.work_folder(spark, "gold")
+    with stages.publishing(spark, folder):
+        write_layer(storage.checkpointed(gold(spark, data_dir)), folder, files={})
     return folder

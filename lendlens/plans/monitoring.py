@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.columns import APPLICATION_CATEGORIES, NUMERIC_FEATURES, SPLIT, TRAIN
-from lendlens.jobs.monitoring import record_score_drift
+from lendlens.columns import APPLICATION_CATEGORIES, NUMERIC_FEATURES, SPLIT, TEST, TRAIN
+from lendlens.jobs.monitoring import input_coverage, record_score_drift
+from lendlens.models.release import load_release
 from lendlens.operators import drift
-from lendlens.operators.score_log import logged_score
+from lendlens.operators.score_log import logged_score, monthly_ranking
 from lendlens.operators.thresholds import outcomes_by_group
 from lendlens.plans import inputs
 from lendlens.policy import PRODUCTION_MODEL
-from lendlens.sources.storage import materialize, work_folder
+from lendlens.sources.storage import checkpointed, work_folder
 
 
 def numeric_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of every numeric feature between the training and the new applicants."""
-    gold = materialize(inputs.gold(spark, data_dir).select(SPLIT, *NUMERIC_FEATURES), "gold")
+    gold = checkpointed(inputs.gold(spark, data_dir).select(SPLIT, *NUMERIC_FEATURES))
     return drift.numeric_psi(gold, F.col(SPLIT) == TRAIN, NUMERIC_FEATURES)
 
 
@@ -27,7 +28,18 @@ def category_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_score_psi(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How far each model's scores have drifted from their first month, stored as a monitoring table."""
-    return record_score_drift(inputs.tables(spark, data_dir)["score_history"], output or work_folder(spark, "score-drift"))
+    score_log = inputs.tables(spark, data_dir)["score_history"]
+    return record_score_drift(score_log, output or work_folder(spark, "score-drift"))
+
+
+def monthly_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's ranking quality month by month, which shows whether drift has worn it down."""
+    return monthly_ranking(inputs.tables(spark, data_dir)["score_history"])
+
+
+def release_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the stored release lacks or ignores today, and how many values it fills or doesn't know."""
+    return input_coverage(inputs.gold(spark, data_dir, [TEST]), load_release(spark, data_dir, models=()).preparation)
 
 
 def approval_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:

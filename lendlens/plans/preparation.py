@@ -26,7 +26,7 @@ from lendlens.operators import categories, sampling
 from lendlens.operators.gold import gold_for_few
 from lendlens.operators.reshape import long_values, name_at_position, packed
 from lendlens.plans import inputs
-from lendlens.sources.storage import materialize, store, work_folder
+from lendlens.sources.storage import checkpointed, store, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,10 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.tables(spark, data_dir)["application_train"].select(CUSTOMER, TARGET)
 
 
+def _train(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(SPLIT) == TRAIN)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled applicants divided 80/20 into fit and validation rows with the same default rate."""
     divided = sampling.stratified_split(_outcomes(spark, data_dir))
@@ -52,7 +56,7 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,000 validation applicants with their gold features, for charts."""
     tables = inputs.tables(spark, data_dir)
     validation = sampling.stratified_split(tables["application_train"]).where(F.col(SUBSET) == VALIDATION)
-    return packed(gold_for_few(materialize(sampling.sample(validation), "sample"), tables))
+    return packed(gold_for_few(checkpointed(sampling.sample(validation)), tables))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,20 +86,22 @@ def encode_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both splits' numeric features with gaps filled by training medians, which are saved as a release."""
-    gold = materialize(inputs.gold(spark, data_dir).select(*APPLICANT_KEY, *NUMERIC_FEATURES), "gold")
-    train = gold.where(F.col(SPLIT) == TRAIN)
-    unfilled = Preparation.learn_codes(train)
-    preparation = unfilled.with_medians(feature_quantiles(unfilled.encode(train)))
+    gold = inputs.gold(spark, data_dir)
+    unfilled = Preparation.learn_codes(gold, NUMERIC_FEATURES)
+    encoded = checkpointed(unfilled.encode(gold, *APPLICANT_KEY))
+    preparation = unfilled.with_medians(feature_quantiles(_train(encoded)))
     save_release(spark, Release(preparation), output or work_folder(spark, "medians"))
-    return preparation.as_columns(gold, preparation.filled_terms(), *APPLICANT_KEY)
+    return preparation.as_columns(encoded, preparation.filled_terms())
 
 
 def standardized_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both splits' features coded, filled and standardised by training figures, saved as a release."""
     gold = inputs.stored_gold(spark, data_dir, SPLITS)
-    preparation = Preparation.learn(gold.where(F.col(SPLIT) == TRAIN))
+    coded = Preparation.learn_codes(_train(gold))
+    encoded = checkpointed(coded.encode(gold, *APPLICANT_KEY))
+    preparation, _ = coded.learn_figures(_train(encoded))
     save_release(spark, Release(preparation), output or work_folder(spark, "preparation"))
-    return packed(preparation.as_columns(gold, preparation.scaled_terms(), *APPLICANT_KEY))
+    return packed(preparation.as_columns(encoded, preparation.scaled_terms()))
 
 
 def stored_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

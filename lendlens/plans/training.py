@@ -23,7 +23,7 @@ from lendlens.plans import inputs
 from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR, MODELS
 from lendlens.session import tuned
 from lendlens.sources.layers import read_split
-from lendlens.sources.storage import work_folder
+from lendlens.sources.storage import checkpointed, work_folder
 from lendlens.sources.tables import local_table
 
 
@@ -78,10 +78,13 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed coefficients of the logistic regression fitted to all labelled applicants, ranked."""
     gold = inputs.stored_gold(spark, data_dir)
-    preparation, labelled = Preparation.learn(gold), gold.where(is_labelled())
-    encoded = preparation.encode(labelled, CUSTOMER, TARGET)
-    model = fit_logistic(encoded, class_sizes(labelled), preparation, LogisticSettings())
-    return importance.coefficient_table(spark, preparation.features, model).withColumn("in_top_20", F.col("rank_no") <= 20)
+    coded = Preparation.learn_codes(gold)
+    encoded = checkpointed(coded.encode(gold, TARGET))
+    preparation, _ = coded.learn_figures(encoded)
+    labelled = encoded.where(is_labelled())
+    model = fit_logistic(labelled, class_sizes(labelled), preparation, LogisticSettings())
+    coefficients = importance.coefficient_table(spark, preparation.features, model)
+    return coefficients.withColumn("in_top_20", F.col("rank_no") <= 20)
 
 
 def gender_blind_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +122,8 @@ def model_save_and_reload(spark: SparkSession, data_dir: str, output: str | None
     trained, new = train_models(spark, gold, folder), read_split(spark, gold, TEST)
     scores = F.array(*map(score_column, MODELS))
     before = trained.predict(new).select(CUSTOMER, scores.alias("trained"))
-    after = load_release(spark, folder).predict(new.select(new.columns[::-1])).select(CUSTOMER, scores.alias("reloaded"))
+    reordered = new.select(new.columns[::-1])
+    after = load_release(spark, folder).predict(reordered).select(CUSTOMER, scores.alias("reloaded"))
     return long_values(before.join(after, CUSTOMER), "trained", CUSTOMER, "reloaded").select(
         CUSTOMER,
         name_at_position(MODELS).alias("model"),

@@ -42,33 +42,33 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live(self._commits())
+        live = self._live()
         if not live:
             raise InputError(f"Nothing has been written to the table in {self._folder} yet.")
         return self._merged([self._rows(commit) for commit in live])
 
-    def replace(self, rows: DataFrame, load: str) -> bool:
-        """Make the rows the whole table, unless the load has been applied; say whether it was new."""
-        commits = self._commits()
-        return all(commit.load != load for commit in commits) and self._commit(commits, rows, _SNAPSHOT, load)
+    def replace(self, rows: DataFrame, load: str) -> None:
+        """Make the rows the whole table, unless the load has been applied."""
+        if not self.has_load(load):
+            self._commit(rows, _SNAPSHOT, load)
 
-    def upsert(self, rows: DataFrame, load: str) -> bool:
-        """Add or replace the rows, one per key, unless the load has been applied; say whether it was new."""
-        commits = self._commits()
-        if any(commit.load == load for commit in commits):
-            return False
-        live = self._live(commits)
+    def upsert(self, rows: DataFrame, load: str) -> None:
+        """Add or replace the rows, one per key, unless the load has been applied."""
+        if self.has_load(load):
+            return
+        live = self._live()
         if 0 < len(live) <= CHANGES_PER_SNAPSHOT:
-            return self._commit(commits, rows, _CHANGES, load)
-        return self._commit(commits, self._merged([*map(self._rows, live), rows]), _SNAPSHOT, load)
+            self._commit(rows, _CHANGES, load)
+        else:
+            self._commit(self._merged([*map(self._rows, live), rows]), _SNAPSHOT, load)
 
     def _commits(self) -> list[_Commit]:
         names = storage.list_names(self._spark, storage.join(self._folder, "commits"))
         return [_Commit(*name.split("-", 2)) for name in names if name[0].isdigit()]
 
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
+    def _live(self) -> list[_Commit]:
         """The latest snapshot and the changes after it."""
+        commits = self._commits()
         return commits[max((place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
 
     def _rows(self, commit: _Commit) -> DataFrame:
@@ -87,10 +87,10 @@ class KeyedTable:
         untouched = snapshot.join(changed_keys, self._keys, "left_anti")
         return newest.select(snapshot.columns).unionByName(untouched)
 
-    def _commit(self, commits: list[_Commit], rows: DataFrame, kind: str, load: str) -> bool:
+    def _commit(self, rows: DataFrame, kind: str, load: str) -> None:
         if not re.fullmatch(r"[\w.-]+", load):
             raise InputError(f"A load is named with letters, digits, '_', '.' and '-' only, unlike {load!r}.")
+        commits = self._commits()
         commit = _Commit(f"{int(commits[-1].version) + 1 if commits else 0:010d}", kind, load)
         rows.write.mode("overwrite").parquet(storage.join(self._folder, "versions", commit.version))
         storage.write_bytes(self._spark, storage.join(self._folder, "commits", "-".join(commit)), b"", replace=False)
-        return True

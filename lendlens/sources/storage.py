@@ -8,8 +8,6 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,16 +101,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep the rows on the executors while the block writes them to several places."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once for later passes that need all their columns; the copy outlives any executor."""
+    ensure_checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once for several later passes; the copy outlives any executor."""
+def columnar_copy(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: dearer to write, and cheaper for passes that need few columns."""
     return store(rows, work_folder(rows.sparkSession, purpose))

@@ -74,8 +74,8 @@ def track_category_drift(
     expected = _standing(label_counts(baseline, features), storage.join(folder, "baseline"))
     table = sinks.result_table(baseline.sparkSession, folder, DRIFT_KEY)
 
-    def publish(counts: DataFrame, load: str) -> bool:
-        return table.replace(label_drift(expected, counts, len(features)), load)
+    def publish(counts: DataFrame, load: str) -> None:
+        table.replace(label_drift(expected, counts, len(features)), load)
 
     publish(expected.limit(0), "start")
     return sinks.apply_batches(label_counts(applications, features), "complete", publish, folder, interval)

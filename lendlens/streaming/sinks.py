@@ -35,15 +35,13 @@ def append_rows(rows: DataFrame, folder: str, interval: str | None = None) -> St
 
 
 def apply_batches(
-    aggregated: DataFrame, mode: str, apply: Callable[[DataFrame, str], bool], folder: str, interval: str | None = None
+    aggregated: DataFrame, mode: str, apply: Callable[[DataFrame, str], None], folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch of an aggregation to `apply` as a named load; it answers whether that was new."""
+    """Hand each batch of an aggregation to `apply` as a named load, which it must take only once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(batch):
-            if not apply(batch, f"batch-{batch_id}"):
-                # A replayed batch is in the table already, but Spark's state only advances if it runs.
-                batch.count()
+        # Spark's state only advances if the batch runs, even a replayed one that the table has already.
+        apply(storage.checkpointed(batch), f"batch-{batch_id}")
 
     return _start(aggregated.writeStream.outputMode(mode).foreachBatch(write), folder, interval)
 
