@@ -1,19 +1,22 @@
-"""One Spark session and three sets of tables for all tests."""
+"""One Spark session and the sets of tables for all tests."""
 
 import os
 from pathlib import Path
 
 import pytest
 
+from lendlens.models.training_set import TrainingSet
 from lendlens.session import build_session
-from tests import odd_tables
+from tests import odd_tables, planted
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Hundreds of tiny queries end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a result that depends on the session's zone shows up.
@@ -43,3 +46,13 @@ def odd_dir(tiny_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
     return odd_tables.write_mostly_empty(tiny_dir, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def planted_gold(spark, tmp_path_factory) -> str:
+    return planted.write_layer(spark, str(tmp_path_factory.mktemp("planted")))
+
+
+@pytest.fixture(scope="session")
+def training(spark, planted_gold) -> TrainingSet:
+    return TrainingSet.split(spark.read.parquet(f"{planted_gold}/train"))

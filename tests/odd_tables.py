@@ -47,7 +47,7 @@ _DELIVERIES = (
     ("no_header.csv", 2, ["1,2.0"]),
     ("header_only.csv", 1, ["sk_id_curr,amt_credit"]),
     ("one_column.csv", 1, ["SK_ID_CURR", "", '""', "7", '"8"', "007", "-0", "9223372036854775808", "+1", " 1", "1\n"]),
-    ("twice.csv", 1, ["amt_credit,sk_id_curr,AMT_CREDIT,sK_id_curr,", "1e3,7,junk,junk,", "1.,7,1,1,", "1E999,7,1,1,"]),
+    ("twice.csv", 1, ["amt_credit,sk_id_curr,AMT_CREDIT,sK_id_curr,", "1e3,7,x,x,", "1.,7,1,1,", "1E999,7,1,1,"]),
     ("no_key.csv", 1, ["days_birth,remark", "-5,x", "2147483648,x", "1.0,x", "١,x"]),
     ("quotes.csv", 1, ["sk_id_curr,code_gender", '9,"a,""b"""', '9,a"b', '9,"a"b', '9, "a"', '9,"', '9,""""', "9,x,"]),
     ("long.csv", 1, ["sk_id_curr,occupation_type", '10,"' + 'a"",' * 30_000 + '"', '10,"' + "a" * 100_000]),

@@ -1,14 +1,17 @@
 """Comparisons and brute-force versions that several test modules share."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.plans.catalog import named_queries
 from lendlens.plans.definitions import sql_definition
 from lendlens.sources.schemas import SCHEMAS
 from lendlens.sources.tables import local_table
@@ -20,6 +23,22 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return local_table(spark, [[row.get(column) for column in SCHEMAS[name].names] for row in rows], SCHEMAS[name])
 
 
+def frame(spark: SparkSession, columns: pd.DataFrame | dict) -> DataFrame:
+    """The columns as a DataFrame, with NaN as null."""
+    return spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(columns), preserve_index=False))
+
+
+@contextmanager
+def running(spark: SparkSession, names: Iterable[str], data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run named queries side by side, since on small tables each keeps only one core busy."""
+
+    def run(name: str) -> pa.Table:
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 def by_key(rows: DataFrame, key: str) -> dict:
     """The collected rows under their value of one column."""
     return {row[key]: row for row in rows.collect()}
