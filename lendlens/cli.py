@@ -1,6 +1,7 @@
 """The command line: `python -m lendlens <job> ...`, or the same arguments through spark-submit."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -8,17 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from lendlens.columns import SPLITS, TEST
-from lendlens.errors import LendlensError
+from lendlens.errors import InputError, LendlensError
 from lendlens.jobs import end_to_end
 from lendlens.jobs.decisions import decide_applications
-from lendlens.jobs.explanation import explain_applicants, explain_model
+from lendlens.jobs.explanation import explain_applicants, explain_model, record_reasons
 from lendlens.jobs.layers import build_bronze, build_gold, build_silver
 from lendlens.jobs.scoring import predict
 from lendlens.jobs.training import train_models
 from lendlens.models.release import load_release
 from lendlens.operators.explanations import TOP_FEATURES
 from lendlens.plans.catalog import named_queries
-from lendlens.policy import MODELS, PRODUCTION_MODEL
+from lendlens.policy import DECISION_THRESHOLD, MODELS, PRODUCTION_MODEL
 from lendlens.session import build_session
 from lendlens.sources import storage
 from lendlens.sources.layers import DEFAULT_FILES, FileCounts, read_split
@@ -70,8 +71,14 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def explain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what moved some new applicants' scores under saved models."""
     release = load_release(spark, args.models, [args.model])
-    reasons = explain_applicants(read_split(spark, args.gold, TEST), release, args.ids, args.features, args.model)
-    reasons.show(len(args.ids) * args.features, truncate=False)
+    features = explain_applicants(read_split(spark, args.gold, TEST), release, args.ids, args.features, args.model)
+    features.show(len(args.ids) * args.features, truncate=False)
+
+
+def reasons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decide the new applications with the saved production model, and store readable reasons."""
+    release = load_release(spark, args.models, [PRODUCTION_MODEL])
+    record_reasons(read_split(spark, args.gold, TEST), release, args.output, args.threshold)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +91,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables, and show or store its result."""
-    result = named_queries()[args.name](spark, args.tables)
+    chosen, options = named_queries()[args.name], {"output": args.output} if args.output else {}
+    if args.output and "output" not in inspect.signature(chosen).parameters:
+        raise InputError(f"{args.name} keeps no tables of its own; use --save to store its result.")
+    result = chosen(spark, args.tables, **options)
     if args.save:
         storage.store(result, storage.join(args.save, args.name))
     else:
@@ -109,6 +119,7 @@ def parser() -> argparse.ArgumentParser:
     add(score, "gold", "models", "output")
     add(decide, "gold", "output")
     add(audit, "gold", "output")
+    add(reasons, "gold", "models", "output").add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
 
     explaining = add(explain, "gold", "models")
     explaining.add_argument("ids", type=int, nargs="+", help="values of sk_id_curr")
@@ -122,6 +133,7 @@ def parser() -> argparse.ArgumentParser:
 
     querying = add(query, "tables")
     querying.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    querying.add_argument("--output", metavar="FOLDER", help="where a job keeps its tables and a stream resumes from")
     querying.add_argument("--save", metavar="FOLDER", help="store the result as Parquet in FOLDER/NAME")
 
     for sub in (to_silver, to_gold, running):

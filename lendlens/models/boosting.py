@@ -17,7 +17,6 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import FIT, TARGET, VALIDATION, VALUES

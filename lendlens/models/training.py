@@ -17,6 +17,7 @@ from lendlens.models.training_set import TrainingSet
 from lendlens.operators.ranking_quality import long_scores, ranked_models, ranking_metrics
 from lendlens.operators.sampling import FOLDS, stratified_folds
 from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR
+from lendlens.reasons import REASON_TEXTS
 from lendlens.session import in_parallel
 from lendlens.sources.storage import checkpointed
 from lendlens.sources.tables import local_table
@@ -33,7 +34,8 @@ _TRAINERS = {LogisticSettings: train_logistic, ForestSettings: train_forest, Boo
 def train_release(training: TrainingSet, models: ModelSettings = DEFAULT_MODELS) -> Release:
     """Train one model per entry; the type of its settings decides the family."""
     trainings = [partial(_TRAINERS[type(settings)], training, settings) for settings in models.values()]
-    return Release(training.preparation, dict(zip(models, in_parallel(training.spark, trainings), strict=True)))
+    trained = dict(zip(models, in_parallel(training.spark, trainings), strict=True))
+    return Release(training.preparation, trained, REASON_TEXTS)
 
 
 def validation_metrics(training: TrainingSet, release: Release) -> DataFrame:

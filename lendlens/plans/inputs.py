@@ -1,12 +1,15 @@
 """Inputs that several groups of queries start from."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.columns import SPLITS, TRAIN
+from lendlens.columns import SPLITS, TEST, TRAIN
+from lendlens.models.release import Release, load_release
 from lendlens.operators.gold import gold_from_raw
-from lendlens.session import tuned
+from lendlens.policy import PRODUCTION_MODEL
+from lendlens.session import in_parallel, tuned
 from lendlens.sources import stages, storage
 from lendlens.sources.layers import write_layer
 from lendlens.sources.tables import TableFolder
@@ -22,6 +25,15 @@ def gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) ->
     return gold_from_raw(tables(spark, data_dir), splits)
 
 
+def gold_and_release(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = (PRODUCTION_MODEL,), splits: Sequence[str] = (TEST,)
+) -> tuple[DataFrame, Release]:
+    """Gold rows, by default the new applicants', and the release that is stored beside the tables."""
+    steps = [partial(gold, spark, data_dir, splits), partial(load_release, spark, data_dir, models)]
+    rows, release = in_parallel(spark, steps)
+    return rows, release
+
+
 def stored_gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN,)) -> DataFrame:
     """Gold rows for a query that scans them several times."""
     return storage.columnar_copy(gold(spark, data_dir, splits), "gold")

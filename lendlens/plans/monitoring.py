@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.columns import APPLICATION_CATEGORIES, NUMERIC_FEATURES, SPLIT, TEST, TRAIN
+from lendlens.columns import APPLICATION_CATEGORIES, NUMERIC_FEATURES, SPLIT, TRAIN
 from lendlens.jobs.monitoring import input_coverage, record_score_drift
-from lendlens.models.release import load_release
 from lendlens.operators import drift
 from lendlens.operators.score_log import logged_score, monthly_ranking
 from lendlens.operators.thresholds import outcomes_by_group
@@ -39,7 +38,8 @@ def monthly_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the stored release lacks or ignores today, and how many values it fills or doesn't know."""
-    return input_coverage(inputs.gold(spark, data_dir, [TEST]), load_release(spark, data_dir, models=()).preparation)
+    gold, release = inputs.gold_and_release(spark, data_dir, models=())
+    return input_coverage(gold, release.preparation)
 
 
 def approval_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:

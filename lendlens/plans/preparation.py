@@ -14,19 +14,18 @@ from lendlens.columns import (
     SPLITS,
     SUBSET,
     TARGET,
-    TEST,
     TRAIN,
     VALIDATION,
     VALUES,
 )
 from lendlens.functions.credit import is_labelled
 from lendlens.models.preparation import Preparation, feature_quantiles
-from lendlens.models.release import Release, release_from, save_release
+from lendlens.models.release import Release, save_release
 from lendlens.operators import categories, sampling
 from lendlens.operators.gold import gold_for_few
 from lendlens.operators.reshape import long_values, name_at_position, packed
 from lendlens.plans import inputs
-from lendlens.sources.storage import checkpointed, store, work_folder
+from lendlens.sources.storage import checkpointed, join, store, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +73,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store alphabetical codes for the application categories, from the training table only."""
     counts = categories.label_counts(inputs.tables(spark, data_dir)["application_train"], APPLICATION_CATEGORIES)
-    return store(categories.numbered_labels(counts), output or work_folder(spark, "codes"))
+    return store(categories.numbered_labels(counts), join(output or work_folder(spark, "codes"), "category_codes"))
 
 
 def encode_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +105,12 @@ def standardized_features(spark: SparkSession, data_dir: str, output: str | None
 
 def stored_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new applicant's value of each input of the stored release: as coded, filled and scaled."""
-    tables = inputs.tables(spark, data_dir)
-    preparation = release_from(tables, models=()).preparation
-    values = long_values(preparation.encode(inputs.gold(spark, data_dir, [TEST]), CUSTOMER), VALUES, CUSTOMER)
-    named = values.withColumn("feature", name_at_position(preparation.features))
+    gold, release = inputs.gold_and_release(spark, data_dir, models=())
+    values = long_values(release.preparation.encode(gold, CUSTOMER), VALUES, CUSTOMER)
+    named = values.withColumn("feature", name_at_position(release.preparation.features))
     filled = F.coalesce("value", "fill_value")
     # Loading the release has checked how many features it lists.
-    return named.join(F.broadcast(tables["model_features"]), "feature", "left").select(
+    return named.join(F.broadcast(inputs.tables(spark, data_dir)["model_features"]), "feature", "left").select(
         CUSTOMER,
         "feature",
         "feature_no",

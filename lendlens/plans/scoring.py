@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.columns import TEST, TRAIN
+from lendlens.columns import TRAIN
 from lendlens.jobs.scoring import backtest, write_predictions
-from lendlens.models.release import load_release
 from lendlens.operators import score_log
 from lendlens.operators.exploration import describe_scores
 from lendlens.plans import inputs
@@ -14,13 +13,13 @@ from lendlens.sources.storage import work_folder
 
 def stored_model_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score all new applicants with the stored release's four models and their ensemble, and publish that."""
-    predictions = load_release(spark, data_dir).predict(inputs.gold(spark, data_dir, [TEST]))
-    return write_predictions(predictions, output or work_folder(spark, "predictions"))
+    gold, release = inputs.gold_and_release(spark, data_dir, MODELS)
+    return write_predictions(release.predict(gold), output or work_folder(spark, "predictions"))
 
 
 def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored release tested against the known outcomes of the labelled applicants."""
-    return backtest(inputs.gold(spark, data_dir, [TRAIN]), load_release(spark, data_dir))
+    return backtest(*inputs.gold_and_release(spark, data_dir, MODELS, [TRAIN]))
 
 
 def ensemble_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Small files and work folders on whatever file system the cluster uses.
 
-Nothing here deletes anything. Work folders live under the session's checkpoint directory and
-expire with it.
+Work folders live under the session's checkpoint directory and expire with it. A job only ever
+replaces the tables that it names inside its output folder, never that folder or what else it holds.
 """
 
 import json

@@ -20,10 +20,11 @@ from lendlens.operators.score_log import daily_decisions
 from lendlens.operators.silver import customer_history, silver_rows
 from lendlens.policy import DECISION_THRESHOLD, PRODUCTION_MODEL
 from lendlens.sources import stages, storage
-from lendlens.sources.tables import Tables
+from lendlens.sources.tables import Tables, local_table
 from lendlens.streaming import sinks
 
 PAYMENT_KEY, DAILY_KEY, DRIFT_KEY = [CUSTOMER], ["score_date"], ["feature", "label"]
+DECISION_SCHEMA = f"{CUSTOMER} bigint, score double, decision string"
 
 
 def _standing(rows: DataFrame, folder: str) -> DataFrame:
@@ -43,12 +44,23 @@ def score_applications(
     threshold: float = DECISION_THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append score and decision for each arriving application, from history summarised once."""
+    """Append score and decision for each arriving application, from history summarised once.
+
+    A plain outer join would shuffle all customers' history for every batch. Picking the batch's own
+    customers first lets Spark broadcast their ids whenever the batch is small enough.
+    """
+    spark = applications.sparkSession
     history = _standing(customer_history(tables), storage.join(folder, "history"))
-    gold = gold_rows(silver_rows(applications, [history]))
-    score = release.probability(applications.sparkSession, PRODUCTION_MODEL)
-    scored = release.preparation.encode(gold, CUSTOMER).select(CUSTOMER, score.alias("score"))
-    return sinks.append_rows(scored.withColumn("decision", decision("score", threshold)), folder, interval)
+    score = release.probability(spark, PRODUCTION_MODEL).alias("score")
+
+    def decide(batch: DataFrame, load: str) -> None:
+        own_history = history.join(batch.select(CUSTOMER), CUSTOMER, "left_semi")
+        encoded = release.preparation.encode(gold_rows(silver_rows(batch, [own_history])), CUSTOMER)
+        decided = encoded.select(CUSTOMER, score).withColumn("decision", decision("score", threshold))
+        sinks.append_load(decided, load, folder)
+
+    sinks.append_load(local_table(spark, [], DECISION_SCHEMA), "start", folder)
+    return sinks.apply_batches(applications, "append", decide, folder, interval)
 
 
 def track_payment_features(payments: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

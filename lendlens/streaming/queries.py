@@ -17,7 +17,7 @@ def stream_application_scoring(spark: SparkSession, data_dir: str, output: str |
     tables, folder = inputs.tables(spark, data_dir), output or work_folder(spark, "scoring-stream")
     release = release_from(tables, [PRODUCTION_MODEL])
     jobs.score_applications(tables.stream("application_test"), tables, release, folder).awaitTermination()
-    return spark.read.schema("sk_id_curr bigint, score double, decision string").parquet(sinks.table_path(folder))
+    return sinks.appended_rows(spark, folder)
 
 
 def stream_installment_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ Each stream owns a folder with its `table` and the `progress` that Spark resumes
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lendlens.sources import storage
 from lendlens.sources.keyed_table import KeyedTable
@@ -24,26 +24,32 @@ def result_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> Keyed
     return KeyedTable(spark, table_path(folder), keys)
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", storage.join(folder, "progress")).trigger(**trigger).start()
+def apply_batches(
+    stream: DataFrame, mode: str, apply: Callable[[DataFrame, str], None], folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Hand each batch of the stream to `apply` as a named load, which it must take only once."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        try:
+            # Spark's state only advances if the batch runs, even a replayed one that the table has already.
+            batch.persist().count()
+            apply(batch, f"batch-{batch_id}")
+        finally:
+            batch.unpersist()
 
-def append_rows(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the streamed rows to a Parquet table, each exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", table_path(folder)), folder, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
+    return writer.option("checkpointLocation", storage.join(folder, "progress")).start()
 
 
-def apply_batches(
-    aggregated: DataFrame, mode: str, apply: Callable[[DataFrame, str], None], folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Hand each batch of an aggregation to `apply` as a named load, which it must take only once."""
+def append_load(rows: DataFrame, load: str, folder: str) -> None:
+    """Add the rows to the stream's Parquet table as one partition, which a replay only writes anew."""
+    rows.write.mode("overwrite").parquet(storage.join(table_path(folder), f"load={load}"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Spark's state only advances if the batch runs, even a replayed one that the table has already.
-        apply(storage.checkpointed(batch), f"batch-{batch_id}")
 
-    return _start(aggregated.writeStream.outputMode(mode).foreachBatch(write), folder, interval)
+def appended_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All that the stream which owns the folder has appended."""
+    return spark.read.parquet(table_path(folder)).drop("load")
 
 
 def upsert_rows(aggregated: DataFrame, keys: Sequence[str], folder: str, interval: str | None = None) -> StreamingQuery:

@@ -21,6 +21,7 @@ from tests.support import by_sql, running
 
 VIEWS = [name for name, query in named_queries().items() if query.__module__ == explanation.__name__]
 FEATURES = 4
+SMALL_ROWS = st.tuples(*[st.sampled_from([0.0, 1.0, 2.5, 3.0, math.nan])] * FEATURES)
 
 
 def by_all_subsets(worth, players) -> dict:
@@ -41,7 +42,8 @@ def node_worth(tree: Tree, values, known: set, node: int = 0) -> float:
     if feature in known:
         goes_left = tree.missing_left[node] if math.isnan(values[feature]) else values[feature] < tree.threshold[node]
         return node_worth(tree, values, known, left if goes_left else right)
-    return np.average([node_worth(tree, values, known, child) for child in (left, right)], weights=tree.cover[[left, right]])
+    worths = [node_worth(tree, values, known, child) for child in (left, right)]
+    return np.average(worths, weights=tree.cover[[left, right]])
 
 
 @st.composite
@@ -59,7 +61,7 @@ def small_trees(draw) -> Tree:
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(small_trees(), st.lists(st.tuples(*[st.sampled_from([0.0, 1.0, 2.5, 3.0, math.nan])] * FEATURES), min_size=1, max_size=12))
+@given(small_trees(), st.lists(SMALL_ROWS, min_size=1, max_size=12))
 def test_shapley_values_of_any_tree_follow_the_definition(tree, rows):
     found = shapley_values([tree], routing_grid(np.array(rows).T))
     assert expected_value([tree]) == pytest.approx(node_worth(tree, rows[0], set()), abs=1e-12)
@@ -147,7 +149,8 @@ def test_global_importance_and_its_estimate_from_everyone(views, importance):
 
 def test_summary_and_dependence_points(views, ordered, importance):
     points = ordered.merge(importance[["feature"]].assign(feature_rank=importance.rank_no))
-    points["direction"] = np.select([points.contribution > 1e-9, points.contribution < -1e-9], ["raises", "lowers"], "none")
+    signs = [points.contribution > 1e-9, points.contribution < -1e-9]
+    points["direction"] = np.select(signs, ["raises", "lowers"], "none")
     assert_view(views["attribution_summary_points"], points.query("feature_rank <= 20"), "sk_id_curr", "feature")
 
     partners = views["attribution_dependence"][["feature", "partner_feature"]].drop_duplicates()
@@ -168,7 +171,8 @@ def test_top_contributions_for_all_for_some_and_for_the_extremes(spark, odd_dir,
 
 
 def test_waterfall(views, ordered):
-    steps = ordered.assign(step_no=ordered.rank_no.clip(1, 10), feature=ordered.feature.where(ordered.rank_no < 10, "__other__"))
+    named = ordered.feature.where(ordered.rank_no < 10, "__other__")
+    steps = ordered.assign(step_no=ordered.rank_no.clip(1, 10), feature=named)
     steps = steps.groupby(["sk_id_curr", "step_no", "feature"], as_index=False).contribution.sum()
     ends = ordered.base_value.iloc[0] + steps.groupby("sk_id_curr").contribution.cumsum()
     expected = steps.assign(start_value=ends - steps.contribution, end_value=ends)
@@ -210,4 +214,5 @@ def test_few_features_no_supporting_reason_and_tied_scores(spark):
 def test_the_partner_is_the_feature_that_changes_the_contribution_at_equal_values(spark):
     values = np.random.default_rng(2).normal(size=(600, 3)).tolist()
     rows = [(number, 0.5, [a, 1.0, c, d], [a * d, 0.0, 0.0, 0.0]) for number, (a, c, d) in enumerate(values)]
-    assert attributions(spark, rows).dependence(1).select("feature", "partner_feature").distinct().collect() == [("a", "d")]
+    points = attributions(spark, rows).dependence(1)
+    assert points.select("feature", "partner_feature").distinct().collect() == [("a", "d")]

@@ -19,6 +19,9 @@ def test_from_raw_tables_to_scores_and_one_explanation(spark, tiny_dir, tmp_path
     applicant = str(spark.read.parquet(f"{output}/scores").first().sk_id_curr)
     assert cli.main(["explain", "--gold", gold, "--models", tiny_dir, "--features", "3", applicant]) == 0
     assert capsys.readouterr().out.count(f"|{applicant}") == 3
+    assert cli.main(["reasons", "--gold", gold, "--models", tiny_dir, "--output", output, "--threshold", "0"]) == 0
+    assert spark.read.parquet(f"{output}/reason_codes").select("decision").distinct().collect() == [("reject",)]
+    assert spark.read.parquet(f"{output}/scores").count() == 40
 
 
 def test_a_named_query_can_be_saved(spark, tiny_dir, tmp_path):
@@ -26,6 +29,13 @@ def test_a_named_query_can_be_saved(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "class_distribution")).count() == 2
 
 
+def test_only_a_query_with_tables_of_its_own_takes_an_output_and_leaves_the_rest_there(tiny_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    assert cli.main(["query", "category_codes", "--tables", tiny_dir, "--output", str(tmp_path)]) == 0
+    assert cli.main(["query", "class_distribution", "--tables", tiny_dir, "--output", str(tmp_path)]) == 1
+    assert {entry.name for entry in tmp_path.iterdir()} == {"notes.txt", "category_codes"}
+
+
 def test_a_missing_input_is_reported_without_a_traceback(tmp_path, capsys):
     assert cli.main(["train", "--gold", str(tmp_path / "gold"), "--models", str(tmp_path / "models")]) == 1
     assert "gold is missing; run the job that writes it first" in capsys.readouterr().err

@@ -56,8 +56,9 @@ def test_a_score_on_the_threshold_is_rejected(spark):
 
 
 def test_exact_halves_are_rounded_to_even(spark):
-    confusion = thresholds.confusion_by_threshold(scored(spark, (0.1, 0, 1), (0.3, 0, 2), (0.9, 0, 77)), ["m"], [20, 50])
-    assert dict(thresholds.tradeoff(confusion).select("threshold_pct", "approval_rate").collect()) == {20: 0.012, 50: 0.038}
+    scores = scored(spark, (0.1, 0, 1), (0.3, 0, 2), (0.9, 0, 77))
+    rates = thresholds.tradeoff(thresholds.confusion_by_threshold(scores, ["m"], [20, 50]))
+    assert dict(rates.select("threshold_pct", "approval_rate").collect()) == {20: 0.012, 50: 0.038}
 
 
 def test_the_highest_threshold_that_just_meets_both_targets_is_chosen(spark):

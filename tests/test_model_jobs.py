@@ -40,12 +40,14 @@ def test_saved_models_publish_scores_extract_and_report(spark, planted_gold, tmp
     extract = pd.concat(pd.read_csv(part, index_col=0) for part in (output / "extract.csv").glob("*.csv"))
     pd.testing.assert_frame_equal(extract.sort_index(), scores[["target_lgb", "target_ensemble"]])
     report = json.loads((output / "report.json").read_text())
-    assert (len(report["preview"]), report["distribution"]["p50"]) == (10, pytest.approx(scores.target_ensemble.median()))
+    assert len(report["preview"]) == 10
+    assert report["distribution"]["p50"] == pytest.approx(scores.target_ensemble.median())
 
 
 @pytest.mark.parametrize(("max_default_rate", "reachable"), [(0.07, True), (0.0, False)])
 def test_the_threshold_follows_from_the_validation_rows(spark, planted_gold, tmp_path, max_default_rate, reachable):
-    rows = decide_applications(spark, planted_gold, str(tmp_path), QUICK, BusinessTargets(0.7, max_default_rate)).collect()
+    targets = BusinessTargets(0.7, max_default_rate)
+    rows = decide_applications(spark, planted_gold, str(tmp_path), QUICK, targets).collect()
     validation = [row for row in rows if row.subset == "validation"]
 
     def qualifies(threshold: float) -> bool:

@@ -41,7 +41,7 @@ def greedy_steps(values, thresholds, gradient, curvature, depth, settings):
         for threshold in own
         for missing_left in (True, False)
     ]
-    allowed = [left for left in sides if min(curvature[left].sum(), curvature[~left].sum()) >= settings.min_child_weight]
+    allowed = [left for left in sides if min(curvature @ left, curvature @ ~left) >= settings.min_child_weight]
     left = max(allowed, key=lambda side: worth(side) + worth(~side), default=None)
     steps = np.full(len(values), -settings.learning_rate * gradient.sum() / (curvature.sum() + settings.l2))
     if depth and left is not None and worth(left) + worth(~left) > worth(left | ~left) + 1e-6:

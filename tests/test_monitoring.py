@@ -46,4 +46,5 @@ def test_a_rerun_replaces_its_own_months_of_score_drift_only(spark, tmp_path):
 def test_input_coverage_tells_absent_from_ignored_features(spark, planted_gold, training):
     new = spark.read.parquet(f"{planted_gold}/test").withColumnRenamed("burden", "debt")
     found = {name: row[1:] for name, row in by_key(input_coverage(new, training.preparation), "feature").items()}
-    assert (found["burden"], found["debt"], found["trade"]) == (("absent", 300, 0), ("ignored", 0, 0), ("matched", 0, 30))
+    assert (found["burden"], found["debt"]) == (("absent", 300, 0), ("ignored", 0, 0))
+    assert found["trade"] == ("matched", 0, 30)

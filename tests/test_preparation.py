@@ -12,7 +12,7 @@ from tests.support import by_key
 
 
 def texts(spark, values):
-    return local_table(spark, [(number, text, "same") for number, text in enumerate(values)], "id int, a string, b string")
+    return local_table(spark, enumerate(values), "id int, a string").selectExpr("*", "'same' AS b")
 
 
 @pytest.mark.parametrize("max_inline", [256, 3], ids=["constant", "joined"])

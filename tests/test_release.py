@@ -33,6 +33,7 @@ def scores_for(spark, release, column: str, *values):
 def test_a_saved_release_scores_exactly_as_the_trained_one(spark, planted_gold, training, tmp_path):
     train, new = (spark.read.parquet(f"{planted_gold}/{split}") for split in ("train", "test"))
     trained = train_release(training, QUICK_MODELS)
+    assert trained.reasons["code_gender"]
     expected = sorted(trained.predict(new).collect())
     partly_joined = CategoryCodes.learn(train, ["trade", "code_gender"], max_inline=2)
     for release in (replace(trained, preparation=replace(trained.preparation, codes=partly_joined)), trained):
