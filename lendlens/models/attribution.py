@@ -17,19 +17,12 @@ from lendlens.models.release import Release
 from lendlens.models.shapley import expected_value, shapley_values
 from lendlens.models.trees import as_lists, feature_matrix, routing_grid
 from lendlens.operators.explanations import CONTRIBUTIONS, Attributions
-from lendlens.operators.reshape import POSITION, long_values
 from lendlens.policy import PRODUCTION_MODEL
 
 # Below this distance in log-odds, the sigmoid's tangent stands in for its secant.
 _SHORTEST_SECANT = 1e-6
 
 
-def background_centres(encoded: DataFrame, release: Release) -> list[float]:
-    """The mean standardised value of each feature in a population; 0 if it is empty."""
-    means = dict(long_values(encoded, release.preparation.scaled()).groupBy(POSITION).avg("value").collect())
-    return [means.get(position, 0.0) for position in range(len(release.preparation.features))]
-
-
 def _contributions(spark: SparkSession, release: Release, name: str, centres: Sequence[float]) -> tuple[Column, float]:
     model, preparation = release.models[name], release.preparation
     if isinstance(model, LinearModel):
@@ -57,7 +50,7 @@ def attribute(
     """Exact Shapley values of one model: in probability for the forest, else in log-odds.
 
     Trees are measured against their training weight. The linear model is measured against
-    `background_centres`, by default the population that its scaling was learnt from.
+    a population's `centres`, by default those that its scaling was learnt from.
     """
     spark = encoded.sparkSession
     contributions, base_value = _contributions(spark, release, model, centres)

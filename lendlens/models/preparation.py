@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, FOLD, SPLIT, SUBSET, TARGET, VALUES
@@ -17,12 +18,20 @@ from lendlens.operators.reshape import POSITION, long_values
 from lendlens.session import in_parallel
 
 _NOT_FEATURES = {SPLIT, CUSTOMER, TARGET, SUBSET, FOLD}
-_MOMENTS = {
-    "present_share": "count(value) / count(*)",
-    "mean": "avg(value)",
-    "variance": "var_pop(value)",
-    "varies": "min(value) < max(value)",
-}
+
+
+class Moments(NamedTuple):
+    """The share of rows that have a feature's value, and mean and variance of those values."""
+
+    present_share: float
+    mean: float
+    variance: float
+
+    def filled(self, fill: float) -> "Moments":
+        """The moments once the other rows have the fill value."""
+        absent_share, gap = 1 - self.present_share, fill - self.mean
+        variance = self.present_share * (self.variance + absent_share * gap * gap)
+        return Moments(1.0, self.mean + absent_share * gap, variance)
 
 
 def feature_columns(rows: DataFrame) -> list[str]:
@@ -35,9 +44,16 @@ def feature_quantiles(encoded: DataFrame, shares: Sequence[Fraction] = (MEDIAN,)
     return exact_quantiles(long_values(encoded, VALUES), POSITION, "value", shares)
 
 
-def _feature_moments(encoded: DataFrame) -> list[Row]:
+def feature_moments(encoded: DataFrame) -> Mapping[int, Moments]:
+    """The moments of encoded rows by feature position; none without rows. A constant's are free of rounding."""
+    figures = {
+        "present_share": "count(value) / count(*)",
+        "mean": "if(min(value) < max(value), avg(value), coalesce(min(value), 0))",
+        "variance": "if(min(value) < max(value), var_pop(value), 0)",
+    }
     values = long_values(encoded, VALUES).withColumn("value", F.expr(sql.finite("value")))
-    return values.groupBy(POSITION).agg(*sql.columns(_MOMENTS)).collect()
+    found = values.groupBy(POSITION).agg(*sql.columns(figures)).collect()
+    return {position: Moments(*moments) for position, *moments in found}
 
 
 @dataclass(frozen=True)
@@ -72,16 +88,19 @@ class Preparation:
         Features are centred and scaled by their filled values' mean and population deviation, or by 1
         if constant. Both follow from the present values' moments, so they need not wait for the medians.
         """
-        scans = [partial(feature_quantiles, encoded, [MEDIAN, *shares]), partial(_feature_moments, encoded)]
+        scans = [partial(feature_quantiles, encoded, [MEDIAN, *shares]), partial(feature_moments, encoded)]
         quantiles, moments = in_parallel(encoded.sparkSession, scans)
-        filled = self.with_medians(quantiles)
-        means, spreads = list(filled.fills), [1.0] * len(self.features)
-        for position, present_share, mean, variance, varies in moments:
-            if varies:
-                gap = filled.fills[position] - mean
-                means[position] = mean + (1 - present_share) * gap
-                spreads[position] = math.sqrt(present_share * (variance + (1 - present_share) * gap * gap)) or 1.0
-        return replace(filled, means=tuple(means), spreads=tuple(spreads)), quantiles
+        learnt = self.with_medians(quantiles)
+        filled = [moments.get(place, Moments(0.0, 0.0, 0.0)).filled(fill) for place, fill in enumerate(learnt.fills)]
+        means, spreads = tuple(own.mean for own in filled), tuple(math.sqrt(own.variance) or 1.0 for own in filled)
+        return replace(learnt, means=means, spreads=spreads), quantiles
+
+    def centres(self, encoded: DataFrame) -> list[float]:
+        """The mean standardised value of each feature in a population; 0 if it is empty."""
+        centres = [0.0] * len(self.features)
+        for place, moments in feature_moments(encoded).items():
+            centres[place] = (moments.filled(self.fills[place]).mean - self.means[place]) / self.spreads[place]
+        return centres
 
     @property
     def categories(self) -> list[str]:

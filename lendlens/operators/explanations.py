@@ -26,7 +26,7 @@ TOP_FEATURES = 10
 LEADING_FEATURES = 20
 OTHER_FEATURES = "__other__"
 # Contributions are ordered at ten decimals, and count as none up to this size.
-_ORDER_SCALE = 1e10
+_ORDER_SCALE = 10**10
 NEGLIGIBLE = 1e-9
 _SIMILAR_VALUE_BANDS = 20
 
@@ -72,14 +72,16 @@ class Attributions:
         spread = self.rows.select("*", F.posexplode_outer(positions).alias(rank, POSITION))
         return spread.withColumn(rank, F.col(rank) + 1)
 
-    @staticmethod
-    def _by_weight() -> Column:
-        """An applicant's feature positions by falling absolute contribution."""
+    def _weightiest(self, count: int) -> Column:
+        """The positions of an applicant's `count` greatest absolute contributions, ties in the model's order.
 
-        def entry(part: Column, position: Column) -> Column:
-            return F.struct((-F.rint(F.abs(part) * _ORDER_SCALE)).alias("order"), position.alias(POSITION))
-
-        return F.sort_array(F.transform(CONTRIBUTIONS, entry))[POSITION]
+        Size and position are packed into one whole number, which sorts far faster than a struct.
+        That has room for contributions in the millions, and any beyond count as tied.
+        """
+        places = len(self.features)
+        size = f"bigint(least(rint(abs(part) * {_ORDER_SCALE}), {2**62 // places}))"
+        keys = f"sort_array(transform({CONTRIBUTIONS}, (part, place) -> place - {places} * {size}))"
+        return F.expr(f"transform(slice({keys}, 1, {count}), key -> int(pmod(key, {places})))")
 
     def long(self) -> DataFrame:
         """One row per applicant and feature, with the base value and the score."""
@@ -140,19 +142,16 @@ class Attributions:
 
     def top(self, count: int = TOP_FEATURES, *keep: str) -> DataFrame:
         """Each applicant's features that moved the score most, with `rank_no` from 1."""
-        spread = self._per_position(F.slice(self._by_weight(), 1, count), "rank_no")
+        spread = self._per_position(self._weightiest(count), "rank_no")
         return spread.select(*keep, CUSTOMER, "rank_no", *self._at_position(), "score")
 
     def waterfall(self, steps: int = TOP_FEATURES) -> DataFrame:
         """From the base value to each applicant's total: the main features, then all others in one step."""
-        count = len(self.features)
-        order, parts = F.col("order"), F.transform("order", lambda position: F.col(CONTRIBUTIONS)[position])
-        if count >= steps:
-            rest = array_total(F.slice(parts, steps, count), 0.0)
-            order = F.array_append(F.slice(order, 1, steps - 1), count)
-            parts = F.array_append(F.slice(parts, 1, steps - 1), rest)
-        walks = self.rows.withColumn("order", self._by_weight())
-        walks = walks.select(CUSTOMER, parts.alias("parts"), order.alias("order"))
+        walks = self.rows.withColumn("order", self._weightiest(steps - 1))
+        walks = walks.withColumn("parts", F.transform("order", lambda position: F.col(CONTRIBUTIONS)[position]))
+        if len(self.features) >= steps:
+            others = {"order": len(self.features), "parts": array_total(CONTRIBUTIONS) - array_total("parts")}
+            walks = walks.withColumns({name: F.array_append(name, last) for name, last in others.items()})
         before = F.col("steps_before")
         return walks.select(CUSTOMER, "parts", F.posexplode_outer("order").alias("steps_before", POSITION)).select(
             CUSTOMER,
@@ -173,7 +172,7 @@ class Attributions:
         """
         toward = F.when(F.col("decision") == REJECT, 1).otherwise(-1)
         supporting = F.filter(
-            F.slice(self._by_weight(), 1, count), lambda position: toward * F.col(CONTRIBUTIONS)[position] > NEGLIGIBLE
+            self._weightiest(count), lambda position: toward * F.col(CONTRIBUTIONS)[position] > NEGLIGIBLE
         )
         decided = replace(self, rows=self.rows.withColumn("decision", decision("score", threshold)))
         feature, _, contribution = self._at_position()
