@@ -99,6 +99,8 @@ class _Bud:
 
 
 class _GrowingTree:
+    """One tree on its own draw of rows and features, which holds the `question` for the next scan."""
+
     def __init__(self, round_no: int, widths: np.ndarray, settings: BoostingSettings):
         random = np.random.default_rng([settings.seed, round_no])
         row_draw = random.integers(2**64, dtype=np.uint64) | np.uint64(1)

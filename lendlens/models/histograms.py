@@ -85,16 +85,20 @@ class Question:
 
 @dataclass(frozen=True)
 class _Block:
+    """Some thousand rows: their lots for sampling, targets, (feature, row) bins and log-odds so far."""
+
     lots: np.ndarray
     target: np.ndarray
     bins: np.ndarray
     margin: np.ndarray
 
     def grid(self) -> np.ndarray:
+        """The bins as a routing grid, in which a missing value is once above and once below all others."""
         beyond_all = (self.bins == MISSING_BIN) * np.uint8(255)
         return np.stack([self.bins | beyond_all, self.bins])
 
     def advanced(self, trees: Sequence[Tree]) -> "_Block":
+        """The block with these trees added to its log-odds."""
         return replace(self, margin=summed_leaves(trees, self.grid(), self.margin))
 
 
@@ -111,6 +115,7 @@ def _pack(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.RecordBa
 
 
 def _histograms(block: _Block, question: Question, node: np.ndarray, drawn: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """The drawn rows' sums per open node and bin, with the bins of all the tree's features side by side."""
     slots, ends = len(question.open_nodes), np.cumsum(question.widths)
     slot = np.full(len(question.tree.right), -1)
     slot[question.open_nodes] = range(slots)
@@ -118,7 +123,9 @@ def _histograms(block: _Block, question: Question, node: np.ndarray, drawn: np.n
     rows = np.flatnonzero(drawn & (slot >= 0))
     first_cell, pull = slot.take(rows) * ends[-1], pull.take(rows)
     sums, counts = np.zeros(slots * ends[-1], complex), np.zeros(slots * ends[-1])
-    for start, bins in zip(ends - question.widths, block.bins[question.features].take(rows, axis=1), strict=True):
+    # No row is out of range; 'clip' only spares the check for that, which costs as much as the copy.
+    own_bins = block.bins[question.features].take(rows, axis=1, mode="clip")
+    for start, bins in zip(ends - question.widths, own_bins, strict=True):
         cell = first_cell + bins
         np.add.at(sums[start:], cell, pull)
         if question.count_rows:

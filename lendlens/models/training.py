@@ -19,7 +19,6 @@ from lendlens.operators.sampling import FOLDS, stratified_folds
 from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR
 from lendlens.reasons import REASON_TEXTS
 from lendlens.session import in_parallel
-from lendlens.sources.storage import checkpointed
 from lendlens.sources.tables import local_table
 
 Settings = LogisticSettings | ForestSettings | BoostingSettings
@@ -40,7 +39,7 @@ def train_release(training: TrainingSet, models: ModelSettings = DEFAULT_MODELS)
 
 def validation_metrics(training: TrainingSet, release: Release) -> DataFrame:
     """Each model's ROC-AUC, average precision and rank on the validation rows."""
-    scored = checkpointed(release.score(training.validation, TARGET))
+    scored = release.score(training.validation, TARGET)
     scores = long_scores(scored, {name: score_column(name) for name in release.models}, TARGET)
     return ranked_models(ranking_metrics(scores, training.count(VALIDATION)), list(release.models))
 

@@ -17,7 +17,8 @@ from lendlens.policy import SEED
 from lendlens.session import in_parallel
 from lendlens.sources.storage import checkpointed
 
-MIN_ROWS_PER_TASK = 3_000
+# Below this, starting a task costs more than scanning its rows.
+MIN_ROWS_PER_TASK = 7_500
 MAX_ROWS_PER_TASK = 4_000_000
 
 

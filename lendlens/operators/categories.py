@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions import sql
 from lendlens.functions.text import MISSING_LABEL, label_of
-from lendlens.operators.ordering import SLICE, with_running_totals
+from lendlens.operators.ordering import with_running_totals, with_slice
 from lendlens.operators.reshape import POSITION, long_labels, name_at_position
 from lendlens.sources.schemas import SCHEMAS
 from lendlens.sources.storage import checkpointed
@@ -24,12 +24,8 @@ def label_counts(rows: DataFrame, features: Sequence[str], name: str = "row_coun
 
 
 def numbered_labels(counts: DataFrame) -> DataFrame:
-    """Add each label's `code`: its place, from 0, among its feature's labels by code points.
-
-    Range boundaries are sampled anew on every evaluation, so the slices are stored before use.
-    """
-    ranges = counts.repartitionByRange("feature", "label")
-    sliced = checkpointed(ranges.withColumn(SLICE, F.spark_partition_id())).withColumn("labels", F.lit(1))
+    """Add each label's `code`: its place, from 0, among its feature's labels by code points."""
+    sliced = with_slice(counts, "feature", "label").withColumn("labels", F.lit(1))
     code = (F.col("labels_so_far") - 1).cast("int").alias("code")
     return with_running_totals(sliced, "feature", "label", ["labels"]).select("feature", "label", code, "row_count")
 

@@ -2,7 +2,7 @@
 
 A running total over a model's scores or a feature's values would normally be one window partition.
 Here each group is first cut into slices of neighbouring values. Slices are summed separately, and
-only their totals, a few per shuffle partition, meet in one place.
+only their totals, about one per shuffle partition, meet in one place.
 """
 
 from collections.abc import Hashable, Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlens.functions.text import double_array
+from lendlens.sources.storage import checkpointed
 from lendlens.sources.tables import local_table
 
 SLICE = "slice"
@@ -19,13 +19,6 @@ SLICE = "slice"
 Cuts = Mapping[Hashable, Sequence[float]]
 
 
-def sketch_cuts(rows: DataFrame, group: str, value: str, parts: int) -> Cuts:
-    """Per group, ascending cuts that leave at most about 1.5 / `parts` of its values between two."""
-    shares = double_array(part / parts for part in range(parts + 1))
-    sketched = rows.groupBy(group).agg(F.percentile_approx(value, shares, 4 * parts))
-    return {key: sorted(set(cuts or ())) for key, cuts in sketched.collect()}
-
-
 def with_bin(rows: DataFrame, group: str, value: str, cuts: Cuts, name: str) -> DataFrame:
     """Add the number of the group's ascending cuts that lie strictly below the value; 0 for null.
 
@@ -40,11 +33,19 @@ def with_bin(rows: DataFrame, group: str, value: str, cuts: Cuts, name: str) ->
     return binned.drop("cuts")
 
 
+def with_slice(rows: DataFrame, group: str, order: Column | str) -> DataFrame:
+    """Add a `slice` number that rises with `order` within each group; a slice fits one shuffle partition.
+
+    Spark draws the boundaries anew on every evaluation, so the slices are checkpointed before use.
+    """
+    return checkpointed(rows.repartitionByRange(group, order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def with_running_totals(rows: DataFrame, group: str, order: Column | str, counts: Sequence[str]) -> DataFrame:
     """For each count, add `<count>_so_far` up to and including the row, and `<count>_in_all`.
 
-    Rows are taken by ascending `slice` and within a slice by `order`, which must have no ties.
-    Rows without a `slice` column are one slice per group, which is for groups known to be small.
+    Rows are taken by `order`, which must have no ties. Unless the groups are known to be small, pass
+    them through `with_slice` first.
     """
     running, whole = (Window.unboundedPreceding, 0), (Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from lendlens.columns import TARGET
 from lendlens.functions.credit import defaulted, is_labelled, repaid
 from lendlens.functions.numeric import ratio
-from lendlens.functions.text import text_array
-from lendlens.operators.ordering import SLICE, ranked, sketch_cuts, with_bin, with_running_totals
+from lendlens.functions.text import double_array, text_array
+from lendlens.operators.ordering import ranked, with_bin, with_running_totals, with_slice
 from lendlens.operators.quantiles import with_quantile_bin
 from lendlens.operators.reshape import for_each, long_values, name_at_position
 
 MODEL = "model"
-SLICES_PER_SHUFFLE_PARTITION = 2
 # A model that is known to have no more distinct scores than this needs no slicing.
 MAX_UNSLICED_SCORES = 200_000
 RISK_DECILES = 10
@@ -37,14 +36,14 @@ def long_scores(rows: DataFrame, scores: Mapping[str, Column | str], *keep: Colu
 
 def _tallies(scores: DataFrame, most_scores: int | None = None) -> DataFrame:
     """Per model and distinct score: outcomes at it, and running totals from the highest score down."""
-    scores = scores.where(is_labelled())
-    outcomes = scores.groupBy(MODEL, "score").agg(
-        F.count_if(defaulted()).alias("defaults"), F.count_if(repaid()).alias("repayers"), F.lit(1).alias("points")
+    outcomes = (
+        scores.where(is_labelled())
+        .groupBy(MODEL, "score")
+        .agg(F.count_if(defaulted()).alias("defaults"), F.count_if(repaid()).alias("repayers"))
     )
     if most_scores is None or most_scores > MAX_UNSLICED_SCORES:
-        partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cuts = sketch_cuts(scores, MODEL, "score", SLICES_PER_SHUFFLE_PARTITION * partitions)
-        outcomes = with_bin(outcomes, MODEL, "score", cuts, SLICE).withColumn(SLICE, -F.col(SLICE))
+        outcomes = with_slice(outcomes, MODEL, F.desc("score"))
+    outcomes = outcomes.withColumn("points", F.lit(1))
     return with_running_totals(outcomes, MODEL, F.desc("score"), ["defaults", "repayers", "points"])
 
 
@@ -55,8 +54,8 @@ def _precision() -> Column:
 def ranking_metrics(scores: DataFrame, most_scores: int | None = None) -> DataFrame:
     """Per model: `defaults`, `repayers`, exact `roc_auc` (ties count half) and step-wise `pr_auc`.
 
-    A first scan sketches where to slice the scores. It is saved if the caller knows that no model
-    has more than `most_scores` distinct scores, and that is few.
+    The scores are read once and then sliced, unless the caller knows that no model has more than
+    `most_scores` distinct ones, and that is few.
     """
     # Pairs outgrow 64 bits long before rows do, and whole numbers keep equal models exactly equal.
     half_pairs_won = F.col("repayers").cast("decimal(19, 0)") * (2 * F.col("defaults_so_far") - F.col("defaults"))
@@ -79,10 +78,10 @@ def estimated_ranking_metrics(scores: DataFrame, bands: int = SUMMARY_BANDS) ->
     Bands follow the defaulters' own quantiles, and a score that is itself a cut has a band of its
     own. So order is only lost among few defaulters at a time, however the scores crowd together.
     """
-    quantiles = sketch_cuts(scores.where(defaulted()), MODEL, "score", bands)
+    sketch = F.percentile_approx("score", double_array(band / bands for band in range(bands + 1)), 4 * bands)
     cuts = {
-        model: [edge for value in values for edge in (math.nextafter(value, -math.inf), value)]
-        for model, values in quantiles.items()
+        model: [edge for value in sorted(set(quantiles)) for edge in (math.nextafter(value, -math.inf), value)]
+        for model, quantiles in scores.where(defaulted()).groupBy(MODEL).agg(sketch).collect()
     }
     banded = with_bin(scores, MODEL, "score", cuts, "band")
     return ranking_metrics(banded.select(MODEL, F.col("band").alias("score"), TARGET), 2 * bands + 3)

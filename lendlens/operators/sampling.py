@@ -23,6 +23,8 @@ CLASSES = (0, 1)
 VALIDATION_SHARE = Fraction(1, 5)
 FOLDS = 5
 EXPLANATION_SAMPLE_SIZE = 1000
+# With twice a sample's size and this many more expected, the chance of too few is below 1e-80.
+_SPARE_CANDIDATES = 500
 
 ClassSizes = Mapping[int, int]
 
@@ -89,8 +91,14 @@ def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> D
 
 
 def sample(rows: DataFrame, size: int = EXPLANATION_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """Exactly `size` applicants without replacement, or all if there are fewer."""
-    return rows.orderBy(lot("sample", seed)).limit(size)
+    """Exactly `size` applicants without replacement, or all if there are fewer: those with the lowest lots.
+
+    Lots are spread evenly, so those far above the expected cut are left out before the final sort.
+    Otherwise every partition would send its own `size` rows to one task.
+    """
+    lots, candidates = lot("sample", seed), Fraction(2 * size + _SPARE_CANDIDATES, rows.count() or 1)
+    highest = math.floor(min(candidates, 1) * (2**64 - 1)) - 2**63
+    return rows.where(lots <= highest).orderBy(lots).limit(size)
 
 
 def subset_summary(divided: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ class _Commit(NamedTuple):
     load: str
 
 
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The latest snapshot and the changes after it."""
+    return commits[max((place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
+
+
 class KeyedTable:
     """The table in `folder`, whose rows are identified by the non-null `keys`."""
 
@@ -36,41 +41,33 @@ class KeyedTable:
         self._folder = folder
         self._keys = list(keys)
 
-    def has_load(self, load: str) -> bool:
-        """Whether the load has been applied."""
-        return any(commit.load == load for commit in self._commits())
-
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live()
+        live = _live(self._commits())
         if not live:
             raise InputError(f"Nothing has been written to the table in {self._folder} yet.")
         return self._merged([self._rows(commit) for commit in live])
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make the rows the whole table, unless the load has been applied."""
-        if not self.has_load(load):
-            self._commit(rows, _SNAPSHOT, load)
+        commits = self._commits()
+        if all(commit.load != load for commit in commits):
+            self._commit(rows, _Commit(f"{len(commits):010d}", _SNAPSHOT, load))
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Add or replace the rows, one per key, unless the load has been applied."""
-        if self.has_load(load):
+        commits = self._commits()
+        if any(commit.load == load for commit in commits):
             return
-        live = self._live()
-        if 0 < len(live) <= CHANGES_PER_SNAPSHOT:
-            self._commit(rows, _CHANGES, load)
-        else:
-            self._commit(self._merged([*map(self._rows, live), rows]), _SNAPSHOT, load)
+        live, kind = _live(commits), _CHANGES
+        if not 0 < len(live) <= CHANGES_PER_SNAPSHOT:
+            rows, kind = self._merged([*map(self._rows, live), rows]), _SNAPSHOT
+        self._commit(rows, _Commit(f"{len(commits):010d}", kind, load))
 
     def _commits(self) -> list[_Commit]:
         names = storage.list_names(self._spark, storage.join(self._folder, "commits"))
         return [_Commit(*name.split("-", 2)) for name in names if name[0].isdigit()]
 
-    def _live(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it."""
-        commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
-
     def _rows(self, commit: _Commit) -> DataFrame:
         return self._spark.read.parquet(storage.join(self._folder, "versions", commit.version))
 
@@ -87,10 +84,8 @@ class KeyedTable:
         untouched = snapshot.join(changed_keys, self._keys, "left_anti")
         return newest.select(snapshot.columns).unionByName(untouched)
 
-    def _commit(self, rows: DataFrame, kind: str, load: str) -> None:
-        if not re.fullmatch(r"[\w.-]+", load):
-            raise InputError(f"A load is named with letters, digits, '_', '.' and '-' only, unlike {load!r}.")
-        commits = self._commits()
-        commit = _Commit(f"{int(commits[-1].version) + 1 if commits else 0:010d}", kind, load)
+    def _commit(self, rows: DataFrame, commit: _Commit) -> None:
+        if not re.fullmatch(r"[\w.-]+", commit.load):
+            raise InputError(f"A load is named with letters, digits, '_', '.' and '-' only, unlike {commit.load!r}.")
         rows.write.mode("overwrite").parquet(storage.join(self._folder, "versions", commit.version))
         storage.write_bytes(self._spark, storage.join(self._folder, "commits", "-".join(commit)), b"", replace=False)

@@ -14,6 +14,8 @@ from tests import odd_tables, planted
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # Keeps even small shuffles in several partitions, as they would be on a cluster.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         "spark.driver.memory": "6g",
         # Hundreds of tiny queries end before the JVM's optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
-from lendlens.operators.sampling import sample, stratified_folds, stratified_split
+from lendlens.operators.sampling import lot, sample, stratified_folds, stratified_split
 from lendlens.plans import preparation
 from lendlens.sources.tables import local_table
 from tests.support import assert_same_rows, by_sql
@@ -52,9 +52,10 @@ def test_validation_does_not_follow_the_order_of_ids(spark):
     assert all(150 < per_thousand[thousand] < 250 for thousand in range(5))
 
 
-@pytest.mark.parametrize(("size", "expected"), [(30, 30), (1000, 102)])
-def test_a_sample_has_its_size_or_everyone(spark, size, expected):
-    assert sample(outcomes(spark, 90, 10), size).select("sk_id_curr").distinct().count() == expected
+@pytest.mark.parametrize("size", [1, 300, 9000])
+def test_a_sample_is_those_with_the_lowest_lots_or_everyone(spark, size):
+    rows = outcomes(spark, 4500, 500).select(lot("sample").alias("lot"), "sk_id_curr")
+    assert sorted(sample(rows, size).collect()) == sorted(rows.collect())[:size]
 
 
 def test_the_explanation_sample_holds_gold_rows_of_validation_applicants(spark, odd_dir):

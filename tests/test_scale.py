@@ -14,7 +14,7 @@ from lendlens.operators import history
 from lendlens.operators.categories import CategoryCodes, encoded_labels
 from lendlens.operators.gold import gold_from_raw
 from lendlens.operators.intake import parse_lines
-from lendlens.operators.ordering import sketch_cuts, with_bin
+from lendlens.operators.ordering import with_running_totals, with_slice
 from lendlens.sources import storage
 from lendlens.sources.tables import TableFolder
 from tests.support import executed_plan, session_settings
@@ -77,10 +77,12 @@ def test_a_label_with_a_third_of_all_rows_is_split_among_tasks(numbers):
     assert "skew=true" in executed_plan(encoded_labels(rows, CategoryCodes.learn(rows, ["employer"]), "id"))
 
 
-def test_crowded_scores_are_sliced_evenly(numbers):
-    scores = numbers.selectExpr("'m' AS model", "if(id % 3 = 0, 0.5 + id * 1e-15, id / 60000) AS score")
-    sliced = with_bin(scores, "model", "score", sketch_cuts(scores, "model", "score", 20), "slice")
-    assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] <= 1.5 * 60_000 / 20
+def test_running_totals_over_crowded_scores_are_spread_evenly_and_exact(numbers):
+    scores = numbers.selectExpr("'m' AS model", "if(id % 3 = 0, 2 + id * 1e-15, id / 60000) AS score", "1 AS rows")
+    sliced = with_slice(scores, "model", "score")
+    assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] <= 2 * 60_000 / 32
+    totals = with_running_totals(sliced, "model", "score", ["rows"]).toArrow().sort_by("score")
+    assert totals["rows_so_far"].to_pylist() == list(range(1, 60_001))
 
 
 def test_work_folders_lie_in_the_sessions_checkpoint_directory(spark):
