@@ -44,14 +44,15 @@ class ApplicationTable:
         self._table.replace(applications.withColumns({"origin": F.lit(KEPT), **no_source}), "start")
 
     def merge(self, accepted: DataFrame) -> None:
-        """Let each customer's latest accepted line replace or add the whole row.
+        """Let each customer's latest line among those that `take_in` accepted replace or add the whole row.
 
         A line only displaces an older one, so files may come late, twice or in any grouping.
         """
         changes = accepted.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
         details = [name for name in APPLICATION.names if name != CUSTOMER]
         latest = changes.groupBy(CUSTOMER).agg(F.max(F.struct(*_PRECEDENCE, *details)).alias("line"))
-        stored = self._table.read().select(CUSTOMER, "origin", F.struct(*_PRECEDENCE).alias("stored_line"))
+        touched = self._table.read_matching(changes.select(CUSTOMER))
+        stored = touched.select(CUSTOMER, "origin", F.struct(*_PRECEDENCE).alias("stored_line"))
         winners = (
             latest.select(CUSTOMER, "line.*")
             .join(stored, CUSTOMER, "left")

@@ -25,26 +25,27 @@ class PaymentFeatures:
     def start(self, payments: DataFrame) -> None:
         """Write the features of the payments so far, unless the table has been started before."""
         totals = payment_totals(payments).withColumn("origin", F.lit(KEPT))
-        self._table.replace(self._rows(totals, _FIRST_LOAD), _FIRST_LOAD)
+        self._table.replace(self._rows(totals), _FIRST_LOAD)
 
     def merge(self, payments: DataFrame, load: str) -> None:
         """Add a load of payments to its customers' totals. A load of the same name counts only once."""
-        stored = self._table.read().select(CUSTOMER, F.struct("origin", *PAYMENT_TOTALS).alias("stored"))
+        touched = self._table.read_matching(payments.select(CUSTOMER))
+        stored = touched.select(CUSTOMER, F.struct("origin", *PAYMENT_TOTALS).alias("stored"))
         totals = (
             payment_totals(payments)
             .join(stored, CUSTOMER, "left")
             .withColumns({name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in PAYMENT_TOTALS})
             .withColumn("origin", F.when(F.col("stored.origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED))
         )
-        self._table.upsert(self._rows(totals, load), load)
+        self._table.upsert(self._rows(totals), load)
 
     def read(self) -> DataFrame:
-        """The current features with `origin`, and the name of the `last_load` that changed them."""
+        """The current features, with `origin` 'kept', 'updated' or 'inserted' since the start."""
         return self._table.read().drop(*PAYMENT_TOTALS)
 
     @staticmethod
-    def _rows(totals: DataFrame, load: str) -> DataFrame:
-        return payment_discipline(totals, "origin", F.lit(load).alias("last_load"), *PAYMENT_TOTALS)
+    def _rows(totals: DataFrame) -> DataFrame:
+        return payment_discipline(totals, "origin", *PAYMENT_TOTALS)
 
 
 class GoldStore:
@@ -66,8 +67,9 @@ class GoldStore:
         Both steps skip a load that they have applied, so a stop between them is mended by a rerun.
         """
         self._payments.merge(payments, load)
-        changed = self._payment_features().join(payments.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
-        patched = self._table.read().drop(*INSTALLMENT_FEATURES).join(changed, CUSTOMER)
+        customers = payments.select(CUSTOMER).distinct()
+        changed = self._payment_features().join(customers, CUSTOMER, "left_semi")
+        patched = self._table.read_matching(customers).drop(*INSTALLMENT_FEATURES).join(changed, CUSTOMER)
         self._table.upsert(gold_rows(patched).withColumn("refreshed", F.lit(True)), load)
 
     def read(self) -> DataFrame:

@@ -39,7 +39,7 @@ def installment_features_upsert(
     features = PaymentFeatures(spark, output or storage.work_folder(spark, "payment-features"))
     features.start(earlier)
     features.merge(later, load)
-    return features.read().drop("last_load")
+    return features.read()
 
 
 def gold_feature_refresh(

@@ -1,20 +1,30 @@
-"""Inputs that several groups of queries start from."""
+"""Inputs that several groups of queries start from.
 
-from collections.abc import Sequence
+Gold rows are derived from the raw tables, and the release is read from beside them. If the folder is
+the base of an end-to-end run, that run's stored gold and models are used instead.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendlens.columns import SPLITS, TEST, TRAIN
+from lendlens.columns import SPLIT, SPLITS, TEST, TRAIN
 from lendlens.models.release import Release, load_release
-from lendlens.operators.gold import gold_from_raw
+from lendlens.operators.gold import gold_for_few, gold_from_raw
 from lendlens.policy import PRODUCTION_MODEL
 from lendlens.session import in_parallel, tuned
 from lendlens.sources import stages, storage
-from lendlens.sources.layers import write_layer
+from lendlens.sources.layers import read_layer, read_split, write_layer
 from lendlens.sources.tables import TableFolder
 
 
+def _published(spark: SparkSession, data_dir: str, stage: str) -> str | None:
+    folder = storage.join(data_dir, stage)
+    return folder if storage.exists(spark, storage.join(folder, stages.STATUS_FILE)) else None
+
+
 def tables(spark: SparkSession, data_dir: str) -> TableFolder:
     """The input tables in the folder, opened in a session that is tuned for wide rows."""
     return TableFolder(tuned(spark), data_dir)
@@ -22,26 +32,46 @@ def tables(spark: SparkSession, data_dir: str) -> TableFolder:
 
 def gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Gold rows for a query that scans them once; columns that it doesn't use are never computed."""
+    if folder := _published(spark, data_dir, "gold"):
+        return read_layer(tuned(spark), folder).where(F.col(SPLIT).isin(*splits))
     return gold_from_raw(tables(spark, data_dir), splits)
 
 
-def gold_and_release(
-    spark: SparkSession, data_dir: str, models: Sequence[str] = (PRODUCTION_MODEL,), splits: Sequence[str] = (TEST,)
-) -> tuple[DataFrame, Release]:
-    """Gold rows, by default the new applicants', and the release that is stored beside the tables."""
-    steps = [partial(gold, spark, data_dir, splits), partial(load_release, spark, data_dir, models)]
-    rows, release = in_parallel(spark, steps)
-    return rows, release
+def chosen_gold(spark: SparkSession, data_dir: str, split: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Gold rows of the few applicants that `choose` picks by id and target, without aggregating the others."""
+    if folder := _published(spark, data_dir, "gold"):
+        rows = read_split(tuned(spark), folder, split)
+        return choose(rows).select(rows.columns)
+    raw = tables(spark, data_dir)
+    # From a stored copy Spark knows how few they are, and broadcasts their ids.
+    return gold_for_few(storage.columnar_copy(choose(raw[f"application_{split}"]), "chosen"), raw)
 
 
 def stored_gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN,)) -> DataFrame:
     """Gold rows for a query that scans them several times."""
-    return storage.columnar_copy(gold(spark, data_dir, splits), "gold")
+    rows = gold(spark, data_dir, splits)
+    return rows if _published(spark, data_dir, "gold") else storage.columnar_copy(rows, "gold")
 
 
 def gold_folder(spark: SparkSession, data_dir: str) -> str:
     """A gold layer for a job that reads one, built without storing silver on the way."""
+    if folder := _published(tuned(spark), data_dir, "gold"):
+        return folder
     folder = storage.work_folder(spark, "gold")
     with stages.publishing(spark, folder):
         write_layer(storage.checkpointed(gold(spark, data_dir)), folder, files={})
     return folder
+
+
+def release(spark: SparkSession, data_dir: str, models: Sequence[str] = (PRODUCTION_MODEL,)) -> Release:
+    """The stored release, with the named models only."""
+    return load_release(spark, _published(spark, data_dir, "models") or data_dir, models)
+
+
+def gold_and_release(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = (PRODUCTION_MODEL,), splits: Sequence[str] = (TEST,)
+) -> tuple[DataFrame, Release]:
+    """Gold rows, by default the new applicants', and the release, which loads while they are planned."""
+    steps = [partial(gold, spark, data_dir, splits), partial(release, spark, data_dir, models)]
+    rows, loaded = in_parallel(spark, steps)
+    return rows, loaded

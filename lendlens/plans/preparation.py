@@ -22,7 +22,6 @@ from lendlens.functions.credit import is_labelled
 from lendlens.models.preparation import Preparation, feature_quantiles
 from lendlens.models.release import Release, save_release
 from lendlens.operators import categories, sampling
-from lendlens.operators.gold import gold_for_few
 from lendlens.operators.reshape import long_values, name_at_position, packed
 from lendlens.plans import inputs
 from lendlens.sources.storage import checkpointed, join, store, work_folder
@@ -53,9 +52,11 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,000 validation applicants with their gold features, for charts."""
-    tables = inputs.tables(spark, data_dir)
-    validation = sampling.stratified_split(tables["application_train"]).where(F.col(SUBSET) == VALIDATION)
-    return packed(gold_for_few(checkpointed(sampling.sample(validation)), tables))
+
+    def draw(applicants: DataFrame) -> DataFrame:
+        return sampling.sample(sampling.stratified_split(applicants).where(F.col(SUBSET) == VALIDATION))
+
+    return packed(inputs.chosen_gold(spark, data_dir, TRAIN, draw))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Training the models, one at a time and as whole runs from gold to published results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from lendlens.models.training_set import TrainingSet
 from lendlens.operators.reshape import POSITION, long_values, name_at_position
 from lendlens.operators.sampling import class_sizes
 from lendlens.plans import inputs
-from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR, MODELS
+from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR, MODELS, SENSITIVE_FEATURES
 from lendlens.session import tuned
 from lendlens.sources.layers import read_split
 from lendlens.sources.storage import checkpointed, work_folder
@@ -87,9 +89,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficients.withColumn("in_top_20", F.col("rank_no") <= 20)
 
 
-def gender_blind_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_blind_model(spark: SparkSession, data_dir: str, sensitive: Sequence[str] = SENSITIVE_FEATURES) -> DataFrame:
     """Every labelled applicant's score from the production model trained with and without gender."""
-    scores, _ = compare_with_blind_model(inputs.stored_gold(spark, data_dir))
+    scores, _ = compare_with_blind_model(inputs.stored_gold(spark, data_dir), sensitive)
     return scores
 
 

@@ -48,6 +48,10 @@ class KeyedTable:
             raise InputError(f"Nothing has been written to the table in {self._folder} yet.")
         return self._merged([self._rows(commit) for commit in live])
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `keys`. For a small load, this spares shuffling the rest."""
+        return self.read().join(keys.distinct(), keys.columns, "left_semi")
+
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make the rows the whole table, unless the load has been applied."""
         commits = self._commits()

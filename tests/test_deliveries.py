@@ -4,8 +4,8 @@ from datetime import datetime, timezone
 
 import pytest
 
-from lendlens.jobs.deliveries import APPLICATION, ApplicationTable, take_in
-from lendlens.operators.intake import infer_types, parse_lines
+from lendlens.jobs.deliveries import ApplicationTable, take_in
+from lendlens.operators.intake import infer_types
 from tests.support import by_key, table
 
 
@@ -43,10 +43,11 @@ def test_the_latest_line_wins_in_whatever_order_files_are_applied(spark, tmp_pat
         "old": delivery(spark, "z.csv", 1, "sk_id_curr,amt_credit", "2,20", "3,30", "4,40"),
         "new": delivery(spark, "a.csv", 2, "sk_id_curr,amt_credit", "2,", "3,31", "3,32"),
     }
-    stored = ApplicationTable(spark, str(tmp_path))
+    stored = ApplicationTable(spark, str(tmp_path / "applications"))
     stored.start(table(spark, "application_test", *({"sk_id_curr": n, "amt_credit": 1.0} for n in (1, 2))))
     for name in order:
-        stored.merge(parse_lines(files[name], APPLICATION, "sk_id_curr"))
+        accepted, _ = take_in(files[name], str(tmp_path / "intake"))
+        stored.merge(accepted)
     assert sorted(map(tuple, stored.read().select("sk_id_curr", "amt_credit", "origin", "source_line").collect())) == [
         (1, 1.0, "kept", None),
         (2, None, "updated", 2),

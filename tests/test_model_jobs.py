@@ -17,10 +17,12 @@ from lendlens.jobs.training import compare_with_blind_model, train_models
 from lendlens.models.release import load_metadata, load_release
 from lendlens.models.search import search_models
 from lendlens.models.training import cross_validate
+from lendlens.plans.preparation import explanation_sample
+from lendlens.plans.scoring import stored_model_scores
 from lendlens.policy import BusinessTargets
 from lendlens.sources import stages
 from tests.planted import QUICK_MODELS, applicants
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 QUICK = QUICK_MODELS["xgb"]
 
@@ -122,3 +124,10 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(spark, tiny_dir
     assert run(*end_to_end.STAGES) == ["gold", "models", "predictions"]
     assert run(*end_to_end.STAGES) == []
     assert end_to_end.run_summary(spark, str(tmp_path)).first()[:4] == (200, 40, 40, 72)
+
+
+def test_named_queries_use_the_gold_and_models_of_a_finished_run(spark, tiny_dir, tmp_path):
+    base = str(tmp_path)
+    end_to_end.run_stages(spark, base, raw=tiny_dir, files={}, settings=QUICK_MODELS)
+    assert_same_rows(stored_model_scores(spark, base), spark.read.parquet(f"{base}/predictions/scores"))
+    assert_same_rows(explanation_sample(spark, base), explanation_sample(spark, tiny_dir))
