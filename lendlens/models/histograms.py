@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import TARGET, VALUES
-from lendlens.models.trees import Tree, feature_matrix, summed_leaves
+from lendlens.models.trees import Tree, feature_matrix
 from lendlens.operators.quantiles import Quantiles
 from lendlens.operators.sampling import lot
 from lendlens.session import ship_package
@@ -82,6 +82,10 @@ class Question:
     row_draw: np.uint64
     count_rows: bool
 
+    def draws(self, lots: np.ndarray) -> np.ndarray:
+        """Which rows the tree learns from. Its odd `row_draw` reshuffles the lots within 64 bits."""
+        return lots * self.row_draw <= np.uint64(int(self.row_share * 2**64) - 1)
+
 
 @dataclass(frozen=True)
 class _Block:
@@ -92,14 +96,26 @@ class _Block:
     bins: np.ndarray
     margin: np.ndarray
 
-    def grid(self) -> np.ndarray:
-        """The bins as a routing grid, in which a missing value is once above and once below all others."""
-        beyond_all = (self.bins == MISSING_BIN) * np.uint8(255)
-        return np.stack([self.bins | beyond_all, self.bins])
+    def route(self, tree: Tree) -> np.ndarray:
+        """The leaf that each row reaches. On bytes and small trees, going node by node beats `Tree.route`."""
+        node = np.zeros(len(self.target), np.min_scalar_type(len(tree.right)))
+        for number in tree.inner.tolist():
+            bins, is_here = self.bins[tree.feature[number]], node == number
+            goes_right = bins >= int(tree.threshold[number])
+            if not tree.missing_left[number]:
+                goes_right |= bins == MISSING_BIN
+            node += is_here * node.dtype.type(tree.right[number] - 1 - number) + (is_here & goes_right)
+        return node.astype(np.intp)
 
     def advanced(self, trees: Sequence[Tree]) -> "_Block":
         """The block with these trees added to its log-odds."""
-        return replace(self, margin=summed_leaves(trees, self.grid(), self.margin))
+        return replace(self, margin=sum((tree.value.take(self.route(tree)) for tree in trees), self.margin))
+
+    def derivatives(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and curvature of the weighted log loss for the rows with these numbers."""
+        target, probability = self.target.take(rows), 1 / (1 + np.exp(-self.margin.take(rows)))
+        weight = weights.take(target)
+        return _grained(weight * (probability - target)), _grained(weight * probability * (1 - probability))
 
 
 def _pack(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.RecordBatch]:
@@ -114,45 +130,44 @@ def _pack(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.RecordBa
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _histograms(block: _Block, question: Question, node: np.ndarray, drawn: np.ndarray, pull: np.ndarray) -> np.ndarray:
+def _histograms(block: _Block, weights: np.ndarray, question: Question, node: np.ndarray) -> np.ndarray:
     """The drawn rows' sums per open node and bin, with the bins of all the tree's features side by side."""
     slots, ends = len(question.open_nodes), np.cumsum(question.widths)
-    slot = np.full(len(question.tree.right), -1)
-    slot[question.open_nodes] = range(slots)
-    slot = slot.take(node)
-    rows = np.flatnonzero(drawn & (slot >= 0))
-    first_cell, pull = slot.take(rows) * ends[-1], pull.take(rows)
-    sums, counts = np.zeros(slots * ends[-1], complex), np.zeros(slots * ends[-1])
+    first_cells = np.full(len(question.tree.right), -1)
+    first_cells[question.open_nodes] = np.arange(slots) * ends[-1]
+    rows = np.flatnonzero(question.draws(block.lots) & (first_cells.take(node) >= 0))
+    gradient, curvature = block.derivatives(rows, weights)
+
+    # One complex number carries all three figures through a single scatter: each row adds a unit that
+    # exceeds all curvature together, so whole units count the rows.
+    unit = 2.0 ** math.ceil(math.log2(curvature.sum() + 1))
+    figures, first_cell = gradient + 1j * (curvature + unit), first_cells.take(node.take(rows))
     # No row is out of range; 'clip' only spares the check for that, which costs as much as the copy.
     own_bins = block.bins[question.features].take(rows, axis=1, mode="clip")
+    sums = np.zeros(slots * ends[-1], complex)
     for start, bins in zip(ends - question.widths, own_bins, strict=True):
-        cell = first_cell + bins
-        np.add.at(sums[start:], cell, pull)
-        if question.count_rows:
-            np.add.at(counts[start:], cell, 1.0)
-    return np.stack([sums.real, sums.imag, counts][: 2 + question.count_rows]).reshape(-1, slots, ends[-1])
+        np.add.at(sums[start:], first_cell + bins, figures)
+    counts = np.floor(sums.imag / unit)
+    unpacked = [sums.real, sums.imag - counts * unit, counts]
+    return np.stack(unpacked if question.count_rows else unpacked[:2]).reshape(-1, slots, ends[-1])
+
+
+def _leaf_totals(block: _Block, weights: np.ndarray, question: Question, node: np.ndarray) -> np.ndarray:
+    """Per node, the drawn rows' gradient and curvature, and the weight of all rows."""
+    rows, nodes = np.flatnonzero(question.draws(block.lots)), len(question.tree.right)
+    derivatives = [np.bincount(node.take(rows), figure, nodes) for figure in block.derivatives(rows, weights)]
+    return np.stack([*derivatives, np.bincount(node, _grained(weights).take(block.target), nodes)])
 
 
 def _answer(
     block: _Block, weights: np.ndarray, new_trees: Sequence[Tree], questions: Sequence[Question]
 ) -> list[np.ndarray]:
     """One block's share of the answers. Each tree sees the earlier unfinished ones as they stand."""
-    grid, weight = block.grid(), weights.take(block.target)
-    margin = summed_leaves(new_trees, grid, block.margin)
-    answers = []
+    block, answers = block.advanced(new_trees), []
     for question in questions:
-        probability = 1 / (1 + np.exp(-margin))
-        gradient = _grained(weight * (probability - block.target))
-        curvature = _grained(weight * probability * (1 - probability))
-        node = question.tree.route(grid)
-        drawn = block.lots * question.row_draw <= np.uint64(int(question.row_share * 2**64) - 1)
-        if question.open_nodes:
-            # As one complex number, both derivatives are scattered in a single step.
-            answers.append(_histograms(block, question, node, drawn, gradient + 1j * curvature))
-        else:
-            figures = (gradient * drawn, curvature * drawn, _grained(weight))
-            answers.append(np.stack([np.bincount(node, figure, len(question.tree.right)) for figure in figures]))
-        margin += question.tree.value.take(node)
+        node = block.route(question.tree)
+        answers.append((_histograms if question.open_nodes else _leaf_totals)(block, weights, question, node))
+        block = replace(block, margin=block.margin + question.tree.value.take(node))
     return answers
 
 

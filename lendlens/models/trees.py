@@ -90,9 +90,6 @@ def routing_grid(matrix: np.ndarray) -> np.ndarray:
     return np.stack([matrix, np.where(np.isnan(matrix), -np.inf, matrix)])
 
 
-def summed_leaves(trees: Iterable[Tree], grid: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
-    """Each row's leaf values, added to `start` tree by tree."""
-    total = start + np.zeros(grid.shape[-1])
-    for tree in trees:
-        total += tree.predict(grid)
-    return total
+def summed_leaves(trees: Iterable[Tree], grid: np.ndarray) -> np.ndarray:
+    """Each row's leaf values, added up tree by tree."""
+    return sum((tree.predict(grid) for tree in trees), np.zeros(grid.shape[-1]))
