@@ -11,7 +11,7 @@ from lendlens.functions.text import MISSING_LABEL, label_of
 from lendlens.operators.ordering import with_running_totals, with_slice
 from lendlens.operators.reshape import POSITION, long_labels, name_at_position
 from lendlens.sources.schemas import SCHEMAS
-from lendlens.sources.storage import checkpointed
+from lendlens.sources.storage import columnar_copy
 from lendlens.sources.tables import local_table
 
 # Vocabularies up to this length become constants in the plan; longer ones stay a table to join.
@@ -49,7 +49,7 @@ class CategoryCodes:
         if all(len(labels) <= max_inline for labels in vocabularies.values()):
             return cls(vocabularies)
 
-        table = checkpointed(numbered_labels(counts).drop("row_count"))
+        table = columnar_copy(numbered_labels(counts).drop("row_count"), "codes")
         sizes = dict(table.groupBy("feature").count().collect())
         is_long = F.col("feature").isin([name for name in features if sizes[name] > max_inline])
         found = table.where(~is_long).collect()

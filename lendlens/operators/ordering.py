@@ -66,7 +66,8 @@ def with_running_totals(rows: DataFrame, group: str, order: Column | str, counts
         *(f"{count}_in_all" for count in counts),
     )
     in_slice = Window.partitionBy(group, SLICE).orderBy(order).rowsBetween(*running)
-    return rows.join(offsets, [group, SLICE]).withColumns(
+    # Every row has a match, but only an outer join keeps Spark from broadcasting the rows instead.
+    return rows.join(offsets, [group, SLICE], "left").withColumns(
         {f"{count}_so_far": F.col(f"{count}_so_far") + F.sum(count).over(in_slice) for count in counts}
     )
 

@@ -43,7 +43,6 @@ def chosen_gold(spark: SparkSession, data_dir: str, split: str, choose: Callable
         rows = read_split(tuned(spark), folder, split)
         return choose(rows).select(rows.columns)
     raw = tables(spark, data_dir)
-    # From a stored copy Spark knows how few they are, and broadcasts their ids.
     return gold_for_few(storage.columnar_copy(choose(raw[f"application_{split}"]), "chosen"), raw)
 
 

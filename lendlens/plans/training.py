@@ -126,7 +126,7 @@ def model_save_and_reload(spark: SparkSession, data_dir: str, output: str | None
     before = trained.predict(new).select(CUSTOMER, scores.alias("trained"))
     reordered = new.select(new.columns[::-1])
     after = load_release(spark, folder).predict(reordered).select(CUSTOMER, scores.alias("reloaded"))
-    return long_values(before.join(after, CUSTOMER), "trained", CUSTOMER, "reloaded").select(
+    return long_values(before.join(after.hint("merge"), CUSTOMER), "trained", CUSTOMER, "reloaded").select(
         CUSTOMER,
         name_at_position(MODELS).alias("model"),
         F.col("value").alias("score_trained"),

@@ -108,5 +108,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def columnar_copy(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: dearer to write, and cheaper for passes that need few columns."""
+    """Like `checkpointed`, but as Parquet.
+
+    That is dearer to write, but cheaper for passes that need few columns, and Spark learns the true
+    size before it decides on a broadcast.
+    """
     return store(rows, work_folder(rows.sparkSession, purpose))

@@ -15,6 +15,7 @@ from lendlens.operators.categories import CategoryCodes, encoded_labels
 from lendlens.operators.gold import gold_from_raw
 from lendlens.operators.intake import parse_lines
 from lendlens.operators.ordering import with_running_totals, with_slice
+from lendlens.plans.evaluation import roc_curve_points
 from lendlens.sources import storage
 from lendlens.sources.tables import TableFolder
 from tests.support import executed_plan, session_settings
@@ -85,6 +86,12 @@ def test_running_totals_over_crowded_scores_are_spread_evenly_and_exact(numbers)
     assert totals["rows_so_far"].to_pylist() == list(range(1, 60_001))
 
 
+def test_a_curve_broadcasts_its_slice_totals_and_never_its_scores(spark, tiny_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = executed_plan(roc_curve_points(spark, tiny_dir))
+    assert re.findall(r"Build(?:Left|Right)", plan) == ["BuildRight"]
+
+
 def test_work_folders_lie_in_the_sessions_checkpoint_directory(spark):
     assert storage.work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
