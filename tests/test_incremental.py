@@ -68,7 +68,7 @@ def test_payment_features_after_several_loads_equal_those_of_all_payments(spark,
     features.start(payments.where(~june))
     for load, rows in [("autumn", october), ("summer", june & ~october), ("autumn", october)]:
         features.merge(payments.where(rows), load)
-    assert_same_rows(features.read().drop("origin", "last_load"), installment_summary(payments))
+    assert_same_rows(features.read().drop("origin"), installment_summary(payments))
 
 
 def test_a_refresh_stopped_between_payments_and_gold_is_mended_by_a_rerun(spark, tiny_dir, tmp_path, monkeypatch):
