@@ -8,6 +8,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +91,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return join(root or _local_scratch(), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed when the block ends, so nothing returned from it may read there."""
+    folder = work_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def ensure_checkpoint_folder(spark: SparkSession) -> None:
     """Give a session that was started without a checkpoint directory one of its own."""
     if not spark.sparkContext.getCheckpointDir():
