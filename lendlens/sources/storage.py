@@ -63,20 +63,26 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> dict | None:
-    """The JSON document in the file; None if the file is absent or was cut off in writing."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        raise InputError(f"There is no file {path}.")
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The JSON document in the file; None if the file is absent or was cut off in writing."""
+    try:
+        return json.loads(read_bytes(spark, path))
+    except (InputError, json.JSONDecodeError):
+        return None
+
+
 @cache
 def _local_scratch() -> str:
     return tempfile.mkdtemp(prefix="lendlens-")
