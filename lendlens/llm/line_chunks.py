@@ -108,3 +108,16 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         "removed_spans": F.transform(spans, lambda span: span.dropFields("content_end", "n_lines", "original")),
     }
     return compared.withColumns(results).drop(marks, content, removed)
+
+
+def drop_repeated_chunks(docs: DataFrame, window: int = 2, length_column: str | None = None) -> DataFrame:
+    """The documents after `remove_repeated_chunks`, with their own columns and without those that lost all lines.
+
+    Where a text was cut, `length_column` gets its new number of characters.
+    """
+    whole = spare_name("row")
+    cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(whole)), window)
+    untouched, row = F.col("n_chunks_removed") == 0, F.col(whole).withField("text", F.col("text"))
+    if length_column:
+        row = row.withField(length_column, F.when(untouched, row[length_column]).otherwise(F.length("text")))
+    return cut.where(untouched | F.col("text").rlike(r"\S")).select(row.alias(whole)).select(f"{whole}.*")

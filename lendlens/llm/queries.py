@@ -3,8 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.llm import decontamination, line_chunks, repeats, simhash
-from lendlens.llm.tables import corpus_table
+from lendlens.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    licenses,
+    line_chunks,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+)
+from lendlens.llm.labelled import is_held_out
+from lendlens.llm.tables import RANK_FILE, TOKENIZER_FILE, corpus_table, training_labels, vocabulary_path
+from lendlens.sources import storage
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +29,22 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_texts(spark, folder), shingle_words=3, max_distance=3)
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence labels, and where it names the MIT, Apache or General Public License outright."""
+    scanned = licenses.scan_licenses(_texts(spark, folder))
+    base = F.col("base")
+    return scanned.withColumn("base", F.filter("detections", lambda detection: detection["base"])).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start_word"]).alias("first_word"),
+        F.array_max(base["start_word"]).alias("last_word"),
+        F.array_join(licenses.labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which items at what edit distance."""
     found = decontamination.find_contamination(_texts(spark, folder), corpus_table(spark, folder, "benchmark"))
@@ -39,6 +68,39 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def range_coded_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as range-coded token ids, and read back each one's place, length and checksum."""
+    output = storage.work_folder(spark, "tokens")
+    token_files.write_tokens(_texts(spark, folder), output, vocabulary_path(TOKENIZER_FILE), end_id=0)
+    stored = token_files.read_tokens(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.98 or more within its label, and its group."""
+    return embeddings.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
+    encoded = bpe.encode(_texts(spark, folder), vocabulary_path(RANK_FILE), decode_again=True)
+    return encoded.select("doc_id", "n_tokens", *bpe.digests())
+
+
 def repeated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the multi-line chunks seen earlier in the corpus, and what was cut."""
     return line_chunks.remove_repeated_chunks(_texts(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learnt from the labels that are not held out."""
+    docs = _texts(spark, folder)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, training_labels(spark, folder)), threshold=0.5)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, learnt from the labels that are not held out."""
+    docs = _texts(spark, folder)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder), threshold=0.7))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -1,10 +1,29 @@
-"""The corpus tables of one folder."""
+"""The inputs of the named corpus queries: the tables of one folder, and the vocabulary files."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.errors import InputError
+from lendlens.llm.labelled import is_held_out
 from lendlens.sources import storage
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark` and `embeddings`, stored as `name.parquet`."""
     return spark.read.parquet(storage.join(folder, f"{name}.parquet"))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return corpus_table(spark, folder, "labels").where(~is_held_out())
+
+
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in the folder, by default the one that the environment variable TOKENIZER_DIR names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise InputError("Set TOKENIZER_DIR to the folder of the vocabulary files.")
+    return storage.join(folder, name)

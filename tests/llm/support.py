@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,14 @@ from lendlens.sources.tables import local_table
 SYLLABLES = ("ta", "ne", "ri", "so", "mu", "lé", "ko", "ba", "di", "vö", "an", "el")
 # Names that the operators use for their own working columns.
 WORKING_NAMES = ("doc", "node", "key", "marks", "mark", "start", "end", "count", "first", "result", "label", "a.b")
+INSULTS = ("grumpox", "zwerch", "fliptwit", "quagwump", "crudj")
+# Texts made of whatever a tokenizer's split pattern treats specially.
+AWKWARD_TEXTS = st.lists(
+    st.sampled_from(
+        [*"   \n\n\t\r\x1c\x00\x85\xa0\u1680\u2003\u3000..,,''sdZé×中٣7!\U0001f600", "the", "ll", "<|endoftext|>"]
+    ),
+    max_size=40,
+).map("".join)
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -23,6 +32,14 @@ def prose(seed: int, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def insulting(seed: int, count: int) -> str:
+    """Prose in which about one word in fifty is an invented insult."""
+    chance, found = random.Random(seed), words(seed, count)
+    for _ in range(2 + count // 50):
+        found.insert(chance.randrange(count), chance.choice(INSULTS))
+    return " ".join(found)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return local_table(spark, rows, "doc_id long, text string").repartition(3)
 
