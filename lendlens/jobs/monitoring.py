@@ -4,20 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import VALUES
+from lendlens.errors import InputError
 from lendlens.functions.dates import utc_month
 from lendlens.functions.text import double_array
 from lendlens.models.preparation import Preparation, feature_columns
-from lendlens.operators.drift import monthly_psi
+from lendlens.operators.drift import ScoreBaseline, first_month_baselines, monthly_psi
 from lendlens.operators.reshape import POSITION, long_values, name_at_position
 from lendlens.operators.score_log import logged_scores
+from lendlens.sources import storage
 from lendlens.sources.tables import local_table
 
+BASELINE_FILE = "_baselines.json"
+
 
 def record_score_drift(score_log: DataFrame, folder: str) -> DataFrame:
-    """Store each model's drift by month and return the table. Only the months in the log are replaced."""
-    drift = monthly_psi(logged_scores(score_log, keep=[utc_month("scored_at").alias("score_month")]))
+    """Store each model's drift by month and return the table. Only the months in the log are replaced.
+
+    Each model's baseline is stored with the table, so a log of later months is measured against the same first
+    month as before. A log that changes a baseline must bring all stored months, which would otherwise be stale.
+    """
+    spark, path = score_log.sparkSession, storage.join(folder, BASELINE_FILE)
+    scores = logged_scores(score_log, keep=[utc_month("scored_at").alias("score_month")])
+    stored = {model: ScoreBaseline(*own) for model, own in (storage.read_json(spark, path) or {}).items()}
+    found = first_month_baselines(scores)
+    baselines = stored | {model: own for model, own in found.items() if own.month <= stored.get(model, own).month}
+    drift = monthly_psi(scores, baselines)
+
+    def table() -> DataFrame:
+        return spark.read.schema(drift.schema).parquet(folder).select(drift.columns)
+
+    if changed := [model for model in stored if stored[model] != baselines[model]]:
+        if not table().where(F.col("model").isin(changed)).join(drift, "score_month", "left_anti").isEmpty():
+            raise InputError(f"The baseline of {', '.join(changed)} has changed; run on all stored months.")
     drift.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("score_month").parquet(folder)
-    return score_log.sparkSession.read.schema(drift.schema).parquet(folder).select(drift.columns)
+    storage.write_json(spark, path, baselines)
+    return table()
 
 
 def input_coverage(gold: DataFrame, preparation: Preparation) -> DataFrame:

@@ -4,16 +4,19 @@ It sums (a - e) * ln(a / e) over bins, with e and a the bin's share of the basel
 population. Below 0.1 is usually read as stable and above 0.25 as a real shift.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlens.columns import TARGET
 from lendlens.functions.credit import defaulted, is_labelled, repaid
 from lendlens.functions.numeric import array_total, ratio
 from lendlens.operators.categories import label_counts
-from lendlens.operators.quantiles import with_quantile_bin
-from lendlens.operators.reshape import POSITION, doubles, for_each, long_values, name_at_position
+from lendlens.operators.ordering import Cuts, with_bin
+from lendlens.operators.quantiles import even_shares, exact_quantiles, with_quantile_bin
+from lendlens.operators.reshape import POSITION, doubles, for_each, long_labels, long_values, name_at_position, stacked
 from lendlens.sources.tables import local_table
 
 BINS = 10
@@ -21,6 +24,9 @@ BINS = 10
 MIN_SHARE = 1e-6
 # Features are computed, so values that differ from a cut only by rounding stay in its bin.
 FEATURE_TOLERANCE = 1e-8
+# For information values, a bin in which fewer applicants of the rarer class are to be expected tells mostly of chance.
+MIN_EXPECTED_CASES = 10
+PRIOR_CASES = 0.5
 
 
 def psi_term(expected: Column, actual: Column) -> Column:
@@ -74,30 +80,66 @@ def category_psi(baseline: DataFrame, new: DataFrame, features: Sequence[str]) -
     return for_each(features, "feature", report, zero=["label_count", "unseen_rows"])
 
 
-def monthly_psi(scores: DataFrame) -> DataFrame:
-    """The index of each model's long scores in every `score_month` against its first month."""
+class ScoreBaseline(NamedTuple):
+    """A model's baseline: its month as an ISO date, the cuts between its deciles, and their shares of it."""
+
+    month: str
+    cuts: list[float]
+    shares: list[float]
+
+
+def _monthly_shares(scores: DataFrame, cuts: Cuts) -> DataFrame:
+    shares = F.array(*(F.count_if(F.col("bin") == number) / F.count("*") for number in range(BINS)))
+    months = with_bin(scores, "model", "score", cuts, "bin").groupBy("model", "score_month")
+    return months.agg(F.count("*").alias("score_count"), shares.alias("shares"))
+
+
+def first_month_baselines(scores: DataFrame) -> dict[str, ScoreBaseline]:
+    """Each model's earliest `score_month` among these long scores, as a baseline."""
     starts = scores.groupBy("model").agg(F.min("score_month").alias("score_month"))
     first_months = local_table(scores.sparkSession, starts.collect(), starts.schema)
-    baseline = scores.join(F.broadcast(first_months), first_months.columns, "left_semi")
-    shares = F.array(*(F.count_if(F.col("bin") == number) / F.count("*") for number in range(BINS)))
-    months = (
-        with_quantile_bin(scores, baseline, "model", "score", BINS)
-        .groupBy("model", "score_month")
-        .agg(F.count("*").alias("score_count"), shares.alias("shares"))
-    )
-    expected = F.first("shares").over(Window.partitionBy("model").orderBy("score_month"))
-    psi = array_total(F.zip_with(expected, "shares", psi_term))
-    return months.select("model", "score_month", "score_count", psi.alias("psi"))
+    earliest = scores.join(F.broadcast(first_months), first_months.columns, "left_semi")
+    quantiles = exact_quantiles(earliest, "model", "score", even_shares(BINS))
+    cuts = {model: list(map(found.covering, even_shares(BINS))) for model, found in quantiles.items()}
+    months = _monthly_shares(earliest, cuts).collect()
+    return {row.model: ScoreBaseline(row.score_month.isoformat(), cuts[row.model], row.shares) for row in months}
+
+
+def monthly_psi(scores: DataFrame, baselines: Mapping[str, ScoreBaseline]) -> DataFrame:
+    """The index of each model's long scores in every `score_month` against its baseline."""
+    months = _monthly_shares(scores, {model: baseline.cuts for model, baseline in baselines.items()})
+    shares = [(model, baseline.shares) for model, baseline in baselines.items()]
+    expected = F.broadcast(local_table(scores.sparkSession, shares, "model string, expected array<double>"))
+    psi = array_total(F.zip_with("expected", "shares", psi_term))
+    return months.join(expected, "model").select("model", "score_month", "score_count", psi.alias("psi"))
 
 
 def information_values(rows: DataFrame, numerics: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """How well each feature alone tells defaulters from repayers: the same index, between those two.
+    """How well each feature alone tells defaulters from repayers: the same sum, between those two.
 
-    Unlike a correlation it covers categories, missing values and effects that are not monotone.
+    Unlike a correlation it covers categories, missing values and effects that are not monotone. Bins are the
+    repayers' deciles, or labels. Those too small to expect `MIN_EXPECTED_CASES` of the rarer class are pooled, and
+    `PRIOR_CASES` is added to every count, so that many rare labels don't pass for information.
     """
-    by_decile = numeric_psi(rows.where(is_labelled()), repaid(), numerics)
-    by_label = category_psi(rows.where(repaid()), rows.where(defaulted()), categories)
-    both = by_decile.selectExpr("feature", "'numeric' AS kind", "bin_count", "psi").unionByName(
-        by_label.selectExpr("feature", "'category' AS kind", "label_count AS bin_count", "psi")
+    labelled = rows.where(is_labelled())
+    outcomes = (F.count_if(repaid()).alias("repayers"), F.count_if(defaulted()).alias("defaults"))
+    sizes = labelled.agg(*outcomes).first().asDict()
+
+    values = long_values(labelled, doubles(numerics), TARGET)
+    deciles = with_quantile_bin(values, values.where(repaid()), POSITION, "value", BINS, FEATURE_TOLERANCE)
+    by_decile = deciles.groupBy(name_at_position(numerics).alias("feature"), "bin").agg(*outcomes)
+    by_label = long_labels(labelled, categories, TARGET).groupBy("feature", "label").agg(*outcomes)
+    kinds = {"numeric": by_decile, "category": by_label}
+    bins = stacked(counts.withColumn("kind", F.lit(kind)) for kind, counts in kinds.items())
+
+    is_large = (
+        (F.col("repayers") + F.col("defaults")) * float(min(sizes.values())) >= MIN_EXPECTED_CASES * sum(sizes.values())
+    )
+    pooled = bins.groupBy("feature", "kind", F.when(is_large, F.struct("bin", "label")))
+    pooled = pooled.agg(*(F.sum(name).alias(name) for name in sizes))
+    counted = pooled.join(pooled.groupBy("feature").agg(F.count("*").alias("bin_count")), "feature")
+    good, bad = (
+        (F.col(name) + PRIOR_CASES) / (size + PRIOR_CASES * F.col("bin_count")) for name, size in sizes.items()
     )
-    return both.withColumnRenamed("psi", "information_value")
+    term = F.when(F.lit(all(sizes.values())), (bad - good) * F.log(bad / good))
+    return counted.groupBy("feature", "kind", "bin_count").agg(F.sum(term).alias("information_value"))

@@ -17,18 +17,23 @@ WITH deciles AS (
     FROM gold_labels JOIN application_train USING (sk_id_curr)
     WHERE split = 'train'
 ), bins AS (
-    SELECT
-        feature, kind,
-        count(*) FILTER (target = 0) / nullif((SELECT count(*) FROM application_train WHERE target = 0), 0) AS e,
-        count(*) FILTER (target = 1) / nullif((SELECT count(*) FROM application_train WHERE target = 1), 0) AS a
+    SELECT feature, kind, bin, count(*) FILTER (target = 0) AS good, count(*) FILTER (target = 1) AS bad
     FROM binned
     WHERE target IN (0, 1)
     GROUP BY feature, kind, bin
+), sized AS (
+    SELECT *, least(sum(good) OVER own, sum(bad) OVER own) AS rarer, sum(good + bad) OVER own AS everyone
+    FROM bins
+    WINDOW own AS (PARTITION BY feature)
+), pooled AS (
+    SELECT feature, kind, rarer, sum(good)::DOUBLE + 0.5 AS good, sum(bad)::DOUBLE + 0.5 AS bad
+    FROM sized
+    GROUP BY feature, kind, rarer, CASE WHEN (sized.good + sized.bad) * rarer >= 10 * everyone THEN [bin] END
+), shares AS (
+    SELECT feature, kind, rarer, good / sum(good) OVER own AS e, bad / sum(bad) OVER own AS a
+    FROM pooled
+    WINDOW own AS (PARTITION BY feature)
 )
-SELECT
-    feature, kind,
-    count(*) AS bin_count,
-    sum((greatest(a, 1e-6) - greatest(e, 1e-6)) * ln(greatest(a, 1e-6) / greatest(e, 1e-6)))
-        FILTER (a + e IS NOT NULL) AS information_value
-FROM bins
+SELECT feature, kind, count(*) AS bin_count, sum((a - e) * ln(a / e)) FILTER (rarer > 0) AS information_value
+FROM shares
 GROUP BY feature, kind

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendlens.errors import InputError
 from lendlens.jobs.monitoring import input_coverage, record_score_drift
 from lendlens.operators.drift import category_psi, information_values, numeric_psi
 from tests.support import by_key, frame, table
@@ -33,6 +34,44 @@ def test_information_value_finds_effects_that_are_not_monotone(spark, planted_go
     assert min(found["burden"], found["trade"]) > 0.05 > found["code_gender"] >= found["constant"] == 0
 
 
+def test_many_rare_labels_do_not_pass_for_information(spark):
+    random = np.random.default_rng(0)
+    cause = random.random(2000)
+    target = (random.random(2000) < 0.17 * cause).astype("int32")
+    rows = frame(spark, {"target": target, "cause": cause, "noise": (random.zipf(1.2, 2000) % 60).astype(str)})
+    found = by_key(information_values(rows, ["cause"], ["noise"]), "feature")
+    assert found["noise"].information_value < 0.05 < 0.3 < found["cause"].information_value
+
+
+def test_an_information_value_worked_by_hand(spark):
+    """With 50 defaults in 200 rows a bin needs 40, so 'c' and 'd' are pooled; three bins add 1.5 to each class."""
+    counts = {"a": (90, 10), "b": (30, 30), "c": (20, 0), "d": (10, 10)}
+    jobs, targets = zip(
+        *((job, target) for job, own in counts.items() for target in (0, 1) for _ in range(own[target]))
+    )
+    rows = frame(spark, {"target": np.int32(targets), "job": jobs, "same": 1.0})
+    shares = [((good + 0.5) / 151.5, (bad + 0.5) / 51.5) for good, bad in [(90, 10), (30, 30), (30, 10)]]
+    expected = sum((bad - good) * math.log(bad / good) for good, bad in shares)
+    assert by_key(information_values(rows, ["same"], ["job"]), "feature")["job"][2:] == (3, pytest.approx(expected))
+
+
+def test_a_rerun_of_one_month_is_measured_against_the_stored_baseline(spark, tmp_path):
+    def log(*months):
+        entries = (
+            (datetime(2024, month, 9, tzinfo=timezone.utc), (month + n) / 50) for month in months for n in range(30)
+        )
+        return table(
+            spark, "score_history", *({"scored_at": instant, "score_xgb": score} for instant, score in entries)
+        )
+
+    whole = sorted(record_score_drift(log(2, 6, 12), str(tmp_path)).collect())
+    assert whole[0].psi == 0 < whole[1].psi < whole[2].psi
+    assert sorted(record_score_drift(log(12), str(tmp_path)).collect()) == whole
+    with pytest.raises(InputError, match="baseline of xgb has changed"):
+        record_score_drift(log(1), str(tmp_path))
+    assert sorted(record_score_drift(log(1, 2, 6, 12), str(tmp_path)).collect())[1].psi > 0
+
+
 def test_a_rerun_replaces_its_own_months_of_score_drift_only(spark, tmp_path):
     def log(*months):
         instants = (datetime(2024, month, 28, 23, 59, tzinfo=timezone.utc) for month in months)
