@@ -1,6 +1,5 @@
 """Applications that arrive as CSV files: check them, and merge them into the table of those to score."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from lendlens.sources.schemas import SCHEMAS
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 APPLICATION = SCHEMAS["application_test"]
 # Of two lines for one customer, the one that is greater in these columns wins.
-_PRECEDENCE = {"received_at": "timestamp", "source_file": "string", "source_line": "bigint"}
+PRECEDENCE = {"received_at": "timestamp", "source_file": "string", "source_line": "bigint"}
 
 
 def take_in(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +39,7 @@ class ApplicationTable:
 
     def start(self, applications: DataFrame) -> None:
         """Write the first rows, unless the table has been started before."""
-        no_source = {name: F.lit(None).cast(kind) for name, kind in _PRECEDENCE.items()}
+        no_source = {name: F.lit(None).cast(kind) for name, kind in PRECEDENCE.items()}
         self._table.replace(applications.withColumns({"origin": F.lit(KEPT), **no_source}), "start")
 
     def merge(self, accepted: DataFrame) -> None:
@@ -50,17 +49,21 @@ class ApplicationTable:
         """
         changes = accepted.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
         details = [name for name in APPLICATION.names if name != CUSTOMER]
-        latest = changes.groupBy(CUSTOMER).agg(F.max(F.struct(*_PRECEDENCE, *details)).alias("line"))
-        touched = self._table.read_matching(changes.select(CUSTOMER))
-        stored = touched.select(CUSTOMER, "origin", F.struct(*_PRECEDENCE).alias("stored_line"))
+        latest = changes.groupBy(CUSTOMER).agg(F.max(F.struct(*PRECEDENCE, *details)).alias("line"))
+        touched = self._table.read_matching(changes)
+        stored = touched.select(CUSTOMER, "origin", F.struct(*PRECEDENCE).alias("stored_line"))
         winners = (
             latest.select(CUSTOMER, "line.*")
             .join(stored, CUSTOMER, "left")
-            .where(F.isnull("stored_line.received_at") | (F.struct(*_PRECEDENCE) > F.col("stored_line")))
+            .where(F.isnull("stored_line.received_at") | (F.struct(*PRECEDENCE) > F.col("stored_line")))
         )
         origin = F.when(F.col("origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
-        self._table.upsert(winners.select(*APPLICATION.names, origin.alias("origin"), *_PRECEDENCE), uuid.uuid4().hex)
+        self._table.upsert(winners.select(*APPLICATION.names, origin.alias("origin"), *PRECEDENCE))
 
     def read(self) -> DataFrame:
         """The current applications with `origin`, and when, in which file and on which line they came."""
         return self._table.read()
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current applications of the customers in these rows."""
+        return self._table.read_matching(rows)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.columns import APPLICANT_KEY, CUSTOMER, INSTALLMENT_FEATURES
+from lendlens.columns import CUSTOMER, INSTALLMENT_FEATURES, SPLIT
 from lendlens.jobs.deliveries import INSERTED, KEPT, UPDATED
 from lendlens.operators.applications import applicants
 from lendlens.operators.gold import gold_rows
@@ -29,11 +29,12 @@ class PaymentFeatures:
 
     def merge(self, payments: DataFrame, load: str) -> None:
         """Add a load of payments to its customers' totals. A load of the same name counts only once."""
-        touched = self._table.read_matching(payments.select(CUSTOMER))
-        stored = touched.select(CUSTOMER, F.struct("origin", *PAYMENT_TOTALS).alias("stored"))
+        if self._table.has_applied(load):
+            return
+        added = storage.checkpointed(payment_totals(payments))
+        stored = self._table.read_matching(added).select(CUSTOMER, F.struct("origin", *PAYMENT_TOTALS).alias("stored"))
         totals = (
-            payment_totals(payments)
-            .join(stored, CUSTOMER, "left")
+            added.join(stored, CUSTOMER, "left")
             .withColumns({name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in PAYMENT_TOTALS})
             .withColumn("origin", F.when(F.col("stored.origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED))
         )
@@ -43,6 +44,10 @@ class PaymentFeatures:
         """The current features, with `origin` 'kept', 'updated' or 'inserted' since the start."""
         return self._table.read().drop(*PAYMENT_TOTALS)
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current features of the customers in these rows."""
+        return self._table.read_matching(rows).drop(*PAYMENT_TOTALS)
+
     @staticmethod
     def _rows(totals: DataFrame) -> DataFrame:
         return payment_discipline(totals, "origin", *PAYMENT_TOTALS)
@@ -53,12 +58,13 @@ class GoldStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._payments = PaymentFeatures(spark, storage.join(folder, "payment_features"))
-        self._table = KeyedTable(spark, storage.join(folder, "gold"), APPLICANT_KEY)
+        self._table = KeyedTable(spark, storage.join(folder, "gold"), [CUSTOMER, SPLIT])
 
     def start(self, tables: Tables, payments: DataFrame) -> None:
         """Write gold from the raw tables with the payments so far, unless that has been done before."""
         self._payments.start(payments)
-        gold = gold_rows(silver_rows(applicants(tables), history_summaries(tables, self._payment_features())))
+        paid = self._payments.read().select(CUSTOMER, *INSTALLMENT_FEATURES)
+        gold = gold_rows(silver_rows(applicants(tables), history_summaries(tables, paid)))
         self._table.replace(gold.withColumn("refreshed", F.lit(False)), _FIRST_LOAD)
 
     def refresh(self, payments: DataFrame, load: str) -> None:
@@ -67,14 +73,11 @@ class GoldStore:
         Both steps skip a load that they have applied, so a stop between them is mended by a rerun.
         """
         self._payments.merge(payments, load)
-        customers = payments.select(CUSTOMER).distinct()
-        changed = self._payment_features().join(customers, CUSTOMER, "left_semi")
+        customers = storage.checkpointed(payments.select(CUSTOMER).distinct())
+        changed = self._payments.read_matching(customers).select(CUSTOMER, *INSTALLMENT_FEATURES)
         patched = self._table.read_matching(customers).drop(*INSTALLMENT_FEATURES).join(changed, CUSTOMER)
         self._table.upsert(gold_rows(patched).withColumn("refreshed", F.lit(True)), load)
 
     def read(self) -> DataFrame:
         """The current gold rows, and whether each has been `refreshed` since the start."""
         return self._table.read()
-
-    def _payment_features(self) -> DataFrame:
-        return self._payments.read().select(CUSTOMER, *INSTALLMENT_FEATURES)

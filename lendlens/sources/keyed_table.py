@@ -1,95 +1,181 @@
 """A Parquet table with one current row per key, updated by named loads that apply exactly once.
 
-A load writes only its changed rows to a folder of its own and then an empty commit file. Until
-that file exists readers don't see the load and a rerun overwrites it; afterwards a rerun skips it.
-Every few loads the whole table is written afresh, so reading never merges more than a few folders.
-There must be one writer at a time. Versions before the latest snapshot are left for the storage's
-retention rules.
+Rows are dealt into buckets by a hash of the first key, and sorted by key. A bucket consists of a base and a few
+parts with later changes. A load writes a part for the buckets it touches and compacts only those; a lookup opens
+only the buckets of its keys. A small manifest says which parts are live. Until it is written readers don't see the
+load and a rerun overwrites it; afterwards a rerun skips it.
+
+There must be one writer at a time. Parts that the manifest no longer names are left for the storage's retention
+rules; `live_folders` lists what they must spare.
 """
 
 import re
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlens.errors import InputError
 from lendlens.sources import storage
+from lendlens.sources.tables import local_table
 
 CHANGES_PER_SNAPSHOT = 8
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Up to this many keys of a lookup go into the scan, where they skip row groups. More are only joined.
+MAX_PUSHED_KEYS = 1000
 
+Parts = Mapping[int, Sequence[str]]
 
-class _Commit(NamedTuple):
-    version: str
-    kind: str
-    load: str
 
+@dataclass(frozen=True)
+class _Manifest:
+    """The latest load, the table's columns, and for each bucket its live parts from oldest to newest."""
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The latest snapshot and the changes after it."""
-    return commits[max((place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0) :]
+    version: int
+    load: str
+    schema: dict
+    parts: list[list[str]]
 
 
 class KeyedTable:
-    """The table in `folder`, whose rows are identified by the non-null `keys`."""
+    """The table in `folder`, whose rows are identified by the non-null `keys`.
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    A new table gets `buckets` buckets, by default one per shuffle partition, and keeps that number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], buckets: int | None = None):
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
+        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = _live(self._commits())
-        if not live:
-            raise InputError(f"Nothing has been written to the table in {self._folder} yet.")
-        return self._merged([self._rows(commit) for commit in live])
-
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `keys`. For a small load, this spares shuffling the rest."""
-        return self.read().join(keys.distinct(), keys.columns, "left_semi")
+        manifest = self._written()
+        return self._merged(manifest, dict(enumerate(manifest.parts)))
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose first key occurs among the given rows, read from their own buckets only."""
+        manifest, key = self._written(), self._keys[0]
+        keys = rows.select(F.col(key).cast(T.StructType.fromJson(manifest.schema)[key].dataType)).distinct()
+        placed = keys.select(self._bucket(manifest), key)
+        if len(few := placed.limit(MAX_PUSHED_KEYS + 1).collect()) <= MAX_PUSHED_KEYS:
+            touched = self._merged(manifest, {bucket: manifest.parts[bucket] for bucket, _ in few})
+            return touched.where(F.col(key).isin([value for _, value in few]))
+        buckets = placed.drop(key).distinct().collect()
+        return self._merged(
+            manifest, {bucket: manifest.parts[bucket] for (bucket,) in buckets}
+        ).join(keys, key, "left_semi")
+
+    def live_folders(self) -> list[str]:
+        """The folders that hold the current rows."""
+        return self._paths(dict(enumerate(self._written().parts)))
+
+    def has_applied(self, load: str) -> bool:
+        """Whether the table has taken in a load of this name."""
+        if not re.fullmatch(r"\w[\w.-]*", load):
+            raise InputError(f"A load is named with letters, digits, '_', '.' and '-' only, unlike {load!r}.")
+        manifest = self._manifest()
+        return bool(manifest) and (manifest.load == load or storage.exists(self._spark, self._receipt(load)))
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make the rows the whole table, unless the load has been applied."""
-        commits = self._commits()
-        if all(commit.load != load for commit in commits):
-            self._commit(rows, _Commit(f"{len(commits):010d}", _SNAPSHOT, load))
-
-    def upsert(self, rows: DataFrame, load: str) -> None:
-        """Add or replace the rows, one per key, unless the load has been applied."""
-        commits = self._commits()
-        if any(commit.load == load for commit in commits):
+        if not self.has_applied(load):
+            last = self._manifest()
+            self._commit(last, self._added(self._emptied(last, rows), rows, load))
+
+    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add or replace the rows, one per key, unless the load has been applied.
+
+        A load that may safely be repeated needs no name, and then leaves the manifest alone if it has no rows.
+        """
+        if load and self.has_applied(load):
             return
-        live, kind = _live(commits), _CHANGES
-        if not 0 < len(live) <= CHANGES_PER_SNAPSHOT:
-            rows, kind = self._merged([*map(self._rows, live), rows]), _SNAPSHOT
-        self._commit(rows, _Commit(f"{len(commits):010d}", kind, load))
-
-    def _commits(self) -> list[_Commit]:
-        names = storage.list_names(self._spark, storage.join(self._folder, "commits"))
-        return [_Commit(*name.split("-", 2)) for name in names if name[0].isdigit()]
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        return self._spark.read.parquet(storage.join(self._folder, "versions", commit.version))
-
-    def _merged(self, versions: list[DataFrame]) -> DataFrame:
-        """The snapshot is only filtered by the changed keys; Spark broadcasts those when they are few."""
-        snapshot, *changes = versions
-        if not changes:
-            return snapshot
-        newest = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)))
-        changed_keys = newest.select(self._keys)
-        if len(changes) > 1:
-            place = F.row_number().over(Window.partitionBy(self._keys).orderBy("_age"))
-            newest = newest.withColumn("_place", place).where(F.col("_place") == 1)
-        untouched = snapshot.join(changed_keys, self._keys, "left_anti")
-        return newest.select(snapshot.columns).unionByName(untouched)
-
-    def _commit(self, rows: DataFrame, commit: _Commit) -> None:
-        if not re.fullmatch(r"[\w.-]+", commit.load):
-            raise InputError(f"A load is named with letters, digits, '_', '.' and '-' only, unlike {commit.load!r}.")
-        rows.write.mode("overwrite").parquet(storage.join(self._folder, "versions", commit.version))
-        storage.write_bytes(self._spark, storage.join(self._folder, "commits", "-".join(commit)), b"", replace=False)
+        last = self._manifest()
+        added = self._added(last or self._emptied(last, rows), rows, load or "")
+        if load or not last or added.parts != last.parts:
+            self._commit(last, self._compacted(added))
+
+    def _emptied(self, last: _Manifest | None, rows: DataFrame) -> _Manifest:
+        return _Manifest(last.version if last else -1, "", rows.schema.toNullable().jsonValue(), [[]] * self._buckets)
+
+    def _added(self, manifest: _Manifest, rows: DataFrame, load: str) -> _Manifest:
+        version = manifest.version + 1
+        part = f"{version:010d}"
+        touched = self._write(replace(manifest, version=version), rows, part)
+        parts = [[*own, part] if bucket in touched else own for bucket, own in enumerate(manifest.parts)]
+        return replace(manifest, version=version, load=load, parts=parts)
+
+    def _compacted(self, manifest: _Manifest) -> _Manifest:
+        """Merge the changes of buckets that have too many, and their base too once they reach half its size."""
+        merged = {}
+        for bucket, parts in enumerate(manifest.parts):
+            if len(parts) > CHANGES_PER_SNAPSHOT + 1:
+                base, *changes = (storage.size(self._spark, path) for path in self._paths({bucket: parts}))
+                merged[bucket] = parts if 2 * sum(changes) >= base else parts[1:]
+        if not merged:
+            return manifest
+        part, parts = f"{manifest.version:010d}-merged", list(manifest.parts)
+        self._write(manifest, self._merged(manifest, merged), part)
+        for bucket, own in merged.items():
+            parts[bucket] = [*parts[bucket][: -len(own)], part]
+        return replace(manifest, parts=parts)
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(len(manifest.parts))).cast("int").alias("bucket")
+
+    def _write(self, manifest: _Manifest, rows: DataFrame, part: str) -> set[int]:
+        """Store the rows as a part of their buckets, and return those."""
+        path, columns = storage.join(self._folder, "versions", part), T.StructType.fromJson(manifest.schema).names
+        placed = rows.select(*columns, F.lit(manifest.version).alias("_version"), self._bucket(manifest))
+        ordered = placed.repartition("bucket").sortWithinPartitions("bucket", *self._keys)
+        ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+        names = storage.list_names(self._spark, path)
+        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+
+    def _paths(self, parts: Parts) -> list[str]:
+        return [
+            storage.join(self._folder, "versions", part, f"bucket={bucket}")
+            for bucket in parts
+            for part in parts[bucket]
+        ]
+
+    def _merged(self, manifest: _Manifest, parts: Parts) -> DataFrame:
+        """The newest row per key. Each bucket's oldest part is only filtered by the keys of the others."""
+        schema = T.StructType.fromJson(manifest.schema)
+
+        def scan(paths: Iterable[str]) -> DataFrame:
+            return self._spark.read.schema(T.StructType([*schema]).add("_version", "integer")).parquet(*paths)
+
+        bases = self._paths({bucket: own[:1] for bucket, own in parts.items()})
+        if not (later := self._paths({bucket: own[1:] for bucket, own in parts.items()})):
+            return scan(bases).select(schema.names) if bases else local_table(self._spark, [], schema)
+        newest = changes = scan(later)
+        if any(len(own) > 2 for own in parts.values()):
+            place = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_version")))
+            newest = changes.withColumn("_place", place).where(F.col("_place") == 1)
+        untouched = scan(bases).join(changes.select(self._keys), self._keys, "left_anti")
+        return newest.select(schema.names).union(untouched.select(schema.names))
+
+    def _slot(self, version: int) -> str:
+        """Manifests take turns in two files, so that one cut off in writing leaves the one before it."""
+        return storage.join(self._folder, f"manifest-{version % 2}.json")
+
+    def _receipt(self, load: str) -> str:
+        return storage.join(self._folder, "loads", load)
+
+    def _manifest(self) -> _Manifest | None:
+        found = (_Manifest(**own) for slot in (0, 1) if (own := storage.read_json(self._spark, self._slot(slot))))
+        return max(found, key=lambda manifest: manifest.version, default=None)
+
+    def _written(self) -> _Manifest:
+        if not (manifest := self._manifest()):
+            raise InputError(f"Nothing has been written to the table in {self._folder} yet.")
+        return manifest
+
+    def _commit(self, last: _Manifest | None, manifest: _Manifest) -> None:
+        """A manifest names only its own load, so the one before first gets a receipt, which is found by name."""
+        if last and last.load:
+            storage.write_bytes(self._spark, self._receipt(last.load), b"")
+        storage.write_json(self._spark, self._slot(manifest.version), asdict(manifest))

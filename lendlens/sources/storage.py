@@ -48,10 +48,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
-    """Write one small file. Without `replace`, an existing file is an error."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file, or of all files in the folder."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, replace)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file in place of an earlier one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
     try:
         stream.write(content)
     finally:
@@ -121,6 +127,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while the block reads them several times; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once for later passes that need all their columns; the copy outlives any executor."""
     ensure_checkpoint_folder(rows.sparkSession)

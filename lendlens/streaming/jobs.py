@@ -20,6 +20,7 @@ from lendlens.operators.score_log import daily_decisions
 from lendlens.operators.silver import customer_history, silver_rows
 from lendlens.policy import DECISION_THRESHOLD, PRODUCTION_MODEL
 from lendlens.sources import stages, storage
+from lendlens.sources.keyed_table import KeyedTable
 from lendlens.sources.tables import Tables, local_table
 from lendlens.streaming import sinks
 
@@ -46,16 +47,15 @@ def score_applications(
 ) -> StreamingQuery:
     """Append score and decision for each arriving application, from history summarised once.
 
-    A plain outer join would shuffle all customers' history for every batch. Picking the batch's own
-    customers first lets Spark broadcast their ids whenever the batch is small enough.
+    History is stored by customer, so a batch reads only the buckets of its own applicants.
     """
     spark = applications.sparkSession
-    history = _standing(customer_history(tables), storage.join(folder, "history"))
+    history = KeyedTable(spark, storage.join(folder, "history"), [CUSTOMER])
+    history.replace(customer_history(tables), "start")
     score = release.probability(spark, PRODUCTION_MODEL).alias("score")
 
     def decide(batch: DataFrame, load: str) -> None:
-        own_history = history.join(batch.select(CUSTOMER), CUSTOMER, "left_semi")
-        encoded = release.preparation.encode(gold_rows(silver_rows(batch, [own_history])), CUSTOMER)
+        encoded = release.preparation.encode(gold_rows(silver_rows(batch, [history.read_matching(batch)])), CUSTOMER)
         decided = encoded.select(CUSTOMER, score).withColumn("decision", decision("score", threshold))
         sinks.append_load(decided, load, folder)
 
@@ -72,7 +72,7 @@ def track_payment_features(payments: DataFrame, folder: str, interval: str | Non
 
 def track_daily_decisions(score_log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each date's volume and approval rate current."""
-    return sinks.upsert_rows(daily_decisions(score_log), DAILY_KEY, folder, interval)
+    return sinks.upsert_rows(daily_decisions(score_log), DAILY_KEY, folder, interval, buckets=1)
 
 
 def track_category_drift(

@@ -19,9 +19,9 @@ def table_path(folder: str) -> str:
     return storage.join(folder, "table")
 
 
-def result_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
+def result_table(spark: SparkSession, folder: str, keys: Sequence[str], buckets: int | None = None) -> KeyedTable:
     """The keyed result of the stream that owns the folder."""
-    return KeyedTable(spark, table_path(folder), keys)
+    return KeyedTable(spark, table_path(folder), keys, buckets)
 
 
 def apply_batches(
@@ -52,9 +52,11 @@ def appended_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder)).drop("load")
 
 
-def upsert_rows(aggregated: DataFrame, keys: Sequence[str], folder: str, interval: str | None = None) -> StreamingQuery:
+def upsert_rows(
+    aggregated: DataFrame, keys: Sequence[str], folder: str, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep one current row per key of a streaming aggregation; a batch writes only the keys it changed."""
     spark = aggregated.sparkSession
-    table = result_table(spark, folder, keys)
+    table = result_table(spark, folder, keys, buckets)
     table.replace(local_table(spark, [], aggregated.schema), "start")
     return apply_batches(aggregated, "update", table.upsert, folder, interval)

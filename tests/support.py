@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.plans.catalog import named_queries
 from lendlens.plans.definitions import sql_definition
+from lendlens.sources import storage
 from lendlens.sources.schemas import SCHEMAS
 from lendlens.sources.tables import local_table
 from tests.odd_tables import ALL_TABLES
@@ -29,11 +30,11 @@ def frame(spark: SparkSession, columns: pd.DataFrame | dict) -> DataFrame:
 
 
 @contextmanager
-def running(spark: SparkSession, names: Iterable[str], data_dir: str) -> Iterator[dict[str, Future]]:
+def running(spark: SparkSession, names: Iterable[str], data_dir: str, **options) -> Iterator[dict[str, Future]]:
     """Run named queries side by side, since on small tables each keeps only one core busy."""
 
     def run(name: str) -> pa.Table:
-        return named_queries()[name](spark, data_dir).toArrow()
+        return named_queries()[name](spark, data_dir, **options).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in names}
@@ -102,3 +103,15 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def stop_before_commit(patch, marker: str):
+    """Let a load write its rows, but stop the job before it commits a file with the marker in its path."""
+    write_bytes = storage.write_bytes
+
+    def interrupted(spark, path, *arguments, **options):
+        if marker in path:
+            raise InterruptedError
+        write_bytes(spark, path, *arguments, **options)
+
+    patch.setattr(storage, "write_bytes", interrupted)

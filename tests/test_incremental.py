@@ -1,6 +1,7 @@
 """Keyed tables and feature stores take every load exactly once, also across a stop."""
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,25 +13,13 @@ from lendlens.plans.incremental import gold_feature_refresh
 from lendlens.sources import keyed_table, storage
 from lendlens.sources.keyed_table import KeyedTable
 from lendlens.sources.tables import TableFolder, local_table
-from tests.support import assert_same_rows, by_sql
+from tests.support import assert_same_rows, by_sql, executed_plan, stop_before_commit
 
 
 def pairs(spark, values: dict):
     return local_table(spark, values.items(), "key int, value int")
 
 
-def stop_before_commit(patch, marker: str):
-    """Let a load write its rows, but stop the job before it commits a file with the marker in its path."""
-    write_bytes = storage.write_bytes
-
-    def interrupted(spark, path, *arguments, **options):
-        if marker in path:
-            raise InterruptedError
-        write_bytes(spark, path, *arguments, **options)
-
-    patch.setattr(storage, "write_bytes", interrupted)
-
-
 def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
     stored, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
@@ -42,11 +31,42 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path, monk
         assert sorted(map(tuple, stored.read().collect())) == sorted(expected.items())
 
 
+def test_a_small_load_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+    stored, everyone = KeyedTable(spark, str(tmp_path), ["key"], buckets=8), dict.fromkeys(range(40_000), 0)
+    stored.replace(pairs(spark, everyone), "start")
+    bases, first_files = set(stored.live_folders()), set(tmp_path.rglob("*.parquet"))
+    for load in range(1, 7):
+        stored.upsert(pairs(spark, {77: load}), f"load-{load}")
+    stored.upsert(pairs(spark, {77: -1}), "load-2")
+
+    (bucket,) = {path.parent.name for path in set(tmp_path.rglob("*.parquet")) - first_files}
+    lookup = stored.read_matching(pairs(spark, {77: None}))
+    assert {Path(path).parent.name for path in lookup.inputFiles()} == {bucket}
+    assert "EqualTo(key,77)" in executed_plan(lookup)
+    assert len(bases) == 8 < len(stored.live_folders()) <= 10
+    assert bases < set(stored.live_folders())
+    assert len(list(tmp_path.glob("manifest*"))) == 2
+    assert dict(stored.read().collect()) == everyone | {77: 6}
+
+    monkeypatch.setattr(keyed_table, "MAX_PUSHED_KEYS", 1)
+    assert sorted(stored.read_matching(pairs(spark, {5: 0, 77: 0, -1: 0})).collect()) == [(5, 0), (77, 6)]
+
+
+def test_a_manifest_cut_off_in_writing_leaves_the_load_before_it(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"])
+    stored.replace(pairs(spark, {1: 1}), "first")
+    # Deliberately corrupted, as by a stop in the middle of a write.
+    storage.write_bytes(spark, str(tmp_path / "manifest-1.json"), b'{"version": 1, "lo')
+    stored.upsert(pairs(spark, {2: 2}), "second")
+    assert dict(stored.read().collect()) == {1: 1, 2: 2}
+
+
 def test_an_uncommitted_load_is_invisible_and_can_be_redone(spark, tmp_path, monkeypatch):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
     stored.replace(pairs(spark, {1: 1}), "first")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_commit(patch, "second")
+        stop_before_commit(patch, "manifest-1")
         stored.upsert(pairs(spark, {1: 2, 9: 9}), "second")
     assert dict(stored.read().collect()) == {1: 1}
     stored.upsert(pairs(spark, {1: 2}), "second")
@@ -73,6 +93,6 @@ def test_payment_features_after_several_loads_equal_those_of_all_payments(spark,
 
 def test_a_refresh_stopped_between_payments_and_gold_is_mended_by_a_rerun(spark, tiny_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_commit(patch, "gold/commits/0000000001")
+        stop_before_commit(patch, "gold/manifest-1")
         gold_feature_refresh(spark, tiny_dir, str(tmp_path))
     assert_same_rows(gold_feature_refresh(spark, tiny_dir, str(tmp_path)), by_sql("gold_feature_refresh", tiny_dir))
