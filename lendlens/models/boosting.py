@@ -13,23 +13,30 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lendlens.columns import FIT, TARGET, VALIDATION, VALUES
+from lendlens.models.binned_rows import BinnedRows
+from lendlens.models.bins import MAX_BINS
 from lendlens.models.fitted import BoostedModel, share_trees
-from lendlens.models.histograms import BinnedRows, Question
+from lendlens.models.histograms import Question, tally
 from lendlens.models.training_set import TrainingSet
-from lendlens.models.trees import Node, Tree, as_lists, feature_matrix, routing_grid, summed_leaves
+from lendlens.models.trees import Node, Tree, as_lists, feature_matrix, routing_grid
 from lendlens.operators.ranking_quality import MODEL, ranking_metrics
 from lendlens.operators.reshape import long_values
 from lendlens.operators.sampling import ClassSizes, balanced_weights, ratio_weights
 from lendlens.policy import SEED
+from lendlens.sources.storage import checkpointed
 
 MIN_GAIN = 1e-6
+# Every task on a partition has to route the unfinished trees for itself, so more than a few don't pay.
+_MAX_TEAMS = 3
 
 
 @dataclass(frozen=True)
@@ -45,6 +52,7 @@ class BoostingSettings:
     min_leaf_rows: int = 0
     row_share: float = 0.8
     feature_share: float = 0.8
+    max_bins: int = MAX_BINS
     l1: float = 0.0
     l2: float = 1.0
     class_weights: Callable[[ClassSizes], tuple[float, float]] = ratio_weights
@@ -87,6 +95,54 @@ def _holds(sums: np.ndarray, leaves: int, settings: BoostingSettings) -> np.ndar
     return heavy & (sums[2] >= leaves * settings.min_leaf_rows) if settings.min_leaf_rows else heavy
 
 
+class _Split(NamedTuple):
+    """A node's best test, and the sums of the rows that go left and right."""
+
+    test: Node
+    sides: tuple[np.ndarray, np.ndarray]
+
+
+def _best_splits(question: Question, histograms: np.ndarray, settings: BoostingSettings) -> list[_Split | None]:
+    """Each open node's best split, with missing values on either side; None where no split gains anything."""
+    widths = question.widths
+    starts, owner = np.cumsum(widths) - widths, np.repeat(np.arange(len(widths)), widths)
+    # Nothing lies beyond a feature's last bin, so there is no threshold after it.
+    has_threshold = np.append(np.diff(owner) == 0, False)
+
+    def best_split(histogram: np.ndarray) -> _Split | None:
+        whole, missing = histogram[:, : widths[0]].sum(axis=1, keepdims=True), histogram.take(starts, axis=1)
+        has_missing = missing.any(axis=0)
+        # An empty bin offers the same split as the one before it, and every feature's bins add up to the whole.
+        cells = np.flatnonzero(histogram.any(axis=0))
+        features = owner.take(cells)
+        with_missing = histogram.take(cells, axis=1).cumsum(axis=1) - whole * features
+        twice = np.flatnonzero(has_missing.take(features))
+        left = np.hstack([with_missing, with_missing.take(twice, axis=1) - missing.take(features.take(twice), axis=1)])
+        cells = np.append(cells, cells.take(twice))
+        allowed = np.flatnonzero(
+            has_threshold.take(cells) & _holds(left, 1, settings) & _holds(whole - left, 1, settings)
+        )
+        left = left.take(allowed, axis=1)
+        gains = _worth(left, settings) + _worth(whole - left, settings) - _worth(whole, settings)
+        if not gains.max(initial=0) > MIN_GAIN:
+            return None
+        best = gains.argmax()
+        cell, sides = cells[allowed[best]], (left[:, best], whole[:, 0] - left[:, best])
+        missing_left = allowed[best] < len(features) if has_missing[owner[cell]] else sides[0][1] > sides[1][1]
+        threshold = float(cell - starts[owner[cell]] + 1)
+        return _Split(
+            Node(int(question.features[owner[cell]]), threshold, bool(missing_left), gain=float(gains[best])), sides
+        )
+
+    return [best_split(histogram) for histogram in histograms.swapaxes(0, 1)]
+
+
+def _conclude(
+    questions: Sequence[Question], settings: BoostingSettings, number: int, sums: np.ndarray
+) -> list[_Split | None] | np.ndarray:
+    return _best_splits(questions[number], sums, settings) if questions[number].open_nodes else sums
+
+
 @dataclass
 class _Bud:
     """A node of an unfinished tree: open until a scan has shown its best split, if it has one."""
@@ -111,35 +167,18 @@ class _GrowingTree:
             Tree.of([Node()]), [0], features, widths[features], settings.row_share, row_draw, settings.min_leaf_rows > 0
         )
 
-    def learn(self, histograms: np.ndarray) -> None:
-        """Find the open nodes' best splits, with missing values on either side, and ask anew."""
-        settings, features, widths = self._settings, self.question.features, self.question.widths
-        owner = np.repeat(np.arange(len(widths)), widths)
-        first_bin = (np.cumsum(widths) - widths)[owner]
-        whole = histograms[..., : widths[0]].sum(axis=-1, keepdims=True)
-        missing = histograms.take(first_bin, axis=-1)
-        running = np.cumsum(histograms, axis=-1)
-        present = running - running.take(first_bin, axis=-1)
-        left = np.concatenate([present + missing, present], axis=-1)
-        right = whole - left
-        gains = _worth(left, settings) + _worth(right, settings) - _worth(whole, settings)
-        # Nothing lies beyond a feature's last bin, so there is no threshold after it.
-        has_threshold = np.tile(np.append(np.diff(owner) == 0, False), 2)
-        gains *= has_threshold & _holds(left, 1, settings) & _holds(right, 1, settings)
-
-        for slot, best in enumerate(gains.argmax(axis=-1)):
-            bud = self._buds[self.question.open_nodes[slot]]
+    def learn(self, splits: Sequence[_Split | None]) -> None:
+        """Take in the open nodes' best splits, and ask anew."""
+        settings = self._settings
+        for number, split in zip(self.question.open_nodes, splits, strict=True):
+            bud = self._buds[number]
             bud.is_open = False
-            if gains[slot, best] > MIN_GAIN:
-                missing_left, cell = best < len(owner), best % len(owner)
-                sides = left[:, slot, best], right[:, slot, best]
-                if not missing[:, slot, cell].any():
-                    missing_left = sides[0][1] > sides[1][1]
-                threshold = float(cell - first_bin[cell] + 1)
-                bud.split = Node(features[owner[cell]], threshold, bool(missing_left), gain=gains[slot, best])
+            if split:
                 deeper = bud.depth + 1 < settings.max_depth
+                bud.split = split.test
                 bud.children = [
-                    _Bud(bud.depth + 1, deeper and _holds(side, 2, settings), _step(side, settings)) for side in sides
+                    _Bud(bud.depth + 1, deeper and _holds(side, 2, settings), _step(side, settings))
+                    for side in split.sides
                 ]
         self._choose_splits()
 
@@ -168,12 +207,14 @@ class _GrowingTree:
 
 def grow_trees(training: TrainingSet, settings: BoostingSettings) -> Iterator[Tree]:
     """Yield `max_rounds` trees for the fit rows in order. Classes weigh the same, so log-odds start at 0."""
-    bins, weights = training.bins, settings.class_weights(training.sizes[FIT])
+    bins, weights = training.bins(settings.max_bins), np.array(settings.class_weights(training.sizes[FIT]))
     unstarted = (_GrowingTree(round_no, bins.widths, settings) for round_no in range(settings.max_rounds))
     growing = deque(islice(unstarted, 1))
-    with closing(BinnedRows(training.fit, training.tasks(), bins, weights, settings.seed)) as rows:
+    with closing(BinnedRows(training.blocks(settings.max_bins), _MAX_TEAMS)) as rows:
         while growing:
-            answers = rows.scan([tree.question for tree in growing])
+            questions = [tree.question for tree in growing]
+            steps = partial(tally, questions, weights), partial(_conclude, questions, settings)
+            answers = rows.scan(len(questions), *steps)
             for place, (tree, answer) in enumerate(zip(list(growing), answers, strict=True)):
                 if tree.question.open_nodes:
                     tree.learn(answer)
@@ -185,19 +226,26 @@ def grow_trees(training: TrainingSet, settings: BoostingSettings) -> Iterator[Tr
                 growing.extend(islice(unstarted, 1))
 
 
-def staged_auc(training: TrainingSet, trees: Sequence[Tree], skip: int = 0) -> list[float]:
-    """The exact validation ROC-AUC after each round beyond the first `skip`, all in one query."""
-    shared = share_trees(training.spark, trees)
+class _Validation:
+    """The validation rows with their log-odds so far, to which each measurement adds only the new trees."""
+
+    def __init__(self, training: TrainingSet):
+        self._rows = training.validation.select(TARGET, VALUES, F.array(F.lit(0.0)).alias("log_odds"))
+        self._count = training.count(VALIDATION)
+
+    def auc_after_each(self, trees: Sequence[Tree]) -> list[float]:
+        """The exact ROC-AUC after each of these further trees, all in one query."""
+        shared = share_trees(self._rows.sparkSession, trees)
 
-    @F.arrow_udf("array<double>")
-    def log_odds_by_round(values: pa.Array) -> pa.Array:
-        grid = routing_grid(feature_matrix(values))
-        steps = [summed_leaves(shared.value[:skip], grid), *(tree.predict(grid) for tree in shared.value[skip:])]
-        return as_lists(np.cumsum(steps, axis=0)[1:])
+        @F.arrow_udf("array<double>")
+        def log_odds_by_round(values: pa.Array, start: pa.Array) -> pa.Array:
+            grid = routing_grid(feature_matrix(values))
+            return as_lists(np.cumsum([start.to_numpy(), *(tree.predict(grid) for tree in shared.value)], axis=0)[1:])
 
-    scores = long_values(training.validation, log_odds_by_round(VALUES), TARGET).toDF(TARGET, MODEL, "score")
-    metrics = ranking_metrics(scores, training.count(VALIDATION))
-    return [auc for _, auc in sorted(metrics.select(MODEL, "roc_auc").collect())]
+        by_round = log_odds_by_round(VALUES, F.element_at("log_odds", -1))
+        self._rows = checkpointed(self._rows.withColumn("log_odds", by_round))
+        scores = long_values(self._rows, "log_odds", TARGET).toDF(TARGET, MODEL, "score")
+        return [auc for _, auc in sorted(ranking_metrics(scores, self._count).select(MODEL, "roc_auc").collect())]
 
 
 def train_boosted(training: TrainingSet, settings: BoostingSettings) -> BoostedModel:
@@ -208,10 +256,10 @@ def train_boosted(training: TrainingSet, settings: BoostingSettings) -> BoostedM
     """
     trees: list[Tree] = []
     curve: list[float] = []
-    best = 1
+    best, validation = 1, _Validation(training)
     with closing(grow_trees(training, settings)) as grown:
         while len(trees) < (horizon := min(best + settings.patience, settings.max_rounds)):
             trees += islice(grown, horizon - len(trees))
-            curve += staged_auc(training, trees, skip=len(curve))
+            curve += validation.auc_after_each(trees[len(curve) :])
             best = curve.index(max(curve)) + 1
     return BoostedModel(trees[:best], curve)

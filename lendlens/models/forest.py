@@ -1,91 +1,168 @@
-"""A class-balanced random forest, grown by Spark ML."""
+"""A class-balanced random forest, grown level by level from counts that Spark adds up.
 
-import random
-from dataclasses import dataclass
+Spark ML's forest draws rows by their place in a partition, so it changes with the cluster, and it counts repeated
+draws towards a leaf's size. Here a tree draws its rows by their ids and without repeats.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
 
-from lendlens.columns import CUSTOMER, FIT, TARGET
-from lendlens.functions.text import text_array
+from lendlens.columns import FIT
+from lendlens.errors import TrainingError
+from lendlens.models.binned_rows import BinnedRows, Block
+from lendlens.models.bins import MAX_BINS, MISSING_BIN
 from lendlens.models.fitted import ForestModel
-from lendlens.models.node_table import read_trees
+from lendlens.models.node_table import MAX_NODES
 from lendlens.models.training_set import TrainingSet
-from lendlens.operators.reshape import stacked
-from lendlens.operators.sampling import balanced_weights, class_weight
-from lendlens.policy import FOREST, SEED
-from lendlens.session import in_parallel
-from lendlens.sources import storage
+from lendlens.models.trees import Node, Tree
+from lendlens.operators.sampling import balanced_weights
+from lendlens.policy import SEED
 
-# Trees are independent, so groves of them are grown side by side, each on all rows. A grove's
-# statistics stay in the processor's cache, which makes 300 trees nearly four times as fast.
-TREES_PER_GROVE = 50
-SCANS_PER_CHECKPOINT = 16
+# One scan serves as many trees as have this many counts together, which bounds a task's memory.
+CELLS_PER_SCAN = 1 << 25
+_MIN_GAIN = 1e-9
+_MAX_TEAMS = 4
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`features_per_split` takes Spark ML's strategies, such as 'sqrt' or '0.3'."""
+    """`row_share` is what a bootstrap sees of the rows. By default a split tries the root of the feature count.
+
+    `max_nodes` guards the memory of whoever holds the forest; loading a release has the same setting.
+    """
 
     trees: int = 300
     max_depth: int = 12
     min_leaf_rows: int = 50
-    features_per_split: str = "sqrt"
+    features_per_split: int | None = None
+    row_share: float = 0.632
+    max_bins: int = MAX_BINS
+    max_nodes: int = MAX_NODES
     seed: int = SEED
 
 
+@dataclass(frozen=True)
+class _Sapling:
+    """An unfinished tree, by its number in the forest, and its leaves that may still split."""
+
+    number: int
+    tree: Tree
+    open_nodes: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """Counts for saplings and extends them; it runs in tasks. `width` is the most bins that a feature has."""
+
+    settings: ForestSettings
+    weights: np.ndarray
+    features: int
+    width: int
+
+    @property
+    def tried(self) -> int:
+        """How many features compete for a split."""
+        return min(self.features, self.settings.features_per_split or math.ceil(math.sqrt(self.features)))
+
+    def cells(self, sapling: _Sapling) -> int:
+        """The number of counts that a scan holds for the sapling."""
+        return 2 * len(sapling.open_nodes) * self.tried * self.width
+
+    def _candidates(self, sapling: _Sapling) -> np.ndarray:
+        random = np.random.default_rng([self.settings.seed, sapling.number, sapling.tree.depth + 1])
+        return random.random((len(sapling.open_nodes), self.features)).argsort(axis=1)[:, : self.tried]
+
+    def _cells_of(self, sapling: _Sapling, candidates: np.ndarray, block: Block) -> np.ndarray:
+        draw = np.random.default_rng([self.settings.seed, sapling.number]).integers(2**64, dtype=np.uint64)
+        rows = np.flatnonzero(block.draws(draw | np.uint64(1), self.settings.row_share))
+        tree, bins, size = sapling.tree, block.bins.ravel(), len(block.target)
+        node, first_cells = np.zeros(len(rows), np.intp), tree.feature * size
+        for _ in range(tree.depth):
+            node = tree.right.take(node) - (bins.take(first_cells.take(node) + rows) < tree.threshold.take(node))
+        slots = np.full(len(tree.right), -1)
+        slots[sapling.open_nodes] = np.arange(len(candidates))
+        slots = slots.take(node)
+        rows, slots = rows[slots >= 0], slots[slots >= 0]
+        histograms = (block.target.take(rows) * np.intp(len(candidates)) + slots) * self.tried
+        own_bins = bins.take((candidates.T * size).take(slots, axis=1) + rows)
+        return ((histograms + np.arange(self.tried)[:, None]) * self.width + own_bins).ravel()
+
+    def tally(
+        self, saplings: Sequence[_Sapling], blocks: Iterator[Block], numbers: range
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The drawn rows of the saplings with these numbers, counted by class, open node, candidate and bin."""
+        blocks = list(blocks)
+        for number in numbers:
+            sapling = saplings[number]
+            candidates, counts = self._candidates(sapling), np.zeros(self.cells(sapling), np.int64)
+            for block in blocks:
+                np.add.at(counts, self._cells_of(sapling, candidates, block), 1)
+            yield number, counts
+
+    def _leaves(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight, and the defaulters' share of it, for rows counted by class along the first axis."""
+        cover = self.weights @ counts
+        return cover, np.divide(self.weights[1] * counts[1], cover, out=np.full(cover.shape, 0.5), where=cover > 0)
+
+    def _allowed_splits(self, counts: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells after which a split leaves enough rows on both sides, and those rows by class."""
+        cells = np.flatnonzero(counts.any(axis=0))
+        filled = counts.take(cells, axis=1)
+        histogram, running = cells // self.width, filled.cumsum(axis=1)
+        firsts = np.flatnonzero(np.diff(histogram, prepend=-1))
+        left = running - (running - filled).take(firsts, axis=1).take(histogram, axis=1)
+        right = whole.take(histogram // self.tried, axis=1) - left
+        allowed = np.flatnonzero(np.minimum(left.sum(axis=0), right.sum(axis=0)) >= max(1, self.settings.min_leaf_rows))
+        return cells.take(allowed), left.take(allowed, axis=1), right.take(allowed, axis=1)
+
+    def extend(self, saplings: Sequence[_Sapling], number: int, counts: np.ndarray) -> _Sapling:
+        """The sapling with each open node split where that lowers its weighted Gini impurity most."""
+        sapling, settings = saplings[number], self.settings
+        whole = counts.reshape(2, len(sapling.open_nodes), -1)[..., : self.width].sum(axis=-1)
+        cells, left, right = self._allowed_splits(counts.reshape(2, -1), whole)
+        (left_cover, left_value), (right_cover, right_value) = self._leaves(left), self._leaves(right)
+        gains = np.zeros((len(sapling.open_nodes), self.tried * self.width))
+        gains.put(cells, left_cover * right_cover / (left_cover + right_cover) * (left_value - right_value) ** 2)
+        slots = np.flatnonzero(gains.max(axis=1) > _MIN_GAIN)
+        best = gains.argmax(axis=1)[slots]
+        winners = np.searchsorted(cells, slots * gains.shape[1] + best)
+        children = np.stack([left[:, winners], right[:, winners]], axis=-1).reshape(2, -1)
+
+        tree = sapling.tree
+        if not tree.depth:
+            cover, value = self._leaves(whole)
+            tree = replace(tree, cover=np.maximum(cover, self.weights.min()), value=value)
+        features = self._candidates(sapling)[slots, best // self.width]
+        grown = tree.with_splits(
+            sapling.open_nodes[slots], features, best % self.width + 1, gains[slots, best], *self._leaves(children)
+        )
+        splittable = (children.sum(axis=0) >= 2 * settings.min_leaf_rows) & children.all(axis=0)
+        splittable &= grown.depth < settings.max_depth
+        return _Sapling(sapling.number, grown, len(tree.right) + np.flatnonzero(splittable))
+
+
+def _filled(block: Block, fill_bins: np.ndarray) -> Block:
+    return replace(block, bins=np.where(block.bins == MISSING_BIN, fill_bins, block.bins))
+
+
 def train_forest(training: TrainingSet, settings: ForestSettings) -> ForestModel:
-    """Grow the forest on the fit rows' filled values."""
-    first_trees = range(0, settings.trees, TREES_PER_GROVE)
-    # Two tasks per core over all groves keep the cores busy while a grove waits for its next level.
-    vectors = _vectors(training, training.tasks(per_core=2 / len(first_trees)))
-    groves = in_parallel(training.spark, [partial(_grove, vectors, settings, first) for first in first_trees])
-    features = training.preparation.features
-    is_inner = F.col("leftChild") >= 0
-    nodes = stacked(groves).select(
-        F.col("id").alias("node_id"),
-        F.lit(FOREST).alias("model"),
-        "tree_no",
-        F.get(text_array(features), "split.featureIndex").alias("feature"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.when(is_inner, F.col("leftChild")).alias("left_id"),
-        F.when(is_inner, F.col("rightChild")).alias("right_id"),
-        F.lit(False).alias("missing_left"),
-        F.get("impurityStats", 0).alias("cover"),
-        F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("leaf_value"),
-    )
-    return ForestModel([tree.with_inclusive_thresholds() for tree in read_trees(nodes, features, [FOREST])[FOREST]])
-
-
-def _vectors(training: TrainingSet, tasks: int) -> DataFrame:
-    """Target, `weight` and `features`. Spark ML draws rows by their place, so they are laid out by id."""
-    weight = class_weight(balanced_weights(training.sizes[FIT])).alias("weight")
-    features = array_to_vector(training.preparation.filled()).alias("features")
-    arranged = training.fit.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)
-    return storage.checkpointed(arranged.select(TARGET, weight, features))
-
-
-def _grove(vectors: DataFrame, settings: ForestSettings, first_tree: int) -> DataFrame:
-    """Grow the grove that starts with that tree, and return its nodes as Spark ML stores them.
-
-    Regressing on the 0/1 target picks the same splits as Gini impurity. Spark's classifier would
-    merge sibling leaves that favour the same class, and so blur their probabilities.
-    """
-    grove = RandomForestRegressor(
-        labelCol=TARGET,
-        weightCol="weight",
-        numTrees=min(TREES_PER_GROVE, settings.trees - first_tree),
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=settings.features_per_split,
-        cacheNodeIds=True,
-        checkpointInterval=SCANS_PER_CHECKPOINT,
-        seed=random.Random(f"{settings.seed}:{first_tree}").getrandbits(31),
-    ).fit(vectors)
-    folder = storage.work_folder(vectors.sparkSession, "grove")
-    grove.save(folder)
-    nodes = vectors.sparkSession.read.parquet(storage.join(folder, "data"))
-    return nodes.select((F.col("treeID") + first_tree).alias("tree_no"), "nodeData.*")
+    """Grow the forest on the fit rows' filled values. It is the same for any layout of the rows and any cluster."""
+    most_leaves = min(2**settings.max_depth, training.count(FIT) // max(1, settings.min_leaf_rows))
+    if 2 * most_leaves * settings.trees > settings.max_nodes:
+        raise TrainingError(f"These settings allow a forest of more than max_nodes, which is {settings.max_nodes:,}.")
+    bins, weights = training.bins(settings.max_bins), np.array(balanced_weights(training.sizes[FIT]))
+    grower = _Grower(settings, weights, len(bins.starts), int(bins.widths.max()))
+    fill = partial(_filled, fill_bins=bins.assign(np.array(training.preparation.fills)[:, None]))
+
+    saplings = [_Sapling(number, Tree.of([Node()]), np.array([0])) for number in range(settings.trees)]
+    with closing(BinnedRows(training.blocks(settings.max_bins).map(fill), _MAX_TEAMS)) as rows:
+        while growing := [sapling for sapling in saplings if len(sapling.open_nodes)]:
+            served = growing[: max(1, np.searchsorted(np.cumsum(list(map(grower.cells, growing))), CELLS_PER_SCAN))]
+            for sapling in rows.scan(len(served), partial(grower.tally, served), partial(grower.extend, served)):
+                saplings[sapling.number] = sapling
+    return ForestModel([bins.unbinned(sapling.tree) for sapling in saplings])

@@ -1,73 +1,16 @@
-"""The data side of boosting: binned training rows cached across the cluster, and sums over them.
-
-Rows never leave their partition. A scan sends the unfinished trees to the tasks and adds up what
-they report per node, feature and bin, so its result has the same small size for any number of rows.
-This is the one place that uses an RDD: hundreds of scans re-read the same NumPy blocks, and
-planning a DataFrame for each would double the cost of a short one.
-"""
+"""What boosting adds up over a task's rows: gradients and curvatures per node, feature and bin."""
 
 import math
-import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
-from functools import partial
-from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lendlens.columns import TARGET, VALUES
-from lendlens.models.trees import Tree, feature_matrix
-from lendlens.operators.quantiles import Quantiles
-from lendlens.operators.sampling import lot
-from lendlens.session import ship_package
-from lendlens.sources import storage
-
-BIN_SHARES = tuple(Fraction(part, 32) for part in range(32))
-BATCHES_PER_BLOCK = 3
-# No task, and not the caller either, adds up more partial results than this.
-MERGE_FAN_IN = 32
-TREES_PER_REFRESH = 8
-REFRESHES_PER_CHECKPOINT = 12
-
-# Bin 0 of every feature holds its missing values.
-MISSING_BIN = 0
-# Multiples of this add up without rounding, so trees don't depend on how rows are partitioned.
-_GRAIN = 2.0**-20
-
-
-@dataclass(frozen=True)
-class Bins:
-    """Per feature, the ascending values at which a new bin starts."""
-
-    starts: Sequence[np.ndarray]
 
-    @classmethod
-    def of(cls, quantiles: Mapping[int, Quantiles], features: int) -> "Bins":
-        """End bins at the exact `BIN_SHARES` quantiles, which unlike sketched ones never vary by run."""
-        ends = ({quantiles[position].covering(share) for share in BIN_SHARES} for position in range(features))
-        return cls([np.nextafter([-np.inf, *sorted(values - {None})], np.inf) for values in ends])
+from lendlens.models.binned_rows import Block
+from lendlens.models.trees import Tree
 
-    @property
-    def widths(self) -> np.ndarray:
-        """The number of bins per feature, the missing bin included."""
-        return np.array([len(starts) + 1 for starts in self.starts])
-
-    def assign(self, matrix: np.ndarray) -> np.ndarray:
-        """The bins of a (feature, row) matrix."""
-        bins = [np.searchsorted(starts[1:], row, "right") + 1 for starts, row in zip(self.starts, matrix, strict=True)]
-        return np.where(np.isnan(matrix), MISSING_BIN, bins).astype(np.uint8)
-
-    def unbinned(self, tree: Tree) -> Tree:
-        """The same tree with thresholds on values instead of bins."""
-        threshold = tree.threshold.copy()
-        for node in tree.inner:
-            threshold[node] = self.starts[tree.feature[node]][int(threshold[node]) - 1]
-        return replace(tree, threshold=threshold)
+# Multiples of this add up without rounding, so trees don't depend on how rows are partitioned.
+_GRAIN = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -82,61 +25,25 @@ class Question:
     row_draw: np.uint64
     count_rows: bool
 
-    def draws(self, lots: np.ndarray) -> np.ndarray:
-        """Which rows the tree learns from. Its odd `row_draw` reshuffles the lots within 64 bits."""
-        return lots * self.row_draw <= np.uint64(int(self.row_share * 2**64) - 1)
 
+def _grained(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRAIN) * _GRAIN
+
+
+def _derivatives(block: Block, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the weighted log loss for the rows with these numbers."""
+    target, probability = block.target.take(rows), 1 / (1 + np.exp(-block.margin.take(rows)))
+    weight = weights.take(target)
+    return _grained(weight * (probability - target)), _grained(weight * probability * (1 - probability))
 
-@dataclass(frozen=True)
-class _Block:
-    """Some thousand rows: their lots for sampling, targets, (feature, row) bins and log-odds so far."""
-
-    lots: np.ndarray
-    target: np.ndarray
-    bins: np.ndarray
-    margin: np.ndarray
-
-    def route(self, tree: Tree) -> np.ndarray:
-        """The leaf that each row reaches. On bytes and small trees, going node by node beats `Tree.route`."""
-        node = np.zeros(len(self.target), np.min_scalar_type(len(tree.right)))
-        for number in tree.inner.tolist():
-            bins, is_here = self.bins[tree.feature[number]], node == number
-            goes_right = bins >= int(tree.threshold[number])
-            if not tree.missing_left[number]:
-                goes_right |= bins == MISSING_BIN
-            node += is_here * node.dtype.type(tree.right[number] - 1 - number) + (is_here & goes_right)
-        return node.astype(np.intp)
-
-    def advanced(self, trees: Sequence[Tree]) -> "_Block":
-        """The block with these trees added to its log-odds."""
-        return replace(self, margin=sum((tree.value.take(self.route(tree)) for tree in trees), self.margin))
-
-    def derivatives(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gradient and curvature of the weighted log loss for the rows with these numbers."""
-        target, probability = self.target.take(rows), 1 / (1 + np.exp(-self.margin.take(rows)))
-        weight = weights.take(target)
-        return _grained(weight * (probability - target)), _grained(weight * probability * (1 - probability))
-
-
-def _pack(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.RecordBatch]:
-    while group := list(islice(batches, BATCHES_PER_BLOCK)):
-        lots, target, values = (column.combine_chunks() for column in pa.Table.from_batches(group).columns)
-        block = _Block(
-            lots.to_numpy().view(np.uint64),
-            target.to_numpy().astype(np.uint8),
-            bins.assign(feature_matrix(values)),
-            np.zeros(len(lots)),
-        )
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def _histograms(block: _Block, weights: np.ndarray, question: Question, node: np.ndarray) -> np.ndarray:
+
+def _histograms(block: Block, weights: np.ndarray, question: Question, node: np.ndarray) -> np.ndarray:
     """The drawn rows' sums per open node and bin, with the bins of all the tree's features side by side."""
     slots, ends = len(question.open_nodes), np.cumsum(question.widths)
     first_cells = np.full(len(question.tree.right), -1)
     first_cells[question.open_nodes] = np.arange(slots) * ends[-1]
-    rows = np.flatnonzero(question.draws(block.lots) & (first_cells.take(node) >= 0))
-    gradient, curvature = block.derivatives(rows, weights)
+    rows = np.flatnonzero(block.draws(question.row_draw, question.row_share) & (first_cells.take(node) >= 0))
+    gradient, curvature = _derivatives(block, rows, weights)
 
     # One complex number carries all three figures through a single scatter: each row adds a unit that
     # exceeds all curvature together, so whole units count the rows.
@@ -152,81 +59,27 @@ def _histograms(block: _Block, weights: np.ndarray, question: Question, node: np
     return np.stack(unpacked if question.count_rows else unpacked[:2]).reshape(-1, slots, ends[-1])
 
 
-def _leaf_totals(block: _Block, weights: np.ndarray, question: Question, node: np.ndarray) -> np.ndarray:
+def _leaf_totals(block: Block, weights: np.ndarray, question: Question, node: np.ndarray) -> np.ndarray:
     """Per node, the drawn rows' gradient and curvature, and the weight of all rows."""
-    rows, nodes = np.flatnonzero(question.draws(block.lots)), len(question.tree.right)
-    derivatives = [np.bincount(node.take(rows), figure, nodes) for figure in block.derivatives(rows, weights)]
+    rows, nodes = np.flatnonzero(block.draws(question.row_draw, question.row_share)), len(question.tree.right)
+    derivatives = [np.bincount(node.take(rows), figure, nodes) for figure in _derivatives(block, rows, weights)]
     return np.stack([*derivatives, np.bincount(node, _grained(weights).take(block.target), nodes)])
 
 
-def _answer(
-    block: _Block, weights: np.ndarray, new_trees: Sequence[Tree], questions: Sequence[Question]
-) -> list[np.ndarray]:
-    """One block's share of the answers. Each tree sees the earlier unfinished ones as they stand."""
-    block, answers = block.advanced(new_trees), []
-    for question in questions:
-        node = block.route(question.tree)
-        answers.append((_histograms if question.open_nodes else _leaf_totals)(block, weights, question, node))
-        block = replace(block, margin=block.margin + question.tree.value.take(node))
-    return answers
+def tally(
+    questions: Sequence[Question], weights: np.ndarray, blocks: Iterator[Block], numbers: range
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The blocks' sums for the questions with these numbers. Each tree sees the earlier ones as they stand.
 
-
-def _grained(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _GRAIN) * _GRAIN
-
-
-def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [first + second for first, second in zip(left, right, strict=True)]
-
-
-class BinnedRows:
-    """Encoded training rows at one byte per feature, with their log-odds under the trees so far.
-
-    Cached log-odds are brought up to date every few trees and checkpointed now and then, so a
-    lost executor's blocks are rebuilt in a bounded number of steps.
+    Histograms are indexed (figure, open node, bin) and hold gradient, curvature and, if asked for, rows. Leaf
+    totals are indexed (figure, node) and hold gradient, curvature and weight.
     """
-
-    def __init__(self, encoded: DataFrame, tasks: int, bins: Bins, weights: tuple[float, float], seed: int):
-        spark = encoded.sparkSession
-        ship_package(spark)
-        storage.ensure_checkpoint_folder(spark)
-        rows = encoded.select(lot("boosting", seed).alias("lot"), TARGET, VALUES).repartition(tasks, F.col("lot"))
-        packed = rows.mapInArrow(partial(_pack, bins=bins), "block binary")
-        self._cached = [packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)]
-        self._merge_depth = max(1, math.ceil(math.log(tasks, MERGE_FAN_IN)))
-        self._weights = np.array(weights)
-        self._new_trees: list[Tree] = []
-        self._refreshes = 0
-
-    def add_tree(self, tree: Tree) -> None:
-        """Let a finished tree count in all later scans."""
-        self._new_trees.append(tree)
-
-    def scan(self, questions: Sequence[Question]) -> list[np.ndarray]:
-        """Answer all questions in one Spark job.
-
-        Histograms are indexed (figure, open node, bin) and hold gradient, curvature and, if asked
-        for, rows. Leaf totals are indexed (figure, node) and hold gradient, curvature and weight.
-        """
-        if len(self._new_trees) >= TREES_PER_REFRESH:
-            self._refresh()
-        answer = partial(_answer, weights=self._weights, new_trees=self._new_trees, questions=questions)
-        answers = self._cached[-1].map(answer).treeReduce(_add, self._merge_depth)
-        self._release(keep=1)
-        return answers
-
-    def close(self) -> None:
-        """Free the cache."""
-        self._release(keep=0)
-
-    def _refresh(self) -> None:
-        blocks = self._cached[-1].map(partial(_Block.advanced, trees=self._new_trees))
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-        self._new_trees = []
-        self._refreshes += 1
-        if self._refreshes % REFRESHES_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
-
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+    totals: dict[int, np.ndarray] = {}
+    for block in blocks:
+        for number, question in enumerate(questions[: max(numbers, default=-1) + 1]):
+            node = block.route(question.tree)
+            if number in numbers:
+                sums = (_histograms if question.open_nodes else _leaf_totals)(block, weights, question, node)
+                totals[number] = totals[number] + sums if number in totals else sums
+            block = replace(block, margin=block.margin + question.tree.value.take(node))
+    return iter(totals.items())

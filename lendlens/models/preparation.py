@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -39,9 +38,9 @@ def feature_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in _NOT_FEATURES]
 
 
-def feature_quantiles(encoded: DataFrame, shares: Sequence[Fraction] = (MEDIAN,)) -> Mapping[int, Quantiles]:
-    """Exact quantiles of encoded rows, by feature position."""
-    return exact_quantiles(long_values(encoded, VALUES), POSITION, "value", shares)
+def feature_quantiles(encoded: DataFrame) -> Mapping[int, Quantiles]:
+    """The exact medians of encoded rows, by feature position."""
+    return exact_quantiles(long_values(encoded, VALUES), POSITION, "value", [MEDIAN])
 
 
 def feature_moments(encoded: DataFrame) -> Mapping[int, Moments]:
@@ -80,20 +79,18 @@ class Preparation:
         medians = (quantiles[position].interpolated(MEDIAN) for position in range(len(self.features)))
         return replace(self, fills=tuple(median or 0.0 for median in medians))
 
-    def learn_figures(
-        self, encoded: DataFrame, shares: Sequence[Fraction] = ()
-    ) -> tuple["Preparation", Mapping[int, Quantiles]]:
-        """Learn medians and scaling from stored, encoded rows; the same scans give further quantiles.
+    def learn_figures(self, encoded: DataFrame) -> "Preparation":
+        """Learn medians and scaling from stored, encoded rows.
 
         Features are centred and scaled by their filled values' mean and population deviation, or by 1
         if constant. Both follow from the present values' moments, so they need not wait for the medians.
         """
-        scans = [partial(feature_quantiles, encoded, [MEDIAN, *shares]), partial(feature_moments, encoded)]
+        scans = [partial(feature_quantiles, encoded), partial(feature_moments, encoded)]
         quantiles, moments = in_parallel(encoded.sparkSession, scans)
         learnt = self.with_medians(quantiles)
         filled = [moments.get(place, Moments(0.0, 0.0, 0.0)).filled(fill) for place, fill in enumerate(learnt.fills)]
         means, spreads = tuple(own.mean for own in filled), tuple(math.sqrt(own.variance) or 1.0 for own in filled)
-        return replace(learnt, means=means, spreads=spreads), quantiles
+        return replace(learnt, means=means, spreads=spreads)
 
     def centres(self, encoded: DataFrame) -> list[float]:
         """The mean standardised value of each feature in a population; 0 if it is empty."""

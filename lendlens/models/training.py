@@ -1,6 +1,8 @@
 """Train several models side by side on one division of the applicants, and compare them."""
 
+import json
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 from types import MappingProxyType
 
@@ -30,6 +32,11 @@ DEFAULT_MODELS: ModelSettings = MappingProxyType(
 _TRAINERS = {LogisticSettings: train_logistic, ForestSettings: train_forest, BoostingSettings: train_boosted}
 
 
+def as_json(settings: Settings) -> str:
+    """The settings as text."""
+    return json.dumps(asdict(settings), default=lambda function: function.__name__)
+
+
 def train_release(training: TrainingSet, models: ModelSettings = DEFAULT_MODELS) -> Release:
     """Train one model per entry; the type of its settings decides the family."""
     trainings = [partial(_TRAINERS[type(settings)], training, settings) for settings in models.values()]
@@ -49,13 +56,12 @@ def cross_validate(gold: DataFrame, settings: BoostingSettings = DEPTHWISE_SETTI
 
     There is no early stopping, which would let a fold's targets shape its own model, so this
     measures a longer-trained model than the released one. Codes and bins, which use no targets,
-    are learnt once for all folds.
+    are learnt and applied once for all folds.
     """
     dealt = TrainingSet.of(stratified_folds(gold, folds, settings.seed).withColumn(SUBSET, F.lit(FIT)), keep=[FOLD])
 
     def measure(fold: int) -> tuple:
-        subset = F.when(F.col(FOLD) == fold, VALIDATION).otherwise(FIT)
-        training, auc = dealt.redivided(dealt.rows.withColumn(SUBSET, subset)), None
+        training, auc = dealt.holding_out(fold), None
         if training.has_both_classes(VALIDATION):
             release = Release(training.preparation, {DEPTHWISE: BoostedModel(list(grow_trees(training, settings)))})
             auc = validation_metrics(training, release).first().roc_auc

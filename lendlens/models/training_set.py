@@ -1,26 +1,23 @@
 """Labelled applicants divided, encoded and stored once, for all models trained on them."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.columns import CUSTOMER, FIT, SUBSET, TARGET, VALIDATION
+from lendlens.columns import CUSTOMER, FIT, FOLD, SUBSET, TARGET, VALIDATION
 from lendlens.errors import TrainingError
-from lendlens.models.histograms import BIN_SHARES, Bins
+from lendlens.models.binned_rows import Block, once_each, packed_blocks
+from lendlens.models.bins import Bins
 from lendlens.models.preparation import Preparation
 from lendlens.operators.sampling import CLASSES, ClassSizes, stratified_split
 from lendlens.policy import SEED
 from lendlens.session import in_parallel
 from lendlens.sources.storage import checkpointed
 
-# Below this, starting a task costs more than scanning its rows.
-MIN_ROWS_PER_TASK = 7_500
-MAX_ROWS_PER_TASK = 4_000_000
-
 
 def _subset_sizes(rows: DataFrame) -> dict[str, ClassSizes]:
     sizes = {subset: dict.fromkeys(CLASSES, 0) for subset in (FIT, VALIDATION)}
@@ -29,14 +26,23 @@ def _subset_sizes(rows: DataFrame) -> dict[str, ClassSizes]:
     return sizes
 
 
+def _block_source(fit: DataFrame, sizes: ClassSizes, bins: Callable[[int], Bins]) -> Callable[[int], RDD[Block]]:
+    return once_each(lambda max_bins: packed_blocks(fit, sum(sizes.values()), bins(max_bins)))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded rows with id, target and subset, and what was learnt from the fit rows' features."""
+    """Encoded rows with id, target and subset, and what was learnt from the fit rows' features.
+
+    `bins` and the binned fit rows, `blocks`, take the most bins per feature. They are worked out when a tree
+    learner first asks, and shared by all that follow.
+    """
 
     rows: DataFrame
     sizes: dict[str, ClassSizes]
     preparation: Preparation
-    bins: Bins
+    bins: Callable[[int], Bins]
+    blocks: Callable[[int], RDD[Block]]
 
     @classmethod
     def split(
@@ -53,13 +59,22 @@ class TrainingSet:
         is_fit = F.col(SUBSET) == FIT
         coded = Preparation.learn_codes(divided.where(is_fit), features)
         rows = checkpointed(coded.encode(divided, CUSTOMER, TARGET, *keep, SUBSET))
-        scans = [partial(coded.learn_figures, rows.where(is_fit), BIN_SHARES), partial(_subset_sizes, rows)]
-        (preparation, quantiles), sizes = in_parallel(rows.sparkSession, scans)
-        return cls(rows, sizes, preparation, Bins.of(quantiles, len(coded.features)))
+        fit = rows.where(is_fit)
+        scans = [partial(coded.learn_figures, fit), partial(_subset_sizes, rows)]
+        preparation, sizes = in_parallel(rows.sparkSession, scans)
+        bins = once_each(partial(Bins.learn, fit, len(coded.features)))
+        return cls(rows, sizes, preparation, bins, _block_source(fit, sizes[FIT], bins))
 
     def redivided(self, rows: DataFrame) -> "TrainingSet":
-        """Some of these encoded rows under another `subset`, with the same preparation."""
-        return replace(self, rows=rows, sizes=_subset_sizes(rows))
+        """Some of these encoded rows under another `subset`, with the same preparation and bins."""
+        divided = replace(self, rows=rows, sizes=_subset_sizes(rows))
+        return replace(divided, blocks=_block_source(divided.fit, divided.sizes[FIT], self.bins))
+
+    def holding_out(self, fold: int) -> "TrainingSet":
+        """The fit rows with one `fold` as validation. All folds mask the same binned rows."""
+        divided = self.redivided(self.fit.withColumn(SUBSET, F.when(F.col(FOLD) == fold, VALIDATION).otherwise(FIT)))
+        mask = partial(Block.without_fold, fold=fold)
+        return replace(divided, blocks=lambda max_bins: self.blocks(max_bins).map(mask))
 
     @property
     def spark(self) -> SparkSession:
@@ -80,11 +95,6 @@ class TrainingSet:
         """The number of rows in the subset."""
         return sum(self.sizes[subset].values())
 
-    def tasks(self, per_core: float = 1.0) -> int:
-        """How many partitions suit many scans of the fit rows: that many per core, unless they get tiny or huge."""
-        cores, count = int(self.spark.sparkContext.defaultParallelism * per_core), self.count(FIT)
-        return max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
-
     def has_both_classes(self, *subsets: str) -> bool:
         """Whether each of the subsets holds a repayer and a defaulter."""
         return all(size for subset in subsets for size in self.sizes[subset].values())

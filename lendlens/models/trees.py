@@ -1,7 +1,7 @@
 """Decision trees as flat arrays, applied to a whole Arrow batch of applicants at once."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -52,11 +52,30 @@ class Tree:
         """The numbers of the nodes that test a feature."""
         return np.flatnonzero(self.right != np.arange(len(self.right)))
 
-    def with_inclusive_thresholds(self) -> "Tree":
-        """The tree in which a value equal to one of these thresholds goes left as well."""
-        threshold = self.threshold.copy()
-        threshold[self.inner] = np.nextafter(threshold[self.inner], np.inf)
-        return replace(self, threshold=threshold)
+    def with_splits(
+        self,
+        leaves: np.ndarray,
+        features: np.ndarray,
+        thresholds: np.ndarray,
+        gains: np.ndarray,
+        covers: np.ndarray,
+        values: np.ndarray,
+    ) -> "Tree":
+        """The tree with some of its deepest leaves split. Covers and values are the children's, two per split."""
+        children = len(self.right) + np.arange(2 * len(leaves))
+        grown = Tree(
+            feature=np.append(self.feature, np.zeros_like(children)),
+            threshold=np.append(self.threshold, np.full(len(children), -np.inf)),
+            missing_left=np.append(self.missing_left, np.zeros(len(children), bool)),
+            right=np.append(self.right, children),
+            cover=np.append(self.cover, covers),
+            value=np.append(self.value, values),
+            gain=np.append(self.gain, np.zeros(len(children))),
+            depth=self.depth + bool(len(leaves)),
+        )
+        grown.feature[leaves], grown.threshold[leaves], grown.gain[leaves] = features, thresholds, gains
+        grown.right[leaves], grown.value[leaves] = children[1::2], 0.0
+        return grown
 
     def route(self, grid: np.ndarray) -> np.ndarray:
         """The leaf that each row of a `routing_grid` reaches."""

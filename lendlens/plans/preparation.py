@@ -99,7 +99,7 @@ def standardized_features(spark: SparkSession, data_dir: str, output: str | None
     gold = inputs.stored_gold(spark, data_dir, SPLITS)
     coded = Preparation.learn_codes(_train(gold))
     encoded = checkpointed(coded.encode(gold, *APPLICANT_KEY))
-    preparation, _ = coded.learn_figures(_train(encoded))
+    preparation = coded.learn_figures(_train(encoded))
     save_release(spark, Release(preparation), output or work_folder(spark, "preparation"))
     return packed(preparation.as_columns(encoded, preparation.scaled_terms()))
 

@@ -82,7 +82,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = inputs.stored_gold(spark, data_dir)
     coded = Preparation.learn_codes(gold)
     encoded = checkpointed(coded.encode(gold, TARGET))
-    preparation, _ = coded.learn_figures(encoded)
+    preparation = coded.learn_figures(encoded)
     labelled = encoded.where(is_labelled())
     model = fit_logistic(labelled, class_sizes(labelled), preparation, LogisticSettings())
     coefficients = importance.coefficient_table(spark, preparation.features, model)

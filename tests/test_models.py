@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.errors import TrainingError
-from lendlens.models import forest, histograms, training_set
+from lendlens.models import binned_rows, forest
 from lendlens.models.boosting import DEPTHWISE_SETTINGS, LEAFWISE_SETTINGS, grow_trees, train_boosted
 from lendlens.models.forest import ForestSettings, train_forest
 from lendlens.models.importance import gain_shares, split_counts
@@ -76,8 +76,7 @@ def test_logistic_coefficients_make_the_gradient_vanish(training, loss_weight):
     assert model.coefficients[preparation.features.index("constant")] == 0
 
 
-def test_groves_add_up_to_one_forest_of_different_balanced_trees(training, monkeypatch):
-    monkeypatch.setattr(forest, "TREES_PER_GROVE", 3)
+def test_a_forest_consists_of_different_balanced_trees(training):
     model = train_forest(training, ForestSettings(trees=7, max_depth=5))
     values, target = as_arrays(training.fit)
     votes = np.array([tree.predict(routing_grid(values.T)) for tree in model.on_unfilled(training.preparation)])
@@ -86,13 +85,102 @@ def test_groves_add_up_to_one_forest_of_different_balanced_trees(training, monke
     assert (votes[:, target == 0].mean() + votes[:, target == 1].mean()) / 2 == pytest.approx(0.5, abs=0.02)
 
 
+def test_every_leaf_of_the_forest_holds_enough_fit_rows(training):
+    grid = routing_grid(as_arrays(training.fit)[0].T)
+    for tree in train_forest(training, ForestSettings(trees=20)).on_unfilled(training.preparation):
+        leaves, rows_per_leaf = np.unique(tree.route(grid), return_counts=True)
+        assert len(leaves) == len(tree.inner) + 1
+        assert rows_per_leaf.min() >= 50
+
+
+def test_a_tree_on_all_rows_and_features_equals_a_greedy_one_in_memory(training):
+    values, target = as_arrays(training.fit)
+    values, weight = np.where(np.isnan(values), training.preparation.fills, values), 1 / np.bincount(target)[target]
+
+    def impurity(rows):
+        return (weight * target)[rows].sum() * (weight * (1 - target))[rows].sum() / weight[rows].sum()
+
+    def predictions(rows, depth):
+        sides = [rows & (column < start) for column, own in zip(values.T, training.bins(40).starts) for start in own]
+        allowed = [left for left in sides if depth and min(left.sum(), (rows & ~left).sum()) >= 50]
+        left = min(allowed, key=lambda side: impurity(side) + impurity(rows & ~side), default=None)
+        if left is None:
+            return rows * np.average(target[rows], weights=weight[rows])
+        return predictions(left, depth - 1) + predictions(rows & ~left, depth - 1)
+
+    model = train_forest(training, ForestSettings(1, 3, features_per_split=99, row_share=1.0, max_bins=40))
+    assert log_odds(model.trees, values) == pytest.approx(predictions(np.ones(len(target), bool), 3))
+
+
+def test_the_forest_is_the_same_for_any_partitions_cores_and_scans(training, monkeypatch):
+    values, _ = as_arrays(training.rows)
+    expected = log_odds(train_forest(training, QUICK_MODELS["rf"]).trees, values)
+    monkeypatch.setattr(binned_rows, "MAX_ROWS_PER_TASK", 900)
+    monkeypatch.setattr(forest, "_MAX_TEAMS", 1)
+    monkeypatch.setattr(forest, "CELLS_PER_SCAN", 50_000)
+    relaid = training.redivided(training.rows.repartition(5))
+    assert np.array_equal(log_odds(train_forest(relaid, QUICK_MODELS["rf"]).trees, values), expected)
+
+
+def test_a_forest_that_may_outgrow_its_limit_is_refused_before_training(training):
+    with pytest.raises(TrainingError, match="max_nodes"):
+        train_forest(training, ForestSettings(max_nodes=1000))
+
+
+@pytest.mark.parametrize(("labels", "max_bins"), [(200, 255), (300, 400)])
+def test_a_rare_risky_label_is_split_from_its_alphabetical_neighbours(spark, labels, max_bins):
+    """Label 100 has 1% of the rows, and most others far less."""
+    random = np.random.default_rng(0)
+    employer = np.concatenate([np.arange(labels), np.repeat([99, 100, 101], 79), np.zeros(7763 - labels, int)])
+    target = random.random(8000) < np.where(employer == 100, 0.9, 0.05)
+    columns = {
+        "sk_id_curr": np.arange(8000), "target": target.astype("int32"), "employer": [f"{n:03d}" for n in employer]
+    }
+    rare = TrainingSet.split(frame(spark, columns))
+    assert rare.bins(max_bins).widths.tolist() == [rare.preparation.codes.sizes["employer"] + 1]
+
+    models = {"rf": ForestSettings(trees=10), "xgb": DEPTHWISE_SETTINGS, "lgb": LEAFWISE_SETTINGS}
+    models |= {name: replace(models[name], max_rounds=10, learning_rate=0.3) for name in ("xgb", "lgb")}
+    trained = train_release(
+        rare, {name: replace(own, max_bins=max_bins, min_leaf_rows=20) for name, own in models.items()}
+    )
+    code = rare.preparation.codes.vocabularies["employer"].index("100")
+    for model in trained.models.values():
+        assert {code - 1, code} <= {int(threshold) for tree in model.trees for threshold in tree.threshold[tree.inner]}
+    asked = frame(spark, {"sk_id_curr": [0, 1, 2], "employer": ["099", "100", "101"]})
+    before, risky, after = np.array(sorted(trained.predict(asked).collect()))[:, 1:]
+    assert (risky > np.maximum(before, after) + 0.2).all()
+
+
+def test_the_l1_penalty_shrinks_each_leaf_by_its_size(training):
+    values, target = as_arrays(training.fit)
+    weight = np.where(target, np.sum(target == 0) / target.sum(), 1)
+    (tree,) = grow_trees(training, replace(UNSAMPLED, max_rounds=1, l1=30.0))
+    leaf = tree.route(routing_grid(values.T))
+    gradient, curvature = np.bincount(leaf, weight * (0.5 - target)), np.bincount(leaf, weight / 4)
+    expected = -0.3 * np.sign(gradient) * np.maximum(np.abs(gradient) - 30, 0) / (curvature + 1)
+    assert tree.value[leaf] == pytest.approx(expected[leaf], abs=1e-6)
+    assert len(tree.inner) > len(next(grow_trees(training, replace(UNSAMPLED, l1=1e6))).inner) == 0
+
+
+def test_a_masked_fold_trains_the_same_trees_as_its_rows_alone(spark, planted_gold):
+    gold = spark.read.parquet(f"{planted_gold}/train").withColumns(
+        {"fold": F.col("sk_id_curr") % 3, "subset": F.lit("fit")}
+    )
+    masked = TrainingSet.of(gold, keep=["fold"]).holding_out(1)
+    values, _ = as_arrays(masked.validation)
+    found, expected = (log_odds(grow_trees(own, UNSAMPLED), values) for own in (masked, masked.redivided(masked.rows)))
+    assert len(found) == 1000
+    assert np.array_equal(found, expected)
+
+
 def test_boosting_without_overlap_equals_greedy_boosting_in_memory(training):
     values, target = as_arrays(training.fit)
     weight, expected = np.where(target, np.sum(target == 0) / target.sum(), 1), np.zeros(len(target))
     for _ in range(UNSAMPLED.max_rounds):
         chance = sigmoid(expected)
         derivatives = weight * (chance - target), weight * chance * (1 - chance)
-        expected += greedy_steps(values, training.bins.starts, *derivatives, UNSAMPLED.max_depth, UNSAMPLED)
+        expected += greedy_steps(values, training.bins(255).starts, *derivatives, UNSAMPLED.max_depth, UNSAMPLED)
     assert log_odds(grow_trees(training, replace(UNSAMPLED, overlap=1)), values) == pytest.approx(expected, abs=1e-5)
 
 
@@ -109,10 +197,10 @@ def test_overlapping_trees_rank_as_well_as_consecutive_ones(training):
 def test_boosted_trees_depend_on_neither_partitions_nor_checkpoints_nor_validation_targets(training, monkeypatch):
     values, _ = as_arrays(training.rows)
     expected = log_odds(grow_trees(training, QUICK_MODELS["xgb"]), values)
-    monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 400)
-    monkeypatch.setattr(histograms, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(histograms, "TREES_PER_REFRESH", 2)
-    monkeypatch.setattr(histograms, "REFRESHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(binned_rows, "MAX_ROWS_PER_TASK", 400)
+    monkeypatch.setattr(binned_rows, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(binned_rows, "TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(binned_rows, "REFRESHES_PER_CHECKPOINT", 2)
     flipped = training.rows.withColumn("target", F.expr("if(subset = 'fit', target, 1 - target)"))
     assert np.array_equal(log_odds(grow_trees(training.redivided(flipped), QUICK_MODELS["xgb"]), values), expected)
 
@@ -120,8 +208,8 @@ def test_boosted_trees_depend_on_neither_partitions_nor_checkpoints_nor_validati
 def test_boosting_survives_the_loss_of_all_cached_rows(spark, training, monkeypatch):
     values, _ = as_arrays(training.rows)
     expected, trees = log_odds(grow_trees(training, QUICK_MODELS["xgb"]), values), []
-    monkeypatch.setattr(histograms, "TREES_PER_REFRESH", 2)
-    monkeypatch.setattr(histograms, "REFRESHES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(binned_rows, "TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(binned_rows, "REFRESHES_PER_CHECKPOINT", 3)
     for tree in grow_trees(training, QUICK_MODELS["xgb"]):
         trees.append(tree)
         if len(trees) in (3, 9):
