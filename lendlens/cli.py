@@ -11,18 +11,23 @@ from pyspark.sql import SparkSession
 from lendlens.columns import SPLITS, TEST
 from lendlens.errors import InputError, LendlensError
 from lendlens.jobs import end_to_end
-from lendlens.jobs.decisions import decide_applications
-from lendlens.jobs.explanation import explain_applicants, explain_model, record_reasons
+from lendlens.jobs.calibration import calibrate_models
+from lendlens.jobs.decisions import decide_applications, saved_threshold
+from lendlens.jobs.delivery_decisions import decide_deliveries
+from lendlens.jobs.explanation import chart_model, explain_applicants, explain_model, record_reasons
 from lendlens.jobs.layers import build_bronze, build_gold, build_silver
 from lendlens.jobs.scoring import predict
 from lendlens.jobs.training import train_models
+from lendlens.jobs.validation import report_validation
 from lendlens.models.release import load_release
 from lendlens.operators.explanations import TOP_FEATURES
 from lendlens.plans.catalog import named_queries
-from lendlens.policy import DECISION_THRESHOLD, MODELS, PRODUCTION_MODEL
+from lendlens.policy import MODELS, PRODUCTION_MODEL
 from lendlens.session import build_session
 from lendlens.sources import storage
+from lendlens.sources.csv_files import CsvSettings
 from lendlens.sources.layers import DEFAULT_FILES, FileCounts, read_split
+from lendlens.sources.schemas import RAW_TABLES
 
 SHOWN_ROWS = 100
 
@@ -33,14 +38,29 @@ def _files(args: argparse.Namespace) -> FileCounts:
     return {split: getattr(args, f"{split}_files") for split in SPLITS}
 
 
+def _file_count(text: str) -> int | None:
+    if text == "auto":
+        return None
+    if not text.isdecimal() or not int(text):
+        raise argparse.ArgumentTypeError("give a number from 1, or 'auto'")
+    return int(text)
+
+
+def _csv(args: argparse.Namespace) -> CsvSettings:
+    single_line = RAW_TABLES if args.single_line_text == [] else args.single_line_text or ()
+    return CsvSettings(
+        dict.fromkeys(single_line, False) | dict.fromkeys(args.multiline_text, True), args.strict_columns
+    )
+
+
 def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the raw CSV tables into typed Parquet and show control totals."""
-    build_bronze(spark, args.raw, args.bronze, args.multiline_text).show(SHOWN_ROWS, truncate=False)
+    build_bronze(spark, args.raw, args.bronze, _csv(args)).show(SHOWN_ROWS, truncate=False)
 
 
 def silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build one row per applicant from the raw tables."""
-    build_silver(spark, args.raw, args.silver, _files(args), args.multiline_text)
+    build_silver(spark, args.raw, args.silver, _files(args), _csv(args))
 
 
 def gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,7 +70,17 @@ def gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, compare and save the four models."""
-    train_models(spark, args.gold, args.models)
+    train_models(spark, args.gold, args.models, leave_out=args.leave_out)
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and save the four models, and publish their validation report."""
+    report_validation(spark, args.gold, args.models, args.output)
+
+
+def calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the four models and save them with maps from their scores to true probabilities of default."""
+    calibrate_models(spark, args.gold, args.models)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,7 +90,17 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def decide(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the production model, choose its threshold and decide the new applications."""
-    decide_applications(spark, args.gold, args.output)
+    decide_applications(spark, args.gold, args.output, leave_out=args.leave_out)
+
+
+def deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored decisions up to date with delivered files of new and corrected applications."""
+    decide_deliveries(spark, args.deliveries, args.raw, args.models, args.output)
+
+
+def charts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train one model and publish the data of its summary, bar and dependence charts."""
+    chart_model(spark, args.gold, args.output, args.model)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,13 +118,16 @@ def explain(spark: SparkSession, args: argparse.Namespace) -> None:
 def reasons(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decide the new applications with the saved production model, and store readable reasons."""
     release = load_release(spark, args.models, [PRODUCTION_MODEL])
-    record_reasons(read_split(spark, args.gold, TEST), release, args.output, args.threshold)
+    threshold = saved_threshold(spark, args.models) if args.threshold is None else args.threshold
+    record_reasons(read_split(spark, args.gold, TEST), release, args.output, threshold)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume silver, gold, models and predictions under one base folder."""
     chosen = args.stage or end_to_end.STAGES
-    end_to_end.run_stages(spark, args.base, chosen, args.raw, args.rebuild, _files(args))
+    end_to_end.run_stages(
+        spark, args.base, chosen, args.raw, args.rebuild, _files(args), csv=_csv(args), leave_out=args.leave_out
+    )
     if not args.stage:
         end_to_end.run_summary(spark, args.base).show(vertical=True)
 
@@ -115,11 +158,16 @@ def parser() -> argparse.ArgumentParser:
 
     to_bronze, to_silver = add(bronze, "raw", "bronze"), add(silver, "raw", "silver")
     to_gold = add(gold, "silver", "gold")
-    add(train, "gold", "models")
+    training, deciding = add(train, "gold", "models"), add(decide, "gold", "output")
+    add(validate, "gold", "models", "output")
+    add(calibrate, "gold", "models")
     add(score, "gold", "models", "output")
-    add(decide, "gold", "output")
+    add(deliveries, "deliveries", "raw", "models", "output")
     add(audit, "gold", "output")
-    add(reasons, "gold", "models", "output").add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
+    add(charts, "gold", "output").add_argument("--model", choices=MODELS, default=PRODUCTION_MODEL)
+    add(reasons, "gold", "models", "output").add_argument(
+        "--threshold", type=float, help="by default the release's own"
+    )
 
     explaining = add(explain, "gold", "models")
     explaining.add_argument("ids", type=int, nargs="+", help="values of sk_id_curr")
@@ -138,14 +186,19 @@ def parser() -> argparse.ArgumentParser:
 
     for sub in (to_silver, to_gold, running):
         for split in SPLITS:
-            sub.add_argument(f"--{split}-files", type=int, default=DEFAULT_FILES[split], metavar="N")
-    for sub in (to_bronze, to_silver):
+            hint = "a number, or 'auto' to write without a shuffle"
+            sub.add_argument(f"--{split}-files", type=_file_count, default=DEFAULT_FILES[split], metavar="N", help=hint)
+    for sub in (training, deciding, running):
+        sub.add_argument("--leave-out", nargs="+", default=[], metavar="COLUMN", help="features that no model may see")
+    for sub in (to_bronze, to_silver, running):
+        tables = {"choices": RAW_TABLES, "metavar": "TABLE"}
+        sub.add_argument(
+            "--single-line-text", nargs="*", **tables, help="CSV tables without line breaks in text; else all"
+        )
         sub.add_argument(
-            "--single-line-text",
-            dest="multiline_text",
-            action="store_false",
-            help="no CSV text holds a line break, so large files can be split among tasks",
+            "--multiline-text", nargs="+", default=[], **tables, help="CSV tables with line breaks in text"
         )
+        sub.add_argument("--strict-columns", action="store_true", help="fail if a CSV file lacks a declared column")
     return root
 
 

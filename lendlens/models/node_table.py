@@ -1,6 +1,7 @@
 """Trees to and from the `model_nodes` table, which has one row per node."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,13 @@ MAX_NODES = 5_000_000
 _SCHEMA = SCHEMAS["model_nodes"]
 
 
-def read_trees(nodes: DataFrame, features: Sequence[str], models: Sequence[str]) -> dict[str, list[Tree]]:
+def read_trees(
+    nodes: DataFrame, features: Sequence[str], models: Sequence[str], max_nodes: int = MAX_NODES
+) -> dict[str, list[Tree]]:
     """The trees of the models, in order. Anything but whole binary trees on listed features fails."""
-    found = nodes.where(F.col("model").isin(*models)).limit(MAX_NODES + 1).toArrow()
-    if len(found) > MAX_NODES:
-        raise ReleaseError(f"The models have more than {MAX_NODES:,} nodes.")
+    found = nodes.where(F.col("model").isin(*models)).limit(max_nodes + 1).toArrow()
+    if len(found) > max_nodes:
+        raise ReleaseError(f"The models have more than max_nodes, which is {max_nodes:,}.")
     order = [("model", "ascending"), ("tree_no", "ascending")]
     found = found.append_column("position", pc.index_in(found["feature"], pa.array(features))).sort_by(order)
     sizes = found.group_by(["model", "tree_no"]).aggregate([([], "count_all")]).sort_by(order)
@@ -54,16 +57,27 @@ def _assemble(nodes: pa.Table, name: str) -> Tree:
     def column(source: str, where: np.ndarray, elsewhere: float) -> np.ndarray:
         return np.where(where, nodes[source].fill_null(elsewhere).to_numpy()[order], elsewhere)
 
-    return Tree(
+    tree = Tree(
         feature=column("position", inner, 0).astype(np.intp),
         threshold=column("threshold", inner, -np.inf),
         missing_left=column("missing_left", inner, False),
         right=np.where(inner, 2 * np.cumsum(inner), np.arange(len(order))),
         cover=nodes["cover"].to_numpy()[order],
         value=column("leaf_value", ~inner, 0.0),
-        gain=np.zeros(len(order)),
+        gain=column("gain", inner, 0.0),
         depth=len(levels) - 1,
     )
+    return tree if has["gain"][is_inner].all() else replace(tree, gain=_implied_gains(tree))
+
+
+def _implied_gains(tree: Tree) -> np.ndarray:
+    """For a release without training gains: how far each split sets its children's mean values apart, by cover."""
+    worth, gains = tree.value.copy(), np.zeros(len(tree.right))
+    inner, children = tree.inner, np.stack([tree.right[tree.inner] - 1, tree.right[tree.inner]])
+    for _ in range(tree.depth):
+        worth[inner] = (tree.cover[children] * worth[children]).sum(axis=0) / tree.cover[children].sum(axis=0)
+    gains[inner] = (tree.cover[children] * (worth[children] - worth[inner]) ** 2).sum(axis=0)
+    return gains
 
 
 def _levels(nodes: pa.Table, is_inner: np.ndarray, name: str) -> list[np.ndarray]:
@@ -100,6 +114,7 @@ def node_rows(spark: SparkSession, trees: Mapping[str, Sequence[Tree]], features
             pa.array(tree.missing_left, mask=is_leaf),
             pa.array(tree.cover),
             pa.array(tree.value, mask=~is_leaf),
+            pa.array(tree.gain, mask=is_leaf),
         ]
         parts.append(pa.table(columns, names=_SCHEMA.names))
         first_id += len(numbers)

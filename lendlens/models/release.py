@@ -16,7 +16,7 @@ from lendlens.columns import CUSTOMER, TARGET
 from lendlens.errors import InputError, ReleaseError
 from lendlens.functions.credit import ensemble_score
 from lendlens.models.fitted import BoostedModel, ForestModel, LinearModel, Model
-from lendlens.models.node_table import node_rows, read_trees
+from lendlens.models.node_table import MAX_NODES, node_rows, read_trees
 from lendlens.models.preparation import Preparation
 from lendlens.operators.categories import MAX_INLINE_LABELS, CategoryCodes
 from lendlens.policy import ENSEMBLE, FOREST, LINEAR, MODELS
@@ -78,7 +78,12 @@ def _feature_rows(spark: SparkSession, release: Release) -> DataFrame:
 
 
 def save_release(
-    spark: SparkSession, release: Release, folder: str, metadata: dict | None = None, inputs: Sequence[str] = ()
+    spark: SparkSession,
+    release: Release,
+    folder: str,
+    metadata: dict | None = None,
+    inputs: Sequence[str] = (),
+    settings: str = "",
 ) -> None:
     """Replace the release in the folder. Until all of it is written, the folder cannot be loaded."""
     tables = {
@@ -89,16 +94,18 @@ def save_release(
     if trees := {name: model.trees for name, model in release.models.items()}:
         nodes = node_rows(spark, trees, release.preparation.features).coalesce(1)
         tables["model_nodes"] = nodes.withColumn("missing_left", F.when(nodes.model != FOREST, nodes.missing_left))
-    with stages.publishing(spark, folder, inputs):
+    with stages.publishing(spark, folder, inputs, settings):
         in_parallel(spark, [partial(storage.store, rows, storage.join(folder, name)) for name, rows in tables.items()])
         storage.write_json(spark, storage.join(folder, METADATA_FILE), metadata or {})
 
 
-def load_release(spark: SparkSession, folder: str, models: Sequence[str] = MODELS) -> Release:
+def load_release(
+    spark: SparkSession, folder: str, models: Sequence[str] = MODELS, max_nodes: int = MAX_NODES
+) -> Release:
     """Load the preparation and the named models from the folder alone."""
     try:
         stages.require_finished(spark, folder)
-        return release_from(TableFolder(spark, folder), models)
+        return release_from(TableFolder(spark, folder), models, max_nodes)
     except InputError as error:
         raise ReleaseError(f"The release is incomplete: {error}") from error
 
@@ -108,7 +115,7 @@ def load_metadata(spark: SparkSession, folder: str) -> dict:
     return storage.read_json(spark, storage.join(folder, METADATA_FILE)) or {}
 
 
-def release_from(tables: Tables, models: Sequence[str] = MODELS) -> Release:
+def release_from(tables: Tables, models: Sequence[str] = MODELS, max_nodes: int = MAX_NODES) -> Release:
     """The release held by the tables, with the named models only."""
     listed, is_long = tables["model_features"], F.size("vocabulary") > MAX_INLINE_LABELS
     inline = listed.withColumn("vocabulary", F.when(~is_long, F.col("vocabulary")))
@@ -128,7 +135,7 @@ def release_from(tables: Tables, models: Sequence[str] = MODELS) -> Release:
     )
 
     fitted: dict[str, Model] = {}
-    for name, trees in (read_trees(tables["model_nodes"], features, models) if models else {}).items():
+    for name, trees in (read_trees(tables["model_nodes"], features, models, max_nodes) if models else {}).items():
         if name == LINEAR:
             fitted[name] = LinearModel(float(trees[0].value[0]), coefficients)
         else:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, VALUES
-from lendlens.functions.credit import REJECT, comparable, decision
+from lendlens.functions import sql
+from lendlens.functions.credit import APPROVE, REJECT, comparable, decision
 from lendlens.functions.numeric import array_total, or_zero, ratio
-from lendlens.functions.text import text_array
+from lendlens.functions.text import double_array, text_array
 from lendlens.operators.ordering import ranked
 from lendlens.operators.quantiles import with_quantile_bin
 from lendlens.operators.reshape import POSITION, for_each, long_values, name_at_position
@@ -24,6 +25,7 @@ CONTRIBUTIONS = "contributions"
 IMPORTANCE_COLUMNS = ("feature", "rank_no", "mean_abs_contribution", "mean_contribution")
 TOP_FEATURES = 10
 LEADING_FEATURES = 20
+DEPENDENCE_FEATURES = 3
 OTHER_FEATURES = "__other__"
 # Contributions are ordered at ten decimals, and count as none up to this size.
 _ORDER_SCALE = 10**10
@@ -75,13 +77,17 @@ class Attributions:
     def _weightiest(self, count: int) -> Column:
         """The positions of an applicant's `count` greatest absolute contributions, ties in the model's order.
 
-        Size and position are packed into one whole number, which sorts far faster than a struct.
-        That has room for contributions in the millions, and any beyond count as tied.
+        Where they fit, size and position are packed into one whole number, which sorts far faster than a struct.
+        That has room for contributions in the millions; a row with a greater one is sorted by structs.
         """
         places = len(self.features)
-        size = f"bigint(least(rint(abs(part) * {_ORDER_SCALE}), {2**62 // places}))"
-        keys = f"sort_array(transform({CONTRIBUTIONS}, (part, place) -> place - {places} * {size}))"
-        return F.expr(f"transform(slice({keys}, 1, {count}), key -> int(pmod(key, {places})))")
+        size, room = f"rint(abs(part) * {_ORDER_SCALE})", f"{2**62 // places // _ORDER_SCALE}"
+        packed = f"sort_array(transform({CONTRIBUTIONS}, (part, place) -> place - {places} * bigint({size})))"
+        unpacked = f"named_struct('size', -if(abs(part) < {room}, {size} / {_ORDER_SCALE}, abs(part)), 'place', place)"
+        structs = f"sort_array(transform({CONTRIBUTIONS}, (part, place) -> {unpacked}))"
+        fits = F.expr(f"greatest(array_max({CONTRIBUTIONS}), -array_min({CONTRIBUTIONS})) < {room}")
+        by_number = F.expr(f"transform(slice({packed}, 1, {count}), key -> int(pmod(key, {places})))")
+        return F.when(fits, by_number).otherwise(F.expr(f"slice({structs}, 1, {count}).place"))
 
     def long(self) -> DataFrame:
         """One row per applicant and feature, with the base value and the score."""
@@ -119,27 +125,58 @@ class Attributions:
         """Every applicant's value, contribution and its direction for the leading features."""
         points = self._per_position(_int_array(self._leading(limit)), "feature_rank")
         feature, value, contribution = self._at_position()
-        part = F.col("contribution")
-        direction = F.when(part > NEGLIGIBLE, "raises").when(part < -NEGLIGIBLE, "lowers").otherwise("none")
-        return points.select(CUSTOMER, feature, "feature_rank", value, contribution).withColumn("direction", direction)
+        return points.select(CUSTOMER, feature, "feature_rank", value, contribution).withColumn(
+            "direction", _direction()
+        )
 
-    def dependence(self, limit: int = 3) -> DataFrame:
+    def _partner(self, leading: Sequence[int]) -> list[Column]:
+        """Name and value of the closest partner, for points whose `feature_rank` is among the leading; else null."""
+        _, value, contribution = self._at_position()
+        points = self._per_position(_int_array(leading), "feature_rank")
+        partners = _partners(points.select(POSITION, value, contribution, VALUES))
+        partner = F.get(_int_array([partners.get(position, -1) for position in leading]), F.col("feature_rank") - 1)
+        return [
+            F.get(text_array(self.features), partner).alias("partner_feature"),
+            F.get(VALUES, partner).alias("partner_value"),
+        ]
+
+    def dependence(self, limit: int = DEPENDENCE_FEATURES) -> DataFrame:
         """Value against contribution for the leading features, each beside its closest partner's value."""
         leading = self._leading(limit)
         points = self._per_position(_int_array(leading), "feature_rank")
         feature, value, contribution = self._at_position()
-        partners = _partners(points.select(POSITION, value, contribution, VALUES))
-        partner = F.get(_int_array([partners.get(position, -1) for position in leading]), F.col("feature_rank") - 1)
+        return points.select(CUSTOMER, feature, "feature_rank", value, contribution, *self._partner(leading))
+
+    def chart_points(self, *keep: str) -> DataFrame:
+        """The summary, bar and dependence charts in one table, with what the other features add for each applicant."""
+        means = sorted(self.importance().select("rank_no", POSITION, "mean_abs_contribution").collect())
+        leading = [row[POSITION] for row in means]
+        others = F.filter(CONTRIBUTIONS, lambda _, position: ~F.array_contains(_int_array(leading), position))
+        summed = replace(self, rows=self.rows.withColumn("other_contribution", array_total(others)))
+        feature, value, contribution = self._at_position()
+        mean = F.get(double_array(row.mean_abs_contribution for row in means), F.col("feature_rank") - 1)
+        points = summed._per_position(_int_array(leading), "feature_rank").withColumn("contribution", contribution)
         return points.select(
             CUSTOMER,
             feature,
             "feature_rank",
+            mean.alias("mean_abs_contribution"),
             value,
-            contribution,
-            F.get(text_array(self.features), partner).alias("partner_feature"),
-            F.get(VALUES, partner).alias("partner_value"),
+            "contribution",
+            _direction().alias("direction"),
+            *self._partner(leading[:DEPENDENCE_FEATURES]),
+            "other_contribution",
+            F.lit(self.base_value).alias("base_value"),
+            "score",
+            *keep,
         )
 
+    def in_name_order(self) -> "Attributions":
+        """The same attributions with the features in order of name, which is then how ties between them fall."""
+        order = sorted(range(len(self.features)), key=self.features.__getitem__)
+        arrays = {name: F.expr(sql.array(f"{name}[{place}]" for place in order)) for name in (VALUES, CONTRIBUTIONS)}
+        return replace(self, rows=self.rows.withColumns(arrays), features=sorted(self.features))
+
     def top(self, count: int = TOP_FEATURES, *keep: str) -> DataFrame:
         """Each applicant's features that moved the score most, with `rank_no` from 1."""
         spread = self._per_position(self._weightiest(count), "rank_no")
@@ -162,29 +199,45 @@ class Attributions:
             array_total(F.slice("parts", 1, before + 1), self.base_value).alias("end_value"),
         )
 
-    def reason_codes(
-        self, sentences: Mapping[str, str], threshold: float = DECISION_THRESHOLD, count: int = TOP_FEATURES
+    def decisions(
+        self,
+        sentences: Mapping[str, str],
+        threshold: Column | float = DECISION_THRESHOLD,
+        count: int = TOP_FEATURES,
+        keep: Sequence[str] = (),
     ) -> DataFrame:
-        """Those of each applicant's main features that speak for the decision, as readable reasons.
+        """Each applicant's decision with the array `reasons`: those of the main features that speak for it.
 
-        A feature without a sentence is given by name. An applicant without any supporting feature
-        still gets one row, with `reason_no` 0.
+        A feature without a sentence is given by name. Without a threshold there is no decision and no reason.
         """
-        toward = F.when(F.col("decision") == REJECT, 1).otherwise(-1)
+        toward = F.when(F.col("decision") == REJECT, 1).when(F.col("decision") == APPROVE, -1)
         supporting = F.filter(
             self._weightiest(count), lambda position: toward * F.col(CONTRIBUTIONS)[position] > NEGLIGIBLE
         )
-        decided = replace(self, rows=self.rows.withColumn("decision", decision("score", threshold)))
-        feature, _, contribution = self._at_position()
-        return decided._per_position(supporting, "reason_no").select(
-            CUSTOMER,
-            or_zero("reason_no").alias("reason_no"),
-            "decision",
-            "score",
-            feature,
-            contribution,
-            name_at_position([sentences.get(name, name) for name in self.features]).alias("reason_text"),
+        fields = {
+            "feature": text_array(self.features),
+            "contribution": F.col(CONTRIBUTIONS),
+            "reason_text": text_array([sentences.get(name, name) for name in self.features]),
+        }
+        reasons = F.transform(
+            supporting, lambda position: F.struct(*(own[position].alias(name) for name, own in fields.items()))
         )
+        decided = self.rows.withColumn("decision", decision("score", threshold))
+        return decided.select(CUSTOMER, *keep, "decision", "score", reasons.alias("reasons"))
+
+    def reason_codes(
+        self, sentences: Mapping[str, str], threshold: Column | float = DECISION_THRESHOLD, count: int = TOP_FEATURES
+    ) -> DataFrame:
+        """`decisions` with one row per reason. An applicant without any still gets one row, with `reason_no` 0."""
+        spread = self.decisions(sentences, threshold, count).select(
+            "*", F.posexplode_outer("reasons").alias("place", "reason")
+        )
+        return spread.select(CUSTOMER, or_zero(F.col("place") + 1).alias("reason_no"), "decision", "score", "reason.*")
+
+
+def _direction() -> Column:
+    part = F.col("contribution")
+    return F.when(part > NEGLIGIBLE, "raises").when(part < -NEGLIGIBLE, "lowers").otherwise("none")
 
 
 def _int_array(values: Sequence[int]) -> Column:

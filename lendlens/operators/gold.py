@@ -72,14 +72,14 @@ def with_risk_segments(repaired: DataFrame) -> DataFrame:
     return sql.with_formulas(repaired, SEGMENT_FORMULAS)
 
 
-def gold_rows(silver: DataFrame) -> DataFrame:
-    """Keys, target and the gold features in order, skipping pass-through columns that silver lacks.
+def gold_rows(silver: DataFrame, *keep: str) -> DataFrame:
+    """Keys, target, the gold features in order and the kept columns, skipping pass-through columns that silver lacks.
 
     Gold rows may be passed in again, which recomputes what is derived after an input has changed.
     """
     derived = with_risk_segments(with_cross_table_ratios(repair_false_zeros(silver)))
     present = set(derived.columns)
-    return derived.selectExpr([name for name in (SPLIT, CUSTOMER, TARGET, *GOLD_FEATURES) if name in present])
+    return derived.selectExpr([name for name in (SPLIT, CUSTOMER, TARGET, *GOLD_FEATURES, *keep) if name in present])
 
 
 def absent_features(gold: DataFrame) -> list[str]:

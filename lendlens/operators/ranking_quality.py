@@ -93,6 +93,17 @@ def ranked_models(metrics: DataFrame, models: Sequence[str]) -> DataFrame:
     return ranked(for_each(models, MODEL, metrics, zero=["defaults", "repayers"]), order, len(models))
 
 
+def rates_at_scores(scores: DataFrame) -> DataFrame:
+    """Per model and distinct score: `tpr`, `fpr` and `precision_default` if it and all higher ones are flagged."""
+    return _tallies(scores).select(
+        MODEL,
+        "score",
+        ratio("defaults_so_far", "defaults_in_all").alias("tpr"),
+        ratio("repayers_so_far", "repayers_in_all").alias("fpr"),
+        _precision().alias("precision_default"),
+    )
+
+
 def roc_curve(scores: DataFrame, models: Sequence[str]) -> DataFrame:
     """Every point of each model's ROC curve, after an origin with `point_no` 0."""
     points = _tallies(scores).select(

@@ -10,10 +10,7 @@ from lendlens.operators import ranking_quality, score_log, thresholds
 from lendlens.operators.ranking_quality import MODEL
 from lendlens.operators.reshape import for_each
 from lendlens.plans import inputs
-from lendlens.policy import CANDIDATE_THRESHOLDS, MODELS, PRODUCTION_MODEL
-
-EVEN_ODDS = (50,)
-TRADEOFF_THRESHOLDS = tuple(range(10, 90, 5))
+from lendlens.policy import CANDIDATE_THRESHOLDS, EVEN_ODDS, MODELS, PRODUCTION_MODEL, TRADEOFF_THRESHOLDS
 
 
 def _scores(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> DataFrame:

@@ -9,6 +9,7 @@ from lendlens.operators import audits, correlation, drift, exploration
 from lendlens.operators.applications import with_application_features
 from lendlens.operators.gold import segmented_applicants
 from lendlens.operators.roll_rates import roll_rates
+from lendlens.operators.vintages import originations, vintage_curves
 from lendlens.plans import inputs
 
 
@@ -61,6 +62,13 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_rates(inputs.tables(spark, data_dir)["bureau_balance"])
 
 
+def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative arrears and defaults of the lender's own loans by months on book, for each month of origination."""
+    tables = inputs.tables(spark, data_dir)
+    loans = originations(tables["previous_application"], tables["application_dates"])
+    return vintage_curves(loans, tables["pos_cash_balance"])
+
+
 def false_zero_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the zeros that gold turns into nulls meant missing history, and how many were true."""
     return audits.false_zero_audit(inputs.tables(spark, data_dir))

@@ -11,7 +11,7 @@ from lendlens.operators.reshape import packed
 from lendlens.plans import inputs
 from lendlens.session import tuned
 from lendlens.sources.layers import read_layer
-from lendlens.sources.storage import work_folder
+from lendlens.sources.storage import scratch_folder, work_folder
 
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def silver_layer(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def gold_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store silver and from it the gold layer, and return gold as read back."""
-    silver, gold = work_folder(spark, "silver"), output or work_folder(spark, "gold")
-    build_silver(tuned(spark), data_dir, silver, files={})
-    build_gold(spark, silver, gold)
+    gold = output or work_folder(spark, "gold")
+    with scratch_folder(spark, "silver") as silver:
+        build_silver(tuned(spark), data_dir, silver, files={})
+        build_gold(spark, silver, gold)
     return packed(read_layer(spark, gold))

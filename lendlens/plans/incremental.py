@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.jobs.deliveries import ApplicationTable, take_in
+from lendlens.jobs.delivery_decisions import decide_deliveries
 from lendlens.jobs.feature_store import GoldStore, PaymentFeatures
 from lendlens.operators.reshape import packed
 from lendlens.plans import inputs
+from lendlens.session import tuned
 from lendlens.sources import storage
 from lendlens.sources.tables import Tables
 
@@ -31,6 +33,12 @@ def application_upsert(spark: SparkSession, data_dir: str, output: str | None =
     return table.read().drop("received_at")
 
 
+def delivery_decision_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every applicant's current decision and main reason after the delivered files, and which were overturned."""
+    models, folder = inputs.release_folder(spark, data_dir), output or storage.work_folder(spark, "decisions")
+    return decide_deliveries(tuned(spark), data_dir, data_dir, models, folder).drop("reasons")
+
+
 def installment_features_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:

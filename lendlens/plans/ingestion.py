@@ -7,14 +7,14 @@ from lendlens.jobs.layers import build_bronze, export_csv
 from lendlens.operators import audits
 from lendlens.operators.intake import infer_types
 from lendlens.plans import inputs
-from lendlens.sources.storage import work_folder
+from lendlens.sources.storage import scratch_folder, work_folder
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, load those files into bronze, and return control totals per column."""
-    exchange = work_folder(spark, "csv")
-    export_csv(spark, inputs.tables(spark, data_dir), exchange)
-    return build_bronze(spark, exchange, output or work_folder(spark, "bronze"))
+    with scratch_folder(spark, "csv") as exchange:
+        export_csv(spark, inputs.tables(spark, data_dir), exchange)
+        return build_bronze(spark, exchange, output or work_folder(spark, "bronze"))
 
 
 def application_csv_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

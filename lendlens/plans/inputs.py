@@ -4,7 +4,8 @@ Gold rows are derived from the raw tables, and the release is read from beside t
 the base of an end-to-end run, that run's stored gold and models are used instead.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,19 +53,26 @@ def stored_gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRA
     return rows if _published(spark, data_dir, "gold") else storage.columnar_copy(rows, "gold")
 
 
-def gold_folder(spark: SparkSession, data_dir: str) -> str:
-    """A gold layer for a job that reads one, built without storing silver on the way."""
+@contextmanager
+def gold_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A gold layer for a job that reads one. Unless it was there, it is built without silver and removed after."""
     if folder := _published(tuned(spark), data_dir, "gold"):
-        return folder
-    folder = storage.work_folder(spark, "gold")
-    with stages.publishing(spark, folder):
-        write_layer(storage.checkpointed(gold(spark, data_dir)), folder, files={})
-    return folder
+        yield folder
+        return
+    with storage.scratch_folder(spark, "gold") as folder:
+        with stages.publishing(spark, folder), storage.cached(gold(spark, data_dir)) as rows:
+            write_layer(rows, folder, files={})
+        yield folder
+
+
+def release_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the stored release lies."""
+    return _published(spark, data_dir, "models") or data_dir
 
 
 def release(spark: SparkSession, data_dir: str, models: Sequence[str] = (PRODUCTION_MODEL,)) -> Release:
     """The stored release, with the named models only."""
-    return load_release(spark, _published(spark, data_dir, "models") or data_dir, models)
+    return load_release(spark, release_folder(spark, data_dir), models)
 
 
 def gold_and_release(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.columns import TRAIN
 from lendlens.jobs.scoring import backtest, write_predictions
+from lendlens.models.importance import release_importances
 from lendlens.operators import score_log
 from lendlens.operators.exploration import describe_scores
 from lendlens.plans import inputs
-from lendlens.policy import ENSEMBLE, MODELS
+from lendlens.policy import DEPTHWISE, ENSEMBLE, LEAFWISE, LINEAR, MODELS
 from lendlens.sources.storage import work_folder
 
 
@@ -22,6 +23,11 @@ def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(*inputs.gold_and_release(spark, data_dir, MODELS, [TRAIN]))
 
 
+def stored_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved release's features ranked by linear coefficient and boosted importance, without training again."""
+    return release_importances(spark, inputs.release(spark, data_dir, [LINEAR, DEPTHWISE, LEAFWISE]))
+
+
 def ensemble_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged scores turned into decisions by the production model and the ensemble, disagreement marked."""
     return score_log.decisions_side_by_side(inputs.tables(spark, data_dir)["score_history"])

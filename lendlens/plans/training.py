@@ -1,4 +1,7 @@
-"""Training the models, one at a time and as whole runs from gold to published results."""
+"""Training the models, one at a time and as whole runs from gold to published results.
+
+Every query takes `models`, the settings by model name, and uses those of the models it trains.
+"""
 
 from collections.abc import Sequence
 
@@ -6,104 +9,113 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.columns import CUSTOMER, SUBSET, TARGET, TEST
-from lendlens.functions.credit import is_labelled
+from lendlens.functions.credit import ensemble_score, is_labelled
 from lendlens.jobs import end_to_end
-from lendlens.jobs.decisions import decide_applications
-from lendlens.jobs.explanation import explain_model
+from lendlens.jobs.calibration import calibrate_models
+from lendlens.jobs.decisions import decide_applications, release_and_decide
+from lendlens.jobs.explanation import chart_model, explain_model
 from lendlens.jobs.scoring import predict
 from lendlens.jobs.training import compare_with_blind_model, train_models
+from lendlens.jobs.validation import report_validation
 from lendlens.models import importance
-from lendlens.models.logistic import LogisticSettings, fit_logistic
+from lendlens.models.logistic import fit_logistic
 from lendlens.models.preparation import Preparation
 from lendlens.models.release import Release, load_metadata, load_release, score_column
 from lendlens.models.search import search_models
-from lendlens.models.training import DEFAULT_MODELS, cross_validate, learning_curves, train_release
+from lendlens.models.training import DEFAULT_MODELS, ModelSettings, cross_validate, learning_curves, train_release
 from lendlens.models.training_set import TrainingSet
 from lendlens.operators.reshape import POSITION, long_values, name_at_position
 from lendlens.operators.sampling import class_sizes
 from lendlens.plans import inputs
-from lendlens.policy import DEPTHWISE, FOREST, LEAFWISE, LINEAR, MODELS, SENSITIVE_FEATURES
+from lendlens.policy import DEPTHWISE, ENSEMBLE, FOREST, LEAFWISE, LINEAR, MODELS, PRODUCTION_MODEL, SENSITIVE_FEATURES
 from lendlens.session import tuned
 from lendlens.sources.layers import read_split
-from lendlens.sources.storage import checkpointed, work_folder
+from lendlens.sources.storage import checkpointed, join, scratch_folder, work_folder
 from lendlens.sources.tables import local_table
 
 
-def _trained(spark: SparkSession, data_dir: str, *models: str) -> tuple[TrainingSet, Release]:
+def _trained(spark: SparkSession, data_dir: str, models: ModelSettings, *names: str) -> tuple[TrainingSet, Release]:
     training = TrainingSet.split(inputs.stored_gold(spark, data_dir))
-    return training, train_release(training, {name: DEFAULT_MODELS[name] for name in models})
+    return training, train_release(training, {name: models[name] for name in names})
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    training, release = _trained(spark, data_dir, model)
+def _labelled_scores(spark: SparkSession, data_dir: str, models: ModelSettings, model: str) -> DataFrame:
+    training, release = _trained(spark, data_dir, models, model)
     return training.rows.select(CUSTOMER, TARGET, SUBSET, release.probability(spark, model).alias("score"))
 
 
-def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_model(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """Train the baseline logistic regression and score the fit and the held-out applicants."""
-    return _labelled_scores(spark, data_dir, LINEAR)
+    return _labelled_scores(spark, data_dir, models, LINEAR)
 
 
-def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_model(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """Train the random forest and score the fit and the held-out applicants."""
-    return _labelled_scores(spark, data_dir, FOREST)
+    return _labelled_scores(spark, data_dir, models, FOREST)
 
 
-def depthwise_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def depthwise_boosted_model(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """Train the production model, depth-limited boosted trees, and score fit and held-out applicants."""
-    return _labelled_scores(spark, data_dir, DEPTHWISE)
+    return _labelled_scores(spark, data_dir, models, DEPTHWISE)
 
 
-def leafwise_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def leafwise_boosted_model(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """Train the challenger, boosted trees limited by leaf count, and score fit and held-out applicants."""
-    return _labelled_scores(spark, data_dir, LEAFWISE)
+    return _labelled_scores(spark, data_dir, models, LEAFWISE)
 
 
-def boosted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_cross_validation(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """The production model's ROC-AUC on each of five stratified folds, with mean and deviation."""
-    return cross_validate(inputs.stored_gold(spark, data_dir))
+    return cross_validate(inputs.stored_gold(spark, data_dir), models[DEPTHWISE])
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_learning_curve(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """Validation ROC-AUC after every round of both boosted models, with the round that is kept."""
-    _, release = _trained(spark, data_dir, DEPTHWISE, LEAFWISE)
-    return learning_curves(spark, release, DEFAULT_MODELS)
+    _, release = _trained(spark, data_dir, models, DEPTHWISE, LEAFWISE)
+    return learning_curves(spark, release, models)
 
 
-def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_feature_importance(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """Each boosted model's 25 main features: the production model's by gain, the challenger's by splits."""
-    _, release = _trained(spark, data_dir, DEPTHWISE, LEAFWISE)
-    measures = {DEPTHWISE: importance.gain_shares, LEAFWISE: importance.split_counts}
-    return importance.importance_table(spark, release, measures)
+    _, release = _trained(spark, data_dir, models, DEPTHWISE, LEAFWISE)
+    return importance.importance_table(spark, release)
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """The signed coefficients of the logistic regression fitted to all labelled applicants, ranked."""
     gold = inputs.stored_gold(spark, data_dir)
     coded = Preparation.learn_codes(gold)
     encoded = checkpointed(coded.encode(gold, TARGET))
     preparation = coded.learn_figures(encoded)
     labelled = encoded.where(is_labelled())
-    model = fit_logistic(labelled, class_sizes(labelled), preparation, LogisticSettings())
+    model = fit_logistic(labelled, class_sizes(labelled), preparation, models[LINEAR])
     coefficients = importance.coefficient_table(spark, preparation.features, model)
-    return coefficients.withColumn("in_top_20", F.col("rank_no") <= 20)
+    return coefficients.withColumn("in_top_20", F.col("rank_no") <= importance.TOP_COEFFICIENTS)
 
 
-def gender_blind_model(spark: SparkSession, data_dir: str, sensitive: Sequence[str] = SENSITIVE_FEATURES) -> DataFrame:
+def gender_blind_model(
+    spark: SparkSession,
+    data_dir: str,
+    sensitive: Sequence[str] = SENSITIVE_FEATURES,
+    models: ModelSettings = DEFAULT_MODELS,
+) -> DataFrame:
     """Every labelled applicant's score from the production model trained with and without gender."""
-    scores, _ = compare_with_blind_model(inputs.stored_gold(spark, data_dir), sensitive)
+    scores, _ = compare_with_blind_model(inputs.stored_gold(spark, data_dir), sensitive, models[PRODUCTION_MODEL])
     return scores
 
 
-def automated_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def automated_model_search(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """A leaderboard of the four hand-set models and randomly drawn variations of each."""
-    return search_models(TrainingSet.split(inputs.stored_gold(spark, data_dir)))
+    return search_models(TrainingSet.split(inputs.stored_gold(spark, data_dir)), models)
 
 
-def model_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_training_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Train and save all four models, and return the comparison recorded in their metadata."""
     folder = output or work_folder(spark, "models")
-    train_models(spark, inputs.gold_folder(spark, data_dir), folder)
+    with inputs.gold_folder(spark, data_dir) as gold:
+        train_models(spark, gold, folder, models)
     saved = load_metadata(spark, folder)
     shared = [saved[name] for name in ("train_rows", "val_rows", "default_rate")]
     shared += [len(saved[name]) for name in ("numeric_features", "category_features")]
@@ -115,13 +127,16 @@ def model_training_run(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def model_save_and_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_save_and_reload(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Each new applicant's scores from the models as trained and as loaded for deployment.
 
     The loaded release gets its columns in reverse order, which shows that it finds them by name.
     """
-    gold, folder = inputs.gold_folder(spark, data_dir), output or work_folder(spark, "models")
-    trained, new = train_models(spark, gold, folder), read_split(spark, gold, TEST)
+    folder = output or work_folder(spark, "models")
+    with inputs.gold_folder(spark, data_dir) as gold:
+        trained, new = train_models(spark, gold, folder, models), checkpointed(read_split(spark, gold, TEST))
     scores = F.array(*map(score_column, MODELS))
     before = trained.predict(new).select(CUSTOMER, scores.alias("trained"))
     reordered = new.select(new.columns[::-1])
@@ -134,26 +149,76 @@ def model_save_and_reload(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def batch_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def batch_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Train the four models, score every new applicant with them and their ensemble, and publish that."""
-    gold, models = inputs.gold_folder(spark, data_dir), work_folder(spark, "models")
-    train_models(spark, gold, models)
-    return predict(spark, gold, models, output or work_folder(spark, "predictions"))
+    with inputs.gold_folder(spark, data_dir) as gold, scratch_folder(spark, "models") as release:
+        train_models(spark, gold, release, models)
+        return predict(spark, gold, release, output or work_folder(spark, "predictions"))
+
+
+def validation_report_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
+    """Train the four models and publish curves, confusion matrices and thresholds from their held-out scores."""
+    folder = output or work_folder(spark, "validation")
+    with inputs.gold_folder(spark, data_dir) as gold:
+        return report_validation(spark, gold, join(folder, "models"), join(folder, "report"), models)
+
 
+def score_calibration(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
+    """Train the four models and map every applicant's class-weighted scores to true probabilities of default."""
+    with inputs.gold_folder(spark, data_dir) as gold:
+        return calibrate_models(spark, gold, output or work_folder(spark, "models"), models)
 
-def credit_decision_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def credit_decision_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Train the production model, choose its threshold, and approve or reject every applicant."""
-    return decide_applications(spark, inputs.gold_folder(spark, data_dir), output or work_folder(spark, "decisions"))
+    with inputs.gold_folder(spark, data_dir) as gold:
+        return decide_applications(spark, gold, output or work_folder(spark, "decisions"), models[PRODUCTION_MODEL])
+
+
+def gender_blind_release_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
+    """Train and save four models that never see gender, and decide every applicant from the saved release alone."""
+    folder = output or work_folder(spark, "decisions")
+    with inputs.gold_folder(spark, data_dir) as gold:
+        decided = release_and_decide(spark, gold, folder, models, leave_out=SENSITIVE_FEATURES)
+    ensemble = ensemble_score([score_column(name) for name in models]).alias(score_column(ENSEMBLE))
+    return decided.select(*decided.drop("threshold", "decision").columns, ensemble, "threshold", "decision")
 
 
-def model_explanation_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_explanation_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Train the production model and attribute every validation applicant's score to the features."""
-    return explain_model(spark, inputs.gold_folder(spark, data_dir), output or work_folder(spark, "explanation"))
+    with inputs.gold_folder(spark, data_dir) as gold:
+        return explain_model(spark, gold, output or work_folder(spark, "explanation"), models[PRODUCTION_MODEL])
+
+
+def validation_attribution_charts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: ModelSettings = DEFAULT_MODELS,
+    model: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """The data of the summary, bar and dependence charts for a freshly trained model on its validation applicants."""
+    with inputs.gold_folder(spark, data_dir) as gold:
+        return chart_model(spark, gold, output or work_folder(spark, "charts"), model, models)
 
 
-def raw_to_predictions_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def raw_to_predictions_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Run the feature stages, then resume with a full run that keeps them, and summarise the outputs."""
     base = output or work_folder(spark, "run")
     end_to_end.run_stages(tuned(spark), base, ["silver", "gold"], raw=data_dir)
-    end_to_end.run_stages(spark, base, raw=data_dir)
+    end_to_end.run_stages(spark, base, raw=data_dir, settings=models)
     return end_to_end.run_summary(spark, base)

@@ -10,6 +10,9 @@ PRODUCTION_MODEL = DEPTHWISE
 DECISION_THRESHOLD = 0.8
 # The thresholds among which a new one is chosen, in percent.
 CANDIDATE_THRESHOLDS = tuple(range(10, 100, 5))
+# The thresholds of the validation reports, in percent.
+EVEN_ODDS = (50,)
+TRADEOFF_THRESHOLDS = tuple(range(10, 90, 5))
 
 SENSITIVE_FEATURES = ("code_gender",)
 SEED = 42

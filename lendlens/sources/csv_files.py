@@ -1,12 +1,20 @@
 """CSV files with a header, in a dialect that keeps every value as it was."""
 
+import logging
+from collections.abc import Mapping
+from types import MappingProxyType
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlens.errors import InputError
 from lendlens.functions import sql
 from lendlens.sources import storage
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -16,32 +24,55 @@ _DIALECT = {
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+class CsvSettings(NamedTuple):
+    """How a folder's CSV tables are read.
+
+    `line_breaks` says by table whether text holds any; for the other tables a scan finds out. If `strict`, a
+    declared column that a file lacks is an error instead of null.
+    """
+
+    line_breaks: Mapping[str, bool] = MappingProxyType({})
+    strict: bool = False
+
+
+DEFAULT_CSV = CsvSettings()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of an earlier one."""
     rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", timestampFormat=_INSTANT_FORMAT).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, key: str, multiline_text: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    key: str,
+    line_breaks: bool | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, into the declared schema.
 
-    Columns are found by name in any order and case. Further columns are skipped and absent ones
-    are null, but the header must hold `key`, and a value that does not fit its type fails the job.
+    Columns are found by name in any order and case, and further ones are skipped. Absent ones are null with a
+    warning, unless `strict`. The header must hold `key`, and a value that does not fit its type fails the job.
 
-    A file whose text may hold line breaks has to be read by one task. Turn `multiline_text` off
-    for very large single files that have none; tables without text columns are always split.
+    Large files are split among tasks, except if their text holds `line_breaks`, which needs one task per file.
+    Unless told, a parallel scan of the lines finds out whether it does.
     """
     if not storage.exists(spark, path):
         raise InputError(f"There is no CSV file at {path}.")
     names, line_end = _header(spark, path)
     if key not in names:
         raise InputError(f"The header of {path} lacks the key column {key}.")
+    if absent := ", ".join(name for name in schema.names if name not in names):
+        if strict:
+            raise InputError(f"The header of {path} lacks the columns {absent}.")
+        log.warning("The header of %s lacks the columns %s, which are read as null.", path, absent)
 
     declared = {field.name: _parsed_as(field.dataType) for field in schema}
     file_schema = T.StructType([T.StructField(name, declared.get(name, T.StringType())) for name in names])
     options = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
-    if multiline_text and T.StringType() in declared.values():
+    if _has_open_quote(spark, path) if line_breaks is None else line_breaks:
         options["multiLine"] = True
         if line_end == "\n":
             # Left to detect line ends, the parser would rewrite carriage returns inside text.
@@ -50,6 +81,18 @@ def read_csv(
     return rows.selectExpr([f"{_declared_value(field, names)} AS {sql.name(field.name)}" for field in schema])
 
 
+def absent_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """The declared columns that the header lacks."""
+    names, _ = _header(spark, path)
+    return [name for name in schema.names if name not in names]
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes. Quotes within text are doubled, so such a line has an odd number."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     first = spark.read.option("lineSep", "\n").text(path).first()
     line = first.value if first else ""

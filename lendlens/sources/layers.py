@@ -11,29 +11,30 @@ from lendlens.columns import CUSTOMER, SPLIT, SPLITS, TARGET, TEST, TRAIN
 from lendlens.session import in_parallel
 from lendlens.sources import stages, storage
 
-FileCounts = Mapping[str, int]
+FileCounts = Mapping[str, int | None]
 
 DEFAULT_FILES: FileCounts = MappingProxyType({TRAIN: 20, TEST: 10})
-MAX_ROWS_PER_FILE = 4_000_000
 
 
 def write_layer(rows: DataFrame, folder: str, files: FileCounts = DEFAULT_FILES) -> dict[str, int]:
-    """Replace both splits of a layer, test without the target, and return their row counts.
+    """Replace both splits of a layer, test without the target, and return their row counts as stored.
 
-    A split gets the number of files asked for as long as they stay of a workable size. Beyond
-    that, or if no number is given, it is written by the tasks that hold it, without a shuffle.
+    A split gets exactly the number of files asked for, whatever its size. Without a number, which is the choice
+    for very large data, it is written by the tasks that hold it, without a shuffle.
     """
-    counts = dict.fromkeys(SPLITS, 0) | dict(rows.groupBy(SPLIT).count().collect())
+    spark = rows.sparkSession
 
-    def write(split: str) -> None:
+    def write(split: str) -> int:
+        path, wanted = storage.join(folder, split), files.get(split)
         part = rows.where(F.col(SPLIT) == split).drop(SPLIT, *([TARGET] if split == TEST else []))
-        if split in files and counts[split] <= files[split] * MAX_ROWS_PER_FILE:
-            part = part.repartition(files[split], CUSTOMER)
-        writer = part.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.parquet(storage.join(folder, split))
-
-    in_parallel(rows.sparkSession, [partial(write, split) for split in SPLITS])
-    return counts
+        stored = storage.store(part.repartition(wanted, CUSTOMER) if wanted else part, path)
+        if wanted:
+            # Spark writes no file for a share without rows.
+            for _ in range(sum(name.endswith(".parquet") for name in storage.list_names(spark, path)), wanted):
+                stored.limit(0).write.mode("append").parquet(path)
+        return stored.count()
+
+    return dict(zip(SPLITS, in_parallel(spark, [partial(write, split) for split in SPLITS]), strict=True))
 
 
 def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:

@@ -67,6 +67,7 @@ HISTORY_TABLES = tuple(table for table in RAW_TABLES if not table.startswith("ap
 SCHEMAS = {
     **RAW_SCHEMAS,
     "application_csv_lines": _schema(file_name=_TEXT, line_no=_LONG, received_at=_INSTANT, line_text=_TEXT),
+    "application_dates": _schema(sk_id_curr=_LONG, applied_at=_INSTANT),
     "score_history": _schema(
         sk_id_curr=_LONG,
         scored_at=_INSTANT,
@@ -99,6 +100,7 @@ SCHEMAS = {
         missing_left=T.BooleanType(),
         cover=_DOUBLE,
         leaf_value=_DOUBLE,
+        gain=_DOUBLE,
     ),
     "model_labels": _schema(feature=_TEXT, label=_TEXT, code=_INT),
 }

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lendlens.errors import InputError
 from lendlens.sources import storage
@@ -20,24 +21,35 @@ def _status(spark: SparkSession, folder: str) -> dict:
     return storage.read_json(spark, storage.join(folder, STATUS_FILE)) or {}
 
 
-def _run_ids(spark: SparkSession, folders: Sequence[str]) -> list[str | None]:
-    return [_status(spark, folder).get("run_id") for folder in folders]
+def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files at the paths, whose content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        list(map(storage.as_pattern, paths))
+    )
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _origin(spark: SparkSession, inputs: Sequence[str], settings: str) -> dict:
+    """What a result is made from: the runs that wrote its inputs, the files of any others, and its settings."""
+    runs = [_status(spark, path).get("run_id") for path in inputs]
+    foreign = [path for path, run in zip(inputs, runs, strict=True) if not run and storage.exists(spark, path)]
+    return {"runs": runs, "paths": foreign, "files": foreign and _fingerprint(spark, foreign), "settings": settings}
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str, inputs: Sequence[str] = ()) -> Iterator[None]:
+def publishing(spark: SparkSession, folder: str, inputs: Sequence[str] = (), settings: str = "") -> Iterator[None]:
     """Mark the folder unfinished while the block runs, and finished only if it succeeds."""
     path = storage.join(folder, STATUS_FILE)
-    status = {"run_id": uuid.uuid4().hex, "input_runs": _run_ids(spark, inputs)}
+    status = {"run_id": uuid.uuid4().hex, "origin": _origin(spark, inputs, settings)}
     storage.write_json(spark, path, {**status, "finished": False})
     yield
     storage.write_json(spark, path, {**status, "finished": True})
 
 
-def is_current(spark: SparkSession, folder: str, inputs: Sequence[str] = ()) -> bool:
-    """Whether the folder is finished and none of its inputs has been rebuilt since."""
+def is_current(spark: SparkSession, folder: str, inputs: Sequence[str] = (), settings: str = "") -> bool:
+    """Whether the folder is finished, and was made with these settings from the inputs as they are now."""
     status = _status(spark, folder)
-    return status.get("finished", False) and status["input_runs"] == _run_ids(spark, inputs)
+    return status.get("finished", False) and status.get("origin") == _origin(spark, inputs, settings)
 
 
 def require_finished(spark: SparkSession, folder: str, parts: Sequence[str] = ()) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendlens.errors import InputError
 from lendlens.sources import storage
-from lendlens.sources.csv_files import read_csv
+from lendlens.sources.csv_files import DEFAULT_CSV, CsvSettings, absent_columns, read_csv
 from lendlens.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -23,16 +23,18 @@ class TableFolder(Tables):
     Names are matched in any case, and a table is only opened when it is asked for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline_text: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, csv: CsvSettings = DEFAULT_CSV):
         self._spark = spark
         self._folder = folder
-        self._multiline_text = multiline_text
+        self._csv = csv
         self._entries = {entry.lower(): entry for entry in storage.list_names(spark, folder)}
 
     def __getitem__(self, table: str) -> DataFrame:
         schema, path = SCHEMAS[table], self.path(table)
         if path.lower().endswith(".csv"):
-            return read_csv(self._spark, path, schema, schema.names[0], self._multiline_text)
+            return read_csv(
+                self._spark, path, schema, schema.names[0], self._csv.line_breaks.get(table), self._csv.strict
+            )
         return self._spark.read.schema(schema).parquet(path)
 
     def __contains__(self, table: object) -> bool:
@@ -51,6 +53,12 @@ class TableFolder(Tables):
                 return storage.join(self._folder, self._entries[table + suffix])
         raise InputError(f"The table {table} is missing from {self._folder}.")
 
+    def absent_columns(self, tables: Iterable[str]) -> dict[str, list[str]]:
+        """For those of the tables that are CSV and lack declared columns, which ones."""
+        paths = {table: path for table in tables if (path := self.path(table)).lower().endswith(".csv")}
+        found = {table: absent_columns(self._spark, path, SCHEMAS[table]) for table, path in paths.items()}
+        return {table: names for table, names in found.items() if names}
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, including those that arrive later."""
         reader = self._spark.readStream.schema(SCHEMAS[table])

@@ -40,6 +40,11 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory) -> str:
     return odd_tables.write_odd(tiny_dir, tmp_path_factory.mktemp("odd"))

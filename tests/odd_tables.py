@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from lendlens.sources.schemas import HISTORY_TABLES, RAW_TABLES
 
 RELEASE_TABLES = ("model_features", "model_nodes")
-ALL_TABLES = (*RAW_TABLES, "score_history", "application_csv_lines", *RELEASE_TABLES)
+ALL_TABLES = (*RAW_TABLES, "score_history", "application_csv_lines", "application_dates", *RELEASE_TABLES)
 
 ODD_TEXTS = (
     None,

@@ -10,9 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from lendlens.models.attribution import attribute_ensemble
+from lendlens.models.fitted import BoostedModel, ForestModel, LinearModel
+from lendlens.models.preparation import Preparation
+from lendlens.models.release import Release
 from lendlens.models.shapley import expected_value, shapley_values
 from lendlens.models.trees import Node, Tree, routing_grid
+from lendlens.operators.categories import CategoryCodes
 from lendlens.operators.explanations import Attributions, extremes, restrict
 from lendlens.plans import explanation
 from lendlens.plans.catalog import named_queries
@@ -142,6 +148,45 @@ def test_ensemble_shares_add_up_to_the_ensemble_probability(views, scores):
     assert totals(views["ensemble_attributions"]) == pytest.approx(scores.target_ensemble.to_numpy(), abs=1e-9)
 
 
+def test_ensemble_shares_are_each_models_shapley_values_in_probability(spark):
+    def tree(first: int, second: int, *values: float) -> Tree:
+        splits = [Node(first, 1.0, right=2, cover=10.0), Node(second, 2.0, right=4, cover=7.0)]
+        return Tree.of(splits + [Node(cover=cover, value=value) for cover, value in zip((3.0, 2.0, 5.0), values)])
+
+    forest, boosted, line = tree(0, 1, 0.2, 0.9, 0.4), tree(2, 0, 1.0, -2.0, 0.5), LinearModel(-0.3, (0.5, -1.0, 2.0))
+    preparation = Preparation("abc", CategoryCodes(), (0.0,) * 3, (0.0,) * 3, (1.0,) * 3)
+    release = Release(preparation, {"lr": line, "rf": ForestModel([forest]), "xgb": BoostedModel([boosted])})
+    values = [0.5, 1.5, 0.2]
+
+    def shares(worth, to_probability) -> np.ndarray:
+        start, end = worth(set()), worth({0, 1, 2})
+        slope = (to_probability(end) - to_probability(start)) / (end - start)
+        return slope * np.array(list(by_all_subsets(worth, range(3)).values()))
+
+    def sigmoid(log_odds: float) -> float:
+        return 1 / (1 + math.exp(-log_odds))
+
+    by_model = [
+        shares(lambda known: line.intercept + sum(line.coefficients[n] * values[n] for n in known), sigmoid),
+        shares(lambda known: node_worth(forest, values, known), float),
+        shares(lambda known: node_worth(boosted, values, known), sigmoid),
+    ]
+    rows = local_table(spark, [(1, values)], "sk_id_curr bigint, feature_values array<double>")
+    assert attribute_ensemble(rows, release).rows.first().contributions == pytest.approx(np.mean(by_model, axis=0))
+
+
+def test_importance_from_a_sample_is_within_four_standard_errors_of_everyones(spark, medium_dir):
+    sizes = explanation.tree_attributions(spark, medium_dir).groupBy("feature")
+    exact = sizes.agg(
+        F.avg(F.abs("contribution")).alias("mean"),
+        F.stddev(F.abs("contribution")).alias("spread"),
+        F.count("*").alias("rows"),
+    )
+    for row in explanation.sampled_attribution_importance(spark, medium_dir).join(exact, "feature").collect():
+        assert row.sample_size == 1000 < row.rows
+        assert abs(row.mean_abs_contribution - row.mean) <= 4 * row.spread / math.sqrt(1000) + 1e-12
+
+
 def test_global_importance_and_its_estimate_from_everyone(views, importance):
     assert_view(views["global_attribution_importance"], importance.query("rank_no <= 20"), "rank_no")
     assert_view(views["sampled_attribution_importance"], importance.assign(sample_size=40), "rank_no")
@@ -211,6 +256,12 @@ def test_few_features_no_supporting_reason_and_tied_scores(spark):
     assert sorted(extremes(explained.rows).collect()) == [(3, "highest"), (3, "lowest")]
 
 
+def test_contributions_of_any_size_keep_their_order(spark):
+    parts = {1: [7e6, 0.1, -9e8, 0.1 + 1e-12], 2: [1e300, 0.0, -1.5e300, 2.0]}
+    top = attributions(spark, [(number, 0.5, [None] * 4, own) for number, own in parts.items()]).top()
+    assert "".join(row.feature for row in top.orderBy("sk_id_curr", "rank_no").collect()) == "cabd" + "cadb"
+
+
 def test_the_partner_is_the_feature_that_changes_the_contribution_at_equal_values(spark):
     values = np.random.default_rng(2).normal(size=(600, 3)).tolist()
     rows = [(number, 0.5, [a, 1.0, c, d], [a * d, 0.0, 0.0, 0.0]) for number, (a, c, d) in enumerate(values)]

@@ -1,5 +1,6 @@
 """CSV files, and the stored bronze, silver and gold layers."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,12 @@ from lendlens.columns import GOLD_FEATURES
 from lendlens.errors import InputError
 from lendlens.jobs.layers import build_bronze, build_gold, build_silver, export_csv
 from lendlens.sources import stages
-from lendlens.sources.csv_files import read_csv, write_csv
+from lendlens.sources.csv_files import CsvSettings, read_csv, write_csv
 from lendlens.sources.layers import read_layer, read_split
-from lendlens.sources.schemas import SCHEMAS
+from lendlens.sources.schemas import RAW_TABLES, SCHEMAS
 from lendlens.sources.tables import TableFolder
 from tests.odd_tables import ODD_TEXTS
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, session_settings, table
 
 
 def file_count(folder: Path) -> int:
@@ -44,6 +45,25 @@ def test_csv_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
     assert [tuple(row) for row in rows.collect()] == [(7, -2, None)]
 
 
+def test_one_large_csv_file_is_split_unless_its_text_holds_a_line_break(spark, tmp_path):
+    content = b"sk_id_bureau,months_balance,status\n" + b'7,-1,"say ""C"", twice"\n' * 20_000
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        split = read_statuses(spark, tmp_path, content)
+        assert split.rdd.getNumPartitions() > 10
+        assert split.groupBy("status").count().collect() == [('say "C", twice', 20_000)]
+        whole = read_statuses(spark, tmp_path, content + b'8,-2,"two\nlines"\n')
+        assert whole.where("sk_id_bureau = 8").collect() == [(8, -2, "two\nlines")]
+
+
+def test_a_misnamed_csv_column_is_reported_or_refused(spark, tiny_dir, tmp_path):
+    for name in set(RAW_TABLES) - {"bureau_balance"}:
+        shutil.copy(f"{tiny_dir}/{name}.parquet", tmp_path)
+    (tmp_path / "bureau_balance.csv").write_text("sk_id_bureau,months_balance,state\n7,-1,C\n")
+    assert build_silver(spark, str(tmp_path), str(tmp_path / "silver"), {})["absent"] == {"bureau_balance": ["status"]}
+    with pytest.raises(InputError, match="lacks the columns status"):
+        build_silver(spark, str(tmp_path), str(tmp_path / "silver"), csv=CsvSettings(strict=True))
+
+
 def test_a_header_without_the_key_fails(spark, tmp_path):
     with pytest.raises(InputError, match="lacks the key column sk_id_bureau"):
         read_statuses(spark, tmp_path, b"months_balance,status\n-1,C\n")
@@ -80,6 +100,12 @@ def test_a_rerun_replaces_gold(spark, silver, tmp_path):
     assert read_layer(spark, str(tmp_path)).count() == 240
 
 
+def test_the_file_count_holds_even_beyond_the_number_of_rows(spark, silver, tmp_path):
+    build_gold(spark, str(silver), str(tmp_path), {"train": 1, "test": 41})
+    assert (file_count(tmp_path / "train"), file_count(tmp_path / "test")) == (1, 41)
+    assert read_layer(spark, str(tmp_path)).count() == 240
+
+
 def test_gold_skips_and_reports_columns_that_silver_lacks(spark, silver, tmp_path):
     for split in ("train", "test"):
         read_split(spark, str(silver), split).drop("code_gender").write.parquet(str(tmp_path / "silver" / split))

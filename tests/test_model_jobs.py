@@ -1,6 +1,7 @@
 """The jobs that train, decide, explain and publish, on applicants with a known rule and with small models."""
 
 import json
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -8,12 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lendlens import cli
 from lendlens.errors import InputError
 from lendlens.jobs import end_to_end
-from lendlens.jobs.decisions import decide_applications
+from lendlens.jobs.decisions import decide_applications, release_and_decide
 from lendlens.jobs.explanation import explain_applicants, explain_model
 from lendlens.jobs.scoring import predict
 from lendlens.jobs.training import compare_with_blind_model, train_models
+from lendlens.models.calibration import fit_calibrations
+from lendlens.models.importance import release_importances
 from lendlens.models.release import load_metadata, load_release
 from lendlens.models.search import search_models
 from lendlens.models.training import cross_validate
@@ -29,7 +33,8 @@ QUICK = QUICK_MODELS["xgb"]
 
 def test_saved_models_publish_scores_extract_and_report(spark, planted_gold, tmp_path):
     models, output = str(tmp_path / "models"), tmp_path / "predictions"
-    train_models(spark, planted_gold, models, QUICK_MODELS)
+    trained = train_models(spark, planted_gold, models, QUICK_MODELS)
+    assert_same_rows(release_importances(spark, load_release(spark, models)), release_importances(spark, trained))
     metadata = load_metadata(spark, models)
     assert (metadata["train_rows"], metadata["val_rows"]) == (3000, 600)
     assert metadata["category_features"] == ["trade", "code_gender"]
@@ -63,6 +68,48 @@ def test_the_threshold_follows_from_the_validation_rows(spark, planted_gold, tmp
         assert row.decision == (("reject" if row.score >= expected else "approve") if reachable else None)
     assert [spark.read.parquet(str(tmp_path / part)).count() for part in ("decisions", "threshold_grid")] == [300, 18]
 
+    letters = str(tmp_path / "letters")
+    status = cli.main(["reasons", "--gold", planted_gold, "--models", str(tmp_path / "model"), "--output", letters])
+    assert status == (0 if reachable else 1)
+    for folder in (tmp_path, letters) if reachable else (tmp_path,):
+        told = spark.read.parquet(f"{folder}/reason_codes").select("sk_id_curr", "decision").distinct().collect()
+        assert sorted(told) == sorted((row.sk_id_curr, row.decision) for row in rows if row.split == "test")
+
+
+def test_a_column_that_is_left_out_changes_nothing_and_is_never_a_reason(spark, planted_gold, tmp_path):
+    telling = {"train": F.expr("string(target)"), "test": F.lit(None).cast("string")}
+    for split, gender in telling.items():
+        spark.read.parquet(f"{planted_gold}/{split}").withColumn("code_gender", gender).write.parquet(
+            str(tmp_path / split)
+        )
+    plain, changed = (
+        release_and_decide(spark, gold, str(tmp_path / name), QUICK_MODELS, leave_out=["code_gender"])
+        for name, gold in {"plain": planted_gold, "changed": str(tmp_path)}.items()
+    )
+    assert_same_rows(plain.drop("code_gender"), changed.drop("code_gender"))
+    for table in ("model/model_features", "reason_codes"):
+        assert spark.read.parquet(str(tmp_path / "changed" / table)).where("feature = 'code_gender'").isEmpty()
+    with pytest.raises(InputError, match="no feature gender"):
+        train_models(spark, planted_gold, str(tmp_path / "misspelt"), leave_out=["gender"])
+
+
+def test_calibration_finds_the_best_rising_line(spark):
+    random = np.random.default_rng(0)
+    log_odds = random.normal(0, 2, 2000)
+    target = (random.random(2000) < 1 / (1 + np.exp(2.5 - 0.7 * log_odds))).astype("int32")
+    scores = {
+        "fair": 1 / (1 + np.exp(-log_odds)), "reversed": 1 / (1 + np.exp(log_odds)), "flat": 0.3, "exact": target * 1.0
+    }
+    rows = frame(spark, {"target": target, **scores})
+    lines = fit_calibrations(rows, list(scores))
+    found = rows.select("target", *(line.probability(name).alias(name) for name, line in lines.items())).toPandas()
+
+    error = 1 / (1 + np.exp(-lines["fair"].intercept - lines["fair"].slope * log_odds)) - target
+    assert (error.mean(), (error * log_odds).mean()) == pytest.approx((0, 0), abs=1e-6)
+    assert found[["reversed", "flat"]].to_numpy() == pytest.approx(target.mean())
+    assert list(found.exact) == pytest.approx(list(found.target), abs=1e-6)
+    assert found.exact.between(0, 1, inclusive="neither").all()
+
 
 def test_the_audit_adds_up_and_its_saved_model_explains_the_same(spark, planted_gold, tmp_path):
     audit = explain_model(spark, planted_gold, str(tmp_path), QUICK).toPandas()
@@ -126,6 +173,20 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(spark, tiny_dir
     assert end_to_end.run_summary(spark, str(tmp_path)).first()[:4] == (200, 40, 40, 72)
 
 
+def test_changed_raw_tables_rebuild_all_stages_and_other_settings_the_models(spark, tiny_dir, small_dir, tmp_path):
+    raw, base = shutil.copytree(tiny_dir, tmp_path / "raw", copy_function=shutil.copyfile), str(tmp_path)
+
+    def run(**options) -> list[str]:
+        return end_to_end.run_stages(spark, base, files={}, settings=QUICK_MODELS, **options)
+
+    assert (run(), run()) == (list(end_to_end.STAGES), [])
+    shutil.copyfile(f"{small_dir}/application_train.parquet", raw / "application_train.parquet")
+    assert run() == list(end_to_end.STAGES)
+    assert run(leave_out=["code_gender"]) == ["models", "predictions"]
+    assert end_to_end.run_summary(spark, base).first()[:4] == (2000, 40, 40, 71)
+    assert run(chosen=["silver"], raw=tiny_dir) == ["silver"]
+
+
 def test_named_queries_use_the_gold_and_models_of_a_finished_run(spark, tiny_dir, tmp_path):
     base = str(tmp_path)
     end_to_end.run_stages(spark, base, raw=tiny_dir, files={}, settings=QUICK_MODELS)

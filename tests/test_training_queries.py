@@ -1,18 +1,23 @@
-"""The named training queries with their full settings on the sample tables: accuracy, and agreement with each other."""
+"""The named training queries on the sample tables: accuracy, and agreement with each other.
+
+They run with small models by default, and once more with their full settings under the mark `slow`.
+"""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from lendlens.columns import GOLD_FEATURES
+from lendlens.models.training import DEFAULT_MODELS
 from lendlens.plans import training
 from lendlens.plans.catalog import named_queries
+from lendlens.plans.preparation import explanation_sample
+from tests.planted import QUICK_MODELS
 from tests.support import by_sql, mean_precision, pairwise_auc, running
 
-pytestmark = pytest.mark.slow
-
 NAMES = [name for name, query in named_queries().items() if query.__module__ == training.__name__]
 SINGLE_MODELS = {
     "lr": "logistic_model",
@@ -21,10 +26,18 @@ SINGLE_MODELS = {
     "lgb": "leafwise_boosted_model",
 }
 
+SMALL_MODELS = QUICK_MODELS | {
+    "rf": replace(QUICK_MODELS["rf"], trees=40),
+    "xgb": replace(QUICK_MODELS["xgb"], max_rounds=6, max_depth=2),
+    "lgb": replace(QUICK_MODELS["lgb"], max_rounds=6, max_leaves=3),
+}
 
-@pytest.fixture(scope="module")
-def results(spark, small_dir) -> dict[str, pd.DataFrame]:
-    with running(spark, NAMES, small_dir) as futures:
+
+@pytest.fixture(
+    scope="module", params=[SMALL_MODELS, pytest.param(DEFAULT_MODELS, marks=pytest.mark.slow)], ids=["small", "full"]
+)
+def results(request, spark, small_dir) -> dict[str, pd.DataFrame]:
+    with running(spark, NAMES, small_dir, models=request.param) as futures:
         return {name: future.result().to_pandas() for name, future in futures.items()}
 
 
@@ -102,3 +115,72 @@ def test_reloaded_models_give_the_published_predictions(results):
     for model, rows in results["model_save_and_reload"].groupby("model"):
         published = by_id(results["batch_predictions"], f"target_{model}")
         assert by_id(rows, "score_trained") == by_id(rows, "score_reloaded") == pytest.approx(published)
+
+
+def test_the_search_tries_every_family_and_names_one_winner(results):
+    board = results["automated_model_search"]
+    assert board.groupby("family").hand_set.agg(["size", "sum"]).to_numpy().tolist() == [[3, 1]] * 4
+    assert board.query("is_best").tuning_auc.item() == board.tuning_auc.max()
+
+
+@pytest.mark.parametrize("model", SINGLE_MODELS)
+def test_the_validation_report_follows_from_the_held_out_scores(results, model):
+    rows = results["validation_report_run"].query("model == @model")
+    assert by_id(rows, "score") == pytest.approx(by_id(held_out(results, model), "score"))
+    score, target = rows.score.to_numpy(), rows.target.to_numpy()
+    flagged = score >= score[:, None]
+    rates = [
+        flagged[:, target == 1].mean(axis=1),
+        flagged[:, target == 0].mean(axis=1),
+        flagged @ target / flagged.sum(axis=1),
+    ]
+    assert rows[["tpr", "fpr", "precision_default"]].to_numpy() == pytest.approx(np.transpose(rates))
+    assert list(rows.outcome) == list(np.array([["tn", "fp"], ["fn", "tp"]])[target, (score >= 0.5).astype(int)])
+    metrics = rows[["roc_auc", "pr_auc"]].drop_duplicates().to_numpy().ravel()
+    assert metrics == pytest.approx([pairwise_auc(score, target), mean_precision(score, target)])
+
+
+@pytest.mark.parametrize("model", SINGLE_MODELS)
+def test_calibrated_probabilities_keep_the_order_and_meet_the_default_rate(results, model):
+    rows = results["score_calibration"].query("model == @model").sort_values("score")
+    validation = rows.query("subset == 'validation'")
+    assert len(rows) == len(results["credit_decision_run"])
+    assert rows.default_probability.is_monotonic_increasing
+    assert rows.default_probability.between(0, 1, inclusive="neither").all()
+    assert validation.default_probability.mean() == pytest.approx(validation.target.mean(), abs=1e-6)
+    assert by_id(rows.query("split == 'test'"), "score") == pytest.approx(
+        by_id(results["batch_predictions"], f"target_{model}")
+    )
+
+
+def test_the_blind_release_is_the_blind_model_and_keeps_up_with_the_outside_scores(results, plain_risk):
+    rows = results["gender_blind_release_run"]
+    validation, scores = rows.query("subset == 'validation'"), [f"target_{model}" for model in SINGLE_MODELS]
+    floor = pairwise_auc(plain_risk[validation.sk_id_curr], validation.target) - 0.8 / math.sqrt(
+        validation.target.sum()
+    )
+    assert min(pairwise_auc(validation[score], validation.target) for score in scores) >= floor
+    assert by_id(rows.query("split == 'train'"), "target_xgb") == by_id(results["gender_blind_model"], "score_blind")
+    assert list(rows.target_ensemble) == pytest.approx(list(rows[scores].mean(axis=1)))
+    assert list(rows.decision == "reject") == list(rows.target_xgb >= rows.threshold)
+
+
+def test_the_charts_show_the_audits_leading_features(spark, small_dir, results):
+    points, audit = results["validation_attribution_charts"], results["model_explanation_run"]
+    means = audit.contribution.abs().groupby(audit.feature).mean().sort_values(ascending=False, kind="stable")[:20]
+    bars = points[["feature_rank", "feature", "mean_abs_contribution"]].drop_duplicates().sort_values("feature_rank")
+    assert (list(bars.feature), list(bars.mean_abs_contribution)) == (list(means.index), pytest.approx(list(means)))
+
+    explained = audit.set_index(["sk_id_curr", "feature"])
+    own = explained.loc[list(zip(points.sk_id_curr, points.feature)), ["feature_value", "contribution"]]
+    assert points[own.columns].to_numpy() == pytest.approx(own.to_numpy(), nan_ok=True)
+    sums = (
+        points.groupby(["sk_id_curr", "score", "base_value", "other_contribution"], as_index=False).contribution.sum()
+    )
+    assert list(sums.iloc[:, 2:].sum(axis=1)) == pytest.approx(list(np.log(sums.score / (1 - sums.score))))
+
+    paired = points.dropna(subset="partner_feature")
+    partner_values = explained.feature_value[list(zip(paired.sk_id_curr, paired.partner_feature))]
+    assert set(paired.feature_rank) == {1, 2, 3}
+    assert list(paired.partner_value) == pytest.approx(list(partner_values), nan_ok=True)
+    assert set(points.query("in_sample").sk_id_curr) == set(explanation_sample(spark, small_dir).toPandas().sk_id_curr)
