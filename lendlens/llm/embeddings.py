@@ -20,6 +20,7 @@ from lendlens.llm.arrays import group_offsets, list_array, offsets_of, sizes, wh
 from lendlens.llm.components import stars, with_smallest
 from lendlens.llm.documents import annotate
 from lendlens.llm.multi_index import MultiIndex, folded, unit
+from lendlens.llm.sampling import lowest_draws
 from lendlens.llm.staging import Stage, lasting, staging
 
 _ROWS_PER_CELL, _SAMPLE_ROWS_PER_CODEWORD = 256, 16
@@ -50,8 +51,8 @@ def _described(embeddings: DataFrame) -> DataFrame:
 
 def _fit_index(distinct: DataFrame, threshold: float, recall: float, sample_values: int) -> MultiIndex:
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    drawn = distinct.orderBy("content").limit(max(1, sample_values // width)).select("vector").toArrow()["vector"]
-    sample = _for_routing(drawn.combine_chunks(), width + width % 2)
+    drawn = lowest_draws(distinct, count, F.col("content.high"), max(1, sample_values // width))
+    sample = _for_routing(drawn.select("vector").toArrow()["vector"].combine_chunks(), width + width % 2)
     codewords = min(math.sqrt(count / _ROWS_PER_CELL), len(sample) / _SAMPLE_ROWS_PER_CODEWORD)
     return MultiIndex.fit(sample, math.ceil(codewords), threshold, recall)
 
@@ -138,9 +139,13 @@ def near_duplicate_vectors(
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
     rows = _described(embeddings)
     usable, vec_id = rows.where("content IS NOT NULL"), F.col("vec_id").cast("long")
-    results = rows.where("content IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), vec_id.alias("component_id"))
+    results = rows.where("content IS NULL").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), vec_id.alias("component_id")
+    )
     with staging(embeddings.sparkSession, "embeddings") as stage:
-        merged = usable.groupBy("content", "kind", "vector").agg(F.count("*").alias("copies"), F.min(vec_id).alias("first"))
+        merged = usable.groupBy("content", "kind", "vector").agg(
+            F.count("*").alias("copies"), F.min(vec_id).alias("first")
+        )
         distinct = stage(merged.withColumn("node", F.monotonically_increasing_id()))
         if not distinct.isEmpty():
             tiles = _tiles(distinct, _fit_index(distinct, threshold, target_recall, sample_values), tile_rows, stage)
@@ -149,8 +154,12 @@ def near_duplicate_vectors(
             forest = linked.where("node != parent").select("node", "parent")
             members = with_smallest(distinct.drop("vector", "kind"), forest, stage)
             counted = members.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            groups = counted.selectExpr("content", "coalesce(links, 0) + copies - 1 AS n_links", "smallest AS component_id")
-            results = results.unionByName(usable.join(lasting(groups, "vector-groups"), "content").select(results.columns))
+            groups = counted.selectExpr(
+                "content", "coalesce(links, 0) + copies - 1 AS n_links", "smallest AS component_id"
+            )
+            results = results.unionByName(
+                usable.join(lasting(groups, "vector-groups"), "content").select(results.columns)
+            )
     return results.withColumn("kept", vec_id.eqNullSafe(F.col("component_id")))
 
 
@@ -164,7 +173,9 @@ def _count_close(queries: Broadcast, threshold: float, batches: Iterator[pa.Reco
         yield pa.record_batch({"pairs": [pairs]})
 
 
-def link_recall(embeddings: DataFrame, found: DataFrame, threshold: float = 0.98, every: int = 100, block_rows: int = 4096) -> float:
+def link_recall(
+    embeddings: DataFrame, found: DataFrame, threshold: float = 0.98, every: int = 100, block_rows: int = 4096
+) -> float:
     """The share of true links that `found` counts, for the rows whose id is divisible by `every`; 1 without any.
 
     Those rows are compared with all rows by brute force, about `block_rows` of them in each scan.
@@ -177,7 +188,9 @@ def link_recall(embeddings: DataFrame, found: DataFrame, threshold: float = 0.98
         for block in range(blocks):
             own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
             by_kind = own.groupBy("kind").agg(F.collect_list("vector")).collect()
-            shared = embeddings.sparkSession.sparkContext.broadcast({kind: unit(np.array(own)) for kind, own in by_kind})
+            shared = embeddings.sparkSession.sparkContext.broadcast(
+                {kind: unit(np.array(own)) for kind, own in by_kind}
+            )
             close = rows.select("kind", "vector").mapInArrow(partial(_count_close, shared, threshold), "pairs long")
             true_links += close.agg(F.sum("pairs")).first()[0]
             shared.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.llm.documents import text_bytes
+from lendlens.llm.sampling import lowest_draws
 from lendlens.llm.staging import staging
 
 
@@ -45,16 +46,25 @@ def draw_sample(docs: DataFrame, labels: DataFrame, target: str, max_documents:
     with staging(docs.sparkSession, "labelled") as stage:
         known = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id")))
         total, ones = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        halves = [known.where(F.col("label") == label).orderBy("draw").limit(max_documents // 2) for label in (0, 1)]
-        drawn = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(halves[0].union(halves[1])), "doc_id")
+        halves = [
+            lowest_draws(known.where(F.col("label") == label), count, F.col("draw"), max_documents // 2)
+            for label, count in enumerate([total - ones, ones])
+        ]
+        drawn = docs.select("doc_id", text_bytes().alias("text")).join(
+            F.broadcast(halves[0].union(halves[1])), "doc_id"
+        )
         drawn = stage(drawn.where(F.length("text") <= max_bytes // 2))
         costs = sorted(drawn.groupBy("draw", "label").agg(F.sum(F.length("text") + 1)).collect())
 
         found: dict[bytes, int] = {}
         for label in (0, 1):
-            draws, spent = np.array([(draw, cost) for draw, own, cost in costs if own == label], np.int64).reshape(-1, 2).T
+            draws, spent = (
+                np.array([(draw, cost) for draw, own, cost in costs if own == label], np.int64).reshape(-1, 2).T
+            )
             for last in draws[np.cumsum(spent) <= max_bytes // 2][-1:].tolist():
-                texts = drawn.where((F.col("label") == label) & (F.col("draw") <= last)).select("draw", "text").collect()
+                texts = (
+                    drawn.where((F.col("label") == label) & (F.col("draw") <= last)).select("draw", "text").collect()
+                )
                 found |= {bytes(text): label for _, text in sorted(texts)}
     return Sample(list(found), np.array(list(found.values()), np.int64), (ones + 1) / (total + 2))
 
