@@ -13,10 +13,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from lendlens.errors import InputError
 from lendlens.llm.arrays import binary_array, expand, flat_bytes, list_array, offsets_of, sizes, slices
@@ -57,7 +57,8 @@ class SqlCodec:
         lines = map(bytes.split, filter(None, rank_file.splitlines()))
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This engine knows the same letters and digits as tiktoken; the regex module follows a later Unicode.
+        self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         ranks = pa.table({"id": pa.array(self._ranks.values(), pa.int32()), "bytes": list(self._ranks)})
         self._database.from_arrow(ranks).project("id, hex(bytes) AS spelling").create("vocabulary")
@@ -93,7 +94,7 @@ class SqlCodec:
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
         split = [self._split(fragment.decode()) for fragment in fragments.to_pylist()]
-        ids = self._encode_words([word.encode() for words in split for word in words])
+        ids = self._encode_words([word.encode() for words in split for word, _ in words])
         return list_array(ids.values, ids.offsets.to_numpy()[offsets_of([len(words) for words in split])])
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:

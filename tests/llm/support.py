@@ -17,7 +17,7 @@ INSULTS = ("grumpox", "zwerch", "fliptwit", "quagwump", "crudj")
 # Texts made of whatever a tokenizer's split pattern treats specially.
 AWKWARD_TEXTS = st.lists(
     st.sampled_from(
-        [*"   \n\n\t\r\x1c\x00\x85\xa0\u1680\u2003\u3000..,,''sdZé×中٣7!\U0001f600", "the", "ll", "<|endoftext|>"]
+        [*"   \n\n\t\r\x1c\x00\x85\xa0\u1680\u2003\u3000..,,''sdZé×中٣7!\u0558\U0001f600", "the", "ll", "<|endoftext|>"]
     ),
     max_size=40,
 ).map("".join)
