@@ -30,6 +30,7 @@ DEFAULT_SETTINGS = {
 MAX_PARALLEL_ACTIONS = 8
 
 _PACKAGE = Path(__file__).parent
+_SHIPPED_SUFFIXES = (".py", ".sql", ".txt")
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -63,8 +64,9 @@ def ship_package(spark: SparkSession) -> None:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+            for source in _PACKAGE.rglob("*.*"):
+                if source.suffix in _SHIPPED_SUFFIXES:
+                    archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
         path = storage.join(storage.work_folder(spark, "code"), f"{_PACKAGE.name}.zip")
         storage.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
