@@ -6,7 +6,8 @@ the anchor's first place, which keeps a copied passage in one stretch. Each shar
 streamed through the index, and windows with long enough matching statistics are marked.
 
 An anchor with over `crowd` pieces would overload its shard. Its identical pieces are merged, and the distinct
-ones are sent round again under a longer anchor, until the anchor is the whole window.
+ones are sent round again under a longer anchor, until the anchor is the whole window. There a task first indexes
+its own batch and sends each distinct window on only once, so periodic text costs no row per byte.
 """
 
 from collections.abc import Iterator
@@ -21,11 +22,10 @@ from lendlens.llm import anchors
 from lendlens.llm.arrays import flat_bytes, group_offsets, sizes, slices, whole_groups
 from lendlens.llm.documents import KEY_TYPE, document_key, spare_name, text_bytes, with_marks
 from lendlens.llm.run_index import RunIndex
-from lendlens.llm.spans import cut_out, join_neighbours, without_spans
+from lendlens.llm.spans import covered, cut_out, join_neighbours, without_spans
 from lendlens.llm.staging import Stage, lasting, staging
 
 _SPANS = f"doc {KEY_TYPE}, start int, end int"
-_CUT_BYTES = 1 << 20
 _INDEX_BYTES = 1 << 19
 
 
@@ -33,31 +33,42 @@ def _span_columns(docs: pa.Array, rows: np.ndarray, start: np.ndarray, end: np.n
     return {"doc": docs.take(rows), "start": start.astype(np.int32), "end": end.astype(np.int32)}
 
 
+def _matched_runs(texts: pa.Array, length: int) -> np.ndarray:
+    """Text number, start and end of each run of windows that start elsewhere in these texts too."""
+    data, offsets = flat_bytes(texts)
+    windows = np.flatnonzero(RunIndex(data, offsets).matching_statistics() >= length)
+    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))[windows]
+    runs = group_offsets(windows - np.arange(len(windows)), owners)
+    rows = owners[runs[:-1]]
+    return np.stack([rows, windows[runs[:-1]] - offsets[rows], windows[runs[1:] - 1] + length - offsets[rows]])
+
+
 def _cut(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts' pieces. One without an anchor is already known to repeat."""
     for batch in batches:
-        for part in slices(sizes(batch["text"]), _CUT_BYTES):
-            if found := list(anchors.pieces(*flat_bytes(batch["text"][part]), length, gram)):
-                rows, start, end, anchor, occurrences = np.concatenate(found, axis=1)
-                spans = _span_columns(batch["doc"][part], rows, start, end)
-                yield pa.record_batch(spans | {"anchor": anchor, "recurs": occurrences > 1})
+        for part in slices(sizes(batch["text"]), _INDEX_BYTES):
+            docs, texts = batch["doc"][part], batch["text"][part]
+            if not (found := list(anchors.pieces(*flat_bytes(texts), length, gram))):
+                continue
+            rows, start, end, anchor, occurrences = np.concatenate(found, axis=1)
+            pieces = pa.record_batch(_span_columns(docs, rows, start, end) | {"anchor": anchor, "recurs": occurrences > 1})
+            if gram < length:
+                yield pieces
+                continue
+            yield pieces.take(np.unique(anchor, return_index=True)[1])
+            settled = _span_columns(docs, *_matched_runs(texts, length))
+            yield pa.record_batch(settled | dict.fromkeys(["anchor", "recurs"], pa.nulls(len(settled["doc"]))), pieces.schema)
 
 
 def _long_matches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "shard", _INDEX_BYTES, lambda rows: sizes(rows["text"])):
-        data, offsets = flat_bytes(batch["text"])
-        windows = np.flatnonzero(RunIndex(data, offsets).matching_statistics() >= length)
-        stretches = np.repeat(np.arange(len(batch)), np.diff(offsets))[windows]
-        runs = group_offsets(windows - np.arange(len(windows)), stretches)
-        rows = stretches[runs[:-1]]
-        shift = batch["start"].to_numpy()[rows] - offsets[rows]
-        start, end = windows[runs[:-1]] + shift, windows[runs[1:] - 1] + length + shift
-        yield pa.record_batch(_span_columns(batch["doc"], rows, start, end))
+        rows, start, end = _matched_runs(batch["text"], length)
+        shift = batch["start"].to_numpy()[rows]
+        yield pa.record_batch(_span_columns(batch["doc"], rows, start + shift, end + shift))
 
 
-def _stretches(texts: DataFrame, length: int, gram: int, crowd: int, stage: Stage) -> DataFrame:
+def _stretches(texts: DataFrame, pieces: DataFrame, length: int, crowd: int, stage: Stage) -> DataFrame:
     """`doc`, `start`, `text` and `shard` of what may repeat; the shard is null where the anchor is crowded."""
-    keyed = texts.select(document_key().alias("doc"), text_bytes().alias("text"))
-    pieces = stage(keyed.mapInArrow(partial(_cut, length, gram), f"{_SPANS}, anchor long, recurs boolean"))
 
     def block(start: Column) -> Column:
         return F.floor(start / anchors.BLOCK_WINDOWS)
@@ -86,24 +97,36 @@ def _crowded_spans(crowded: DataFrame, length: int, grams: list[int], crowd: int
     """The repeated spans of pieces with crowded anchors, found once for each distinct piece."""
     named = crowded.withColumn("doc_id", F.xxhash64(F.length("text"), "text"))
     distinct = stage(named.groupBy("doc_id", "text").count())
-    found = whole = distinct.where("count > 1").select(
-        document_key().alias("doc"), F.lit(0).alias("start"), F.length("text").alias("end")
-    )
+    found = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
     if grams:
-        found = whole.union(_repeated_spans(distinct, length, grams, crowd, stage).join(whole, "doc", "left_anti"))
-    places = named.select(F.col("doc").alias("holder"), F.col("start").alias("shift"), document_key().alias("doc"))
-    return places.join(stage(found), "doc").selectExpr("holder AS doc", "start + shift AS start", "end + shift AS end")
+        distinct = _with_spans(distinct, _repeated_spans(distinct, length, grams, crowd, stage), "spans")
+        found = F.when(F.col("count") > 1, found).otherwise(F.col("spans"))
+    else:
+        distinct = distinct.where("count > 1")
+    by_piece = stage(distinct.select(document_key().alias("piece"), found.alias("spans")))
+    places = named.select("doc", F.col("start").alias("shift"), document_key().alias("piece")).join(by_piece, "piece")
+    return places.select("doc", "shift", F.inline("spans")).selectExpr("doc", "start + shift AS start", "end + shift AS end")
 
 
 def _repeated_spans(texts: DataFrame, length: int, grams: list[int], crowd: int, stage: Stage) -> DataFrame:
-    """`doc`, `start` and `end` of runs of repeated windows. No window belongs to two different runs."""
-    stretches = _stretches(texts.select("doc_id", "text"), length, grams[0], crowd, stage)
+    """`doc`, `start` and `end` of runs of repeated windows, which may overlap."""
+    keyed = texts.select(document_key().alias("doc"), text_bytes().alias("text"))
+    pieces = stage(keyed.mapInArrow(partial(_cut, length, grams[0]), f"{_SPANS}, anchor long, recurs boolean"))
+    stretches = _stretches(texts.select("doc_id", "text"), pieces.where("anchor IS NOT NULL"), length, crowd, stage)
     shards = stretches.where("shard IS NOT NULL").repartition("shard").sortWithinPartitions("shard")
     spans = shards.mapInArrow(partial(_long_matches, length), _SPANS)
+    spans = spans.union(pieces.where("anchor IS NULL").select(spans.columns))
     crowded = stretches.where("shard IS NULL")
     return spans if crowded.isEmpty() else spans.union(_crowded_spans(crowded, length, grams[1:], crowd, stage))
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """The texts with the maximal runs that their spans cover, as the array `name`."""
+    marks = spare_name("marks")
+    marked = with_marks(texts, spans.select("doc", F.struct("start", "end").alias("mark")), marks)
+    return marked.withColumn(name, covered(F.col(marks))).drop(marks)
+
+
 def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 128) -> DataFrame:
     """Every row, with what is left of its text without the bytes of repeated strings.
 
@@ -120,11 +143,6 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 128) ->
     grams = sorted({max(1, min_length // 6), min_length - min_length // 8, min_length})
     with staging(docs.sparkSession, "repeats") as stage:
         spans = lasting(_repeated_spans(docs, min_length, grams, crowd, stage), "repeated-spans")
-    marks, content = spare_name("marks"), spare_name("content")
-    marked = with_marks(docs, spans.select("doc", F.struct("start", "end").alias("mark")), marks)
-    maximal = join_neighbours(F.col(marks), lambda left, right: right["start"] <= left["end"])
-    return (
-        marked.withColumns({content: text_bytes(), "removed_spans": maximal})
-        .withColumns({"n_bytes": F.length(content).cast("long"), "kept": without_spans(F.col(content), F.col("removed_spans"))})
-        .drop(marks, content)
-    )
+    content = spare_name("content")
+    results = {"n_bytes": F.length(content).cast("long"), "kept": without_spans(F.col(content), F.col("removed_spans"))}
+    return _with_spans(docs, spans, "removed_spans").withColumn(content, text_bytes()).withColumns(results).drop(content)

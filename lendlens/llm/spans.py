@@ -22,6 +22,16 @@ def join_neighbours(spans: Column, belong_together: Callable[[Column, Column], C
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
+def covered(spans: Column) -> Column:
+    """The maximal runs of bytes that the spans cover, also where some lie within others.
+
+    Pairing the sorted starts with the sorted ends covers the same bytes and leaves no span inside another.
+    """
+    paired = F.zip_with(spans["start"], F.sort_array(spans["end"]), lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    # The one-element array makes Spark work the pairs out once, not again for every neighbour looked up.
+    return F.transform(F.array(paired), lambda own: join_neighbours(own, lambda left, right: right["start"] <= left["end"]))[0]
+
+
 def without_spans(content: Column, spans: Column) -> Column:
     """The bytes that none of the spans covers, concatenated. The spans must not overlap."""
     starts = F.array_prepend(spans["end"], 0)
