@@ -10,38 +10,48 @@ import numpy as np
 
 from lendlens.llm.arrays import eight_byte_view, group_offsets, offsets_of
 
-_SYMBOL_BITS, _FIRST_WIDTH = 9, 4
 
-
-def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys and the keys in it. Where there is room, the position rides in the low bits."""
+def _sorted_with(keys: np.ndarray, positions: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Both in order of key, then position. Where there is room, the position rides in the key's low bits."""
     bits = len(keys).bit_length()
     if int(keys.max()).bit_length() + bits > 63:
-        order = np.argsort(keys, kind="stable")
-        return order, keys[order]
-    packed = keys << bits
-    packed |= np.arange(len(keys))
-    packed.sort()
-    return packed & (1 << bits) - 1, packed >> bits
+        order = np.lexsort([positions, keys])
+        return keys[order], positions[order]
+    keys <<= bits
+    keys |= positions
+    keys.sort(kind=kind)
+    return keys >> bits, keys & (1 << bits) - 1
+
+
+def _prefix_keys(symbols: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, int]:
+    """As many of each suffix's first symbols as fit one number beside a position, and how many those are."""
+    dense = (np.cumsum(np.bincount(symbols) > 0) - 1).astype(np.uint16).take(symbols)
+    bits = int(dense.max()).bit_length() or 1
+    keys, width = dense.astype(np.int64), (63 - len(symbols).bit_length()) // bits
+    for shift in range(1, width):
+        keys <<= bits
+        keys[:-shift] |= dense[shift:] * (remaining[:-shift] > shift)
+    return keys, width
 
 
 def suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling. Each ends `remaining` symbols on, at a 0; equal ones keep their order."""
-    keys = symbols.astype(np.int64)
-    for shift in range(1, _FIRST_WIDTH):
-        keys <<= _SYMBOL_BITS
-        keys[:-shift] |= symbols[shift:] * (remaining[:-shift] > shift)
-    ranks, width = np.empty(len(symbols), np.int32), _FIRST_WIDTH
-    while True:
-        order, keys = _stable_order(keys)
-        if width >= remaining.max():
-            return order
-        rises = np.ones(len(keys), bool)
+    """Sort the suffixes by prefix doubling. Each ends `remaining` symbols on, at a 0; equal ones keep their order.
+
+    Each doubling starts from the order of the last, which a merge sort gets through in nearly linear time.
+    """
+    keys, width = _prefix_keys(symbols, remaining)
+    keys, order = _sorted_with(keys, np.arange(len(symbols)), "quicksort")
+    ranks, rises = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)
+    while width < remaining.max():
         np.not_equal(keys[1:], keys[:-1], out=rises[1:])
-        ranks[order] = np.cumsum(rises, dtype=np.int32)
-        keys = ranks.astype(np.int64) << len(ranks).bit_length()
-        keys[:-width] |= ranks[width:] * (remaining[:-width] > width)
+        ranks[order] = groups = np.cumsum(rises, dtype=np.int32)
+        further = np.zeros_like(ranks)
+        np.multiply(ranks[width:], remaining[:-width] > width, out=further[:-width])
+        keys = groups.astype(np.int64) << len(symbols).bit_length()
+        keys |= further.take(order)
+        keys, order = _sorted_with(keys, order, "stable")
         width *= 2
+    return order
 
 
 class RunIndex:
@@ -64,6 +74,17 @@ class RunIndex:
         self.targets = np.empty_like(self.first_rows)
         self.targets[self._by_symbol] = offsets_of(self.lengths[self._by_symbol])[:-1]
 
+        is_first = np.zeros(len(symbols) + -len(symbols) % 32, bool)
+        is_first[self.first_rows] = True
+        self._first_row_bits = np.packbits(is_first).view(">u4").astype(np.uint32)
+        self._last_run_before = (offsets_of(np.bitwise_count(self._first_row_bits)) - 1).astype(np.int32)
+
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        """The run that holds each row, by counting the set bits up to it in the bit vector of first rows."""
+        words = (rows >> 5).astype(np.intp)
+        up_to_row = self._first_row_bits.take(words) >> (~rows & 31).view(np.uint32)
+        return self._last_run_before.take(words) + np.bitwise_count(up_to_row)
+
     def _common_lengths(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How far the text agrees from each pair of positions, within their strings."""
         limits = np.minimum(self._remaining[left], self._remaining[right])
@@ -94,7 +115,7 @@ class RunIndex:
         lengthens the matches with them by one; only at a run's end is a match looked up.
         """
         runs = np.stack([self.first_rows, self.lengths - 1, self.targets, *self._matches_at_run_ends()], axis=1)
-        runs, first_rows = runs.astype(np.int32), self.first_rows.astype(np.int32)
+        runs = runs.astype(np.int32)
         sizes = np.diff(self._offsets)
         # The terminators sort first, in the order of their strings, so a string's number is its first row.
         rows = np.argsort(-sizes).astype(np.int32)
@@ -103,7 +124,7 @@ class RunIndex:
         matches = np.zeros(self._offsets[-1], np.int32)
         for step, live in zip(steps.tolist(), np.searchsorted(-sizes[rows], -steps, "right").tolist()):
             rows = rows[:live]
-            first, last, target, at_head, at_tail = runs.take(first_rows.searchsorted(rows, "right") - 1, axis=0).T
+            first, last, target, at_head, at_tail = runs.take(self._runs_of(rows), axis=0).T
             inside = rows - first
             above = np.where(inside == 0, at_head, above[:live] + 1)
             below = np.where(inside == last, at_tail, below[:live] + 1)
