@@ -35,7 +35,9 @@ class GatedAttention:
         attention /= np.repeat(np.add.reduceat(attention, starts), counts)
         pooled = np.add.reduceat(encoded * attention[:, None], starts)
         log_odds = pooled @ own["classifier"] + own["bias"]
-        return SimpleNamespace(encoded=encoded, content=content, gate=gate, attention=attention, pooled=pooled, log_odds=log_odds)
+        return SimpleNamespace(
+            encoded=encoded, content=content, gate=gate, attention=attention, pooled=pooled, log_odds=log_odds
+        )
 
     def gradients(self, instances: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the bags' mean log loss by each parameter."""
@@ -59,7 +61,9 @@ class GatedAttention:
         }
 
 
-def train(instances: np.ndarray, counts: np.ndarray, labels: np.ndarray, hidden: int, steps: int, seed: int) -> GatedAttention:
+def train(
+    instances: np.ndarray, counts: np.ndarray, labels: np.ndarray, hidden: int, steps: int, seed: int
+) -> GatedAttention:
     """Fit by Adam with decoupled weight decay, on batches with equally many bags of each label."""
     chance = np.random.default_rng(seed)
     network, starts = GatedAttention(instances.shape[1], hidden, chance), offsets_of(counts)

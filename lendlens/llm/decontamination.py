@@ -14,6 +14,7 @@ import unicodedata
 from collections import defaultdict
 from functools import cache, cached_property, reduce
 from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.arrays import expand, offsets_of, slices
 from lendlens.llm.documents import annotate, document_key, spare_name, text_bytes, with_marks
-from lendlens.llm.edit_distance import WORD_BITS, best_match, least_distances, symbol_masks
+from lendlens.llm.edit_distance import WORD_BITS, least_distance, least_distances, symbol_masks
 from lendlens.llm.staging import lasting
 
 _MATCHES = "array<struct<item_id: long, distance: int>>"
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 4096
+_MASK_COLUMNS = 127
 
 
 @cache
@@ -63,30 +65,40 @@ def normalise(text: bytes) -> str:
     return _as_text(_normalised([text])[0]).strip()
 
 
+class _Place(NamedTuple):
+    """Where a piece ends in its item and in its group, and the errors that the group may have."""
+
+    item: int
+    end_in_item: int
+    group: int
+    end_in_group: int
+    group_length: int
+    errors: int
+
+
+def _split(texts: list[str], budgets: list[int]) -> tuple[dict[str, list[_Place]], list[str]]:
+    """The items' pieces with their places, and the texts of the groups."""
+    places, groups = defaultdict(list), []
+    for item, (text, budget) in enumerate(zip(texts, budgets)):
+        pieces = budget + 1
+        cuts = [len(text) * number // pieces for number in range(pieces + 1)]
+        per_group = max(1, WORD_BITS // math.ceil(len(text) / pieces))
+        for members in np.array_split(np.arange(pieces), math.ceil(pieces / per_group)):
+            start = cuts[members[0]]
+            group = text[start : cuts[members[-1] + 1]][:WORD_BITS]
+            for piece in members:
+                end = cuts[piece + 1]
+                place = _Place(item, end, len(groups), end - start, len(group), len(members) - 1)
+                places[text[cuts[piece] : end]].append(place)
+            groups.append(group)
+    return places, groups
+
+
 class _Pieces:
-    """The pieces of some items, with the groups that they belong to."""
+    """An automaton for the pieces of some items, and the bit masks of their groups."""
 
     def __init__(self, texts: list[str], budgets: list[int]):
-        letters = np.unique(_code_points("".join(texts)))
-        self.alphabet = np.zeros(letters[-1] + 2, np.int32)
-        self.alphabet[letters] = np.arange(1, len(letters) + 1)
-        # Letters share mask columns if there are very many, which can only let more hits through.
-        self.alphabet[letters] = (self.alphabet[letters] - 1) % 127 + 1
-        places, groups = defaultdict(list), []
-        for item, (text, budget) in enumerate(zip(texts, budgets)):
-            cuts = [len(text) * number // (budget + 1) for number in range(budget + 2)]
-            most = max(1, WORD_BITS // math.ceil(len(text) / (budget + 1)))
-            for members in np.array_split(np.arange(budget + 1), math.ceil((budget + 1) / most)):
-                start = cuts[members[0]]
-                group = text[start : min(cuts[members[-1] + 1], start + WORD_BITS)]
-                for piece in members:
-                    end = cuts[piece + 1]
-                    places[text[cuts[piece] : end]].append((item, end, len(groups), end - start, len(group), len(members) - 1))
-                groups.append(group)
-        self.masks = np.zeros((len(groups), self.alphabet.max() + 1), np.uint64)
-        rows, bits = expand(np.array([len(group) for group in groups]))
-        columns = self.alphabet[_code_points("".join(groups))]
-        np.bitwise_or.at(self.masks, (rows, columns), np.uint64(1) << bits.astype(np.uint64))
+        places, groups = _split(texts, budgets)
         self.places = np.array(list(chain.from_iterable(places.values())))
         self.first_places = offsets_of([len(found) for found in places.values()])
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -94,6 +106,15 @@ class _Pieces:
             self.automaton.add_word(piece, number)
         self.automaton.make_automaton()
 
+        # Column 0 is for letters that no item has. Very many letters share columns, which only lets more hits pass.
+        letters = np.unique(_code_points("".join(texts)))
+        self.alphabet = np.zeros(letters[-1] + 2, np.int32)
+        self.alphabet[letters] = np.arange(len(letters)) % _MASK_COLUMNS + 1
+        self.masks = np.zeros((len(groups), self.alphabet.max() + 1), np.uint64)
+        rows, bits = expand(np.array([len(group) for group in groups]))
+        columns = self.alphabet[_code_points("".join(groups))]
+        np.bitwise_or.at(self.masks, (rows, columns), np.uint64(1) << bits.astype(np.uint64))
+
     def candidates(self, points: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """Text number, item and the item's likely start, for each exact piece whose group is within its budget."""
         hits = np.fromiter(chain.from_iterable(self.automaton.iter(_as_text(points))), np.int64).reshape(-1, 2)
@@ -127,10 +148,11 @@ class ItemMatcher:
         least: list[dict[int, int]] = [{} for _ in texts]
         points, offsets = _normalised(texts)
         for row, item, start in self._pieces.candidates(points, offsets) if self._texts else ():
-            pattern, budget = self._texts[item], self._budgets[item]
+            budget = self._budgets[item]
             if known := least[row].get(item, budget + 1):
-                around = points[max(offsets[row], start - budget) : min(offsets[row + 1], start + len(pattern) + budget)]
-                distance, _ = best_match(symbol_masks(list(map(ord, pattern))), len(pattern), around.tolist())
+                pattern = list(map(ord, self._texts[item]))
+                low, high = np.clip([start - budget, start + len(pattern) + budget], offsets[row], offsets[row + 1])
+                distance = least_distance(symbol_masks(pattern), len(pattern), points[low:high].tolist())
                 if distance < known:
                     least[row][item] = distance
         return [[(self._ids[item], distance) for item, distance in found.items()] for found in least]
@@ -141,7 +163,8 @@ def _normalise_items(texts: pa.Array) -> list[list[str]]:
 
 
 def _search_block(docs: DataFrame, items: DataFrame, error_rate: float, name: str) -> DataFrame:
-    matcher = docs.sparkSession.sparkContext.broadcast(ItemMatcher(items.select("item_id", "text").collect(), error_rate))
+    listed = items.select("item_id", "text").collect()
+    matcher = docs.sparkSession.sparkContext.broadcast(ItemMatcher(listed, error_rate))
     return annotate(docs, lambda texts: [matcher.value.matches(texts.to_pylist())], f"{name} {_MATCHES}")
 
 
@@ -166,8 +189,8 @@ def find_contamination(
     if not 0 <= error_rate < 0.5:
         raise ValueError("The error rate must be at least 0 and below 0.5.")
     items = annotate(benchmark.select("item_id", text_bytes().alias("text")), _normalise_items, "text string")
-    items = items.where(F.length("text") >= max(1, min_characters)).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = lasting(items, "benchmark-items")
+    telling = items.where(F.length("text") >= max(1, min_characters))
+    items = lasting(telling.groupBy("text").agg(F.min("item_id").alias("item_id")), "benchmark-items")
     count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_characters)
     first, *others = (items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block) for block in range(count))
 
@@ -175,7 +198,10 @@ def find_contamination(
     earlier = spare_name("earlier")
     if others:
         scans = (_search_block(docs.select("doc_id", "text"), block, error_rate, "found") for block in others)
-        hits = [lasting(scan.select(document_key().alias("doc"), F.explode("found").alias("mark")), "leaks") for scan in scans]
+        hits = [
+            lasting(scan.select(document_key().alias("doc"), F.explode("found").alias("mark")), "leaks")
+            for scan in scans
+        ]
         searched, found = with_marks(searched, reduce(DataFrame.union, hits), earlier), F.concat(found, earlier)
     return searched.withColumn(output, F.sort_array(F.array_distinct(found))).drop(earlier)
 

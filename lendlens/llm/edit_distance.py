@@ -38,14 +38,13 @@ def least_distances(masks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return least
 
 
-def best_match(masks: dict[int, int], length: int, text: list[int]) -> tuple[int, int]:
-    """The distance of one pattern of any length, and where in the text its first best match ends."""
+def least_distance(masks: dict[int, int], length: int, text: list[int]) -> int:
+    """The distance of one pattern of any length, in integers as wide as the pattern."""
     last = 1 << length - 1
     all_bits = rising = 2 * last - 1
-    falling, distance, least, best_end = 0, length, length, 0
-    for end, symbol in enumerate(text, 1):
+    falling, distance, least = 0, length, length
+    for symbol in text:
         rising, falling, gains, losses = _advance(masks.get(symbol, 0), rising, falling, all_bits)
         distance += bool(gains & last) - bool(losses & last)
-        if distance < least:
-            least, best_end = distance, end
-    return least, best_end
+        least = min(least, distance)
+    return least

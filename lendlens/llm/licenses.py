@@ -151,4 +151,6 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     """
     scanned = annotate(docs, Scanner(standard_rules() if rules is None else rules).scan_all, _RESULT)
     counted = F.filter("detections", lambda one: (one["base"] | ~one["suppressed"]) & (one["label"] != NO_LICENSE))
-    return scanned.withColumns({"labels": labels_of(counted), "score": F.coalesce(F.array_max(counted["priority"]), F.lit(0)) / 100})
+    return scanned.withColumns(
+        {"labels": labels_of(counted), "score": F.coalesce(F.array_max(counted["priority"]), F.lit(0)) / 100}
+    )

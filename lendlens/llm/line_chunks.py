@@ -96,7 +96,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """
     marks, content, removed = spare_name("marks"), spare_name("content"), spare_name("removed")
     marked = with_marks(docs, _later_copies(docs.select("doc_id", "text"), window), marks)
-    equal = F.filter(marks, lambda mark: cut_out(F.col(content), mark["start"], mark["content_end"]) == mark["original"])
+    equal = F.filter(
+        marks, lambda mark: cut_out(F.col(content), mark["start"], mark["content_end"]) == mark["original"]
+    )
     compared = marked.withColumn(content, text_bytes()).withColumn(removed, equal)
     spans, zero = F.col(removed), F.lit(0).cast("long")
     shortened = without_spans(F.col(content), spans).cast("string")
@@ -116,7 +118,9 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, length_column: str |
     Where a text was cut, `length_column` gets its new number of characters.
     """
     whole = spare_name("row")
-    cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(whole)), window)
+    # The other columns travel in one struct, where no result can take their names.
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(whole))
+    cut = remove_repeated_chunks(packed, window)
     untouched, row = F.col("n_chunks_removed") == 0, F.col(whole).withField("text", F.col("text"))
     if length_column:
         row = row.withField(length_column, F.when(untouched, row[length_column]).otherwise(F.length("text")))

@@ -76,7 +76,8 @@ class _Model:
         into_spikes[0] -= self._spikes[1] * ~in_order
         into_spikes[1] -= self._spikes[0] * in_order
         passed = np.minimum(into_spikes * (into_spikes > 0), self._spikes)
-        return self._symbol_at.take((points - passed[0] - passed[1]).view(np.uint32) // self._base_weight.view(np.uint32))
+        without_spikes = (points - passed[0] - passed[1]).view(np.uint32)
+        return self._symbol_at.take(without_spikes // self._base_weight.view(np.uint32))
 
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols that came, and predict the next."""

@@ -43,21 +43,25 @@ def _matched_runs(texts: pa.Array, length: int) -> np.ndarray:
     return np.stack([rows, windows[runs[:-1]] - offsets[rows], windows[runs[1:] - 1] + length - offsets[rows]])
 
 
-def _cut(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(docs: pa.Array, texts: pa.Array, length: int, gram: int) -> Iterator[pa.RecordBatch]:
     """The texts' pieces. One without an anchor is already known to repeat."""
+    if not (found := list(anchors.pieces(*flat_bytes(texts), length, gram))):
+        return
+    rows, start, end, anchor, occurrences = np.concatenate(found, axis=1)
+    pieces = pa.record_batch(_span_columns(docs, rows, start, end) | {"anchor": anchor, "recurs": occurrences > 1})
+    if gram < length:
+        yield pieces
+        return
+    yield pieces.take(np.unique(anchor, return_index=True)[1])
+    settled = _span_columns(docs, *_matched_runs(texts, length))
+    nothing = pa.nulls(len(settled["doc"]))
+    yield pa.record_batch(settled | {"anchor": nothing, "recurs": nothing}, pieces.schema)
+
+
+def _cut(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(sizes(batch["text"]), _INDEX_BYTES):
-            docs, texts = batch["doc"][part], batch["text"][part]
-            if not (found := list(anchors.pieces(*flat_bytes(texts), length, gram))):
-                continue
-            rows, start, end, anchor, occurrences = np.concatenate(found, axis=1)
-            pieces = pa.record_batch(_span_columns(docs, rows, start, end) | {"anchor": anchor, "recurs": occurrences > 1})
-            if gram < length:
-                yield pieces
-                continue
-            yield pieces.take(np.unique(anchor, return_index=True)[1])
-            settled = _span_columns(docs, *_matched_runs(texts, length))
-            yield pa.record_batch(settled | dict.fromkeys(["anchor", "recurs"], pa.nulls(len(settled["doc"]))), pieces.schema)
+            yield from _pieces(batch["doc"][part], batch["text"][part], length, gram)
 
 
 def _long_matches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,8 @@ def _crowded_spans(crowded: DataFrame, length: int, grams: list[int], crowd: int
         distinct = distinct.where("count > 1")
     by_piece = stage(distinct.select(document_key().alias("piece"), found.alias("spans")))
     places = named.select("doc", F.col("start").alias("shift"), document_key().alias("piece")).join(by_piece, "piece")
-    return places.select("doc", "shift", F.inline("spans")).selectExpr("doc", "start + shift AS start", "end + shift AS end")
+    spans = places.select("doc", "shift", F.inline("spans"))
+    return spans.selectExpr("doc", "start + shift AS start", "end + shift AS end")
 
 
 def _repeated_spans(texts: DataFrame, length: int, grams: list[int], crowd: int, stage: Stage) -> DataFrame:
@@ -145,4 +150,5 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 128) ->
         spans = lasting(_repeated_spans(docs, min_length, grams, crowd, stage), "repeated-spans")
     content = spare_name("content")
     results = {"n_bytes": F.length(content).cast("long"), "kept": without_spans(F.col(content), F.col("removed_spans"))}
-    return _with_spans(docs, spans, "removed_spans").withColumn(content, text_bytes()).withColumns(results).drop(content)
+    marked = _with_spans(docs, spans, "removed_spans")
+    return marked.withColumn(content, text_bytes()).withColumns(results).drop(content)

@@ -27,9 +27,16 @@ def covered(spans: Column) -> Column:
 
     Pairing the sorted starts with the sorted ends covers the same bytes and leaves no span inside another.
     """
-    paired = F.zip_with(spans["start"], F.sort_array(spans["end"]), lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def touch(left: Column, right: Column) -> Column:
+        return right["start"] <= left["end"]
+
+    paired = F.zip_with(spans["start"], F.sort_array(spans["end"]), span)
     # The one-element array makes Spark work the pairs out once, not again for every neighbour looked up.
-    return F.transform(F.array(paired), lambda own: join_neighbours(own, lambda left, right: right["start"] <= left["end"]))[0]
+    return F.transform(F.array(paired), lambda own: join_neighbours(own, touch))[0]
 
 
 def without_spans(content: Column, spans: Column) -> Column:

@@ -25,12 +25,16 @@ from lendlens.llm.labelled import Sample, draw_sample, sigmoid
 WINDOW_BYTES = 16
 DICTIONARY_BYTES = 65_536
 
-_GAINS = np.arange(1, 7)
+# The least gains among which calibration chooses, and how many bytes from there on add to a window's evidence.
+_GAINS, _EVIDENCE_BYTES = np.arange(1, 7), 3
 _FOLDS = 4
 _STEM_BYTES = (4, 5, 6, 8, WINDOW_BYTES + 1)
-_MOST_STEMS, _LEAST_LIFT, _LEAST_SURPRISE = 500, 20, 9.0
-_LEAST_COVER, _FADING = 1.0, 0.5
-_ORDINARY_WORDS = 200_000
+# A stem must be this many times as frequent in toxic documents, with at least this log-likelihood ratio.
+_LEAST_LIFT, _LEAST_SURPRISE = 20, 9.0
+# Each chosen stem fades the weight of its documents, and choosing ends when no stem covers this much weight.
+_FADING, _LEAST_COVER = 0.5, 1.0
+# About what a dictionary has room for.
+_MOST_STEMS, _ORDINARY_WORDS = 500, 200_000
 _BYTES_AT_ONCE = 4 << 20
 # Zstandard stores tiny inputs as they are and finds no match in their last bytes; a run of filler gets past both.
 _FRAME = b" %b " + b"\xff" * 32
@@ -92,9 +96,10 @@ class _Corpus:
         self.owners = np.concatenate([own + np.int32(part.start) for own, part in zip(owners, parts)])
         ended = pc.binary_join_element_wise(self.words, b"", b" ")
         stems = pa.concat_arrays([pc.binary_slice(ended, 0, length) for length in _STEM_BYTES]).dictionary_encode()
-        self._stems_of, self._stem_sizes = stems.indices.to_numpy().reshape(len(_STEM_BYTES), -1), sizes(stems.dictionary)
+        self._stems_of = stems.indices.to_numpy().reshape(len(_STEM_BYTES), -1)
+        self._stem_sizes = sizes(stems.dictionary)
         self._texts = np.split(self.word_of, np.searchsorted(self.owners, np.arange(1, len(sample.texts))))
-        self._stems_in = [np.unique(self._stems_of[:, words], return_counts=True)[0] for words in self._texts]
+        self._stems_in = [np.unique(self._stems_of[:, words]) for words in self._texts]
 
     def _telling_stems(self, toxic: np.ndarray, ordinary: np.ndarray) -> list[int]:
         """Stems too common in toxic documents for chance. Each counts mostly where no earlier one explains."""
@@ -138,12 +143,13 @@ class _Corpus:
 
 def _gain_counts(gains: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     """For each text, how many of its windows gain nothing, one byte, two bytes, and so on."""
-    width = _GAINS[-1] + 3
-    return np.bincount(owners * np.int32(width) + gains.clip(0, width - 1), minlength=texts * width).reshape(texts, width)
+    width = _GAINS[-1] + _EVIDENCE_BYTES
+    cells = owners * np.int32(width) + gains.clip(0, width - 1)
+    return np.bincount(cells, minlength=texts * width).reshape(texts, width)
 
 
 def _features(gain_counts: np.ndarray, least_gain: int) -> np.ndarray:
-    evidence = gain_counts @ (np.arange(gain_counts.shape[1]) - least_gain + 1).clip(0, 3)
+    evidence = gain_counts @ (np.arange(gain_counts.shape[1]) - least_gain + 1).clip(0, _EVIDENCE_BYTES)
     return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(gain_counts.sum(axis=1) / 500)])
 
 

@@ -62,7 +62,9 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def with_clutter(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with extra columns whose names clash with working columns and with the given ones."""
-    return rows.select("*", *(F.lit("clutter").alias(name) for name in (*WORKING_NAMES, *names) if name not in rows.columns))
+    return rows.select(
+        "*", *(F.lit("clutter").alias(name) for name in (*WORKING_NAMES, *names) if name not in rows.columns)
+    )
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:

@@ -99,7 +99,9 @@ def test_windows_cover_every_word():
 def test_odd_rows_are_scored_by_their_texts_alone(spark, request, score, model):
     model = request.getfixturevalue(model)
     rows = odd_rows() + [(1, prose(9005, 80))]
-    scored = score(with_clutter(documents(spark, rows), "score", "predicted"), model).select("doc_id", "score").collect()
+    scored = (
+        score(with_clutter(documents(spark, rows), "score", "predicted"), model).select("doc_id", "score").collect()
+    )
     by_id = dict(scored)
     assert len(scored) == len(rows)
     assert all(0 <= row.score <= 1 for row in scored)
@@ -122,7 +124,9 @@ def test_models_can_be_fitted_on_texts_without_words(spark):
 
 def test_the_sample_keeps_its_bounds_whatever_the_layout(corpus):
     docs, known = corpus
-    few, small = draw_sample(docs, known, "toxic", 20, 10**9), draw_sample(docs.repartition(7), known, "toxic", 20, 20_000)
+    few, small = draw_sample(docs, known, "toxic", 20, 10**9), draw_sample(
+        docs.repartition(7), known, "toxic", 20, 20_000
+    )
     assert few.labels.tolist() == [0] * 10 + [1] * 10
     assert 10_000 < sum(map(len, small.texts)) <= 20_000
     assert set(small.texts) < set(few.texts)

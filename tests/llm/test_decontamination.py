@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendlens.llm.decontamination import ItemMatcher, drop_contaminated, find_contamination, normalise
-from lendlens.llm.edit_distance import best_match, least_distances, symbol_masks
+from lendlens.llm.edit_distance import least_distance, least_distances, symbol_masks
 from lendlens.sources.tables import local_table
 from tests.llm.support import bag, documents, odd_rows, prose, with_clutter
 
@@ -40,7 +40,7 @@ def benchmark(spark, extra=()):
 @given(st.text("ab", min_size=1, max_size=150), st.text("abc", max_size=150))
 @settings(deadline=None)
 def test_bit_parallel_distances_equal_the_table(pattern, text):
-    assert best_match(symbol_masks(pattern), len(pattern), text)[0] == plain_distance(pattern, text)
+    assert least_distance(symbol_masks(pattern), len(pattern), text) == plain_distance(pattern, text)
     word = (pattern * 64)[: 64 if len(pattern) > 5 else len(pattern)]
     masks = np.array([symbol_masks(word).get(letter, 0) for letter in text], np.uint64).reshape(-1, 1)
     assert least_distances(masks, np.array([len(word)]))[0] == plain_distance(word, text)
@@ -52,7 +52,9 @@ def test_exactly_the_matches_within_the_budget_are_found(error_rate):
     for number in range(90):
         item = chance.choice(ITEMS)
         leak = damaged(item, chance.randint(0, int(1.5 * error_rate * len(item)) + 1), chance)
-        texts.append(normalise((prose(number, chance.choice([0, 20])) + leak + prose(-number, chance.choice([0, 20]))).encode()))
+        texts.append(
+            normalise((prose(number, chance.choice([0, 20])) + leak + prose(-number, chance.choice([0, 20]))).encode())
+        )
     found = ItemMatcher(list(enumerate(ITEMS)), error_rate).matches([text.encode() for text in texts])
     distances = [[plain_distance(item, text) for item in ITEMS] for text in texts]
     expected = [[(n, far) for n, far in enumerate(row) if far <= int(error_rate * len(ITEMS[n]))] for row in distances]

@@ -32,7 +32,9 @@ def test_traversal_visits_exactly_the_cells_within_the_slack_nearest_first():
     rows, cells = np.concatenate(list(index.traverse(vectors)), axis=1)
     for row, vector in enumerate(vectors):
         distances = ((centres - vector) ** 2).sum(axis=1)
-        assert cells[rows == row].tolist() == np.argsort(distances)[: (distances <= distances.min() + index.slack).sum()].tolist()
+        assert cells[rows == row].tolist() == np.argsort(distances)[
+            : (distances <= distances.min() + index.slack).sum()
+        ].tolist()
     assert 1 < len(rows) / len(vectors) < len(centres) / 3
 
 
@@ -61,7 +63,9 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     rows += [(200, usual, None), (201, usual, None), (202, usual, 2)]
     linked = [(5, usual, 1), (5, usual, 1), (7, [1e30, 2e30, 3.1e30], 1), (None, [1e-30, 2e-30, 3e-30], 1)]
     table = with_clutter(local_table(spark, rows + linked, SCHEMA), "vector", "kind", "content", "usable", "kept")
-    expected = [(number, 0, number, True) for number, _, _ in rows] + [(number, 3, 5, number == 5) for number, _, _ in linked]
+    expected = [(number, 0, number, True) for number, _, _ in rows] + [
+        (number, 3, 5, number == 5) for number, _, _ in linked
+    ]
     assert bag(near_duplicate_vectors(table), "*") == Counter(expected)
 
 

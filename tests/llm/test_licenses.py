@@ -22,7 +22,12 @@ def standing(text, rules=RULES):
 
 def plain_base(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    places = [(n, label) for n in range(len(words)) for phrase, label in BASE_PHRASES.items() if tuple(words[n : n + len(phrase)]) == phrase]
+    places = [
+        (n, label)
+        for n in range(len(words))
+        for phrase, label in BASE_PHRASES.items()
+        if tuple(words[n : n + len(phrase)]) == phrase
+    ]
     starts, labels = [start for start, _ in places], sorted({label for _, label in places})
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
 
@@ -73,7 +78,9 @@ def test_priority_and_containment_resolve_overlaps():
 
 
 def test_base_places_equal_a_plain_count_and_keep_their_labels(spark, tmp_path):
-    chance, parts = random.Random(5), ["MIT", "License", "license", "apache", "General public", "lesser", "é", "_", "\xa0", "2"]
+    chance, parts = random.Random(5), [
+        "MIT", "License", "license", "apache", "General public", "lesser", "é", "_", "\xa0", "2"
+    ]
     rows = [(n, "".join(chance.choice(parts) + chance.choice(" ,\n ") for _ in range(40))) for n in range(60)]
     rows += [(70, prose(1, 100_000) + " mit license" * 5000), (71, "not released under the MIT license"), *odd_rows()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -60,7 +60,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, tmp_pa
     assert docs.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
 
     tokens = corpus_pipeline.run(spark, folder, str(tmp_path / "output"))
-    assert bag(tokens, "doc_id", "decoded_sha256") == bag(docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256)"), "*")
+    assert bag(tokens, "doc_id", "decoded_sha256") == bag(
+        docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256)"), "*"
+    )
     assert all(hashlib.sha256(row.token_ids).hexdigest() == row.ids_sha256 for row in tokens.collect())
 
 
@@ -92,7 +94,9 @@ def test_held_out_labels_are_predicted_but_never_learnt(spark, small_dir, tmp_pa
     labels = corpus_table(spark, small_dir, "labels")
     flipped = labels.withColumn(target, F.when(is_held_out(), 1 - F.col(target)).otherwise(F.col(target)))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    corpus_table(spark, small_dir, "documents").drop("lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_table(spark, small_dir, "documents").drop("lang", "source").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     scored = query(spark, small_dir)
     scores = [dict(rows.select("doc_id", "score").collect()) for rows in (scored, query(spark, str(tmp_path)))]
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)

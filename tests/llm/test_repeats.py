@@ -39,7 +39,9 @@ def removal(docs, **options):
 def repetitive_corpus():
     chance, passage, book = random.Random(3), prose(1, 70), prose(2, 1500)
     exact = prose(3, 200).replace("é", "e").replace("ö", "o")
-    texts = [prose(100 + n, chance.randint(0, 60)) + passage[chance.randint(0, 60) :] + prose(200 + n, 30) for n in range(30)]
+    texts = [
+        prose(100 + n, chance.randint(0, 60)) + passage[chance.randint(0, 60) :] + prose(200 + n, 30) for n in range(30)
+    ]
     texts += [book, book, book[:3000] + "!" + book[3001:], "a" * 200, "b" * 201, "cd" * 3000, passage * 4]
     texts += ["<" + exact[:199] + ">", "[" + exact[:199] + "]", "<" + exact[300:500] + ">", "[" + exact[300:500] + "]"]
     # The halves of one string end a document and start the next, where they must not match.
@@ -71,7 +73,9 @@ def test_each_window_is_in_one_piece_whose_anchor_its_content_decides(strings, g
         for text, start, end, anchor, _ in zip(*batch)
         for window in range(start, end - 11)
     ]
-    assert [place[:2] for place in placed] == [(n, start) for n, one in enumerate(strings) for start in range(len(one) - 11)]
+    assert [place[:2] for place in placed] == [
+        (n, start) for n, one in enumerate(strings) for start in range(len(one) - 11)
+    ]
     assert len({place[2:] for place in placed}) == len({place[2] for place in placed})
 
 
