@@ -60,15 +60,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, each written as Parquet and read again by the next.
 
-    The result is stored as `tokens` in `output`, or else in a new work folder. The tables in between are removed.
+    The result is stored as `tokens` in `output`, which must not hold that table yet, or else in a new work folder.
+    The tables in between are removed.
     """
     docs = corpus_table(spark, sf_dir, "documents")
     *filters, last = (function for _, function in STAGES)
+    path = storage.join(output or storage.work_folder(spark, "corpus"), "tokens")
     with staging(spark, "corpus-stages") as stage:
         for function in filters:
             docs = stage(function(spark, docs, sf_dir))
-        folder = output or storage.work_folder(spark, "corpus")
-        return storage.store(last(spark, docs, sf_dir), storage.join(folder, "tokens"))
+        last(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 if __name__ == "__main__":
