@@ -1,13 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints that meet under Golay-code keys.
 
-Equal fingerprints are merged before any key is made, so exact copies cost one entry however many there are. A
-bucket of more than `tile_rows` fingerprints is compared in tiles on many tasks, and a task hands on only a
-spanning forest of the links it verified.
+Equal fingerprints are merged before any key is made, so exact copies cost one entry however many there are. Near
+copies share most of their fuzzy keys, so the members of crowded buckets meet under finer keys instead, and what is
+crowded even then is compared in tiles on many tasks. A task hands on only a spanning forest of its links.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ from lendlens.llm.staging import Stage, lasting, staging
 SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _ROWS_AT_ONCE = 100_000
+_WITNESSES_PER_TILE = 16
+
+KeyMaker = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -47,10 +50,19 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> list[list[int]]:
     return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
 
 
-def _keys(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def finer_keys(fingerprints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and keys: the fingerprint without each choice of `distance` bytes, one of which holds all errors."""
+    kept = np.array(list(combinations(range(8), 8 - distance)))
+    keys = np.zeros((len(fingerprints), len(kept), 8), np.uint8)
+    keys[..., -1] = np.arange(len(kept))
+    keys[..., : 8 - distance] = fingerprints.view(np.uint8).reshape(-1, 8)[:, kept]
+    return np.repeat(np.arange(len(fingerprints)), len(kept)), keys.view(np.int64).ravel()
+
+
+def _keyed(make_keys: KeyMaker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch["node"].to_numpy()
-        rows, keys = golay.fuzzy_keys(nodes, distance)
+        rows, keys = make_keys(nodes)
         yield pa.record_batch({"key": keys, "node": nodes[rows]})
 
 
@@ -66,18 +78,30 @@ def _close_pairs(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[t
             yield nodes[close], nodes[close + gap]
 
 
+def _buckets(nodes: DataFrame, make_keys: KeyMaker, tile_rows: int, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint's keys, and the crowded keys with the `parts` of `tile_rows` that they would fill.
+
+    Sizes are estimated from some of the fingerprints. That decides only where a pair is compared, not whether.
+    """
+    keyed, schema, stride = partial(_keyed, make_keys), "key long, node long", max(1, tile_rows // _WITNESSES_PER_TILE)
+    witnesses = nodes.where(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(stride)) == 0).mapInArrow(keyed, schema)
+    sizes = witnesses.groupBy("key").agg(F.ceil(F.count("*") * stride / tile_rows).alias("parts"))
+    # A fingerprint becomes about fifty keys, so Spark must not merge these tasks for the few bytes they read.
+    spread = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    return spread.mapInArrow(keyed, schema), stage(sizes.where("parts > 1"))
+
+
 def _links(nodes: DataFrame, distance: int, tile_rows: int, stage: Stage) -> DataFrame:
-    keys = nodes.repartition("node").mapInArrow(partial(_keys, distance), "key long, node long")
-    shared = keys.groupBy("key").count().where("count > 1")
-    shared = stage(shared.select("key", F.ceil(F.col("count") / tile_rows).alias("parts")))
-    own = F.pmod(F.xxhash64("node"), "parts")
-    tiled = (
-        keys.join(shared, "key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "node")
-    )
-    tiles = tiled.repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(lambda batches: contracted(_close_pairs(distance, batches)), LINKS)
+    keys, crowded = _buckets(nodes, partial(golay.fuzzy_keys, distance=distance), tile_rows, stage)
+    tiles = keys.join(crowded, "key", "left_anti").withColumnRenamed("key", "tile")
+    if not crowded.isEmpty():
+        crowd = stage(keys.join(crowded, "key", "left_semi").select("node").distinct())
+        keys, crowded = _buckets(crowd, partial(finer_keys, distance=distance), tile_rows, stage)
+        sized, own = keys.join(crowded, "key", "left").fillna({"parts": 1}), F.pmod(F.xxhash64("node"), "parts")
+        paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        tiles = tiles.union(paired.select(F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")), "node"))
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile")
+    return ordered.mapInArrow(lambda batches: contracted(_close_pairs(distance, batches)), LINKS)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +116,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
         return printed, lasting(with_smallest(distinct, links, stage), "fingerprint-groups")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 1024) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 256) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint` in hex, `component_id` and `kept`.
 
     Fingerprints link at `max_distance` differing bits or fewer, and no link is missed. `component_id` is the
@@ -111,7 +135,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_rows: int = 256
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicates`, the one with the smallest id, with all its columns."""
     _, groups = _grouped(docs, shingle_words, max_distance, tile_rows)

@@ -42,12 +42,15 @@ def test_every_word_decodes_to_a_codeword_within_three_bits():
     assert set(np.bitwise_count(decoded)) == {0, 7, 8, 11, 12, 15, 16, 23}
 
 
-@pytest.mark.parametrize("distance", [1, 2, 3])
-def test_every_pattern_of_errors_leaves_a_shared_key(distance):
-    patterns = [sum(1 << bit for bit in bits) for count in range(distance + 1) for bits in combinations(range(64), count)]
+@pytest.mark.parametrize("make_keys", [golay.fuzzy_keys, simhash.finer_keys])
+@pytest.mark.parametrize("distance", [0, 1, 2, 3])
+def test_every_pattern_of_errors_leaves_a_shared_key(make_keys, distance):
+    patterns = [
+        sum(1 << bit for bit in bits) for count in range(distance + 1) for bits in combinations(range(64), count)
+    ]
     for original in np.random.default_rng(distance).integers(-(2**63), 2**63, (4, 1)):
-        rows, keys = golay.fuzzy_keys(original ^ np.array(patterns, np.uint64).view(np.int64), distance)
-        assert len(set(rows[np.isin(keys, golay.fuzzy_keys(original, distance)[1])])) == len(patterns)
+        rows, keys = make_keys(original ^ np.array(patterns, np.uint64).view(np.int64), distance)
+        assert len(set(rows[np.isin(keys, make_keys(original, distance)[1])])) == len(patterns)
 
 
 @pytest.mark.parametrize("tile_rows", [1024, 4])
@@ -56,8 +59,13 @@ def test_groups_equal_those_of_all_pairs(spark, tile_rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     links = [(a, b) for a, b in combinations(range(len(rows)), 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     labels = smallest_reachable(len(rows), links)
-    ids = {label: [rows[n][0] for n, own in enumerate(labels) if own == label and rows[n][0] is not None] for label in labels}
-    expected = Counter((row[0], f"{bits:016x}", min(ids[label], default=None)) for row, bits, label in zip(rows, prints, labels))
+    ids = {
+        label: [rows[n][0] for n, own in enumerate(labels) if own == label and rows[n][0] is not None]
+        for label in labels
+    }
+    expected = Counter(
+        (row[0], f"{bits:016x}", min(ids[label], default=None)) for row, bits, label in zip(rows, prints, labels)
+    )
     found = simhash.near_duplicates(with_clutter(documents(spark, rows), "fingerprint"), tile_rows=tile_rows)
     assert bag(found, "doc_id", "fingerprint", "component_id") == expected
     assert len({prints[a] for a, _ in links}) > 20
