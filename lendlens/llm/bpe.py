@@ -5,7 +5,7 @@ not met yet with a recursive query over token-position rows, and decodes by orde
 """
 
 import base64
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from importlib.resources import files
 
@@ -14,14 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from lendlens.errors import InputError
 from lendlens.llm.arrays import binary_array, expand, flat_bytes, list_array, offsets_of, sizes, slices
 from lendlens.llm.documents import annotate
-from lendlens.llm.fragments import SPLIT_PATTERN, TEXT_BYTES_AT_ONCE, FragmentEncoder, read_vocabulary, valid_text_bytes
+from lendlens.llm.fragments import SPLIT_PATTERN, TEXT_BYTES_AT_ONCE, FragmentMemo, read_vocabulary, valid_text_bytes
 
 # The query takes a step per merge and rewrites the word in each, so its cost grows with the square of the length.
 LONGEST_QUERIED_WORD = 256
@@ -51,9 +51,9 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class SqlCodec:
-    """One worker's in-process database with the vocabulary and merges of a rank file."""
+    """An in-process database with the vocabulary and merges of a rank file."""
 
-    def __init__(self, rank_file: bytes):
+    def __init__(self, rank_file: bytes, memo: FragmentMemo | None = None):
         lines = map(bytes.split, filter(None, rank_file.splitlines()))
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -63,7 +63,7 @@ class SqlCodec:
         ranks = pa.table({"id": pa.array(self._ranks.values(), pa.int32()), "bytes": list(self._ranks)})
         self._database.from_arrow(ranks).project("id, hex(bytes) AS spelling").create("vocabulary")
         self._database.sql(_statement("bpe_merges")).create("merges")
-        self.encode = FragmentEncoder(self._encode_fragments)
+        self._memo = memo or FragmentMemo()
 
     def _query(self, name: str, table: str, columns: dict) -> pa.Table:
         self._database.register(table, pa.table(columns))
@@ -97,6 +97,10 @@ class SqlCodec:
         ids = self._encode_words([word.encode() for words in split for word, _ in words])
         return list_array(ids.values, ids.offsets.to_numpy()[offsets_of([len(words) for words in split])])
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return self._memo.encode(self._encode_fragments, texts)
+
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes that each list of ids stands for."""
         texts = [b""] * len(ids)
@@ -112,12 +116,20 @@ class SqlCodec:
 
 
 @lru_cache(maxsize=1)
-def _codec(rank_file: Broadcast) -> SqlCodec:
-    return SqlCodec(rank_file.value)
+def _worker_memo(rank_file: Broadcast) -> FragmentMemo:
+    return FragmentMemo()
+
+
+class _Vocabulary:
+    """A rank file on its way to the tasks. Each opens a database of its own; only the memo outlives a task."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._rank_file = spark.sparkContext.broadcast(read_vocabulary(spark, path))
 
-def _share(rows: DataFrame, ranks_path: str) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(read_vocabulary(rows.sparkSession, ranks_path))
+    @cached_property
+    def codec(self) -> SqlCodec:
+        """This task's database."""
+        return SqlCodec(self._rank_file.value, _worker_memo(self._rank_file))
 
 
 def _packed(ids: pa.ListArray) -> pa.Array:
@@ -140,11 +152,11 @@ def encode(docs: DataFrame, ranks_path: str, decode_again: bool = False) -> Data
     Each row stands alone, so ids may be null or repeated. A null text is empty and has no tokens, and texts of any
     length are encoded whole. Other columns stay unless a result has their name; an empty table gives no rows.
     """
-    rank_file = _share(docs, ranks_path)
+    vocabulary = _Vocabulary(docs.sparkSession, ranks_path)
 
     def encoded(texts: pa.Array) -> list:
-        ids = _codec(rank_file).encode(texts)
-        return [sizes(ids), _packed(ids), *([_codec(rank_file).decode(ids)] if decode_again else [])]
+        ids = vocabulary.codec.encode(texts)
+        return [sizes(ids), _packed(ids), *([vocabulary.codec.decode(ids)] if decode_again else [])]
 
     schema = "n_tokens long, token_ids binary" + (", decoded binary" if decode_again else "")
     return annotate(docs, encoded, schema, TEXT_BYTES_AT_ONCE, valid_text_bytes())
@@ -152,9 +164,9 @@ def encode(docs: DataFrame, ranks_path: str, decode_again: bool = False) -> Data
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """Every row with `decoded`, the bytes of its `token_ids`. Null ids give no bytes; an unknown id is an error."""
-    rank_file = _share(rows, ranks_path)
+    vocabulary = _Vocabulary(rows.sparkSession, ranks_path)
     ids = F.coalesce("token_ids", F.lit(b""))
-    return annotate(rows, lambda packed: [_codec(rank_file).decode(_unpacked(packed))], "decoded binary", source=ids)
+    return annotate(rows, lambda packed: [vocabulary.codec.decode(_unpacked(packed))], "decoded binary", source=ids)
 
 
 def digests() -> list[Column]:

@@ -42,7 +42,8 @@ def annotate(
     """The rows with the columns of `schema` added, in place of any of the same name. Nothing is shuffled.
 
     `describe` gets whole texts of about `batch_size` bytes at a time, or lists from `source` with that many
-    elements, and returns one sequence of values for each column.
+    elements, and returns one sequence of values for each column. Workers outlive their tasks, so each task ends by
+    handing Arrow's spare memory back.
     """
     ship_package(rows.sparkSession)
     result_type = T.StructType.fromDDL(schema)
@@ -53,6 +54,7 @@ def annotate(
             for part in slices(sizes(values), batch_size):
                 columns = zip(describe(values[part]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from evaluating the function once for a filter and again for the projection.
     function = F.arrow_udf(described, result_type).asNondeterministic()

@@ -21,6 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TEXT_BYTES_AT_ONCE = 4 << 20
 MEMO_BYTES = 48 << 20
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     """A vocabulary file from the submitting machine, or else from any file system that Spark can reach."""
@@ -46,14 +48,14 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return visible & spacing | letter & ((following == ord(",")) | (following == ord(".")))
 
 
-class FragmentEncoder:
-    """Encodes texts through a function that maps fragments to lists of ids, remembering `memo_bytes` of answers."""
+class FragmentMemo:
+    """The ids of the fragments met so far under one vocabulary, up to about `memo_bytes` of them."""
 
-    def __init__(self, encode_fragments: Callable[[pa.Array], pa.ListArray], memo_bytes: int = MEMO_BYTES):
-        self._encode_fragments, self._memo_bytes = encode_fragments, memo_bytes
+    def __init__(self, memo_bytes: int = MEMO_BYTES):
+        self._memo_bytes = memo_bytes
         self._fragments, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def _ids_of(self, encode_fragments: Encoder, distinct: pa.Array) -> pa.ListArray:
         while len(self._ids) and self._fragments.nbytes + self._ids.nbytes > self._memo_bytes:
             # Frequent fragments were met early, so the older half is the one to keep.
             self._fragments, self._ids = (known[: len(known) // 2] for known in (self._fragments, self._ids))
@@ -64,16 +66,16 @@ class FragmentEncoder:
         if len(unseen):
             slots[unseen] = len(self._ids) + np.arange(len(unseen))
             fresh = distinct.take(unseen)
-            self._ids = pa.concat_arrays([self._ids, self._encode_fragments(fresh)])
+            self._ids = pa.concat_arrays([self._ids, encode_fragments(fresh)])
             self._fragments = pa.concat_arrays([self._fragments, fresh])
         return self._ids.take(slots[:-1])
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, encode_fragments: Encoder, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; `encode_fragments` is asked only for fragments that are new."""
         data, offsets = flat_bytes(texts)
         cuts = safe_cuts(data)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         coded = binary_array(data, bounds).dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        ids = self._ids_of(encode_fragments, coded.dictionary).take(coded.indices)
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])

@@ -16,7 +16,7 @@ A block holds whole documents and decodes on its own. Its numbers are little-end
 import json
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -31,7 +31,14 @@ from tokenizers import Tokenizer
 from lendlens.errors import InputError
 from lendlens.llm import range_coder
 from lendlens.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, sizes, slices
-from lendlens.llm.fragments import TEXT_BYTES_AT_ONCE, FragmentEncoder, read_vocabulary, safe_cuts, valid_text_bytes
+from lendlens.llm.fragments import (
+    TEXT_BYTES_AT_ONCE,
+    Encoder,
+    FragmentMemo,
+    read_vocabulary,
+    safe_cuts,
+    valid_text_bytes,
+)
 from lendlens.llm.staging import releasing_shuffles
 from lendlens.session import ship_package
 from lendlens.sources import storage
@@ -65,7 +72,7 @@ def _encode_fragments(tokenizer: Tokenizer, token_bytes: np.ndarray, fragments:
     return list_array(ids, np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), offsets))
 
 
-def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
+def text_encoder(definition: bytes) -> Encoder:
     """The function from texts to ids for a tokenizer file. Special tokens' strings are ordinary text."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
@@ -75,18 +82,18 @@ def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     splitter = settings["pre_tokenizer"] or {}
     plain_byte_level = (
         settings["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and not (settings["model"].get("end_of_word_suffix") or settings["model"].get("continuing_subword_prefix"))
         and all(token["special"] for token in settings["added_tokens"])
     )
     if not plain_byte_level:
         return partial(_encode_texts, tokenizer)
     token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
-    return FragmentEncoder(partial(_encode_fragments, tokenizer, token_bytes))
+    return partial(FragmentMemo().encode, partial(_encode_fragments, tokenizer, token_bytes))
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(definition: Broadcast) -> Callable[[pa.Array], pa.ListArray]:
+def _worker_encoder(definition: Broadcast) -> Encoder:
     return text_encoder(definition.value)
 
 
@@ -137,13 +144,16 @@ def _write_shard(
     for rows in _filled(encoded, block_tokens):
         lengths = sizes(rows["ids"])
         ids = np.insert(rows["ids"].flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
-        numbers = (pc.min(rows["doc_id"]), pc.max(rows["doc_id"]), start, len(ids))
-        columns = [*(pa.array([number], pa.int64()) for number in numbers), [pack_block(rows["doc_id"], lengths + 1, ids)]]
-        yield pa.record_batch(columns, names=["first_doc_id", "last_doc_id", "start", "n_tokens", "block"])
+        first, last = pc.min_max(rows["doc_id"]).as_py().values()
+        numbers = {"first_doc_id": first, "last_doc_id": last, "start": start, "n_tokens": len(ids)}
+        columns = {name: pa.array([number], pa.int64()) for name, number in numbers.items()}
+        yield pa.record_batch(columns | {"block": [pack_block(rows["doc_id"], lengths + 1, ids)]})
         start += len(ids)
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, block_tokens: int = 1 << 20) -> dict:
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, block_tokens: int = 1 << 20
+) -> dict:
     """Write the ids of every text, each followed by `end_id`, in order of `doc_id`; return the manifest.
 
     `tokenizer_path` names a file of the tokenizers library. The folder must not hold blocks yet. A block has at

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from lendlens.errors import InputError
 from lendlens.llm import bpe
-from lendlens.llm.fragments import SPLIT_PATTERN, FragmentEncoder
+from lendlens.llm.fragments import SPLIT_PATTERN, FragmentMemo
 from lendlens.llm.tables import RANK_FILE, vocabulary_path
 from tests.llm.support import AWKWARD_TEXTS, documents, odd_rows, prose, with_clutter
 
@@ -49,20 +49,27 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(codec, expected_ids, text
 @pytest.mark.parametrize("length", [bpe.LONGEST_QUERIED_WORD, bpe.LONGEST_QUERIED_WORD + 1, 20_001])
 def test_long_words_merge_leftmost_first(codec, expected_ids, length):
     texts = ["a" * length, "=" * length, prose(1, length).encode("ascii", "ignore").decode().replace(" ", "")[:length]]
-    assert codec.encode(pa.array([text.encode() for text in texts])).to_pylist() == [expected_ids(text) for text in texts]
+    assert codec.encode(pa.array([text.encode() for text in texts])).to_pylist() == [
+        expected_ids(text) for text in texts
+    ]
 
 
 def test_a_token_that_no_merge_reaches_counts_only_as_a_whole_word():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aaa", b"aa", b"xyz"]
     small = b"\n".join(b"%b %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
     texts = [b"xyz", b"xyzx", b"aaaaaaaa"]
-    assert bpe.SqlCodec(small).encode(pa.array(texts)).to_pylist() == [library_encoder(small)(text.decode()) for text in texts]
+    assert bpe.SqlCodec(small).encode(pa.array(texts)).to_pylist() == [
+        library_encoder(small)(text.decode()) for text in texts
+    ]
 
 
 def test_a_full_memo_forgets_without_changing_results():
-    encoder = FragmentEncoder(lambda parts: pa.array(map(list, parts.to_pylist()), pa.list_(pa.int32())), memo_bytes=500)
-    for seed in range(6):
-        assert encoder(pa.array([prose(seed, 80).encode()])).to_pylist() == [list(prose(seed, 80).encode())]
+    def as_bytes(fragments):
+        return pa.array(map(list, fragments.to_pylist()), pa.list_(pa.int32()))
+
+    memo = FragmentMemo(memo_bytes=500)
+    for text in (prose(seed, 80).encode() for seed in range(6)):
+        assert memo.encode(as_bytes, pa.array([text])).to_pylist() == [list(text)]
 
 
 def test_an_unknown_id_is_an_error(codec):
