@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from lendlens.llm import golay
 from lendlens.llm.arrays import whole_groups
 from lendlens.llm.components import LINKS, contracted, with_smallest
-from lendlens.llm.documents import MISSING_ID, annotate, document_key, spare_name
+from lendlens.llm.documents import KEY_TYPE, MISSING_ID, annotate, document_key, spare_name
 from lendlens.llm.staging import Stage, lasting, staging
 
 SEED = 42
@@ -141,6 +141,7 @@ def drop_near_duplicates(
     _, groups = _grouped(docs, shingle_words, max_distance, tile_rows)
     key, copy = spare_name("doc"), spare_name("copy")
     survivors = groups.where("first = smallest").select(F.col("first").alias(key))
-    kept = docs.withColumn(key, document_key()).join(survivors, key, "left_semi")
+    # With the stored keys' type, the window can reuse the partitioning and order of the join.
+    kept = docs.withColumn(key, document_key().cast(KEY_TYPE)).join(survivors, key, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
