@@ -102,17 +102,19 @@ class SqlCodec:
         return self._memo.encode(self._encode_fragments, texts)
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
-        """The bytes that each list of ids stands for."""
-        texts = [b""] * len(ids)
-        for part in slices(sizes(ids), _ROWS_PER_QUERY):
-            document, position = (numbers.astype(np.int32) for numbers in expand(sizes(ids[part])))
-            rows = {"document": document + part.start, "position": position, "id": ids[part].flatten()}
+        """The bytes that each list of ids stands for. A very long list is spread over several queries."""
+        flat, offsets = ids.flatten(), offsets_of(sizes(ids))
+        parts: list[list[bytes]] = [[] for _ in range(len(ids))]
+        for start in range(0, len(flat), _ROWS_PER_QUERY):
+            own = flat[start : start + _ROWS_PER_QUERY]
+            document, position = expand(np.diff(offsets.clip(start, start + len(own))))
+            rows = {"document": document.astype(np.int32), "position": position.astype(np.int32), "id": own}
             decoded = self._query("bpe_decoded_texts", "document_ids", rows)
-            if pc.sum(decoded["known"], min_count=0).as_py() != len(document):
+            if pc.sum(decoded["known"]).as_py() != len(own):
                 raise InputError("Some token ids are not in the vocabulary.")
             for number, text in zip(decoded["document"].to_pylist(), decoded["decoded"].to_pylist()):
-                texts[number] = text
-        return texts
+                parts[number].append(text)
+        return list(map(b"".join, parts))
 
 
 @lru_cache(maxsize=1)

@@ -108,11 +108,12 @@ class Scanner:
 
     def scan(self, text: bytes) -> tuple[int, list[Detection]]:
         """The text's number of words, and its detections in reading order."""
-        words = text.translate(_WORD_BYTES).split()
+        plain = text.translate(_WORD_BYTES)
+        words = plain.split()
         numbers = sorted({number for keyword in self._keywords.intersection(words) for number in self._gated[keyword]})
         if not numbers:
             return len(words), []
-        spaced = b" ".join([b"", *words, b""])
+        spaced = re.sub(b"  +", b" ", b" %b " % plain)
         found = [(self._rules[number], *place) for number in numbers for place in self._rules[number].places(spaced)]
         return len(words), sorted(_resolved(found))
 
