@@ -5,7 +5,7 @@ the base of an end-to-end run, that run's stored gold and models are used instea
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,14 @@ def stored_gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRA
     return rows if _published(spark, data_dir, "gold") else storage.columnar_copy(rows, "gold")
 
 
+@contextmanager
+def cached_gold(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN,)) -> Iterator[DataFrame]:
+    """Gold rows for a block that scans them several times and keeps only what it derives, such as encoded rows."""
+    rows = gold(spark, data_dir, splits)
+    with nullcontext() if _published(spark, data_dir, "gold") else storage.cached(rows):
+        yield rows
+
+
 @contextmanager
 def gold_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """A gold layer for a job that reads one. Unless it was there, it is built without silver and removed after."""

@@ -96,9 +96,9 @@ def median_imputation(spark: SparkSession, data_dir: str, output: str | None = N
 
 def standardized_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both splits' features coded, filled and standardised by training figures, saved as a release."""
-    gold = inputs.stored_gold(spark, data_dir, SPLITS)
-    coded = Preparation.learn_codes(_train(gold))
-    encoded = checkpointed(coded.encode(gold, *APPLICANT_KEY))
+    with inputs.cached_gold(spark, data_dir, SPLITS) as gold:
+        coded = Preparation.learn_codes(_train(gold))
+        encoded = checkpointed(coded.encode(gold, *APPLICANT_KEY))
     preparation = coded.learn_figures(_train(encoded))
     save_release(spark, Release(preparation), output or work_folder(spark, "preparation"))
     return packed(preparation.as_columns(encoded, preparation.scaled_terms()))

@@ -34,8 +34,13 @@ from lendlens.sources.storage import checkpointed, join, scratch_folder, work_fo
 from lendlens.sources.tables import local_table
 
 
+def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    with inputs.cached_gold(spark, data_dir) as gold:
+        return TrainingSet.split(gold)
+
+
 def _trained(spark: SparkSession, data_dir: str, models: ModelSettings, *names: str) -> tuple[TrainingSet, Release]:
-    training = TrainingSet.split(inputs.stored_gold(spark, data_dir))
+    training = _training_set(spark, data_dir)
     return training, train_release(training, {name: models[name] for name in names})
 
 
@@ -66,7 +71,8 @@ def leafwise_boosted_model(spark: SparkSession, data_dir: str, models: ModelSett
 
 def boosted_cross_validation(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """The production model's ROC-AUC on each of five stratified folds, with mean and deviation."""
-    return cross_validate(inputs.stored_gold(spark, data_dir), models[DEPTHWISE])
+    with inputs.cached_gold(spark, data_dir) as gold:
+        return cross_validate(gold, models[DEPTHWISE])
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
@@ -83,9 +89,9 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str, models: Model
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """The signed coefficients of the logistic regression fitted to all labelled applicants, ranked."""
-    gold = inputs.stored_gold(spark, data_dir)
-    coded = Preparation.learn_codes(gold)
-    encoded = checkpointed(coded.encode(gold, TARGET))
+    with inputs.cached_gold(spark, data_dir) as gold:
+        coded = Preparation.learn_codes(gold)
+        encoded = checkpointed(coded.encode(gold, TARGET))
     preparation = coded.learn_figures(encoded)
     labelled = encoded.where(is_labelled())
     model = fit_logistic(labelled, class_sizes(labelled), preparation, models[LINEAR])
@@ -100,13 +106,14 @@ def gender_blind_model(
     models: ModelSettings = DEFAULT_MODELS,
 ) -> DataFrame:
     """Every labelled applicant's score from the production model trained with and without gender."""
-    scores, _ = compare_with_blind_model(inputs.stored_gold(spark, data_dir), sensitive, models[PRODUCTION_MODEL])
+    with inputs.cached_gold(spark, data_dir) as gold:
+        scores, _ = compare_with_blind_model(gold, sensitive, models[PRODUCTION_MODEL])
     return scores
 
 
 def automated_model_search(spark: SparkSession, data_dir: str, models: ModelSettings = DEFAULT_MODELS) -> DataFrame:
     """A leaderboard of the four hand-set models and randomly drawn variations of each."""
-    return search_models(TrainingSet.split(inputs.stored_gold(spark, data_dir)), models)
+    return search_models(_training_set(spark, data_dir), models)
 
 
 def model_training_run(

@@ -13,9 +13,10 @@ from lendlens import cli
 from lendlens.errors import InputError
 from lendlens.jobs import end_to_end
 from lendlens.jobs.decisions import decide_applications, release_and_decide
-from lendlens.jobs.explanation import explain_applicants, explain_model
+from lendlens.jobs.explanation import chart_model, explain_applicants, explain_model
 from lendlens.jobs.scoring import predict
 from lendlens.jobs.training import compare_with_blind_model, train_models
+from lendlens.jobs.validation import report_validation
 from lendlens.models.calibration import fit_calibrations
 from lendlens.models.importance import release_importances
 from lendlens.models.release import load_metadata, load_release
@@ -126,6 +127,26 @@ def test_the_audit_adds_up_and_its_saved_model_explains_the_same(spark, planted_
     assert spark.read.parquet(str(tmp_path / "importance")).where("rank_no = 1").first().feature == "outside_score"
 
 
+def test_a_rerun_replaces_the_validation_report(spark, planted_gold, tmp_path):
+    for names in (["lr", "xgb"], ["xgb"]):
+        models = {name: QUICK_MODELS[name] for name in names}
+        rows = report_validation(spark, planted_gold, str(tmp_path / "models"), str(tmp_path), models).toPandas()
+    points = rows.score.nunique() + 1
+    sizes = {"validation_scores": 600, "roc_curve_points": points, "precision_recall_points": points}
+    sizes |= {"class_metrics_report": 4, "threshold_tradeoff": 16, "business_threshold_grid": 18}
+    assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
+    cells = rows.outcome.value_counts()[["tn", "fp", "fn", "tp"]]
+    assert spark.read.parquet(str(tmp_path / "confusion_matrices")).collect() == [("xgb", *cells)]
+
+
+def test_the_forest_can_be_charted_too(spark, planted_gold, tmp_path):
+    points = chart_model(spark, planted_gold, str(tmp_path), "rf", QUICK_MODELS).toPandas()
+    sums = points.groupby(["sk_id_curr", "score", "base_value"], as_index=False).contribution.sum()
+    assert list(sums.base_value + sums.contribution) == pytest.approx(list(sums.score))
+    sizes = [spark.read.parquet(str(tmp_path / chart)).count() for chart in ("summary", "bars", "dependence")]
+    assert sizes == [600 * 8, 8, 600 * 3]
+
+
 def test_the_blind_model_ignores_a_gender_that_gives_the_outcome_away(spark, planted_gold):
     gold = spark.read.parquet(f"{planted_gold}/train")
     plain, _ = compare_with_blind_model(gold, settings=QUICK)

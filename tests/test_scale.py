@@ -96,6 +96,14 @@ def test_work_folders_lie_in_the_sessions_checkpoint_directory(spark):
     assert storage.work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_folder_goes_even_if_its_job_fails(spark):
+    with pytest.raises(InterruptedError), storage.scratch_folder(spark, "trial") as folder:
+        storage.store(spark.range(3), storage.join(folder, "rows"))
+        raise InterruptedError
+    assert not storage.exists(spark, folder)
+    assert storage.exists(spark, spark.conf.get("spark.checkpoint.dir"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
