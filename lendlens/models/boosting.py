@@ -11,6 +11,7 @@ import heapq
 import math
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from lendlens.columns import FIT, TARGET, VALIDATION, VALUES
@@ -36,7 +38,7 @@ from lendlens.sources.storage import checkpointed
 
 MIN_GAIN = 1e-6
 # Every task on a partition has to route the unfinished trees for itself, so more than a few don't pay.
-_MAX_TEAMS = 3
+MAX_TEAMS = 4
 
 
 @dataclass(frozen=True)
@@ -205,12 +207,12 @@ class _GrowingTree:
         return replace(tree, cover=cover, value=_step(leaf_totals, self._settings))
 
 
-def grow_trees(training: TrainingSet, settings: BoostingSettings) -> Iterator[Tree]:
+def grow_trees(training: TrainingSet, settings: BoostingSettings, max_teams: int = MAX_TEAMS) -> Iterator[Tree]:
     """Yield `max_rounds` trees for the fit rows in order. Classes weigh the same, so log-odds start at 0."""
     bins, weights = training.bins(settings.max_bins), np.array(settings.class_weights(training.sizes[FIT]))
     unstarted = (_GrowingTree(round_no, bins.widths, settings) for round_no in range(settings.max_rounds))
     growing = deque(islice(unstarted, 1))
-    with closing(BinnedRows(training.blocks(settings.max_bins), _MAX_TEAMS)) as rows:
+    with closing(BinnedRows(training.blocks(settings.max_bins), max_teams)) as rows:
         while growing:
             questions = [tree.question for tree in growing]
             steps = partial(tally, questions, weights), partial(_conclude, questions, settings)
@@ -251,15 +253,18 @@ class _Validation:
 def train_boosted(training: TrainingSet, settings: BoostingSettings) -> BoostedModel:
     """Boost until `patience` rounds bring no better validation ROC-AUC, and keep the best round.
 
-    Training cannot end before the best round so far plus the patience, so validation is only
-    measured on getting there, for all new rounds at once.
+    Training cannot end before the best round so far plus the patience, so validation is only measured on getting
+    there, for all new rounds at once. Trees go on growing meanwhile, and count only if training turns out to go on.
     """
     trees: list[Tree] = []
     curve: list[float] = []
-    best, validation = 1, _Validation(training)
-    with closing(grow_trees(training, settings)) as grown:
-        while len(trees) < (horizon := min(best + settings.patience, settings.max_rounds)):
-            trees += islice(grown, horizon - len(trees))
-            curve += validation.auc_after_each(trees[len(curve) :])
+    best, measure = 1, inheritable_thread_target(training.spark)(_Validation(training).auc_after_each)
+    with closing(grow_trees(training, settings)) as grown, ThreadPoolExecutor(1) as pool:
+        while len(curve) < (horizon := min(best + settings.patience, settings.max_rounds)):
+            trees += islice(grown, max(0, horizon - len(trees)))
+            measured = pool.submit(measure, trees[len(curve) : horizon])
+            while not measured.done() and (tree := next(grown, None)):
+                trees.append(tree)
+            curve += measured.result()
             best = curve.index(max(curve)) + 1
     return BoostedModel(trees[:best], curve)

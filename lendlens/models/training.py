@@ -63,7 +63,9 @@ def cross_validate(gold: DataFrame, settings: BoostingSettings = DEPTHWISE_SETTI
     def measure(fold: int) -> tuple:
         training, auc = dealt.holding_out(fold), None
         if training.has_both_classes(VALIDATION):
-            release = Release(training.preparation, {DEPTHWISE: BoostedModel(list(grow_trees(training, settings)))})
+            # The folds already keep the cores busy between them.
+            model = BoostedModel(list(grow_trees(training, settings, max_teams=1)))
+            release = Release(training.preparation, {DEPTHWISE: model})
             auc = validation_metrics(training, release).first().roc_auc
         return fold, training.count(VALIDATION), training.sizes[VALIDATION][1], auc
 
