@@ -1,8 +1,10 @@
 """Line deduplication by content-defined chunks.
 
-A rolling hash over the hashes of neighbouring lines gives every gap between two lines a value, and a chunk ends
-where that value is a local minimum. Boundaries thus depend on nearby lines only: a passage is cut alike wherever
-it stands, into chunks of at least two and on average three lines. Blank lines go with the line before them.
+A rolling hash over the hashes of neighbouring lines gives every gap between two lines a value, and these values
+choose the boundaries. A value that occurs nowhere else in the corpus is one, since no repeated chunk can span it;
+that frees a shared passage from whatever surrounds it. Within a passage, a chunk ends where the value is a local
+minimum. No boundary depends on a position, so a passage is cut alike wherever it stands, into chunks of at least
+two and on average three lines. Blank lines go with the line before them.
 
 Chunks are counted by hash alone. Only the first copy of a repeated chunk is fetched, and each other copy is
 compared with it byte by byte before it goes.
@@ -12,59 +14,84 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lendlens.llm.documents import annotate, document_key, spare_name, text_bytes, with_marks
 from lendlens.llm.spans import cut_out, without_spans
-from lendlens.llm.staging import lasting, staging
+from lendlens.llm.staging import Stage, lasting, staging
 
-_CHUNKS = "chunks array<struct<digest: long, start: int, content_end: int, end: int, n_lines: int>>"
+_GAPS = "gaps array<struct<value: long, spacing: long, start: int, content_end: int, end: int>>"
 _LINE = re.compile(rb"[^\n]+")
 _BASE, _MODULUS = 0x9E3779B97F4A7C15, 1 << 64
 
 
 def _gap_values(hashes: list[int], window: int) -> Iterator[int]:
-    """For each gap, the polynomial hash of the `window` lines that end with the one after it."""
+    """For each gap, the signed polynomial hash of the `window` lines that end with the one after it."""
     value, leaving = hashes[0], pow(_BASE, window, _MODULUS)
     for place in range(1, len(hashes)):
         value = value * _BASE + hashes[place] - (hashes[place - window] * leaving if place >= window else 0)
         value %= _MODULUS
-        yield value
+        yield value - _MODULUS // 2
 
 
-def chunks(text: bytes, window: int = 2) -> list[tuple[int, int, int, int, int]]:
-    """Each chunk's hash, start, end of its last line, start of the next chunk, and number of lines.
+def gaps(text: bytes, window: int = 2) -> list[tuple[int, int, int, int, int]]:
+    """The gaps between lines that are not blank.
 
-    A text with fewer than two lines that are not blank has no chunks.
+    Each has its value, a hash of its white space, the start of the line before it, the end of the line after it,
+    and the start of whatever follows that line.
     """
     lines = [line for line in _LINE.finditer(text) if not line[0].isspace()]
     if len(lines) < 2:
         return []
-    gaps = list(_gap_values([xxh3_64_intdigest(line[0]) for line in lines], window))
-    cuts = [place + 1 for place in range(1, len(gaps) - 1) if gaps[place - 1] > gaps[place] < gaps[place + 1]]
-    found = []
-    for first, following in pairwise([0, *cuts, len(lines)]):
-        start, content_end = lines[first].start(), lines[following - 1].end()
-        end = lines[following].start() if following < len(lines) else len(text)
-        digest = xxh3_64_intdigest(text[start:content_end]) - _MODULUS // 2
-        found.append((digest, start, content_end, end, following - first))
-    return found
-
-
-def _chunk_lists(window: int, texts: pa.Array) -> list[list]:
-    return [[chunks(text, window) for text in texts.to_pylist()]]
+    values = _gap_values([xxh3_64_intdigest(line[0]) for line in lines], window)
+    ends = [*(line.start() for line in lines[2:]), len(text)]
+    return [
+        (value, crc32(text[before.end() : after.start()]), before.start(), after.end(), end)
+        for value, (before, after), end in zip(values, pairwise(lines), ends, strict=True)
+    ]
+
+
+def _gap_lists(window: int, texts: pa.Array) -> list[list]:
+    return [[gaps(text, window) for text in texts.to_pylist()]]
+
+
+def _shared_gaps(docs: DataFrame, window: int, stage: Stage) -> DataFrame:
+    """The gaps whose value occurs at a second place as well, each with its `number` within its `doc`."""
+    listed = annotate(docs, partial(_gap_lists, window), _GAPS).select(document_key().alias("doc"), "gaps")
+    found = stage(listed.select("doc", F.posexplode("gaps").alias("number", "gap")).select("doc", "number", "gap.*"))
+    place = F.xxhash64("doc", "number")
+    counted = found.groupBy("value").agg((F.min(place) != F.max(place)).alias("shared"))
+    return found.join(stage(counted.where("shared").select("value")), "value", "left_semi").distinct()
+
+
+def candidate_chunks(docs: DataFrame, window: int, stage: Stage) -> DataFrame:
+    """The chunks that may repeat: `doc`, `digest`, `start`, `content_end`, `end` and `n_lines`. No text is shuffled."""
+    in_order = Window.partitionBy("doc").orderBy("number")
+    enclosed = F.lead("number").over(in_order) - F.lag("number").over(in_order) == 2
+    lowest = F.col("value") < F.least(F.lag("value").over(in_order), F.lead("value").over(in_order))
+    marked = _shared_gaps(docs, window, stage).withColumn("boundary", F.coalesce(enclosed & lowest, F.lit(False)))
+    inner = marked.where("NOT boundary").withColumn("chunk", F.col("number") - F.row_number().over(in_order))
+    members = F.sort_array(F.collect_list(F.struct("number", "value", "spacing")))
+    chunks = inner.groupBy("doc", "chunk").agg(
+        F.xxhash64(members["value"], members["spacing"]).alias("digest"),
+        F.min("start").alias("start"),
+        F.max("content_end").alias("content_end"),
+        F.max("end").alias("end"),
+        (F.count("*") + 1).alias("n_lines"),
+    )
+    return chunks.drop("chunk")
 
 
 def _later_copies(docs: DataFrame, window: int) -> DataFrame:
     """`doc` and `mark` for each chunk with the hash of an earlier one, whose bytes the mark carries."""
-    listed = annotate(docs, partial(_chunk_lists, window), _CHUNKS)
     place = F.struct("doc", "start", "content_end")
     with staging(docs.sparkSession, "line-chunks") as stage:
-        found = stage(listed.select(document_key().alias("doc"), "chunks").select("doc", F.inline("chunks")))
+        found = stage(candidate_chunks(docs, window, stage))
         extremes = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         repeated = stage(extremes.where("first != last").drop("last"))
         copies = lasting(found.join(repeated, "digest").where(place != F.col("first")).drop("first"), "line-copies")
@@ -94,6 +121,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     Null, empty and one-line texts stay as they are, texts of any length are processed whole, and an empty table
     gives no rows.
     """
+    if window < 2:
+        raise ValueError("The rolling hash must cover at least the two lines around a gap.")
     marks, content, removed = spare_name("marks"), spare_name("content"), spare_name("removed")
     marked = with_marks(docs, _later_copies(docs.select("doc_id", "text"), window), marks)
     equal = F.filter(

@@ -1,11 +1,14 @@
 """Content-defined line chunks, and their removal against a plain loop."""
 
 from collections import Counter
+from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendlens.llm import line_chunks
-from lendlens.llm.line_chunks import chunks, remove_repeated_chunks
+from lendlens.llm.line_chunks import candidate_chunks, gaps, remove_repeated_chunks
+from lendlens.llm.staging import staging
 from tests.llm.support import bag, documents, odd_rows, prose, with_clutter
 
 
@@ -13,15 +16,33 @@ def lines(seed, count):
     return "".join(prose(1000 * seed + number, 6) + "\n" for number in range(count))
 
 
-def contents(text):
-    return [text.encode()[start:end] for _, start, end, _, _ in chunks(text.encode())]
+def chunks_of(spark, texts):
+    """Each text's chunks in a corpus that holds it twice, so that only local minima are boundaries."""
+    with staging(spark, "test") as stage:
+        found = candidate_chunks(documents(spark, enumerate(texts * 2)), 2, stage).orderBy("start").collect()
+    return [[chunk for chunk in found if chunk.doc.id == number] for number in range(len(texts))]
+
+
+def plain_chunks(content, counts):
+    found = gaps(content)
+    values = [None, *(value if counts[value] > 1 else None for value, *_ in found), None]
+
+    def is_boundary(number):
+        before, own, after = around = values[number : number + 3]
+        return own is None or None not in around and before > own < after
+
+    for boundary, numbers in groupby(range(len(found)), is_boundary):
+        if not boundary:
+            members = [found[number] for number in numbers]
+            yield members[0][2], *members[-1][3:], len(members) + 1
 
 
 def plain_removal(rows):
+    counts = Counter(value for _, text in set(rows) for value, *_ in gaps((text or "").encode()))
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         content, kept, position, removed = (text or "").encode(), [], 0, 0
-        for _, start, content_end, end, count in chunks(content):
+        for start, content_end, end, count in plain_chunks(content, counts):
             if content[start:content_end] in seen:
                 kept.append(content[position:start])
                 position, removed = end, removed + count
@@ -30,20 +51,48 @@ def plain_removal(rows):
     return Counter(results[row] for row in rows)
 
 
-def test_chunks_have_several_lines_and_cover_the_text():
+@pytest.mark.parametrize("window", [2, 3, 5])
+def test_a_gaps_value_depends_only_on_the_lines_in_its_window(window):
+    alone, shifted = ([gap[0] for gap in gaps((lead + lines(1, 12)).encode(), window)] for lead in ("", lines(2, 7)))
+    assert alone[window - 2 :] == shifted[7 + window - 2 :]
+    assert len(set(shifted)) == len(shifted) == 18
+
+
+def test_chunks_have_several_lines_and_cover_the_text(spark):
     text = (lines(1, 300) + "\n \n" + lines(2, 300)).encode()
-    found = chunks(text)
-    assert b"".join(text[start:end] for _, start, _, end, _ in found) == text
-    assert min(chunk[-1] for chunk in found) == 2
+    (found,) = chunks_of(spark, [text.decode()])
+    assert b"".join(text[chunk.start : chunk.end] for chunk in found) == text
+    assert min(chunk.n_lines for chunk in found) == 2
     assert 150 < len(found) < 250
 
 
-def test_a_passage_is_cut_alike_wherever_it_stands():
+def test_a_passage_is_cut_alike_wherever_it_stands(spark):
     passage = lines(1, 40)
-    inner = set(contents(passage)[1:-1])
+    texts = [passage, *(lines(10 + shift, shift) + passage + lines(20 + shift, 3) for shift in range(1, 8))]
+    alone, *shifted = (
+        [text.encode()[chunk.start : chunk.content_end] for chunk in found]
+        for text, found in zip(texts, chunks_of(spark, texts))
+    )
+    inner = set(alone[1:-1])
     assert len(inner) > 8
-    for shift in range(1, 8):
-        assert inner <= set(contents(lines(10 + shift, shift) + passage + lines(20 + shift, 3)))
+    assert all(inner <= set(contents) for contents in shifted)
+
+
+def test_a_passage_of_any_length_goes_whole_from_among_other_lines(spark):
+    rows, expected = [], {}
+    for length in range(1, 12):
+        for copy in range(4):
+            number, passage = 10 * length + copy, lines(length, length)
+            before, after = lines(200 + number, copy), lines(400 + number, 3 - copy)
+            rows.append((number, before + passage + after))
+            expected[number] = before + (passage if copy == 0 or length == 1 else "") + after
+    assert dict(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect()) == expected
+
+
+def test_copies_must_have_the_same_blank_lines(spark):
+    tight, spaced = "first\nsecond", "first\n\nsecond"
+    cleaned = remove_repeated_chunks(documents(spark, enumerate([tight, spaced, spaced, tight])))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {0: tight, 1: spaced, 2: "", 3: ""}
 
 
 def test_all_but_the_first_copy_go(spark):
