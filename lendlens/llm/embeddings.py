@@ -2,7 +2,8 @@
 
 Equal vectors are merged first. Each distinct vector lives in one cell of its label and visits those nearby cells
 that have a higher number, so a pair is compared at most once. A crowded cell is cut into tiles of residents by
-visitors on many tasks. A tile hands on counts and a spanning forest, never its pairs.
+visitors on many tasks. A tile hands on counts and a spanning forest, never its pairs. Members of the core of a
+crowd visit everyone but each other, so a crowd of near-identical vectors costs work in proportion to its size.
 """
 
 import math
@@ -13,11 +14,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.llm.arrays import group_offsets, list_array, offsets_of, sizes, whole_groups
 from lendlens.llm.components import stars, with_smallest
+from lendlens.llm.cores import NO_CORE, Cores
 from lendlens.llm.documents import annotate
 from lendlens.llm.multi_index import MultiIndex, folded, unit
 from lendlens.llm.sampling import lowest_draws
@@ -25,6 +27,7 @@ from lendlens.llm.staging import Stage, lasting, staging
 
 _ROWS_PER_CELL, _SAMPLE_ROWS_PER_CODEWORD = 256, 16
 _ROWS_AT_ONCE = 1024
+_LEAST_CROWD = 512
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -49,48 +52,71 @@ def _described(embeddings: DataFrame) -> DataFrame:
     return rows.select("vec_id", *(F.when(F.col("usable"), value).alias(name) for name, value in described.items()))
 
 
-def _fit_index(distinct: DataFrame, threshold: float, recall: float, sample_values: int) -> MultiIndex:
+def _fit_index(distinct: DataFrame, threshold: float, recall: float, sample_values: int) -> tuple[MultiIndex, Cores]:
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     drawn = lowest_draws(distinct, count, F.col("content.high"), max(1, sample_values // width))
     sample = _for_routing(drawn.select("vector").toArrow()["vector"].combine_chunks(), width + width % 2)
     codewords = min(math.sqrt(count / _ROWS_PER_CELL), len(sample) / _SAMPLE_ROWS_PER_CODEWORD)
-    return MultiIndex.fit(sample, math.ceil(codewords), threshold, recall)
+    index = MultiIndex.fit(sample, math.ceil(codewords), threshold, recall)
+    return index, Cores.fit(sample, threshold, _LEAST_CROWD / count)
 
 
-def _cells_to_visit(shared: Broadcast, vectors: pa.Array) -> list[pa.ListArray]:
-    """Each vector's own cell, followed by the nearby ones with higher numbers."""
-    rows, cells = np.concatenate(list(shared.value.traverse(_for_routing(vectors, shared.value.width))), axis=1)
+def _place(shared: Broadcast, vectors: pa.Array) -> list:
+    """Each vector's own cell followed by the nearby ones with higher numbers, and its core."""
+    index, cores = shared.value
+    routed = _for_routing(vectors, index.width)
+    rows, cells = np.concatenate(list(index.traverse(routed)), axis=1)
     higher = cells >= cells[rows]
     rows, cells = rows[higher], cells[higher]
-    return [list_array(cells[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows)))]
+    return [list_array(cells[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows))), cores.of(routed)]
 
 
-def _tiles(distinct: DataFrame, index: MultiIndex, tile_rows: int, stage: Stage) -> DataFrame:
-    """One row for each tile and vector in it, which is there as a `resident`, a `visitor`, or both."""
-    find_cells = partial(_cells_to_visit, distinct.sparkSession.sparkContext.broadcast(index))
-    placed = stage(annotate(distinct, find_cells, "cells array<long>", _ROWS_AT_ONCE * index.width, F.col("vector")))
-    visits = placed.select("node", "copies", "vector", "kind", F.posexplode("cells").alias("step", "cell"))
-    at_home = F.col("step") == 0
-    grids = visits.groupBy("kind", "cell").agg(
-        F.ceil(F.count_if(at_home) / tile_rows).alias("rows"), F.ceil(F.count("*") / tile_rows).alias("columns")
+def _placed(distinct: DataFrame, index: MultiIndex, cores: Cores) -> DataFrame:
+    place = partial(_place, distinct.sparkSession.sparkContext.broadcast((index, cores)))
+    return annotate(distinct, place, "cells array<long>, core long", _ROWS_AT_ONCE * index.width, F.col("vector"))
+
+
+def _grids(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """The `rows` and `columns` of tiles in which a cell's residents from one core, the `host`, meet their visitors."""
+    counted = visits.groupBy("kind", "cell", F.col("core").alias("host")).agg(
+        F.count_if(F.col("step") == 0).alias("residents"), F.count("*").alias("visitors")
     )
+    exempt = F.when(F.col("host") != NO_CORE, F.col("visitors")).otherwise(0)
+    guests = F.sum("visitors").over(Window.partitionBy("kind", "cell")) - exempt
+    sides = {"rows": F.ceil(F.col("residents") / tile_rows), "columns": F.ceil(guests / tile_rows)}
+    return counted.withColumns(sides).where("rows > 0 AND columns > 0").drop("residents", "visitors")
+
+
+def _tiles(placed: DataFrame, tile_rows: int, stage: Stage) -> DataFrame:
+    """One row for each tile and vector in it, which is there as a `resident`, a `visitor`, or both."""
+    visits = placed.select("node", "copies", "vector", "kind", "core", F.posexplode("cells").alias("step", "cell"))
+    at_home, same_core = F.col("step") == 0, F.col("core") == F.col("host")
+    resides, calls = at_home & same_core, ~same_core | (F.col("host") == NO_CORE)
     row, column = (F.pmod(F.xxhash64("node", F.lit(side)), side) for side in ("rows", "columns"))
     as_visitor = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda other: other * F.col("columns") + column)
     as_resident = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda other: row * F.col("columns") + other)
-    numbers = F.when(at_home, F.array_union(as_visitor, as_resident)).otherwise(as_visitor)
-    spread = visits.join(stage(grids.where("rows > 0")), ["kind", "cell"]).withColumn("number", F.explode(numbers))
+    numbers = F.when(resides & calls, F.array_union(as_visitor, as_resident))
+    numbers = numbers.when(resides, as_resident).when(calls, as_visitor)
+    spread = visits.join(stage(_grids(visits, tile_rows)), ["kind", "cell"]).withColumn("number", F.explode(numbers))
     return spread.select(
-        F.xxhash64("kind", "cell", "number").alias("tile"),
+        F.xxhash64("kind", "cell", "host", "number").alias("tile"),
         "kind",
         "node",
         "copies",
         "vector",
-        (at_home & (F.floor(F.col("number") / F.col("columns")) == row)).alias("resident"),
-        (F.col("number") % F.col("columns") == column).alias("visitor"),
+        (resides & (F.floor(F.col("number") / F.col("columns")) == row)).alias("resident"),
+        (calls & (F.col("number") % F.col("columns") == column)).alias("visitor"),
         at_home.alias("at_home"),
     )
 
 
+def _links_within_cores(placed: DataFrame, stage: Stage) -> DataFrame:
+    """For each member of a core, the core's first node and the number of rows that the other members stand for."""
+    members = placed.where(F.col("core") != NO_CORE)
+    cores = stage(members.groupBy("kind", "core").agg(F.min("node").alias("parent"), F.sum("copies").alias("total")))
+    return members.join(cores, ["kind", "core"]).selectExpr("node", "parent", "total - copies AS links")
+
+
 def _verify_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
     """Three rows: the vectors with links in this tile, their parents in its forest, and their linked rows."""
     nodes, copies, resident, visitor, at_home = (
@@ -148,9 +174,10 @@ def near_duplicate_vectors(
         )
         distinct = stage(merged.withColumn("node", F.monotonically_increasing_id()))
         if not distinct.isEmpty():
-            tiles = _tiles(distinct, _fit_index(distinct, threshold, target_recall, sample_values), tile_rows, stage)
-            tiles = tiles.repartition("tile").sortWithinPartitions("tile", "kind")
-            linked = stage(tiles.mapInArrow(partial(_verify, threshold), "node long, parent long, links long"))
+            placed = stage(_placed(distinct, *_fit_index(distinct, threshold, target_recall, sample_values)))
+            tiles = _tiles(placed, tile_rows, stage).repartition("tile").sortWithinPartitions("tile", "kind")
+            verified = tiles.mapInArrow(partial(_verify, threshold), "node long, parent long, links long")
+            linked = stage(verified.unionByName(_links_within_cores(placed, stage)))
             forest = linked.where("node != parent").select("node", "parent")
             members = with_smallest(distinct.drop("vector", "kind"), forest, stage)
             counted = members.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

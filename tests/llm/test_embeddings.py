@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lendlens.llm import embeddings
+from lendlens.llm.cores import NO_CORE, Cores
 from lendlens.llm.embeddings import link_recall, near_duplicate_vectors
 from lendlens.llm.multi_index import MultiIndex, unit
 from lendlens.sources.tables import local_table
@@ -56,6 +58,42 @@ def test_links_are_true_and_nearly_all_are_found_in_tiles_of_any_size(spark, pla
     assert bag(near_duplicate_vectors(table, tile_rows=50), "*") == bag(found, "*")
 
 
+def test_all_members_of_a_core_link_even_from_its_opposite_edges():
+    angles = np.random.default_rng(2).uniform(0, 1, 2000)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    cores = Cores.fit(vectors, threshold=0.98, least_share=0.1).of(vectors)
+    together = (cores[:, None] == cores) & (cores != NO_CORE)
+    assert 0.98 <= (vectors @ vectors.T)[together].min() < 0.981
+
+
+def test_links_are_exact_across_the_edge_of_a_core(spark):
+    chance = np.random.default_rng(3)
+    vectors = 0.25 + chance.normal(size=(1500, 16)) * chance.uniform(0, 0.05, (1500, 1))
+    vectors = np.concatenate([vectors, vectors[:200]]).astype(np.float32)
+    labels = chance.integers(0, 2, len(vectors))
+    close = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
+    table = local_table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
+    # So small a sample makes a single cell, and the index misses nothing.
+    found = near_duplicate_vectors(table, sample_values=16 * 16, tile_rows=100).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == (close.sum(axis=1) - 1).tolist()
+    assert [row.component_id for row in found] == smallest_reachable(len(vectors), zip(*np.nonzero(np.triu(close))))
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    real, tiled = embeddings._tiles, []
+
+    def counting(*arguments):
+        tiles = real(*arguments)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embeddings, "_tiles", counting)
+    vectors = 0.25 + np.random.default_rng(4).normal(0, 0.002, (20_000, 16))
+    table = local_table(spark, [(number, vector, 1) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    assert bag(near_duplicate_vectors(table), "n_links", "component_id") == {(19_999, 0): 20_000}
+    assert tiled == [0]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     usual = [1.0, 2.0, 3.0]
     alone = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [1.0, float("nan"), 3.0], [float("inf"), 2.0, 3.0]] * 2
