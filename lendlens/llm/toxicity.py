@@ -28,9 +28,9 @@ DICTIONARY_BYTES = 65_536
 # The least gains among which calibration chooses, and how many bytes from there on add to a window's evidence.
 _GAINS, _EVIDENCE_BYTES = np.arange(1, 7), 3
 _FOLDS = 4
-_STEM_BYTES = (4, 5, 6, 8, WINDOW_BYTES + 1)
+_STEM_BYTES = (*range(4, 11), WINDOW_BYTES + 1)
 # A stem must be this many times as frequent in toxic documents, with at least this log-likelihood ratio.
-_LEAST_LIFT, _LEAST_SURPRISE = 20, 9.0
+_LEAST_LIFT, _LEAST_SURPRISE = 20, 6.0
 # Each chosen stem fades the weight of its documents, and choosing ends when no stem covers this much weight.
 _FADING, _LEAST_COVER = 0.5, 1.0
 # About what a dictionary has room for.

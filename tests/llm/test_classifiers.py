@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from lendlens.llm.attention import GatedAttention
-from lendlens.llm.labelled import draw_sample
+from lendlens.llm.labelled import Sample, draw_sample
 from lendlens.llm.quality import fit_quality, score_quality
-from lendlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, windows_of
+from lendlens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity, windows_of
 from lendlens.sources.tables import local_table
-from tests.llm.support import bag, documents, insulting, odd_rows, prose, with_clutter, words
+from tests.llm.support import INSULTS, bag, documents, insulting, odd_rows, prose, with_clutter, words
 
 TRAINED, ALL = 400, 600
 
@@ -84,6 +84,14 @@ def test_toxicity_is_right_on_unseen_documents(corpus, toxicity_model):
     assert all(row.predicted == (row.score >= 0.7) for row in unseen)
 
 
+def test_an_insult_is_learnt_from_one_document_in_each_fold():
+    toxic = [f"{prose(number, 100)} {insult} {insult}" for number, insult in enumerate(INSULTS * 4)]
+    texts = [text.encode() for text in (*toxic, *(prose(100 + number, 100) for number in range(180)))]
+    model = ToxicityModel.from_sample(Sample(texts, (np.arange(len(texts)) < len(toxic)).astype(int), 0.1))
+    unseen = [f"{prose(900, 100)} {word} {word}".encode() for word in (*INSULTS, *words(901, 20))]
+    assert (model.judge(pa.array(unseen))[0] >= 0.7).tolist() == [True] * len(INSULTS) + [False] * 20
+
+
 def test_insults_at_the_end_of_a_long_text_drop_it(spark, toxicity_model):
     rows = [(1, prose(1, 5000) + " " + insulting(2, 5000).upper()), (2, prose(1, 10_000)), (3, None)]
     docs = with_clutter(documents(spark, rows), "score", "predicted")
