@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from lendlens.columns import SPLITS, TEST
 from lendlens.errors import InputError, LendlensError
 from lendlens.jobs import end_to_end
-from lendlens.jobs.calibration import calibrate_models
+from lendlens.jobs.calibration import forecast_losses, release_calibrated
 from lendlens.jobs.decisions import decide_applications, saved_threshold
 from lendlens.jobs.delivery_decisions import decide_deliveries
 from lendlens.jobs.explanation import chart_model, explain_applicants, explain_model, record_reasons
@@ -22,7 +22,7 @@ from lendlens.jobs.validation import report_validation
 from lendlens.models.release import load_release
 from lendlens.operators.explanations import TOP_FEATURES
 from lendlens.plans.catalog import named_queries
-from lendlens.policy import MODELS, PRODUCTION_MODEL
+from lendlens.policy import LOSS_GIVEN_DEFAULT, MODELS, PRODUCTION_MODEL
 from lendlens.session import build_session
 from lendlens.sources import storage
 from lendlens.sources.csv_files import CsvSettings
@@ -80,7 +80,14 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the four models and save them with maps from their scores to true probabilities of default."""
-    calibrate_models(spark, args.gold, args.models)
+    release_calibrated(spark, args.gold, args.models)
+
+
+def losses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store by risk band what the new applications are expected to lose under a calibrated release."""
+    threshold = saved_threshold(spark, args.models) if args.threshold is None else args.threshold
+    forecast = forecast_losses(read_split(spark, args.gold, TEST), args.models, threshold, args.loss_given_default)
+    storage.store(forecast, storage.join(args.output, "expected_losses"))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,9 +172,10 @@ def parser() -> argparse.ArgumentParser:
     add(deliveries, "deliveries", "raw", "models", "output")
     add(audit, "gold", "output")
     add(charts, "gold", "output").add_argument("--model", choices=MODELS, default=PRODUCTION_MODEL)
-    add(reasons, "gold", "models", "output").add_argument(
-        "--threshold", type=float, help="by default the release's own"
-    )
+    forecasting = add(losses, "gold", "models", "output")
+    forecasting.add_argument("--loss-given-default", type=float, default=LOSS_GIVEN_DEFAULT, metavar="SHARE")
+    for sub in (add(reasons, "gold", "models", "output"), forecasting):
+        sub.add_argument("--threshold", type=float, help="by default the release's own")
 
     explaining = add(explain, "gold", "models")
     explaining.add_argument("ids", type=int, nargs="+", help="values of sk_id_curr")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlens.columns import CUSTOMER, SUBSET, TARGET, TEST
 from lendlens.functions.credit import ensemble_score, is_labelled
 from lendlens.jobs import end_to_end
-from lendlens.jobs.calibration import calibrate_models
+from lendlens.jobs.calibration import calibrate_models, forecast_losses, release_calibrated
 from lendlens.jobs.decisions import decide_applications, release_and_decide
 from lendlens.jobs.explanation import chart_model, explain_model
 from lendlens.jobs.scoring import predict
@@ -182,6 +182,16 @@ def score_calibration(
         return calibrate_models(spark, gold, output or work_folder(spark, "models"), models)
 
 
+def expected_loss_by_segment(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
+    """Train and calibrate the production model, and forecast by risk band what the loans it approves will lose."""
+    folder = output or work_folder(spark, "models")
+    with inputs.gold_folder(spark, data_dir) as gold:
+        release_calibrated(spark, gold, folder, {PRODUCTION_MODEL: models[PRODUCTION_MODEL]})
+        return checkpointed(forecast_losses(read_split(spark, gold, TEST), folder))
+
+
 def credit_decision_run(
     spark: SparkSession, data_dir: str, output: str | None = None, models: ModelSettings = DEFAULT_MODELS
 ) -> DataFrame:

@@ -14,6 +14,9 @@ CANDIDATE_THRESHOLDS = tuple(range(10, 100, 5))
 EVEN_ODDS = (50,)
 TRADEOFF_THRESHOLDS = tuple(range(10, 90, 5))
 
+# The share of a loan's amount that a default loses. An assumption for planning: the tables hold no recoveries.
+LOSS_GIVEN_DEFAULT = 0.45
+
 SENSITIVE_FEATURES = ("code_gender",)
 SEED = 42
 

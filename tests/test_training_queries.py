@@ -15,6 +15,7 @@ from lendlens.models.training import DEFAULT_MODELS
 from lendlens.plans import training
 from lendlens.plans.catalog import named_queries
 from lendlens.plans.preparation import explanation_sample
+from lendlens.policy import DECISION_THRESHOLD, LOSS_GIVEN_DEFAULT
 from tests.planted import QUICK_MODELS
 from tests.support import by_sql, mean_precision, pairwise_auc, running
 
@@ -153,6 +154,17 @@ def test_calibrated_probabilities_keep_the_order_and_meet_the_default_rate(resul
     )
 
 
+def test_expected_losses_add_up_the_calibrated_probabilities_of_the_approved(results, small_dir):
+    bands = ["dti_risk_bin", "credit_age_bin"]
+    loans = results["score_calibration"].query("model == 'xgb' and split == 'test'")
+    loans = loans.merge(by_sql("risk_bins_and_flags", small_dir).to_pandas()[["split", "sk_id_curr", *bands]])
+    loans = loans.merge(pd.read_parquet(f"{small_dir}/application_test.parquet", columns=["sk_id_curr", "amt_credit"]))
+    loss = LOSS_GIVEN_DEFAULT * loans.default_probability * loans.amt_credit * (loans.score < DECISION_THRESHOLD)
+    found = results["expected_loss_by_segment"].set_index(bands)
+    assert found.applicants.sum() == len(loans)
+    assert found.expected_loss.to_dict() == pytest.approx(loans.assign(loss=loss).groupby(bands).loss.sum().to_dict())
+
+
 def test_the_blind_release_is_the_blind_model_and_keeps_up_with_the_outside_scores(results, plain_risk):
     rows = results["gender_blind_release_run"]
     validation, scores = rows.query("subset == 'validation'"), [f"target_{model}" for model in SINGLE_MODELS]
