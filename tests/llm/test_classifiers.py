@@ -86,8 +86,8 @@ def test_toxicity_is_right_on_unseen_documents(corpus, toxicity_model):
 
 def test_an_insult_is_learnt_from_one_document_in_each_fold():
     toxic = [f"{prose(number, 100)} {insult} {insult}" for number, insult in enumerate(INSULTS * 4)]
-    texts = [text.encode() for text in (*toxic, *(prose(100 + number, 100) for number in range(180)))]
-    model = ToxicityModel.from_sample(Sample(texts, (np.arange(len(texts)) < len(toxic)).astype(int), 0.1))
+    texts = [text.encode() for text in (*toxic, *(prose(100 + number, 100) for number in range(140)))]
+    model = ToxicityModel.from_sample(Sample(texts, (np.arange(len(texts)) < len(toxic)).astype(int), 0.125))
     unseen = [f"{prose(900, 100)} {word} {word}".encode() for word in (*INSULTS, *words(901, 20))]
     assert (model.judge(pa.array(unseen))[0] >= 0.7).tolist() == [True] * len(INSULTS) + [False] * 20
 
