@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item with at most one edit in ten characters."""
+    """Drop documents that hold a benchmark item, or 13 words in a row of one, with at most one edit in ten characters."""
     return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 

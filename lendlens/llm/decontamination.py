@@ -1,18 +1,23 @@
-"""Find benchmark items in documents despite small edits.
+"""Find benchmark items, and passages of them, in documents despite small edits.
 
-An item that may have k errors is split into k + 1 pieces, so one of them survives intact. An Aho-Corasick
-automaton finds the exact pieces. Short pieces also occur by chance, so the pigeonhole is used twice: some group of
-g neighbouring pieces has fewer than g errors, and it fits a machine word, where thousands of hits are checked at
-once. Only hits that pass are verified against the whole item. No match within the budget is missed.
+The patterns are each whole item and every run of some consecutive words of it, since a document may quote only a
+part, or may have lost lines to deduplication.
+
+A pattern that may have k errors is split into k + 1 pieces, so one of them survives intact. An Aho-Corasick
+automaton finds the exact pieces. Short pieces also occur by chance, so the pigeonhole is used again: some group of
+g neighbouring pieces has fewer than g errors, and so has some group of two or three within it. Groups fit a machine
+word, where thousands of hits are checked at once. Only hits that pass both are verified against the whole pattern.
+No match within the budget is missed.
 
 Texts are compared in lower case, with every run of characters other than letters, marks and digits as one space.
 """
 
 import math
+import re
 import sys
 import unicodedata
 from collections import defaultdict
-from functools import cache, cached_property, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -31,6 +36,10 @@ _MATCHES = "array<struct<item_id: long, distance: int>>"
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 4096
 _MASK_COLUMNS = 127
+# Scripts without spaces. Two Chinese or Japanese characters count as a word, or four of Thai, Lao, Burmese or Khmer.
+_SYLLABIC = "\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_UNSPACED_LETTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_WORD = re.compile(f"[{_SYLLABIC}]{{1,2}}|[{_UNSPACED_LETTERS}]{{1,4}}|[^ {_SYLLABIC}{_UNSPACED_LETTERS}]+")
 
 
 @cache
@@ -65,37 +74,46 @@ def normalise(text: bytes) -> str:
     return _as_text(_normalised([text])[0]).strip()
 
 
+def _passages(text: str, words: int) -> list[str]:
+    """Every distinct run of so many words in a normalised text; none unless the text has more."""
+    spans = [word.span() for word in _WORD.finditer(text)]
+    runs = dict.fromkeys(text[start:end] for (start, _), (_, end) in zip(spans, spans[words - 1 :]))
+    return [run for run in runs if run != text]
+
+
 class _Place(NamedTuple):
-    """Where a piece ends in its item and in its group, and the errors that the group may have."""
+    """Where a piece ends in one of its groups, and the errors that the group may have."""
 
-    item: int
-    end_in_item: int
     group: int
     end_in_group: int
     group_length: int
     errors: int
 
 
-def _split(texts: list[str], budgets: list[int]) -> tuple[dict[str, list[_Place]], list[str]]:
-    """The items' pieces with their places, and the texts of the groups."""
-    places, groups = defaultdict(list), []
-    for item, (text, budget) in enumerate(zip(texts, budgets)):
+def _split(texts: list[str], budgets: list[int]) -> tuple[dict[str, list[tuple[int, ...]]], list[str]]:
+    """Each piece's pattern, end in it, and places in its small and its large group; and the texts of the groups."""
+    places, groups = defaultdict(list), {}
+
+    def place(text: str, cuts: list[int], members: np.ndarray, end: int) -> _Place:
+        start = cuts[members[0]]
+        group = text[start : cuts[members[-1] + 1]][:WORD_BITS]
+        return _Place(groups.setdefault(group, len(groups)), end - start, len(group), len(members) - 1)
+
+    for pattern, (text, budget) in enumerate(zip(texts, budgets)):
         pieces = budget + 1
         cuts = [len(text) * number // pieces for number in range(pieces + 1)]
         per_group = max(1, WORD_BITS // math.ceil(len(text) / pieces))
-        for members in np.array_split(np.arange(pieces), math.ceil(pieces / per_group)):
-            start = cuts[members[0]]
-            group = text[start : cuts[members[-1] + 1]][:WORD_BITS]
-            for piece in members:
-                end = cuts[piece + 1]
-                place = _Place(item, end, len(groups), end - start, len(group), len(members) - 1)
-                places[text[cuts[piece] : end]].append(place)
-            groups.append(group)
-    return places, groups
+        for large in np.array_split(np.arange(pieces), math.ceil(pieces / per_group)):
+            for small in np.array_split(large, max(1, len(large) // 2)):
+                for piece in small:
+                    end = cuts[piece + 1]
+                    found = (pattern, end, *place(text, cuts, small, end), *place(text, cuts, large, end))
+                    places[text[cuts[piece] : end]].append(found)
+    return places, list(groups)
 
 
 class _Pieces:
-    """An automaton for the pieces of some items, and the bit masks of their groups."""
+    """An automaton for the pieces of some patterns, and the bit masks of their groups."""
 
     def __init__(self, texts: list[str], budgets: list[int]):
         places, groups = _split(texts, budgets)
@@ -115,28 +133,46 @@ class _Pieces:
         columns = self.alphabet[_code_points("".join(groups))]
         np.bitwise_or.at(self.masks, (rows, columns), np.uint64(1) << bits.astype(np.uint64))
 
+    def _within_budget(self, letters: np.ndarray, last: np.ndarray, places: np.ndarray) -> np.ndarray:
+        group, end_in_group, length, errors = places.T
+        steps = np.arange((length + 2 * errors).max(initial=0))[:, None]
+        around = letters.take(last + 1 - end_in_group - errors + steps, mode="clip")
+        return least_distances(self.masks.take(group * self.masks.shape[1] + around), length) <= errors
+
     def candidates(self, points: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
-        """Text number, item and the item's likely start, for each exact piece whose group is within its budget."""
+        """Text number, pattern and its likely start, for each exact piece whose groups are within their budgets."""
         hits = np.fromiter(chain.from_iterable(self.automaton.iter(_as_text(points))), np.int64).reshape(-1, 2)
         letters = self.alphabet.take(points, mode="clip")
         counts, found = np.diff(self.first_places)[hits[:, 1]], set()
-        for part in slices(counts, _HITS_AT_ONCE):
+        # Few hits pass their small group, so many are taken together to fill the check of the large ones.
+        for part in slices(counts, 32 * _HITS_AT_ONCE):
             rows, choice = expand(counts[part])
             last, piece = hits[part][rows].T
-            item, end_in_item, group, end_in_group, length, errors = self.places[self.first_places[piece] + choice].T
-            steps = np.arange((length + 2 * errors).max())[:, None]
-            around = letters.take(last + 1 - end_in_group - errors + steps, mode="clip")
-            close = least_distances(self.masks.take(group * self.masks.shape[1] + around), length) <= errors
-            texts = np.searchsorted(offsets, last[close], "right") - 1
-            found.update(zip(texts.tolist(), item[close].tolist(), (last + 1 - end_in_item)[close].tolist()))
+            places = self.places[self.first_places[piece] + choice]
+            for group in (slice(2, 6), slice(6, 10)):
+                close = np.zeros(len(last), bool)
+                for start in range(0, len(last), _HITS_AT_ONCE):
+                    some = slice(start, start + _HITS_AT_ONCE)
+                    close[some] = self._within_budget(letters, last[some], places[some, group])
+                last, places = last[close], places[close]
+            texts = np.searchsorted(offsets, last, "right") - 1
+            found.update(zip(texts.tolist(), places[:, 0].tolist(), (last + 1 - places[:, 1]).tolist()))
         return found
 
 
 class ItemMatcher:
-    """Finds normalised items, given by id and text, with up to `error_rate` edits per character."""
+    """Finds normalised items, given by id and text, with up to `error_rate` edits per character.
+
+    With `passage_words`, any run of so many words of an item also counts as that item.
+    """
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
-        self._ids, self._texts = [item_id for item_id, _ in items], [text for _, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, passage_words: int | None = None):
+        self._ids = [item_id for item_id, _ in items]
+        patterns = [(item, text) for item, (_, text) in enumerate(items)]
+        self._first_passage = len(patterns)
+        if passage_words:
+            patterns += [(item, passage) for item, text in patterns for passage in _passages(text, passage_words)]
+        self._items, self._texts = [item for item, _ in patterns], [text for _, text in patterns]
         self._budgets = [int(len(text) * error_rate) for text in self._texts]
 
     @cached_property
@@ -144,27 +180,35 @@ class ItemMatcher:
         return _Pieces(self._texts, self._budgets)
 
     def matches(self, texts: list[bytes]) -> list[list[tuple[int | None, int]]]:
-        """For each text, the id and least edit distance of every item that it holds."""
-        least: list[dict[int, int]] = [{} for _ in texts]
+        """For each text, the id and least edit distance of every item that it holds whole, or else a passage of."""
+        wholes: list[dict[int, int]] = [{} for _ in texts]
+        passages: list[dict[int, int]] = [{} for _ in texts]
         points, offsets = _normalised(texts)
-        for row, item, start in self._pieces.candidates(points, offsets) if self._texts else ():
-            budget = self._budgets[item]
-            if known := least[row].get(item, budget + 1):
-                pattern = list(map(ord, self._texts[item]))
+        # Whole items sort first, and where one matches its passages need no check.
+        for row, number, start in sorted(self._pieces.candidates(points, offsets)) if self._texts else ():
+            item, budget, is_passage = self._items[number], self._budgets[number], number >= self._first_passage
+            if is_passage and item in wholes[row]:
+                continue
+            least = (passages if is_passage else wholes)[row]
+            if known := min(least.get(item, budget + 1), budget + 1):
+                pattern = list(map(ord, self._texts[number]))
                 low, high = np.clip([start - budget, start + len(pattern) + budget], offsets[row], offsets[row + 1])
                 distance = least_distance(symbol_masks(pattern), len(pattern), points[low:high].tolist())
                 if distance < known:
-                    least[row][item] = distance
-        return [[(self._ids[item], distance) for item, distance in found.items()] for found in least]
+                    least[item] = distance
+        return [
+            [(self._ids[item], distance) for item, distance in (partly | wholly).items()]
+            for partly, wholly in zip(passages, wholes)
+        ]
 
 
 def _normalise_items(texts: pa.Array) -> list[list[str]]:
     return [[normalise(text) for text in texts.to_pylist()]]
 
 
-def _search_block(docs: DataFrame, items: DataFrame, error_rate: float, name: str) -> DataFrame:
+def _search_block(docs: DataFrame, items: DataFrame, name: str, **settings) -> DataFrame:
     listed = items.select("item_id", "text").collect()
-    matcher = docs.sparkSession.sparkContext.broadcast(ItemMatcher(listed, error_rate))
+    matcher = docs.sparkSession.sparkContext.broadcast(ItemMatcher(listed, **settings))
     return annotate(docs, lambda texts: [matcher.value.matches(texts.to_pylist())], f"{name} {_MATCHES}")
 
 
@@ -175,29 +219,36 @@ def find_contamination(
     min_characters: int = 20,
     block_characters: int = 2_000_000,
     output: str = "matches",
+    passage_words: int = 13,
 ) -> DataFrame:
     """Every row with the array `output`: the `item_id` and edit `distance` of each item that its text holds.
 
-    An item matches if some part of the text is within `error_rate` times the item's length of it. Items that are
-    null or shorter than `min_characters` prove no leak and match nothing. Items with the same text count as the
-    one with the smallest id. The benchmark is broadcast in blocks of about `block_characters`. With one block
-    nothing is shuffled; each further block costs another scan.
+    An item matches if some part of the text is within `error_rate` edits per character of the whole item, or of any
+    `passage_words` consecutive words of it. The distance is the whole item's if that matches, else that of its
+    closest matching passage. Items that are null or shorter than `min_characters` prove no leak and match nothing.
+    Items with the same text count as the one with the smallest id. The benchmark is broadcast in blocks of about
+    `block_characters`, passages included. With one block nothing is shuffled; each further block costs another scan.
 
     Each row is judged by its whole text alone, so ids may be null or repeated. Null and empty texts match nothing,
     as does any text if the benchmark is empty. Other columns stay, except one that is named like the output.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("The error rate must be at least 0 and below 0.5.")
+    if passage_words < 1:
+        raise ValueError("A passage must have at least one word.")
     items = annotate(benchmark.select("item_id", text_bytes().alias("text")), _normalise_items, "text string")
     telling = items.where(F.length("text") >= max(1, min_characters))
     items = lasting(telling.groupBy("text").agg(F.min("item_id").alias("item_id")), "benchmark-items")
-    count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_characters)
+    distinct, characters = items.agg(F.count("*"), F.sum(F.length("text"))).first()
+    # A character stands in its item and in up to `passage_words` passages.
+    count = min(distinct, math.ceil(characters * (1 + passage_words) / block_characters)) if distinct else 1
     first, *others = (items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block) for block in range(count))
 
-    searched, found = _search_block(docs, first, error_rate, output), F.col(output)
+    search = partial(_search_block, error_rate=error_rate, passage_words=passage_words)
+    searched, found = search(docs, first, output), F.col(output)
     earlier = spare_name("earlier")
     if others:
-        scans = (_search_block(docs.select("doc_id", "text"), block, error_rate, "found") for block in others)
+        scans = (search(docs.select("doc_id", "text"), block, "found") for block in others)
         hits = [
             lasting(scan.select(document_key().alias("doc"), F.explode("found").alias("mark")), "leaks")
             for scan in scans

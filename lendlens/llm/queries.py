@@ -46,7 +46,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and which items at what edit distance."""
+    """Whether each document holds a benchmark item or a passage of one, and which items at what edit distance."""
     found = decontamination.find_contamination(_texts(spark, folder), corpus_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",

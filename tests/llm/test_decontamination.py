@@ -62,6 +62,32 @@ def test_exactly_the_matches_within_the_budget_are_found(error_rate):
     assert 20 < sum(map(bool, expected)) < 90
 
 
+@pytest.mark.parametrize("error_rate", [0.0, 0.1, 0.25])
+def test_exactly_the_passages_within_their_budget_are_found(error_rate):
+    chance, item, texts = random.Random(5), ITEMS[2], []
+    words = item.split()
+    passages = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    for number in range(80):
+        part = " ".join(words[chance.randrange(14) :][: chance.randint(8, 26)])
+        leak = damaged(part, chance.randint(0, int(1.5 * error_rate * len(part))), chance)
+        texts.append(normalise(f"{prose(number, chance.choice([0, 9]))} {leak}".encode()))
+    texts += passages
+
+    def close(patterns, text):
+        return [far for pattern in patterns if (far := plain_distance(pattern, text)) <= int(error_rate * len(pattern))]
+
+    expected = [[(7, far) for far in sorted(close([item], text) or close(passages, text))[:1]] for text in texts]
+    assert ItemMatcher([(7, item)], error_rate, passage_words=13).matches([text.encode() for text in texts]) == expected
+    assert 30 < sum(map(bool, expected)) < len(texts)
+
+
+def test_passages_are_found_in_a_script_without_spaces(spark):
+    # Made up for the test: ideographs in the order of their code points.
+    item = "".join(map(chr, range(0x4E00, 0x4E50)))
+    docs = documents(spark, [(1, item[21:51]), (2, item[21:31])])
+    assert bag(drop_contaminated(docs, benchmark(spark, [(9, item)])), "doc_id") == {(2,): 1}
+
+
 @pytest.mark.parametrize("block_characters", [1_000_000, 500])
 def test_leaks_are_found_in_any_case_and_layout(spark, block_characters):
     rows = [
@@ -80,6 +106,8 @@ def test_leaks_are_found_in_any_case_and_layout(spark, block_characters):
     assert Counter((row.doc_id, *map(tuple, row.matches)) for row in found if row.matches) == {
         (1, (1, 0)): 1,
         (2, (2, 0), (5, 1)): 1,
+        (3, (4, 0)): 1,
+        (4, (4, 0)): 1,
         (5, (3, 0)): 1,
         (None, (0, 0)): 2,
     }

@@ -66,6 +66,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, tmp_pa
     assert all(hashlib.sha256(row.token_ids).hexdigest() == row.ids_sha256 for row in tokens.collect())
 
 
+def test_an_item_that_lost_lines_to_deduplication_is_still_found(spark, tmp_path):
+    lines = [prose(7200 + line, 16) for line in range(5)]
+    item = "\n".join(lines)
+    local_table(spark, [(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    local_table(spark, [(3, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    leaks = [(number, f"{prose(number, 60)} {item} {prose(number + 500, 60)}") for number in (1, 2)]
+    docs = storage.store(documents(spark, [*leaks, (3, CLEAN[3])]), str(tmp_path / "documents.parquet"))
+
+    cut = dict(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect())[2]
+    assert lines[0] in cut and not all(line in cut for line in lines)
+    assert bag(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == {(3,): 1}
+
+
 @pytest.mark.parametrize(("name", "function"), corpus_pipeline.STAGES)
 def test_an_empty_table_passes_every_stage(spark, folder, name, function):
     assert function(spark, corpus_table(spark, folder, "documents").limit(0), folder).collect() == []
