@@ -7,7 +7,7 @@ A pattern that may have k errors is split into k + 1 pieces, so one of them surv
 automaton finds the exact pieces. Short pieces also occur by chance, so the pigeonhole is used again: some group of
 g neighbouring pieces has fewer than g errors, and so has some group of two or three within it. Groups fit a machine
 word, where thousands of hits are checked at once. Only hits that pass both are verified against the whole pattern.
-No match within the budget is missed.
+No match within the budget is missed. Items too short to allow for edits are searched exactly, as whole words.
 
 Texts are compared in lower case, with every run of characters other than letters, marks and digits as one space.
 """
@@ -49,6 +49,16 @@ def _folding() -> np.ndarray:
     return np.fromiter(folded, "<u4")
 
 
+@cache
+def _ends_word() -> np.ndarray:
+    """For each code point, whether a word may end on either side of it."""
+    pattern = re.compile(f"[ {_SYLLABIC}{_UNSPACED_LETTERS}]+")
+    ends = np.zeros(sys.maxunicode + 1, bool)
+    for run in pattern.finditer(np.arange(len(ends), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")):
+        ends[run.start() : run.end()] = True
+    return ends
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
@@ -160,15 +170,40 @@ class _Pieces:
         return found
 
 
+class _ShortItems:
+    """An automaton for exact copies of some items, given by number and text."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.automaton = ahocorasick.Automaton()
+        for item, text in items:
+            self.automaton.add_word(text, [*self.automaton.get(text, []), (item, len(text))])
+        self.automaton.make_automaton()
+
+    def copies(self, points: np.ndarray) -> set[int]:
+        """The items that stand in one text without being part of a longer word."""
+        beside = np.concatenate([[True], _ends_word().take(points), [True]])
+        edges = beside[:-1] | beside[1:]
+        hits = self.automaton.iter(_as_text(points))
+        return {item for last, items in hits for item, length in items if edges[last + 1 - length] and edges[last + 1]}
+
+
 class ItemMatcher:
     """Finds normalised items, given by id and text, with up to `error_rate` edits per character.
 
-    With `passage_words`, any run of so many words of an item also counts as that item.
+    With `passage_words`, any run of so many words of an item also counts as that item. Items shorter than
+    `min_characters` must stand exactly, on word boundaries where their script has them.
     """
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, passage_words: int | None = None):
+    def __init__(
+        self,
+        items: list[tuple[int | None, str]],
+        error_rate: float,
+        passage_words: int | None = None,
+        min_characters: int = 1,
+    ):
         self._ids = [item_id for item_id, _ in items]
-        patterns = [(item, text) for item, (_, text) in enumerate(items)]
+        self._short = [(item, text) for item, (_, text) in enumerate(items) if len(text) < min_characters]
+        patterns = [(item, text) for item, (_, text) in enumerate(items) if len(text) >= min_characters]
         self._first_passage = len(patterns)
         if passage_words:
             patterns += [(item, passage) for item, text in patterns for passage in _passages(text, passage_words)]
@@ -179,11 +214,17 @@ class ItemMatcher:
     def _pieces(self) -> _Pieces:
         return _Pieces(self._texts, self._budgets)
 
+    @cached_property
+    def _short_items(self) -> _ShortItems:
+        return _ShortItems(self._short)
+
     def matches(self, texts: list[bytes]) -> list[list[tuple[int | None, int]]]:
         """For each text, the id and least edit distance of every item that it holds whole, or else a passage of."""
         wholes: list[dict[int, int]] = [{} for _ in texts]
         passages: list[dict[int, int]] = [{} for _ in texts]
         points, offsets = _normalised(texts)
+        for row in range(len(texts)) if self._short else ():
+            wholes[row] = dict.fromkeys(self._short_items.copies(points[offsets[row] : offsets[row + 1]]), 0)
         # Whole items sort first, and where one matches its passages need no check.
         for row, number, start in sorted(self._pieces.candidates(points, offsets)) if self._texts else ():
             item, budget, is_passage = self._items[number], self._budgets[number], number >= self._first_passage
@@ -225,7 +266,9 @@ def find_contamination(
 
     An item matches if some part of the text is within `error_rate` edits per character of the whole item, or of any
     `passage_words` consecutive words of it. The distance is the whole item's if that matches, else that of its
-    closest matching passage. Items that are null or shorter than `min_characters` prove no leak and match nothing.
+    closest matching passage. An item shorter than `min_characters` matches only without edits, and on word boundaries
+    where its script has them. Items that are null or have no letter, mark or digit match nothing.
+
     Items with the same text count as the one with the smallest id. The benchmark is broadcast in blocks of about
     `block_characters`, passages included. With one block nothing is shuffled; each further block costs another scan.
 
@@ -237,14 +280,14 @@ def find_contamination(
     if passage_words < 1:
         raise ValueError("A passage must have at least one word.")
     items = annotate(benchmark.select("item_id", text_bytes().alias("text")), _normalise_items, "text string")
-    telling = items.where(F.length("text") >= max(1, min_characters))
+    telling = items.where(F.length("text") > 0)
     items = lasting(telling.groupBy("text").agg(F.min("item_id").alias("item_id")), "benchmark-items")
     distinct, characters = items.agg(F.count("*"), F.sum(F.length("text"))).first()
     # A character stands in its item and in up to `passage_words` passages.
     count = min(distinct, math.ceil(characters * (1 + passage_words) / block_characters)) if distinct else 1
     first, *others = (items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block) for block in range(count))
 
-    search = partial(_search_block, error_rate=error_rate, passage_words=passage_words)
+    search = partial(_search_block, error_rate=error_rate, passage_words=passage_words, min_characters=min_characters)
     searched, found = search(docs, first, output), F.col(output)
     earlier = spare_name("earlier")
     if others:

@@ -1,6 +1,7 @@
 """Pigeonhole matching against the edit-distance table."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -103,7 +104,9 @@ def test_leaks_are_found_in_any_case_and_layout(spark, block_characters):
     docs = with_clutter(documents(spark, rows + odd_rows()), "matches", "found")
     found = find_contamination(docs, with_clutter(items), block_characters=block_characters).collect()
     assert len(found) == len(rows + odd_rows())
-    assert Counter((row.doc_id, *map(tuple, row.matches)) for row in found if row.matches) == {
+    assert all(((22, 0) in row.matches) == ("ta" in re.findall(r"\w+", (row.text or "").lower())) for row in found)
+    others = [(row.doc_id, *(tuple(match) for match in row.matches if match != (22, 0))) for row in found]
+    assert Counter(row for row in others if row[1:]) == {
         (1, (1, 0)): 1,
         (2, (2, 0), (5, 1)): 1,
         (3, (4, 0)): 1,
@@ -113,6 +116,26 @@ def test_leaks_are_found_in_any_case_and_layout(spark, block_characters):
     }
 
 
+def test_short_items_match_exactly_and_on_word_boundaries(spark):
+    # The questions and sentences are made up for the test.
+    items = local_table(spark, [(1, "Who is Zorb?"), (2, "x^2+y=7"), (3, "猫有几条腿"), (4, "?!")], "item_id long, text string")
+    expected = {
+        "who is zorb": [(1, 0)],
+        "So, WHO is\nZorb? Solve x^2 + y = 7.": [(1, 0), (2, 0)],
+        "请问猫有几条腿呢": [(3, 0)],
+        "请问who is Zorb呢": [(1, 0)],
+        "who is zorba": [],
+        "who is zorp": [],
+        "ax^2+y=7": [],
+        "x^2+y=75": [],
+        "狗有几条腿": [],
+        "?!": [],
+        "": [],
+    }
+    found = find_contamination(documents(spark, enumerate(expected)), items).collect()
+    assert {row.text: list(map(tuple, row.matches)) for row in found} == expected
+
+
 def test_clean_documents_stay_unchanged(spark):
     docs = with_clutter(documents(spark, [(1, ITEMS[3]), (2, prose(2, 50)), (3, None)]), "matches")
     kept = drop_contaminated(docs, benchmark(spark))
