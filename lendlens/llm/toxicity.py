@@ -5,20 +5,26 @@ that differ by chance alone, and long windows would drown those words in noise.
 on the words whose stems set toxic documents apart, and a window is one word. A window's gain is the bytes that the
 toxic dictionary saves over the ordinary one. Which gain counts as evidence, and how evidence becomes a score, is
 calibrated on documents that the dictionaries were not trained on.
+
+Words too short for a match are padded. Every run of two or three words is a window too, since a phrase of ordinary
+words can offend. It is spelt as an eight-byte code, which its words cannot match one by one, and its gain counts for
+its first word. Phrases are learnt from the toxic documents that no single word explains.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.llm.arrays import binary_array, expand, offsets_of, sizes, slices
+from lendlens.llm.arrays import binary_array, expand, offsets_of, scramble, sizes, slices
 from lendlens.llm.documents import annotate, spare_name
 from lendlens.llm.labelled import Sample, draw_sample, sigmoid
 
@@ -39,6 +45,9 @@ _BYTES_AT_ONCE = 4 << 20
 # Zstandard stores tiny inputs as they are and finds no match in their last bytes; a run of filler gets past both.
 _FRAME = b" %b " + b"\xff" * 32
 _PARAMETERS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 6, "window_log": 17, "hash_log": 16, "search_log": 4}
+# With the spaces around it, a word of this length is a match.
+_SHORTEST_WORD = _PARAMETERS["min_match"] - 2
+_PHRASE_WORDS = 3
 _IS_WORD_BYTE = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 
 
@@ -55,6 +64,23 @@ def windows_of(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return windows, np.repeat(np.arange(len(texts), dtype=np.int32), counts)
 
 
+def _phrases_of(words: pa.Array, word_of: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of phrase, the codes of all such runs of words within a text, and the places where they start."""
+    codes = hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64)[word_of]
+    for last in range(1, _PHRASE_WORDS):
+        codes = scramble(codes[:-1]) + hashes[last:]
+        starts = np.flatnonzero(owners[:-last] == owners[last:])
+        yield codes[starts], starts
+
+
+def _padded(windows: pa.Array) -> list[bytes]:
+    return [window.ljust(_SHORTEST_WORD, b"_") for window in windows.to_pylist()]
+
+
+def _spelt_codes(codes: Iterable[int]) -> list[bytes]:
+    return [code.to_bytes(8, "little") for code in codes]
+
+
 def _train_dictionary(samples: list[bytes]) -> bytes:
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6, split_point=1.0).as_bytes()
@@ -66,14 +92,15 @@ def _train_dictionary(samples: list[bytes]) -> bytes:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two zstandard dictionaries."""
+    """The two zstandard dictionaries, and the codes of the phrases that the toxic one holds."""
 
     toxic: bytes
     ordinary: bytes
+    phrases: tuple[int, ...] = ()
 
     def gains(self, windows: pa.Array) -> np.ndarray:
         """How many bytes shorter each window gets under the toxic dictionary than under the ordinary one."""
-        frames, lengths = [_FRAME % window for window in windows.to_pylist()], []
+        frames, lengths = [_FRAME % window for window in _padded(windows)], []
         for dictionary in (self.ordinary, self.toxic):
             # Loaded as plain content, a dictionary saves bytes by its strings only, not by its letter frequencies.
             compressor = zstandard.ZstdCompressor(
@@ -83,6 +110,44 @@ class Dictionaries:
             lengths.append(np.fromiter(map(len, map(compressor.compress, frames)), np.int8))
         return lengths[0] - lengths[1]
 
+    def gains_by_place(self, words: pa.Array, word_of: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """For each place in texts of numbered words, the best gain of the windows that start there."""
+        gains = self.gains(words)[word_of]
+        for codes, starts in _phrases_of(words, word_of, owners) if self.phrases else ():
+            # A code that the toxic dictionary lacks has nothing to match, and need not be compressed.
+            held = np.isin(codes, np.array(self.phrases, np.uint64))
+            distinct, numbers = np.unique(codes[held], return_inverse=True)
+            saved = self.gains(pa.array(_spelt_codes(distinct.tolist()), pa.binary()))
+            np.maximum.at(gains, starts[held], saved[numbers])
+        return gains
+
+
+def _telling(toxic: list[np.ndarray], ordinary: list[np.ndarray], relatives: Callable | None = None) -> list[int]:
+    """Of the documents' distinct stems or phrases, those too common in toxic documents for chance.
+
+    Each counts mostly where no earlier one explains, and rules out its `relatives`.
+    """
+    terms, numbers, in_toxic = np.unique(np.concatenate(toxic), return_inverse=True, return_counts=True)
+    others = np.sort(np.concatenate(ordinary))
+    in_ordinary = np.searchsorted(others, terms, "right") - np.searchsorted(others, terms)
+    holders = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(own) for own in toxic])
+    share = len(toxic) / (len(toxic) + len(ordinary))
+    purity = (in_toxic / (in_toxic + in_ordinary)).clip(1e-9, 1 - 1e-9)
+    surprise = in_toxic * np.log(purity / share) + in_ordinary * np.log((1 - purity) / (1 - share))
+    telling = (surprise >= _LEAST_SURPRISE) & (in_toxic / len(toxic) >= _LEAST_LIFT * in_ordinary / len(ordinary))
+    holders, unexplained, chosen = holders[telling[numbers]], np.ones(len(toxic)), []
+    candidates, numbers = terms[telling], (np.cumsum(telling) - 1)[numbers[telling[numbers]]]
+    worth = surprise[telling] / in_toxic[telling]
+    while len(chosen) < min(_MOST_STEMS, len(candidates)):
+        cover = np.bincount(numbers, unexplained[holders])
+        best = int(np.argmax(cover * worth))
+        if cover[best] < _LEAST_COVER:
+            break
+        chosen.append(int(candidates[best]))
+        unexplained[holders[numbers == best]] *= _FADING
+        worth[np.isin(candidates, relatives(candidates[best])) if relatives else best] = -1
+    return chosen
+
 
 class _Corpus:
     """The sample as numbered words and stems, from which any subset of its documents can train dictionaries."""
@@ -100,45 +165,38 @@ class _Corpus:
         self._stem_sizes = sizes(stems.dictionary)
         self._texts = np.split(self.word_of, np.searchsorted(self.owners, np.arange(1, len(sample.texts))))
         self._stems_in = [np.unique(self._stems_of[:, words]) for words in self._texts]
+        by_length = [
+            np.split(codes, np.searchsorted(self.owners[starts], np.arange(1, len(sample.texts))))
+            for codes, starts in _phrases_of(self.words, self.word_of, self.owners)
+        ]
+        self._phrases_in = [np.unique(np.concatenate(own)) for own in zip(*by_length)]
 
-    def _telling_stems(self, toxic: np.ndarray, ordinary: np.ndarray) -> list[int]:
-        """Stems too common in toxic documents for chance. Each counts mostly where no earlier one explains."""
-        stems, others = (np.concatenate([self._stems_in[number] for number in own]) for own in (toxic, ordinary))
-        in_toxic, in_ordinary = (np.bincount(own, minlength=len(self._stem_sizes)) for own in (stems, others))
-        holders = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(self._stems_in[number]) for number in toxic])
-        share = len(toxic) / (len(toxic) + len(ordinary))
-        purity = (in_toxic / np.maximum(in_toxic + in_ordinary, 1)).clip(1e-9, 1 - 1e-9)
-        surprise = in_toxic * np.log(purity / share) + in_ordinary * np.log((1 - purity) / (1 - share))
-        telling = (surprise >= _LEAST_SURPRISE) & (in_toxic / len(toxic) >= _LEAST_LIFT * in_ordinary / len(ordinary))
-        candidates, numbers = np.unique(stems[telling[stems]], return_inverse=True)
-        holders, unexplained, chosen = holders[telling[stems]], np.ones(len(toxic)), []
-        worth = surprise[candidates] / in_toxic[candidates]
-        while len(chosen) < min(_MOST_STEMS, len(candidates)):
-            cover = np.bincount(numbers, unexplained[holders])
-            best = int(np.argmax(cover * worth))
-            if cover[best] < _LEAST_COVER:
-                break
-            chosen.append(candidates[best])
-            unexplained[holders[numbers == best]] *= _FADING
-            # Shorter and longer stems of the same words would only repeat this one.
-            relatives = self._stems_of[:, (self._stems_of == candidates[best]).any(axis=0)]
-            worth[np.isin(candidates, relatives)] = -1
-        return chosen
+    def _relatives(self, stem: int) -> np.ndarray:
+        """Shorter and longer stems of the same words, which would only repeat this one."""
+        return self._stems_of[:, (self._stems_of == stem).any(axis=0)]
 
     def dictionaries(self, used: np.ndarray) -> Dictionaries | None:
         """Dictionaries from the marked documents; None if nothing sets the toxic ones apart."""
         toxic, ordinary = np.flatnonzero(used & self._toxic), np.flatnonzero(used & ~self._toxic)
-        if not (len(toxic) and len(ordinary) and (stems := self._telling_stems(toxic, ordinary))):
+        if not (len(toxic) and len(ordinary)):
             return None
+        stems = _telling(*([self._stems_in[number] for number in own] for own in (toxic, ordinary)), self._relatives)
         telling = np.isin(self._stems_of, stems).any(axis=0)
         toxic_words = [self._texts[number][telling[self._texts[number]]] for number in toxic]
+        unexplained = [self._phrases_in[number] for number, words in zip(toxic, toxic_words) if not len(words)]
+        phrases = _telling(unexplained, [self._phrases_in[number] for number in ordinary]) if unexplained else []
+        if not (stems or phrases):
+            return None
         stride = 1 + sum(len(self._texts[number]) for number in ordinary) // _ORDINARY_WORDS
         ordinary_words = [self._texts[number][::stride] for number in ordinary]
 
         def spelt(words: np.ndarray) -> bytes:
-            return b" ".join(chain([b""], self.words.take(words).to_pylist(), [b""]))
+            return b" ".join(chain([b""], _padded(self.words.take(words)), [b""]))
 
-        return Dictionaries(*(_train_dictionary(list(map(spelt, own))) for own in (toxic_words, ordinary_words)))
+        of_toxic, of_ordinary = (_train_dictionary(list(map(spelt, own))) for own in (toxic_words, ordinary_words))
+        if phrases:
+            of_toxic = b" ".join([of_toxic, *_spelt_codes(phrases), bytes(8)])
+        return Dictionaries(of_toxic, of_ordinary, tuple(phrases))
 
 
 def _gain_counts(gains: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
@@ -187,7 +245,8 @@ class ToxicityModel:
         for fold in range(_FOLDS):
             unseen = (folds == fold)[corpus.owners]
             words, places = np.unique(corpus.word_of[unseen], return_inverse=True)
-            gains[unseen] = (corpus.dictionaries(folds != fold) or final).gains(corpus.words.take(words))[places]
+            trained = corpus.dictionaries(folds != fold) or final
+            gains[unseen] = trained.gains_by_place(corpus.words.take(words), places, corpus.owners[unseen])
         counts = _gain_counts(gains, corpus.owners, len(folds))
         fits = {int(gain): _logistic_fit(_features(counts, gain), sample.labels, sample.weights) for gain in _GAINS}
         least_gain = min(fits, key=lambda gain: fits[gain][0])
@@ -199,7 +258,8 @@ class ToxicityModel:
         if self.dictionaries is None:
             return np.zeros(len(texts)), np.bincount(owners, minlength=len(texts)), np.zeros(len(texts), np.int64)
         coded = windows.dictionary_encode()
-        counts = _gain_counts(self.dictionaries.gains(coded.dictionary)[coded.indices.to_numpy()], owners, len(texts))
+        gains = self.dictionaries.gains_by_place(coded.dictionary, coded.indices.to_numpy(), owners)
+        counts = _gain_counts(gains, owners, len(texts))
         scores = sigmoid((_features(counts, self.least_gain) * self.coefficients).sum(axis=1))
         return scores, counts.sum(axis=1), counts[:, self.least_gain :].sum(axis=1)
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from lendlens.llm.attention import GatedAttention
-from lendlens.llm.labelled import draw_sample
+from lendlens.llm.labelled import Sample, draw_sample
 from lendlens.llm.quality import fit_quality, score_quality
-from lendlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, windows_of
+from lendlens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity, windows_of
 from lendlens.sources.tables import local_table
 from tests.llm.support import bag, documents, insulting, odd_rows, prose, with_clutter, words
 
@@ -90,6 +90,34 @@ def test_insults_at_the_end_of_a_long_text_drop_it(spark, toxicity_model):
     assert bag(drop_toxic(docs, toxicity_model), "doc_id", "score") == {(2, "clutter"): 1, (3, "clutter"): 1}
 
 
+@pytest.mark.parametrize(
+    "insults",
+    [
+        ("zug", "qix", "wy", "x"),
+        ("green door", "cold tea"),
+        ("wash your hat",),
+        ("zug", "fliptwit", "green door", "wash your hat"),
+    ],
+)
+def test_short_words_and_phrases_of_ordinary_words_are_evidence(insults):
+    # Made up for the test. Every text has the phrases' words, and both halves of the longest phrase.
+    harmless = ["door green", "tea cold", "wash your", "your hat"]
+
+    def text(number):
+        chance, found = random.Random(number), words(number, 120)
+        added = harmless + (chance.choices(insults) * 2 if number % 5 == 0 else [])
+        for place, phrase in zip(chance.sample(range(120), len(added)), added):
+            found[place] += f" {phrase}"
+        return " ".join(found).encode()
+
+    texts, toxic = [text(number) for number in range(ALL)], np.arange(ALL) % 5 == 0
+    model = ToxicityModel.from_sample(Sample(texts[:TRAINED], toxic[:TRAINED].astype(int), 0.2))
+    rejected = model.judge(pa.array(texts[TRAINED:]))[0] >= model.threshold
+    assert rejected[toxic[TRAINED:]].mean() >= 0.9
+    assert rejected[~toxic[TRAINED:]].mean() <= 0.01
+    assert not model.judge(pa.array([b"green", b"door wash your", b"", b"hat"]))[2].any()
+
+
 def test_windows_cover_every_word():
     windows, owners = windows_of([b"", "Ab, ÉÈ".encode(), b"x" * 20, b"--"])
     assert (windows.to_pylist(), owners.tolist()) == ([b"ab", "éè".encode(), b"x" * 16, b"xxxx"], [1, 1, 2, 2])
