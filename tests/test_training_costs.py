@@ -4,10 +4,13 @@ from contextlib import ExitStack, closing
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
+from lendlens.models import histograms
 from lendlens.models.binned_rows import BinnedRows, Block, layout
 from lendlens.models.boosting import grow_trees
-from lendlens.models.trees import routing_grid
+from lendlens.models.bundles import choose_bundles
+from lendlens.models.trees import Node, Tree, routing_grid
 from tests.planted import QUICK_MODELS, as_arrays
 
 
@@ -36,3 +39,24 @@ def test_learners_side_by_side_share_the_cores_and_spread_out_again(spark, train
 def test_partitions_grow_more_slowly_than_rows_until_a_task_is_full():
     layouts = [layout(count, 1000, cores=12, max_teams=4) for count in (160_000, 1_600_000, 16_000_000, 160_000_000)]
     assert layouts == [(3, 4), (6, 2), (12, 1), (40, 1)]
+
+
+@pytest.mark.parametrize(("count_rows", "row_share", "weight"), [(True, 1.0, 6), (True, 0.5, 900), (False, 0.8, 11)])
+def test_bundled_features_take_fewer_passes_and_give_exact_histograms(count_rows, row_share, weight):
+    random, size = np.random.default_rng(0), 90_000
+    mostly_missing = random.integers(0, 256, size) * (random.random(size) < 0.1)
+    bins = np.array([*(random.integers(0, width, size) for width in (256, 1, 3, 5)), mostly_missing], np.uint8)
+    assert [sorted(bundle.heads) for bundle in choose_bundles(bins)] == [[1, 2, 3, 4]]
+
+    target, weights = (random.random(size) < 0.1).astype(np.uint8), np.array([1.0, weight])
+    lots, draw = random.integers(2**64, size=size, dtype=np.uint64), np.uint64(1)
+    block = Block(lots, np.zeros(size), target, bins, random.normal(size=size))
+    tree, features, widths = Tree.of([Node(0, 99.0, right=2), Node(), Node()]), [0, 1, 3, 4], [256, 2, 5, 256]
+    question = histograms.Question(tree, [1, 2], np.array(features), np.array(widths), row_share, draw, count_rows)
+    ((_, found),) = histograms.tally([question], weights, iter([block, block.without_fold(0), block]), range(1))
+    for slot, node in enumerate(question.open_nodes):
+        rows = np.flatnonzero(block.draws(draw, row_share) & (block.route(tree) == node))
+        figures = [*histograms._derivatives(block, rows, weights), np.ones(len(rows))][: 2 + count_rows]
+        for sums, figure in zip(found[:, slot], figures, strict=True):
+            plain = [np.bincount(own[rows], figure, width) for own, width in zip(bins[features], widths, strict=True)]
+            assert np.array_equal(sums, 2 * np.concatenate(plain))
