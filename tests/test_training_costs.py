@@ -6,12 +6,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from lendlens.models import histograms
+from lendlens.models import histograms, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout
-from lendlens.models.boosting import grow_trees
+from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
 from lendlens.models.trees import Node, Tree, routing_grid
+from lendlens.operators.ranking_quality import ranking_metrics
+from lendlens.sources import storage
 from tests.planted import QUICK_MODELS, as_arrays
+from tests.support import frame
 
 
 def test_learners_side_by_side_share_the_cores_and_spread_out_again(spark, training):
@@ -60,3 +63,25 @@ def test_bundled_features_take_fewer_passes_and_give_exact_histograms(count_rows
         for sums, figure in zip(found[:, slot], figures, strict=True):
             plain = [np.bincount(own[rows], figure, width) for own, width in zip(bins[features], widths, strict=True)]
             assert np.array_equal(sums, 2 * np.concatenate(plain))
+
+
+@pytest.mark.parametrize("scores_per_task", [250, 10_000])
+def test_the_validation_curve_equals_the_ranking_metrics_in_any_slices(spark, training, monkeypatch, scores_per_task):
+    monkeypatch.setattr(validation_curve, "SCORES_PER_TASK", scores_per_task)
+    monkeypatch.setattr(validation_curve, "MEASUREMENTS_PER_CHECKPOINT", 2)
+    trees = [Tree.of([Node()]), *grow_trees(training, replace(QUICK_MODELS["xgb"], max_rounds=3))]
+    values, target = as_arrays(training.validation)
+    scores = np.cumsum([tree.predict(routing_grid(values.T)) for tree in trees], axis=0)
+    long = {"model": np.repeat(range(4), len(target)), "score": scores.ravel(), "target": np.tile(target, 4)}
+    expected = [row.roc_auc for row in sorted(ranking_metrics(frame(spark, long), len(target)).collect())]
+    with closing(validation_curve.ValidationRows(training.validation, len(target))) as rows:
+        found = [auc for some in (trees[:2], trees[2:3], trees[3:]) for auc in rows.auc_after_each(some)]
+    assert found == expected
+    assert found[0] == 0.5
+
+
+def test_a_few_measurements_write_no_copies_of_the_validation_rows(spark, training):
+    training.blocks(255)
+    before = storage.list_names(spark, spark.sparkContext.getCheckpointDir())
+    train_boosted(training, replace(QUICK_MODELS["xgb"], max_rounds=4, patience=1))
+    assert set(storage.list_names(spark, spark.sparkContext.getCheckpointDir())) <= set(before)
