@@ -1,5 +1,6 @@
 """What keeps time, disk and memory in bounds while models and statistics are computed from many rows."""
 
+import time
 from contextlib import ExitStack, closing
 from dataclasses import replace
 
@@ -85,3 +86,17 @@ def test_a_few_measurements_write_no_copies_of_the_validation_rows(spark, traini
     before = storage.list_names(spark, spark.sparkContext.getCheckpointDir())
     train_boosted(training, replace(QUICK_MODELS["xgb"], max_rounds=4, patience=1))
     assert set(storage.list_names(spark, spark.sparkContext.getCheckpointDir())) <= set(before)
+
+
+def test_scans_leave_no_shuffle_files_behind(spark, training):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").splitlines() if "/shuffle_" in name}
+
+    stored = spark.sparkContext.parallelize(training.blocks(255).collect() * 2, 2)
+    before = shuffle_files()
+    list(grow_trees(replace(training, blocks=lambda _: stored), replace(QUICK_MODELS["xgb"], max_rounds=1)))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
