@@ -1,5 +1,6 @@
 """What keeps time, disk and memory in bounds while models and statistics are computed from many rows."""
 
+import pickle
 import time
 from contextlib import ExitStack, closing
 from dataclasses import replace
@@ -11,6 +12,7 @@ from lendlens.models import histograms, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout
 from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
+from lendlens.models.narrow_sums import Narrowing
 from lendlens.models.trees import Node, Tree, routing_grid
 from lendlens.operators.ranking_quality import ranking_metrics
 from lendlens.sources import storage
@@ -100,3 +102,16 @@ def test_scans_leave_no_shuffle_files_behind(spark, training):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not shuffle_files() - before
+
+
+@pytest.mark.parametrize("narrowing", [histograms.NARROWING, Narrowing(1, np.uint8)])
+def test_narrow_sums_take_a_fraction_of_the_bytes_and_lose_nothing(narrowing):
+    random = np.random.default_rng(0)
+    grains = random.integers(1, 200, (2, 3, 999)) * (random.random((2, 3, 999)) < 0.5)
+    grains[1, 2, -4:] = 2**45 + 1, -(2**45) - 1, 256, -1
+    sums = grains * narrowing.grain
+    narrow = narrowing.narrow(sums)
+    assert len(pickle.dumps(narrow)) < sums.nbytes / 3
+    totals = dict(narrowing.added([("a", narrow), ("b", narrowing.narrow(0 * sums)), ("a", narrow)]))
+    assert np.array_equal(totals["a"], 2 * sums)
+    assert np.array_equal(totals["b"], 0 * sums)
