@@ -1,5 +1,6 @@
 """What keeps time, disk and memory in bounds while models and statistics are computed from many rows."""
 
+import gc
 import pickle
 import time
 from contextlib import ExitStack, closing
@@ -115,3 +116,11 @@ def test_narrow_sums_take_a_fraction_of_the_bytes_and_lose_nothing(narrowing):
     totals = dict(narrowing.added([("a", narrow), ("b", narrowing.narrow(0 * sums)), ("a", narrow)]))
     assert np.array_equal(totals["a"], 2 * sums)
     assert np.array_equal(totals["b"], 0 * sums)
+
+
+def test_scanning_workers_do_not_search_their_modules_for_garbage(training):
+    def searched_modules(_, numbers):
+        return ((number, np.array([sum(own is vars(np) for own in gc.get_objects())])) for number in numbers)
+
+    with closing(BinnedRows(training.blocks(255), training.count("fit"), 1)) as rows:
+        assert rows.scan(1, searched_modules, lambda _, sums: int(sums[0]), Narrowing(1, np.uint8)) == [0]
