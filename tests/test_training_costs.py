@@ -3,13 +3,14 @@
 import gc
 import pickle
 import time
+import weakref
 from contextlib import ExitStack, closing
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from lendlens.models import histograms, validation_curve
+from lendlens.models import forest, histograms, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout
 from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
@@ -124,3 +125,18 @@ def test_scanning_workers_do_not_search_their_modules_for_garbage(training):
 
     with closing(BinnedRows(training.blocks(255), training.count("fit"), 1)) as rows:
         assert rows.scan(1, searched_modules, lambda _, sums: int(sums[0]), Narrowing(1, np.uint8)) == [0]
+
+
+def test_the_forest_counts_its_blocks_one_by_one(training):
+    (whole,) = training.blocks(255).collect()
+    seen = []
+
+    def blocks():
+        for _ in range(10):
+            assert sum(earlier() is not None for earlier in seen) <= 1
+            seen.append(weakref.ref(block := replace(whole)))
+            yield block
+
+    grower = forest._Grower(forest.ForestSettings(row_share=1.0), np.ones(2), len(whole.bins), 256)
+    ((_, counts),) = grower.tally([forest._Sapling(0, Tree.of([Node()]), np.array([0]))], blocks(), range(1))
+    assert counts.sum() == 10 * len(whole.target) * grower.tried
