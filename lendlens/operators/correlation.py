@@ -1,7 +1,6 @@
 """Pearson correlations over the rows where both columns are present; null for a constant column."""
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,8 @@ from lendlens.operators.ordering import ranked
 from lendlens.operators.reshape import POSITION, doubles, long_values, name_at_position
 from lendlens.session import ship_package
 
-_BATCHES_PER_BLOCK = 8
+# A task holds a few copies of this many values, whatever the size of its partition and of Arrow's batches.
+_VALUES_PER_BLOCK = 600_000
 _MOMENTS = ("rows", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
 
 
@@ -40,10 +40,16 @@ def target_correlations(rows: DataFrame, features: Sequence[str], limit: int = 2
     return leading.select("feature", "rank_no", "correlation", "pair_count")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, _VALUES_PER_BLOCK // batch.num_columns)
+        yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
 def _block_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Centred moments of every column pair for each block of rows, from four matrix products."""
-    while block := list(islice(batches, _BATCHES_PER_BLOCK)):
-        values = np.array([column.to_numpy() for column in pa.Table.from_batches(block).columns])
+    for block in _blocks(batches):
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in block.columns])
         present = ~np.isnan(values)
         # A median stays near the bulk even beside a pooled account, so little cancels below.
         centres = np.nanmedian(np.where(present.any(axis=1, keepdims=True), values, 0), axis=1, keepdims=True)

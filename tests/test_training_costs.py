@@ -3,11 +3,13 @@
 import gc
 import pickle
 import time
+import tracemalloc
 import weakref
 from contextlib import ExitStack, closing
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendlens.models import forest, histograms, validation_curve
@@ -16,6 +18,7 @@ from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
 from lendlens.models.narrow_sums import Narrowing
 from lendlens.models.trees import Node, Tree, routing_grid
+from lendlens.operators import correlation
 from lendlens.operators.ranking_quality import ranking_metrics
 from lendlens.sources import storage
 from tests.planted import QUICK_MODELS, as_arrays
@@ -140,3 +143,19 @@ def test_the_forest_counts_its_blocks_one_by_one(training):
     grower = forest._Grower(forest.ForestSettings(row_share=1.0), np.ones(2), len(whole.bins), 256)
     ((_, counts),) = grower.tally([forest._Sapling(0, Tree.of([Node()]), np.array([0]))], blocks(), range(1))
     assert counts.sum() == 10 * len(whole.target) * grower.tried
+
+
+def test_the_memory_for_correlations_does_not_grow_with_a_partition():
+    values = np.random.default_rng(0).normal(size=(56, 10_000))
+    batch = pa.record_batch({str(place): pa.array(own, mask=values[0] > 1) for place, own in enumerate(values)})
+
+    def peak(batches):
+        tracemalloc.start()
+        try:
+            counted = sum(moments["rows"][0].as_py() for moments in correlation._block_moments(iter(batches)))
+            assert counted == sum(len(own) - own[0].null_count for own in batches)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert max(peak([batch] * 8), peak([pa.concat_batches([batch] * 8)])) < 1.3 * peak([batch] * 2)
