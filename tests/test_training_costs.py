@@ -159,3 +159,18 @@ def test_the_memory_for_correlations_does_not_grow_with_a_partition():
             tracemalloc.stop()
 
     assert max(peak([batch] * 8), peak([pa.concat_batches([batch] * 8)])) < 1.3 * peak([batch] * 2)
+
+
+def test_row_counts_are_set_aside_only_when_a_node_is_full(monkeypatch):
+    settled, passes = histograms._Histograms._settled, []
+    monkeypatch.setattr(histograms._Histograms, "_settled", lambda own: passes.append(own) or settled(own))
+    size, bins = 90_000, np.tile(np.arange(1, 4, dtype=np.uint8), (1, 30_000))
+    block = Block(np.zeros(size, np.uint64), np.zeros(size), np.ones(size, np.uint8), bins, np.full(size, 0.3))
+    tree = Tree.of([Node(0, 2.0, right=2), Node(), Node(0, 3.0, right=4), Node(), Node()])
+    question = histograms.Question(tree, [1, 3, 4], np.array([0]), np.array([4]), 1.0, np.uint64(1), True)
+    one_row = np.append(histograms._derivatives(block, np.array([0]), np.ones(2)), 1)
+    for blocks, expected_passes in ((3, 1), (9, 3)):
+        passes.clear()
+        ((_, found),) = histograms.tally([question], np.ones(2), iter([block] * blocks), range(1))
+        assert np.array_equal(found, np.multiply.outer(blocks * 30_000 * one_row, np.eye(4)[1:]))
+        assert len(passes) == expected_passes
