@@ -174,3 +174,30 @@ def test_row_counts_are_set_aside_only_when_a_node_is_full(monkeypatch):
         ((_, found),) = histograms.tally([question], np.ones(2), iter([block] * blocks), range(1))
         assert np.array_equal(found, np.multiply.outer(blocks * 30_000 * one_row, np.eye(4)[1:]))
         assert len(passes) == expected_passes
+
+
+def random_tree(seed: int, leaves: int, features: int, thresholds) -> Tree:
+    """A tree grown by splitting leaves that are drawn at random."""
+    random, nodes = np.random.default_rng(seed), [Node(cover=1.0)]
+    for _ in range(leaves - 1):
+        leaf = random.choice([number for number, node in enumerate(nodes) if node.right is None])
+        test = int(random.integers(features)), float(random.choice(thresholds)), bool(random.integers(2))
+        nodes[leaf] = Node(*test, right=len(nodes) + 1, cover=nodes[leaf].cover)
+        nodes += [Node(cover=random.uniform(1, 9), value=random.normal()) for _ in range(2)]
+    return Tree.of(nodes)
+
+
+@pytest.mark.parametrize(("leaves", "width"), [(1, 256), (63, 256), (200, 700)])
+def test_binned_rows_reach_their_leaves_with_one_comparison_per_node(leaves, width):
+    comparisons = []
+
+    class Watched(np.ndarray):
+        def __array_wrap__(self, result, *_):
+            comparisons.extend([result] * (result.dtype == bool))
+            return result.view(Watched)
+
+    bins = np.random.default_rng(0).integers(0, width, (5, 9000)).astype(np.min_scalar_type(width - 1))
+    tree, blank = random_tree(0, leaves, 5, [1, 2, 60, 128, 190, width - 1]), np.zeros(9000)
+    found = Block(blank, blank, blank, bins.view(Watched), blank).route(tree)
+    assert len(comparisons) == leaves - 1
+    assert np.array_equal(found, tree.route(routing_grid(np.where(bins == 0, np.nan, bins))))
