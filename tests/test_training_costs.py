@@ -17,7 +17,7 @@ from lendlens.models.binned_rows import BinnedRows, Block, layout
 from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
 from lendlens.models.narrow_sums import Narrowing
-from lendlens.models.trees import Node, Tree, routing_grid
+from lendlens.models.trees import Node, Tree, routing_grid, summed_leaves
 from lendlens.operators import correlation
 from lendlens.operators.ranking_quality import ranking_metrics
 from lendlens.sources import storage
@@ -201,3 +201,14 @@ def test_binned_rows_reach_their_leaves_with_one_comparison_per_node(leaves, wid
     found = Block(blank, blank, blank, bins.view(Watched), blank).route(tree)
     assert len(comparisons) == leaves - 1
     assert np.array_equal(found, tree.route(routing_grid(np.where(bins == 0, np.nan, bins))))
+
+
+def test_many_small_trees_score_from_shared_ranks_exactly_as_one_by_one(monkeypatch):
+    random = np.random.default_rng(0)
+    edges = np.append(random.normal(size=400), [np.nan, np.inf, -np.inf, 0.0, -0.0, 5e-324] * 9)
+    trees = [random_tree(seed, leaves, 3, edges) for seed, leaves in enumerate([1, 2, 128, 129, *[63] * 30])]
+    grid = routing_grid(random.choice(edges, (3, 5000)))
+    expected, route, stepped = sum(tree.predict(grid) for tree in trees), Tree.route, []
+    monkeypatch.setattr(Tree, "route", lambda tree, rows: stepped.append(len(tree.right)) or route(tree, rows))
+    assert np.array_equal(summed_leaves(trees, grid), expected)
+    assert stepped == [1, 257]
