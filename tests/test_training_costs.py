@@ -212,3 +212,17 @@ def test_many_small_trees_score_from_shared_ranks_exactly_as_one_by_one(monkeypa
     monkeypatch.setattr(Tree, "route", lambda tree, rows: stepped.append(len(tree.right)) or route(tree, rows))
     assert np.array_equal(summed_leaves(trees, grid), expected)
     assert stepped == [1, 257]
+
+
+def test_the_forest_is_counted_in_small_pieces_whose_size_changes_nothing(training, monkeypatch):
+    (whole,) = training.blocks(255).collect()
+    grower = forest._Grower(forest.ForestSettings(), np.ones(2), len(whole.bins), 256)
+    sapling = forest._Sapling(0, Tree.of([Node(1, 99.0, right=2), Node(), Node()]), np.array([2]))
+    ((_, expected),) = grower.tally([sapling], iter([whole]), range(1))
+    draws, sizes = Block.draws, []
+    monkeypatch.setattr(Block, "draws", lambda own, *draw: sizes.append(len(own.target)) or draws(own, *draw))
+    monkeypatch.setattr(forest, "ROWS_PER_PIECE", 700)
+    ((_, counts),) = grower.tally([sapling], iter([whole]), range(1))
+    assert sizes == [700, 700, 700, 300]
+    assert expected.any()
+    assert np.array_equal(counts, expected)
