@@ -11,11 +11,14 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from lendlens.jobs.calibration import release_calibrated
 from lendlens.models import forest, histograms, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout
 from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
+from lendlens.models.fitted import BoostedModel
 from lendlens.models.narrow_sums import Narrowing
 from lendlens.models.trees import Node, Tree, routing_grid, summed_leaves
 from lendlens.operators import correlation
@@ -24,6 +27,8 @@ from lendlens.sources import storage
 from tests.planted import QUICK_MODELS, as_arrays
 from tests.support import frame
 
+TWO_ROUNDS = {"xgb": replace(QUICK_MODELS["xgb"], max_rounds=2)}
+
 
 def test_learners_side_by_side_share_the_cores_and_spread_out_again(spark, training):
     values, cores = as_arrays(training.rows)[0], spark.sparkContext.defaultParallelism
@@ -226,3 +231,22 @@ def test_the_forest_is_counted_in_small_pieces_whose_size_changes_nothing(traini
     assert sizes == [700, 700, 700, 300]
     assert expected.any()
     assert np.array_equal(counts, expected)
+
+
+@pytest.fixture
+def scored_rows(spark, monkeypatch):
+    """The number of rows that tasks have scored with a boosted model."""
+    counter, probability = spark.sparkContext.accumulator(0), BoostedModel.probability
+
+    @F.arrow_udf("double")
+    def counted(scores: pa.Array) -> pa.Array:
+        counter.add(len(scores))
+        return scores
+
+    monkeypatch.setattr(BoostedModel, "probability", lambda *arguments: counted(probability(*arguments)))
+    return counter
+
+
+def test_calibration_and_metadata_share_one_scoring_of_the_validation_rows(spark, planted_gold, tmp_path, scored_rows):
+    release_calibrated(spark, planted_gold, str(tmp_path), TWO_ROUNDS)
+    assert scored_rows.value == 600
