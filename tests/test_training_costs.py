@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.jobs.calibration import release_calibrated
+from lendlens.jobs.validation import report_validation
 from lendlens.models import forest, histograms, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout
 from lendlens.models.boosting import grow_trees, train_boosted
@@ -250,3 +251,8 @@ def scored_rows(spark, monkeypatch):
 def test_calibration_and_metadata_share_one_scoring_of_the_validation_rows(spark, planted_gold, tmp_path, scored_rows):
     release_calibrated(spark, planted_gold, str(tmp_path), TWO_ROUNDS)
     assert scored_rows.value == 600
+
+
+def test_the_validation_report_scores_each_applicant_once(spark, planted_gold, tmp_path, scored_rows):
+    report = report_validation(spark, planted_gold, str(tmp_path / "models"), str(tmp_path / "report"), TWO_ROUNDS)
+    assert len(report.collect()) == scored_rows.value == 600
