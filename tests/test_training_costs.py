@@ -14,13 +14,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.jobs.calibration import release_calibrated
+from lendlens.jobs.training import compare_with_blind_model
 from lendlens.jobs.validation import report_validation
 from lendlens.models import forest, histograms, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout
+from lendlens.models.bins import Bins
 from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
 from lendlens.models.fitted import BoostedModel
 from lendlens.models.narrow_sums import Narrowing
+from lendlens.models.training import train_release
+from lendlens.models.training_set import TrainingSet
 from lendlens.models.trees import Node, Tree, routing_grid, summed_leaves
 from lendlens.operators import correlation
 from lendlens.operators.ranking_quality import ranking_metrics
@@ -256,3 +260,14 @@ def test_calibration_and_metadata_share_one_scoring_of_the_validation_rows(spark
 def test_the_validation_report_scores_each_applicant_once(spark, planted_gold, tmp_path, scored_rows):
     report = report_validation(spark, planted_gold, str(tmp_path / "models"), str(tmp_path / "report"), TWO_ROUNDS)
     assert len(report.collect()) == scored_rows.value == 600
+
+
+def test_the_blind_model_shares_the_preparation_and_equals_one_prepared_alone(spark, planted_gold, monkeypatch):
+    gold, sensitive = spark.read.parquet(f"{planted_gold}/train"), ["burden", "code_gender"]
+    alone = TrainingSet.split(gold.drop(*sensitive))
+    expected = dict(train_release(alone, TWO_ROUNDS).score(alone.rows, "sk_id_curr").collect())
+    learn, learnt = Bins.learn, []
+    monkeypatch.setattr(Bins, "learn", lambda *arguments: learnt.append(arguments) or learn(*arguments))
+    scores, _ = compare_with_blind_model(gold, sensitive, TWO_ROUNDS["xgb"])
+    assert dict(scores.select("sk_id_curr", "score_blind").collect()) == expected
+    assert len(learnt) == 1
