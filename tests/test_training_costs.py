@@ -271,3 +271,11 @@ def test_the_blind_model_shares_the_preparation_and_equals_one_prepared_alone(sp
     scores, _ = compare_with_blind_model(gold, sensitive, TWO_ROUNDS["xgb"])
     assert dict(scores.select("sk_id_curr", "score_blind").collect()) == expected
     assert len(learnt) == 1
+
+
+def test_validation_scores_shrink_in_the_shuffle_and_lose_no_bit():
+    scores = np.append(np.random.default_rng(0).normal(size=9996), [-np.inf, -5e-324, 0.0, np.inf])
+    batch = validation_curve._Batch(np.zeros(len(scores)), np.empty((0, len(scores))), scores[None])
+    ((_, runs),) = validation_curve._runs(batch, np.empty((1, 0)))
+    assert len(pa.compress(pickle.dumps(runs), "lz4")) < 0.8 * scores.nbytes
+    assert [run.scores().tobytes() for run in runs] == [np.sort(scores).tobytes(), b""]
