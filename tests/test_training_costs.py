@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendlens.jobs.calibration import release_calibrated
 from lendlens.jobs.training import compare_with_blind_model
 from lendlens.jobs.validation import report_validation
-from lendlens.models import forest, histograms, validation_curve
+from lendlens.models import forest, histograms, shapley, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout
 from lendlens.models.bins import Bins
 from lendlens.models.boosting import grow_trees, train_boosted
@@ -279,3 +279,22 @@ def test_validation_scores_shrink_in_the_shuffle_and_lose_no_bit():
     ((_, runs),) = validation_curve._runs(batch, np.empty((1, 0)))
     assert len(pa.compress(pickle.dumps(runs), "lz4")) < 0.8 * scores.nbytes
     assert [run.scores().tobytes() for run in runs] == [np.sort(scores).tobytes(), b""]
+
+
+@pytest.mark.parametrize("leaves", [16, 300])
+def test_neighbouring_leaves_are_explained_together_and_alike_in_any_batch(leaves, monkeypatch):
+    random = np.random.default_rng(0)
+    tree = random_tree(1, leaves, 9, [-0.5, 0.0, 0.5])
+    grid = routing_grid(np.where(random.random((9, 3000)) < 0.1, np.nan, random.normal(size=(9, 3000))))
+    few = shapley.shapley_values([tree], grid[..., :5])
+    parts, cases = shapley._parts, []
+
+    def watched(tree, ways, goes_left):
+        cases.extend(len(goes_left[0]) for way in ways if len(way) - 1 <= shapley.MAX_GROUP_TESTS)
+        return parts(tree, ways, goes_left)
+
+    monkeypatch.setattr(shapley, "_parts", watched)
+    found = shapley.shapley_values([tree], grid)
+    assert max(cases) <= 2**shapley.MAX_GROUP_TESTS
+    assert np.array_equal(found[:, :5], few)
+    assert found.sum(axis=0) + shapley.expected_value([tree]) == pytest.approx(tree.predict(grid), abs=1e-10)
