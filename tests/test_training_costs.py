@@ -17,7 +17,7 @@ from lendlens.jobs.calibration import release_calibrated
 from lendlens.jobs.training import compare_with_blind_model
 from lendlens.jobs.validation import report_validation
 from lendlens.models import forest, histograms, shapley, validation_curve
-from lendlens.models.binned_rows import BinnedRows, Block, layout
+from lendlens.models.binned_rows import BinnedRows, Block, layout, packed_blocks
 from lendlens.models.bins import Bins
 from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
@@ -298,3 +298,14 @@ def test_neighbouring_leaves_are_explained_together_and_alike_in_any_batch(leave
     assert max(cases) <= 2**shapley.MAX_GROUP_TESTS
     assert np.array_equal(found[:, :5], few)
     assert found.sum(axis=0) + shapley.expected_value([tree]) == pytest.approx(tree.predict(grid), abs=1e-10)
+
+
+@pytest.mark.parametrize("max_bins", [255, 600])
+def test_training_rows_are_shuffled_as_bins_instead_of_values(training, monkeypatch, max_bins):
+    bins, repartition, shuffled = training.bins(max_bins), type(training.fit).repartition, []
+    monkeypatch.setattr(type(training.fit), "repartition", lambda *own: shuffled.append(own[0]) or repartition(*own))
+    (block,) = packed_blocks(training.fit, training.count("fit"), bins).collect()
+    values, target = as_arrays(training.fit)
+    assert shuffled[0].toArrow().nbytes < 0.6 * values.nbytes
+    found, expected = np.vstack([block.target, block.bins]), np.vstack([target, bins.assign(values.T)])
+    assert sorted(found.T.tolist()) == sorted(expected.T.tolist())
