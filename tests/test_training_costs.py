@@ -18,7 +18,7 @@ from lendlens.jobs.training import compare_with_blind_model
 from lendlens.jobs.validation import report_validation
 from lendlens.models import forest, histograms, shapley, validation_curve
 from lendlens.models.binned_rows import BinnedRows, Block, layout, packed_blocks
-from lendlens.models.bins import Bins
+from lendlens.models.bins import Bins, _few_values
 from lendlens.models.boosting import grow_trees, train_boosted
 from lendlens.models.bundles import choose_bundles
 from lendlens.models.fitted import BoostedModel
@@ -28,6 +28,7 @@ from lendlens.models.training_set import TrainingSet
 from lendlens.models.trees import Node, Tree, routing_grid, summed_leaves
 from lendlens.operators import correlation
 from lendlens.operators.ranking_quality import ranking_metrics
+from lendlens.session import ship_package
 from lendlens.sources import storage
 from tests.planted import QUICK_MODELS, as_arrays
 from tests.support import frame
@@ -309,3 +310,21 @@ def test_training_rows_are_shuffled_as_bins_instead_of_values(training, monkeypa
     assert shuffled[0].toArrow().nbytes < 0.6 * values.nbytes
     found, expected = np.vstack([block.target, block.bins]), np.vstack([target, bins.assign(values.T)])
     assert sorted(found.T.tolist()) == sorted(expected.T.tolist())
+
+
+def test_features_with_few_values_are_found_in_one_scan(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    few, few_per_task, many_in_one_task = "if(id = 7, 9, id % 3)", "id div 50", "if(id < 100, id, 0)"
+    unusable = "element_at(array(null, double('nan'), double('inf'), 0D, -0D), int(id % 5) + 1)"
+    values = f"array({few}, {few_per_task}, {many_in_one_task}, {unusable}, null) AS feature_values"
+    rows = spark.range(400, numPartitions=4).selectExpr(values)
+    ship_package(spark)
+    found = _few_values(rows.mapInArrow(counted, rows.schema), 4)
+    assert {position: sorted(own) for position, own in found.items()} == {0: [0, 1, 2, 9], 3: [0]}
+    assert read.value == 400
