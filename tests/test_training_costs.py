@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.jobs.calibration import release_calibrated
+from lendlens.jobs.decisions import release_and_decide
 from lendlens.jobs.training import compare_with_blind_model
 from lendlens.jobs.validation import report_validation
 from lendlens.models import forest, histograms, shapley, validation_curve
@@ -328,3 +329,9 @@ def test_features_with_few_values_are_found_in_one_scan(spark):
     found = _few_values(rows.mapInArrow(counted, rows.schema), 4)
     assert {position: sorted(own) for position, own in found.items()} == {0: [0, 1, 2, 9], 3: [0]}
     assert read.value == 400
+
+
+def test_threshold_and_metadata_share_one_scoring_of_the_validation_rows(spark, planted_gold, tmp_path, scored_rows):
+    release_and_decide(spark, planted_gold, str(tmp_path), TWO_ROUNDS)
+    validation, decisions, reasons = 600, 300, 300
+    assert scored_rows.value == validation + decisions + reasons
